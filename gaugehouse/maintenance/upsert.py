@@ -1,0 +1,54 @@
+"""Merging changes into a keyed table, rewriting only the partitions that they fall in."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugehouse.functions.fields import sums
+from gaugehouse.operators.joins import join_on
+from gaugehouse.sources.streams import BatchId
+from gaugehouse.sources.versioned import VersionedTable
+
+
+def upsert(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: BatchId,
+    keep: Column | None = None,
+) -> None:
+    """Replace or insert one row per key. A changed row that fails ``keep`` leaves the table."""
+    incoming = changes if keep is None else changes.where(keep)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return join_on(stored, changes.select(*keys), keys, "left_anti").unionByName(incoming)
+
+    _rewrite_touched(table, changes, batch, merged)
+
+
+def add_up(table: VersionedTable, changes: DataFrame, keys: Sequence[str], batch: BatchId) -> None:
+    """Add the counts and sums of ``changes`` to those stored under the same keys."""
+    grouping = list(dict.fromkeys([*keys, *table.layout.partition_by]))
+    amounts = [name for name in changes.columns if name not in grouping]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy(grouping).agg(*sums(*amounts))
+
+    _rewrite_touched(table, changes, batch, merged)
+
+
+def _rewrite_touched(
+    table: VersionedTable,
+    changes: DataFrame,
+    batch: BatchId,
+    merged: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Commit the merge once per ``batch``. ``changes`` is read more than once, so cache it."""
+    if table.head().includes(batch):
+        return
+    touched = changes.select(F.struct(*table.layout.partition_by).alias("file_partition"))
+    old = table.choose_files(
+        lambda files: files.join(touched.distinct(), "file_partition", "left_semi")
+    )
+    table.commit("overwrite", table.stage(merged(table.scan(old))), old, batch)
