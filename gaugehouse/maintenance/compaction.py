@@ -2,53 +2,70 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.maintenance.rewrites import require_same_rows
-from gaugehouse.operators.files import CompactionPolicy, live
+from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import materialize
-from gaugehouse.sources.versioned import VersionedTable, records_in
+from gaugehouse.sources.versioned import VersionedTable, total
 
+# Files that average this share of the target are about its size already. Without such slack
+# every run would rewrite the output of the one before.
+_FULL_ENOUGH = 0.75
 
-def compact(table: VersionedTable, policy: CompactionPolicy = CompactionPolicy()) -> tuple[int, int]:
+
+def compact(
+    table: VersionedTable, policy: CompactionPolicy = CompactionPolicy()
+) -> tuple[int, int]:
     """Rewrite the small files of fragmented partitions; returns the files read and written.
 
-    Other files are not opened. A partition's rows are dealt evenly to as many tasks as it needs
-    files, so a large one is not written by one task. The new files replace the old in one commit,
-    and only after their rows have been counted, so a failure at any point loses nothing.
+    The files that one write put into a partition are of similar size, and are taken or left
+    together. The new files replace the old in one commit, and only after their rows have been
+    counted, so a failure at any point loses nothing.
     """
-
-    def small(files: DataFrame) -> DataFrame:
-        return files.where(F.col("file_size_in_bytes") < policy.target_bytes)
-
+    is_small = _has_small_files(policy)
     plan = materialize(
-        small(live(table.files()))
-        .groupBy("file_partition")
+        table.folders()
+        .where(F.isnull("deleted_snapshot_id") & is_small)
+        .groupBy(F.to_json("file_partition").alias("_partition"))
         .agg(
-            F.count("*").alias("_inputs"),
-            F.ceil(F.sum("file_size_in_bytes") / policy.target_bytes).alias("_outputs"),
+            F.sum("file_count").alias("_inputs"),
+            F.ceil(F.sum("size_bytes") / policy.target_bytes).alias("_outputs"),
         )
         .where((F.col("_inputs") >= policy.min_input_files) & F.expr("_outputs < _inputs"))
     )
-    old = table.choose_files(lambda files: small(files).join(plan, "file_partition", "left_semi"))
-    if not old.entries:
+    is_planned = F.to_json("file_partition") == F.col("_partition")
+    old = table.choose(lambda folders: folders.where(is_small).join(plan, is_planned, "left_semi"))
+    if not old.folders:
         return 0, 0
 
-    old_bytes = sum(entry["file_size_in_bytes"] for entry in old.entries)
-    tasks = max(
-        table.spark.sparkContext.defaultParallelism, math.ceil(old_bytes / policy.target_bytes)
+    large_files = math.ceil(total(old.folders, "size_bytes") / policy.target_bytes)
+    tasks = max(table.spark.sparkContext.defaultParallelism, large_files)
+    dealt = _dealt(table.scan(old), table.layout.partition_by, plan, tasks)
+    new = table.stage(dealt, arranged=True)
+    require_same_rows(total(old.folders, "record_count"), total(new, "record_count"))
+    table.commit("replace", new, old)
+    return total(old.folders, "file_count"), total(new, "file_count")
+
+
+def _has_small_files(policy: CompactionPolicy) -> Column:
+    limit = F.greatest(F.col("file_count") * _FULL_ENOUGH, F.lit(1)) * policy.target_bytes
+    return F.col("size_bytes") < limit
+
+
+def _dealt(
+    rows: DataFrame, partition_by: tuple[str, ...], plan: DataFrame, tasks: int
+) -> DataFrame:
+    """Each partition's rows spread evenly over as many tasks as the plan gives it files."""
+    partition = F.struct(*partition_by)
+    drawn = rows.withColumns(
+        {"_partition": partition, "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index")}
     )
-    rows = table.scan(old).withColumns(
-        {
-            "file_partition": F.struct(*table.layout.partition_by),
-            "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index"),
-        }
+    outputs = plan.select(
+        F.from_json("_partition", drawn.schema["_partition"].dataType).alias("_partition"), "_outputs"
     )
-    task = F.pmod(F.hash("file_partition") + F.pmod("_draw", "_outputs"), F.lit(tasks))
-    dealt = lookup(rows, plan, ["file_partition"], ["_draw"]).repartitionById(tasks, task.cast("int"))
-    new = table.stage(dealt.select(table.layout.schema.names), arranged=True)
-    require_same_rows(records_in(old.entries), records_in(new))
-    table.commit("replace", new, old)
-    return len(old.entries), len(new)
+    task = F.pmod(F.hash("_partition") + F.pmod("_draw", "_outputs"), F.lit(tasks))
+    placed = lookup(drawn, outputs, ["_partition"], ["_draw"])
+    return placed.repartitionById(tasks, task.cast("int")).select(rows.columns)

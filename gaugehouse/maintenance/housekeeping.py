@@ -14,12 +14,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.utc import instant
 from gaugehouse.maintenance.compaction import compact
-from gaugehouse.operators.files import ORPHAN_AGE, CompactionPolicy, orphans
+from gaugehouse.operators.files import ORPHAN_AGE, CompactionPolicy
 from gaugehouse.operators.snapshots import ExpiryPolicy, horizons
 from gaugehouse.sources.scratch import save
-from gaugehouse.sources.storage import Location, list_objects
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.storage import list_objects
+from gaugehouse.sources.versioned import VersionedTable, folder_of
 
 logger = logging.getLogger(__name__)
 
@@ -79,13 +80,11 @@ def expire(
 ) -> str:
     """Drop expired snapshots from the table, along with the files that only they need."""
     retained = horizons(table.snapshots(), as_of, policy).first()
-    first_logged = table.head().history_from
-    if retained is None or retained.least_id <= max(first_logged, 1):
+    if retained is None or retained.least_id <= max(table.log.head().history_from, 1):
         return "nothing to expire"
-    freed = table.files().where(F.col("deleted_snapshot_id") <= retained.least_id)
-    garbage = freed.select(F.col("file_path").alias("path")).union(
-        table.commit_files(first_logged, retained.least_id)
-    )
+    freed = table.folders().where(F.col("deleted_snapshot_id") <= retained.least_id)
+    data = _stored_files(table).join(freed, "folder", "left_semi")
+    garbage = data.select("path").union(table.log.files_before(retained.least_id))
     table.forget_before(retained.least_id)
     return f"kept snapshots from {retained.least_id}; {_dispose(table, garbage, delete)}"
 
@@ -96,11 +95,17 @@ def remove_orphans(
     min_age: timedelta = ORPHAN_AGE,
     delete: Delete | None = None,
 ) -> str:
-    """Find the old files in the table's data folder that no retained snapshot names."""
-    if not Location(table.spark, table.data_folder).exists():
-        return "the table has no files"
+    """Find the files in the table's data folder that no retained snapshot reads.
+
+    Younger ones than ``min_age`` are spared, as they may belong to a write still under way.
+    """
+    old = _stored_files(table).where(F.col("modified_at") < instant(as_of - min_age))
+    return _dispose(table, old.join(table.folders(), "folder", "left_anti"), delete)
+
+
+def _stored_files(table: VersionedTable) -> DataFrame:
     objects = list_objects(table.spark, f"{table.path}/{_DATA_AND_LEFTOVERS}")
-    return _dispose(table, orphans(objects, table.files(), as_of, min_age), delete)
+    return objects.withColumn("folder", folder_of("path"))
 
 
 def _dispose(table: VersionedTable, garbage: DataFrame, delete: Delete | None) -> str:

@@ -27,8 +27,7 @@ def merge_new_events(backlog: DataFrame, events: Table, quarantine: Table) -> Da
     changes neither table.
     """
     position = list(POSITION_COLUMNS)
-    text_if_dead = F.when(~F.col("is_valid"), F.col("message_text"))
-    decoded = materialize(messages.decode(backlog).withColumn("message_text", text_if_dead))
+    decoded = materialize(messages.without_valid_text(messages.decode(backlog)))
     arrivals = messages.valid(decoded).select("event_id", *messages.ARRIVAL_ORDER)
     outcomes = materialize(
         with_merge_outcome(arrivals, events.read(), messages.ARRIVAL_ORDER).select(
@@ -74,7 +73,7 @@ def backfill_day(topic: DataFrame, events: VersionedTable, day: date) -> None:
     fresh = messages.to_events(messages.decode(topic)).where(
         (happened >= instant(start)) & (happened < instant(start + DAY))
     )
-    old = events.choose_files(lambda files: files.where(partitions_of_day(day)))
+    old = events.choose(lambda folders: folders.where(partitions_of_day(day)))
     events.commit("overwrite", events.stage(events.layout.pick(fresh)), old)
 
 

@@ -6,29 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.utc import date_of, instant
-from gaugehouse.sources.versioned import VersionedTable, records_in
+from gaugehouse.sources.storage import files_behind
+from gaugehouse.sources.versioned import VersionedTable, folder_of, total
 
 RETENTION = timedelta(days=7)
 
 
-def apply_retention(table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION) -> int:
+def apply_retention(
+    table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
+) -> int:
     """Remove the events older than ``retention`` and return how many there were.
 
     An event's age goes by its event time, or by its ingest time if it has none. Partition columns
-    can be wrong and do not decide. Only files that hold an expired row are replaced, and Parquet's
-    statistics let the search skip nearly all of the others.
+    can be wrong and do not decide. Only folders that hold an expired row are replaced, and
+    Parquet's statistics let the search skip nearly all of the others.
     """
     bound = instant(as_of - retention)
     happened, ingested = F.col("event_timestamp"), F.col("ingested_at")
     expired = (happened < bound) | (happened.isNull() & (ingested < bound))
     kept = (happened >= bound) | (happened.isNull() & ((ingested >= bound) | ingested.isNull()))
 
-    old = table.files_holding(expired)
-    if not old.entries:
+    hit = files_behind(table.read().where(expired), []).select(folder_of("file_path").alias("folder"))
+    old = table.choose(lambda folders: folders.join(hit, "folder", "left_semi"))
+    if not old.folders:
         return 0
     new = table.stage(table.scan(old).where(kept))
     table.commit("delete", new, old)
-    return records_in(old.entries) - records_in(new)
+    return total(old.folders, "record_count") - total(new, "record_count")
 
 
 def rows_by_age(events: DataFrame, name: str) -> DataFrame:

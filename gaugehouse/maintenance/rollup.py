@@ -26,7 +26,7 @@ def merge_increment(rollup: VersionedTable, events: DataFrame, increment_no: int
     the rollup has reached already is ignored, so a repeated run counts nothing twice.
     """
     batch = BatchId("increments", increment_no)
-    if not rollup.head().includes(batch):
+    if not rollup.has_applied(batch):
         add_up(rollup, materialize(_by_day(events)), ROLLUP_KEYS, batch)
 
 

@@ -45,10 +45,8 @@ def _rewrite_touched(
     merged: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Commit the merge once per ``batch``. ``changes`` is read more than once, so cache it."""
-    if table.head().includes(batch):
+    if table.has_applied(batch):
         return
     touched = changes.select(F.struct(*table.layout.partition_by).alias("file_partition"))
-    old = table.choose_files(
-        lambda files: files.join(touched.distinct(), "file_partition", "left_semi")
-    )
+    old = table.choose(lambda folders: folders.join(touched.distinct(), "file_partition", "semi"))
     table.commit("overwrite", table.stage(merged(table.scan(old))), old, batch)

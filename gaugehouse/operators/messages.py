@@ -32,9 +32,8 @@ def with_payload(rows: DataFrame, text: str, payload: StructType = EVENT_PAYLOAD
     The fields mean nothing where ``is_valid`` is false.
     """
     times = [field.name for field in payload if isinstance(field.dataType, TimestampType)]
-    as_sent = StructType(
-        [StructField(field.name, StringType()) if field.name in times else field for field in payload]
-    )
+    as_text = {name: StructField(name, StringType()) for name in times}
+    as_sent = StructType([as_text.get(field.name, field) for field in payload])
     data = F.col("_payload")
     parsed = rows.withColumn("_payload", evaluated_once(parse_object(text, as_sent))).select(
         *rows.columns,
@@ -52,9 +51,16 @@ def decode(messages: DataFrame, payload: StructType = EVENT_PAYLOAD) -> DataFram
         *POSITION_COLUMNS,
         F.col("timestamp").alias("received_at"),
         utf8_text("key").alias("message_key"),
-        utf8_text("value").alias("message_text"),
+        F.col("value").cast("string").alias("message_text"),
     )
-    return with_payload(texts, "message_text", payload)
+    # The parser replaces malformed bytes by itself, so only text that is kept needs repairing.
+    parsed = with_payload(texts, "message_text", payload)
+    return parsed.withColumn("message_text", utf8_text("message_text"))
+
+
+def without_valid_text(decoded: DataFrame) -> DataFrame:
+    """Keep ``message_text`` only for dead letters, before messages are cached or written."""
+    return decoded.withColumn("message_text", F.when(~F.col("is_valid"), F.col("message_text")))
 
 
 def valid(decoded: DataFrame) -> DataFrame:

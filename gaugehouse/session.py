@@ -1,9 +1,12 @@
 """Building a Spark session, and borrowing somebody else's without changing it for good."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+_HOLDERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "gaugehouse",
@@ -31,15 +37,24 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block, except those the session's owner has chosen."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings inside a block, except those the session's owner has chosen.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them ends.
+    """
+    with _SETTINGS_LOCK:
+        holders = _HOLDERS.setdefault(spark, Counter())
+        held = [key for key in settings if holders[key] or spark.conf.get(key, None) is None]
+        holders.update(held)
+        for key in held:
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            holders.subtract(held)
+            for key in held:
+                if not holders[key]:
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,0 +1,121 @@
+"""The numbered JSON files that record the changes of a versioned table."""
+
+import json
+import threading
+import time
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gaugehouse.sources.storage import Location, list_objects, read_files
+from gaugehouse.sources.streams import BatchId
+
+# Renaming on a local disk does not refuse an existing name atomically; threads take turns.
+_COMMITTING = threading.Lock()
+_LISTING_TRUSTED_SECONDS = 60
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The first line of a commit file: what happened, and the state that the next one needs."""
+
+    schema: str
+    partition_by: Sequence[str]
+    commit_id: int = 0
+    operation: str = "create"
+    committed_at: str | None = None
+    snapshot_id: int | None = None
+    parent_id: int | None = None
+    summary: dict[str, str] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    last_rewrite_id: int = 0
+    history_from: int = 0
+    digest: str | None = None
+    digest_until: int = -1
+
+    def includes(self, batch: BatchId | None) -> bool:
+        """Whether this commit or an earlier one has applied the batch."""
+        if batch is None or batch.writer not in self.last_batches:
+            return False
+        return batch.number <= self.last_batches[batch.writer]
+
+
+class Change(NamedTuple):
+    """The fields in which a commit differs from the one before, and the lines that follow it."""
+
+    fields: Mapping[str, Any]
+    lines: Sequence[Mapping[str, Any]] = ()
+
+
+class CommitLog:
+    """A folder of commits. Each appears whole or not at all, and its number is taken once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._commits = Location(spark, f"{folder}/commits")
+        self._known: Commit | None = None
+        self._list_again_at = 0.0
+
+    def exists(self) -> bool:
+        return self._commits.last_name("*.json") is not None
+
+    def head(self) -> Commit:
+        """The newest commit. Shortly after a listing of the folder, one look ahead is enough."""
+        is_recent = self._known is not None and time.monotonic() < self._list_again_at
+        if is_recent and not (self._commits / _file_name(self._known.commit_id + 1)).exists():
+            return self._known
+        self._list_again_at = time.monotonic() + _LISTING_TRUSTED_SECONDS
+        newest = self._commits.last_name("*.json")
+        if newest is None:
+            raise FileNotFoundError(f"no commit log at {self.folder}")
+        self._known = Commit(**json.loads((self._commits / newest).first_line()))
+        return self._known
+
+    def write(self, commit: Commit, lines: Sequence[Mapping[str, Any]] = ()) -> bool:
+        """Store a commit. False if another writer has taken its number."""
+        text = "\n".join(json.dumps(line) for line in (asdict(commit), *lines))
+        with _COMMITTING:
+            written = (self._commits / _file_name(commit.commit_id)).create(text)
+            if written:
+                self._known = commit
+        return written
+
+    def advance(self, prepare: Callable[[Commit], Change | None]) -> None:
+        """Commit what ``prepare`` makes of the head, asking again if another writer was faster."""
+        while change := prepare(head := self.head()):
+            following = replace(head, commit_id=head.commit_id + 1, **change.fields)
+            if self.write(following, change.lines):
+                return
+
+    def commits(self, schema: StructType) -> DataFrame:
+        """The lines of all commit files."""
+        return read_files(self.spark, [self._commits.path], "json", schema)
+
+    def lines(self, until: Commit, schema: StructType) -> DataFrame:
+        """The lines up to a commit: those of its digest, and of every commit file since."""
+        numbers = range(until.digest_until + 1, until.commit_id + 1)
+        paths = [f"{self._commits.path}/{_file_name(number)}" for number in numbers]
+        if until.digest:
+            paths.append(f"{self.folder}/digests/{until.digest}")
+        return read_files(self.spark, paths, "json", schema)
+
+    def digest(self, until: Commit, lines: DataFrame) -> None:
+        """Save ``lines`` to stand for all commit files up to one, which readers can then skip."""
+        name = f"{until.commit_id}-{uuid4().hex}"
+        lines.select(F.to_json(F.struct("*"))).write.text(f"{self.folder}/digests/{name}")
+        change = Change({"operation": "digest", "digest": name, "digest_until": until.commit_id})
+        self.advance(lambda head: change if head.digest_until < until.commit_id else None)
+
+    def files_before(self, commit_id: int) -> DataFrame:
+        """The ``path`` of every commit or digest file that is older than a commit."""
+        number = F.regexp_extract("path", r"/(\d+)(?:\.json|-\w+/[^/]+)\z", 1).try_cast("long")
+        return list_objects(self.spark, self.folder).where(number < commit_id).select("path")
+
+
+def _file_name(commit_id: int) -> str:
+    return f"{commit_id:012d}.json"

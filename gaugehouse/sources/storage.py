@@ -1,11 +1,15 @@
-"""Single-file operations on any storage that Spark can reach (local, HDFS, object stores)."""
+"""Files on any storage that Spark can reach (local, HDFS, object stores)."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gaugehouse.session import preferring
 
 
 class Location:
@@ -74,19 +78,34 @@ class Location:
         return getattr(self.spark._jvm, class_name)
 
 
-def decoded_path(uri: Column | str) -> Column:
-    """A scan's percent-encoded ``_metadata.file_path`` in the form that readers take."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def read_files(
+    spark: SparkSession,
+    paths: list[str],
+    file_format: str,
+    schema: StructType | None = None,
+    **options: str | bool,
+) -> DataFrame:
+    """Read many files or folders, listing them with one task per core rather than per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.load(paths, file_format, schema, **options)
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Path, size and modification time of every visible file below a folder. None is opened."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .select(
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    return read_files(spark, [folder], "binaryFile", recursiveFileLookup=True).selectExpr(
+        "path", "length AS size_bytes", "modificationTime AS modified_at"
+    )
+
+
+def files_behind(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The files that scanned ``rows`` come from: path, partition, size and how many of the rows."""
+    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size", *partition_by)
+    # A scan reports percent-encoded paths, in which a plus sign is not a space.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    return per_file.agg(F.count("*").alias("record_count")).select(
+        path.alias("file_path"),
+        F.struct(*partition_by).alias("file_partition"),
+        "record_count",
+        F.col("file_size").alias("file_size_in_bytes"),
     )

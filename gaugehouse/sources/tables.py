@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from gaugehouse import schemas
 from gaugehouse.session import preferring
-from gaugehouse.sources.storage import Location
+from gaugehouse.sources.storage import Location, files_behind, read_files
 from gaugehouse.sources.streams import Schedule, state_settings
 
 
@@ -73,6 +73,7 @@ class Table(ABC):
     """What jobs need of a table, however it is kept."""
 
     spark: SparkSession
+    name: str
     layout: Layout
 
     @abstractmethod
@@ -80,7 +81,7 @@ class Table(ABC):
         """The current rows, or those in the partitions that meet a condition."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> object:
+    def append(self, rows: DataFrame) -> None:
         """Add rows. Columns they lack are null; columns the table lacks are refused."""
 
     @abstractmethod
@@ -91,6 +92,22 @@ class Table(ABC):
     def add_columns(self, columns: StructType) -> None:
         """Add those of the columns that are new, as nullable, without touching a data file."""
 
+    def snapshots(self) -> DataFrame:
+        """The commits that the table remembers, in the columns of ``schemas.SNAPSHOTS``."""
+        return no_rows(self.spark, schemas.SNAPSHOTS)
+
+    def files(self) -> DataFrame:
+        """The files that hold the current rows, in the columns of ``schemas.DATA_FILES``."""
+        no_snapshot = F.lit(None).cast("long")
+        others = {
+            "table_name": F.lit(self.name),
+            "file_format": F.upper(F.substring_index("file_path", ".", -1)),
+            "added_snapshot_id": no_snapshot,
+            "deleted_snapshot_id": no_snapshot,
+        }
+        found = files_behind(self.read(), self.layout.partition_by)
+        return found.withColumns(others).select(schemas.DATA_FILES.names)
+
 
 class FolderTable(Table):
     """A folder of Parquet or JSON files, read with an explicit schema.
@@ -105,15 +122,14 @@ class FolderTable(Table):
         self, spark: SparkSession, path: str, layout: Layout, file_format: str = "parquet"
     ):
         self.spark, self.path, self.layout, self.file_format = spark, path, layout, file_format
+        self.name = path.rpartition("/")[2]
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def read(self, partitions: Column | None = None) -> DataFrame:
-        schema = self.layout.schema
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.load(self.path, self.file_format, schema, **self._OPTIONS)
+        schema, paths = self.layout.schema, [self.path] if self.exists() else []
+        rows = read_files(self.spark, paths, self.file_format, schema, **self._OPTIONS)
         return _within(rows, partitions).select(schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -123,7 +139,7 @@ class FolderTable(Table):
             )
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        with preferring(rows.sparkSession, write_settings(self.layout) | state_settings(self.spark)):
+        with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).start(
                 self.path, self.file_format, partitionBy=self._partitioning(), **self._OPTIONS
             )
@@ -175,7 +191,7 @@ class CatalogTable(Table):
             self.layout.arrange(rows).write.insertInto(self.name)
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        with preferring(rows.sparkSession, write_settings(self.layout) | state_settings(self.spark)):
+        with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).toTable(
                 self.name, self.provider, partitionBy=list(self.layout.partition_by) or None
             )

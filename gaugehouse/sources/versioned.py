@@ -1,21 +1,19 @@
-"""A Parquet table that can be changed in place, for warehouses without a table format.
+"""A Parquet table that can be changed safely, for warehouses without a table format.
 
-Spark's file writers can append, but they cannot swap files in one step or recognise a repeated
-batch. Here every write goes to a folder of its own, and counts once a numbered commit file
-names its files::
+Spark's file writers can append, but they cannot swap partitions in one step or recognise a
+repeated batch. So every write goes to a new folder, is counted, and only then is published in a
+commit that names its partition folders and any that they replace::
 
     data/write_id=<id>/year=2026/month=1/day=5/hour=3/part-<n>.parquet
-    commits/000000000007.json    one line about the commit, then one per file added or dropped
+    log/commits/000000000007.json
 
-A write that fails leaves no trace for readers, and nothing is overwritten or deleted. Only the
-names and sizes of files leave the executors, as they do for any Spark scan of files.
+A write that fails leaves no trace for readers, and nothing is overwritten or deleted. The log has
+one line per write and partition, however many files and rows these hold.
 """
 
 import json
-import threading
-import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
@@ -28,63 +26,44 @@ from pyspark.sql.types import StructType
 from gaugehouse import schemas
 from gaugehouse.functions.utc import in_utc
 from gaugehouse.session import preferring
-from gaugehouse.sources.storage import Location, decoded_path
+from gaugehouse.sources.commit_log import Change, Commit, CommitLog
+from gaugehouse.sources.storage import Location, files_behind, read_files
 from gaugehouse.sources.streams import BatchId, Schedule
-from gaugehouse.sources.tables import Layout, Table, no_rows, write_settings
+from gaugehouse.sources.tables import Layout, Table, write_settings
 
-FileEntry = dict[str, Any]
+# One row of VersionedTable.folders.
+Folder = dict[str, Any]
 
-# Renaming on a local disk does not refuse an existing name atomically; threads take turns.
-_COMMITTING = threading.Lock()
-_COMMIT_NAME = "%012d.json"
-_LISTING_TRUSTED_SECONDS = 60
+# Readers never open more commit files than this.
+DIGEST_EVERY = 100
 
 
 class ConcurrentRewriteError(RuntimeError):
-    """Another job replaced files of the table after this one had chosen its own."""
+    """Another job replaced folders of the table after this one had chosen its own."""
 
 
 @dataclass(frozen=True)
-class Commit:
-    """The first line of a commit file: what happened, and the state that the next one needs."""
-
-    schema: str
-    partition_by: Sequence[str]
-    commit_id: int = 0
-    operation: str = "create"
-    committed_at: str | None = None
-    snapshot_id: int | None = None
-    parent_id: int | None = None
-    summary: dict[str, str] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    last_rewrite_id: int = 0
-    files_from: int = 0
-    history_from: int = 0
-
-    def includes(self, batch: BatchId | None) -> bool:
-        """Whether this commit or an earlier one has applied the batch."""
-        if batch is None or batch.writer not in self.last_batches:
-            return False
-        return batch.number <= self.last_batches[batch.writer]
+class Choice:
+    """Live folders, and the commit that was current when they were chosen."""
 
+    folders: Sequence[Folder]
+    chosen_at: Commit
 
-@dataclass(frozen=True)
-class FileSet:
-    """Live files, and the commit that was current when they were chosen."""
 
-    entries: Sequence[FileEntry]
-    chosen_at: Commit
+def total(folders: Sequence[Folder], measure: str) -> int:
+    """The sum of these folders' ``file_count``, ``record_count`` or ``size_bytes``."""
+    return sum(folder[measure] for folder in folders)
 
 
-def records_in(entries: Sequence[FileEntry]) -> int:
-    """How many rows these files hold."""
-    return sum(entry["record_count"] for entry in entries)
+def folder_of(file_path: Column | str) -> Column:
+    """The folder that holds a data file, named as in the log."""
+    return F.regexp_replace(F.substring_index(file_path, "/data/", -1), r"/?[^/]*+\z", "")
 
 
 class VersionedTable(Table):
-    """Parquet files under ``path`` plus the log that says which of them make up the table.
+    """Parquet folders under ``path``, plus the log that says which of them make up the table.
 
-    Any number of jobs may append at once, and one may replace files meanwhile. That needs
+    Any number of jobs may append at once, and one may replace folders meanwhile. That needs
     storage whose rename refuses an existing name, such as HDFS; elsewhere keep to one writer.
     """
 
@@ -93,235 +72,171 @@ class VersionedTable(Table):
         self.path = Location(spark, path).path
         self.name = self.path.rpartition("/")[2]
         self.data_folder = f"{self.path}/data"
-        self._known: Commit | None = None
-        self._list_again_at = 0.0
-        self.head()
+        self.log = CommitLog(spark, f"{self.path}/log")
 
     @classmethod
     def create_if_absent(cls, spark: SparkSession, path: str, layout: Layout) -> "VersionedTable":
         """Open the table, creating it if needed. An unfit table is refused."""
-        if not cls.exists(spark, path):
-            first = Commit(layout.schema.toNullable().json(), layout.partition_by)
-            Location(spark, _commit_path(path, 0)).create(json.dumps(asdict(first)))
         table = cls(spark, path)
+        if not table.log.exists():
+            Location(spark, table.data_folder).make_folder()
+            table.log.write(Commit(layout.schema.toNullable().json(), layout.partition_by))
         table.layout.require(layout)
         return table
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return Location(spark, f"{path}/commits").last_name("*.json") is not None
-
     @property
     def layout(self) -> Layout:
-        known = self._known
-        return Layout(StructType.fromJson(json.loads(known.schema)), tuple(known.partition_by))
-
-    def head(self) -> Commit:
-        """The newest commit. Shortly after a listing of the log, one look ahead is enough."""
-        if self._known and time.monotonic() < self._list_again_at:
-            following = Location(self.spark, _commit_path(self.path, self._known.commit_id + 1))
-            if not following.exists():
-                return self._known
-        self._list_again_at = time.monotonic() + _LISTING_TRUSTED_SECONDS
-        log = Location(self.spark, f"{self.path}/commits")
-        newest = log.last_name("*.json")
-        if newest is None:
-            raise FileNotFoundError(f"no versioned table at {self.path}")
-        self._known = Commit(**json.loads((log / newest).first_line()))
-        return self._known
-
-    def snapshots(self) -> DataFrame:
-        """The retained commits that changed data, in the columns of ``schemas.SNAPSHOTS``."""
-        head = self.head()
-        schema = schemas.joined(schemas.SNAPSHOTS).add("commit_id", "long")
-        return (
-            self._log_lines(head.history_from, head, schema)
-            .where("commit_id = snapshot_id")
-            .withColumn("table_name", F.lit(self.name))
-            .drop("commit_id")
-        )
+        head = self.log.head()
+        return Layout(StructType.fromJson(json.loads(head.schema)), tuple(head.partition_by))
 
-    def commit_files(self, first_id: int, beyond_id: int) -> DataFrame:
-        """The ``path`` of each commit file in a range of ids."""
-        name = F.format_string(_COMMIT_NAME, "id")
-        return self.spark.range(first_id, beyond_id, numPartitions=1).select(
-            F.concat(F.lit(f"{self.path}/commits/"), name).alias("path")
-        )
-
-    def files(self, at: Commit | None = None) -> DataFrame:
-        """The files that retained snapshots need, in the columns of ``schemas.DATA_FILES``."""
-        head, layout = at or self.head(), self.layout
-        schema = StructType([c for c in schemas.DATA_FILES if c.name != "file_partition"])
-        schema.add("file_partition", StructType([layout.schema[c] for c in layout.partition_by]))
-        files = self._log_lines(head.files_from, head, schema).where("file_path IS NOT NULL")
-        if head.last_rewrite_id > head.files_from:
-            # A dropped file has a second line, which differs from its first in this column only.
-            described = [name for name in schema.names if name != "deleted_snapshot_id"]
-            dropped_by = F.max("deleted_snapshot_id").alias("deleted_snapshot_id")
-            files = files.groupBy(described).agg(dropped_by)
-        constants = {"table_name": F.lit(self.name), "file_format": F.lit("PARQUET")}
-        return files.withColumns(constants).select(schemas.DATA_FILES.names)
-
-    def choose_files(self, choose: Callable[[DataFrame], DataFrame]) -> FileSet:
-        """The live files that ``choose`` keeps. It sees partition values as columns too."""
-        head = self.head()
-        live = self.files(head).where("deleted_snapshot_id IS NULL").select("*", "file_partition.*")
-        return FileSet(_entries(choose(live)), head)
-
-    def files_holding(self, condition: Column) -> FileSet:
-        """The live files with at least one row that meets a condition."""
-        live = self.choose_files(lambda files: files)
-        if not live.entries:
-            return live
-        hits = self.scan(live).where(condition).select("_metadata.file_path").distinct()
-        paths = {path for (path,) in hits.select(decoded_path("file_path")).collect()}
-        return replace(live, entries=[e for e in live.entries if e["file_path"] in paths])
-
-    def scan(self, files: FileSet) -> DataFrame:
-        """The rows of some of the table's files."""
-        schema = self.layout.schema
-        if not files.entries:
-            return no_rows(self.spark, schema)
-        return self._open([entry["file_path"] for entry in files.entries]).select(schema.names)
+    def has_applied(self, batch: BatchId | None) -> bool:
+        """Whether a commit has brought this batch, or a later one of the same writer."""
+        return self.log.head().includes(batch)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         wanted = F.lit(True) if partitions is None else partitions
-        return self.scan(self.choose_files(lambda files: files.where(wanted)))
+        return self.scan(self.choose(lambda folders: folders.where(wanted)))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows in one commit; nothing happens if the table has had ``batch`` before."""
-        if not self.head().includes(batch):
+        if not self.has_applied(batch):
             self.commit("append", self.stage(rows), batch=batch)
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.for_each_batch(rows, self.append, cached=False)
 
     def add_columns(self, columns: StructType) -> None:
-        def widen(_: Commit) -> tuple[dict[str, Any], list[FileEntry]] | None:
-            if not self.layout.lacking(columns):
+        def widen(_: Commit) -> Change | None:
+            layout = self.layout
+            if not layout.lacking(columns):
                 return None
-            return {"operation": "alter", "schema": self.layout.widened(columns).schema.json()}, []
+            return Change({"operation": "alter", "schema": layout.widened(columns).schema.json()})
+
+        self.log.advance(widen)
 
-        self._publish(widen)
+    def snapshots(self) -> DataFrame:
+        head = self.log.head()
+        is_retained = F.col("commit_id").between(head.history_from, head.commit_id)
+        return (
+            self.log.commits(schemas.joined(schemas.SNAPSHOTS).add("commit_id", "long"))
+            .where(is_retained & F.expr("commit_id = snapshot_id"))
+            .withColumn("table_name", F.lit(self.name))
+            .drop("commit_id")
+        )
 
-    def stage(self, rows: DataFrame, arranged: bool = False) -> list[FileEntry]:
-        """Write files that no reader sees yet, and describe them as they read back.
+    def folders(self, at: Commit | None = None) -> DataFrame:
+        """The folders that retained snapshots need. A live one has no ``deleted_snapshot_id``."""
+        head, layout = at or self.log.head(), self.layout
+        schema = (
+            StructType()
+            .add("folder", "string")
+            .add("file_partition", StructType([layout.schema[c] for c in layout.partition_by]))
+            .add("file_count", "long")
+            .add("record_count", "long")
+            .add("size_bytes", "long")
+            .add("added_snapshot_id", "long")
+            .add("deleted_snapshot_id", "long")
+        )
+        *described, dropped_by = schema.names
+        lines = self.log.lines(head, schema).where("folder IS NOT NULL")
+        if head.last_rewrite_id > max(head.digest_until, 0):
+            # A dropped folder has a second line, which differs from its first in one column.
+            lines = lines.groupBy(described).agg(F.max(dropped_by).alias(dropped_by))
+        return lines.where(F.isnull(dropped_by) | (F.col(dropped_by) > head.history_from))
+
+    def choose(self, keep: Callable[[DataFrame], DataFrame] = lambda folders: folders) -> Choice:
+        """The live folders that ``keep`` leaves. It sees partition values as columns too."""
+        head = self.log.head()
+        live = self.folders(head).where("deleted_snapshot_id IS NULL")
+        chosen = keep(live.select("*", "file_partition.*")).select(F.to_json(F.struct(live.columns)))
+        return Choice([json.loads(text) for (text,) in chosen.collect()], head)
+
+    def scan(self, choice: Choice) -> DataFrame:
+        """The rows of some of the table's folders."""
+        rows = self._open([folder["folder"] for folder in choice.folders])
+        return rows.select(self.layout.schema.names)
+
+    def stage(self, rows: DataFrame, arranged: bool = False) -> list[Folder]:
+        """Write rows that no reader sees yet; list their files, rows and bytes per partition.
 
         With ``arranged`` the rows are written as they are distributed, one file per task and
         partition.
         """
-        layout, folder = self.layout, f"{self.data_folder}/write_id=w{uuid4().hex}"
+        layout, name = self.layout, f"write_id=w{uuid4().hex}"
         with preferring(rows.sparkSession, write_settings(layout)):
             (rows if arranged else layout.arrange(rows)).write.option(
                 "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-            ).parquet(folder, partitionBy=list(layout.partition_by))
-        per_file = self._open([folder]).groupBy(
-            "_metadata.file_path", "_metadata.file_size", *layout.partition_by
-        )
-        return _entries(
-            per_file.count().select(
-                decoded_path("file_path").alias("file_path"),
-                F.struct(*layout.partition_by).alias("file_partition"),
-                F.col("count").alias("record_count"),
-                F.col("file_size").alias("file_size_in_bytes"),
+            ).parquet(f"{self.data_folder}/{name}", partitionBy=list(layout.partition_by))
+        written = (
+            files_behind(self._open([name]), layout.partition_by)
+            .groupBy(folder_of("file_path").alias("folder"), "file_partition")
+            .agg(
+                F.count("*").alias("file_count"),
+                F.sum("record_count").alias("record_count"),
+                F.sum("file_size_in_bytes").alias("size_bytes"),
             )
         )
+        return [json.loads(text) for (text,) in written.select(F.to_json(F.struct("*"))).collect()]
 
     def commit(
         self,
         operation: str,
-        added: Sequence[FileEntry],
-        dropped: FileSet | None = None,
+        added: Sequence[Folder],
+        replaced: Choice | None = None,
         batch: BatchId | None = None,
         at: datetime | None = None,
     ) -> None:
-        """Put staged files into the table and take others out, as one new snapshot."""
-        removed = dropped.entries if dropped else []
+        """Put staged folders into the table and take others out, as one new snapshot."""
+        dropped = replaced.folders if replaced else []
 
-        def snapshot(head: Commit) -> tuple[dict[str, Any], list[FileEntry]] | None:
+        def snapshot(head: Commit) -> Change | None:
             if head.includes(batch):
                 return None
-            if dropped and head.last_rewrite_id != dropped.chosen_at.last_rewrite_id:
+            if replaced and head.last_rewrite_id != replaced.chosen_at.last_rewrite_id:
                 raise ConcurrentRewriteError(f"{self.path} was rewritten meanwhile; run again")
             number = head.commit_id + 1
-            change = {
+            fields = {
                 "operation": operation,
                 "committed_at": in_utc(at or datetime.now(UTC)).isoformat(),
                 "snapshot_id": number,
                 "parent_id": head.snapshot_id,
-                "summary": _summary(head, added, removed),
+                "summary": _summary(head, added, dropped),
                 "last_batches": head.last_batches | (dict([batch]) if batch else {}),
-                "last_rewrite_id": number if dropped else head.last_rewrite_id,
+                "last_rewrite_id": number if replaced else head.last_rewrite_id,
             }
-            lines = [entry | {"added_snapshot_id": number} for entry in added]
-            return change, lines + [entry | {"deleted_snapshot_id": number} for entry in removed]
+            lines = [folder | {"added_snapshot_id": number} for folder in added]
+            lines += [folder | {"deleted_snapshot_id": number} for folder in dropped]
+            return Change(fields, lines)
 
-        self._publish(snapshot)
+        self.log.advance(snapshot)
+        latest = self.log.head()
+        if latest.commit_id - latest.digest_until >= DIGEST_EVERY:
+            self.log.digest(latest, self.folders(latest))
 
     def forget_before(self, snapshot_id: int) -> None:
-        """Drop older snapshots from the history, and stop tracking the files only they need."""
-
-        def restate(head: Commit) -> tuple[dict[str, Any], list[FileEntry]]:
-            dropped_by = F.col("deleted_snapshot_id")
-            needed = self.files(head).where(dropped_by.isNull() | (dropped_by > snapshot_id))
-            change = {
-                "operation": "expire",
-                "files_from": head.commit_id + 1,
-                "history_from": max(snapshot_id, head.history_from),
-            }
-            return change, _entries(needed)
+        """Drop older snapshots from the history, and stop tracking the folders only they need."""
 
-        self._publish(restate)
-
-    def _publish(
-        self, prepare: Callable[[Commit], tuple[dict[str, Any], list[FileEntry]] | None]
-    ) -> None:
-        """Write the next commit, preparing it again whenever another writer takes its number."""
-        while prepared := prepare(head := self.head()):
-            change, entries = prepared
-            commit = replace(head, commit_id=head.commit_id + 1, **change)
-            text = "\n".join(json.dumps(line) for line in (asdict(commit), *entries))
-            with _COMMITTING:
-                if Location(self.spark, _commit_path(self.path, commit.commit_id)).create(text):
-                    self._known = commit
-                    return
-
-    def _log_lines(self, first_id: int, last: Commit, schema: StructType) -> DataFrame:
-        paths = [_commit_path(self.path, number) for number in range(first_id, last.commit_id + 1)]
-        with preferring(self.spark, self._listing_settings()):
-            return self.spark.read.json(paths, schema)
-
-    def _open(self, paths: list[str]) -> DataFrame:
-        with preferring(self.spark, self._listing_settings()):
-            return self.spark.read.load(
-                paths, "parquet", self.layout.schema, basePath=self.data_folder
-            )
-
-    def _listing_settings(self) -> dict[str, str]:
-        # By default Spark starts a task for every single path whose size it has to look up.
-        tasks = self.spark.sparkContext.defaultParallelism
-        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
-
-
-def _commit_path(table_path: str, commit_id: int) -> str:
-    return f"{table_path}/commits/{_COMMIT_NAME % commit_id}"
+        def expire(head: Commit) -> Change | None:
+            if head.history_from >= snapshot_id:
+                return None
+            return Change({"operation": "expire", "history_from": snapshot_id})
 
+        latest = self.log.head()
+        self.log.digest(latest, self.folders(latest))
+        self.log.advance(expire)
 
-def _entries(files: DataFrame) -> list[FileEntry]:
-    logged = set(schemas.DATA_FILES.names) - {"table_name", "file_format"}
-    as_json = F.to_json(F.struct([name for name in files.columns if name in logged]))
-    return [json.loads(text) for (text,) in files.select(as_json).collect()]
+    def _open(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.data_folder}/{folder}" for folder in folders]
+        return read_files(self.spark, paths, "parquet", self.layout.schema, basePath=self.data_folder)
 
 
-def _summary(
-    head: Commit, added: Sequence[FileEntry], removed: Sequence[FileEntry]
-) -> dict[str, str]:
-    before = int(head.summary.get("total-records", 0))
+def _summary(head: Commit, added: Sequence[Folder], dropped: Sequence[Folder]) -> dict[str, str]:
+    gained, lost = total(added, "record_count"), total(dropped, "record_count")
     counts = {
-        "added-data-files": len(added),
-        "added-records": records_in(added),
-        "deleted-data-files": len(removed),
-        "deleted-records": records_in(removed),
-        "total-records": before + records_in(added) - records_in(removed),
+        "added-data-files": total(added, "file_count"),
+        "added-records": gained,
+        "deleted-data-files": total(dropped, "file_count"),
+        "deleted-records": lost,
+        "total-records": int(head.summary.get("total-records", 0)) + gained - lost,
     }
     return {name: str(count) for name, count in counts.items()}
