@@ -87,6 +87,6 @@ def iso_or_epoch_instant(text: Column | str, name: str, value: Column) -> Column
     are not a time, so for digits the field is looked up again in the object's ``text``.
     """
     in_range = value.try_cast("long").between(*_EPOCH_SECONDS)
-    return F.when(
-        value.rlike(r"\A-?\d+\z") & in_range, F.timestamp_seconds(json_field(text, name, "long"))
-    ).otherwise(iso_instant(value))
+    from_epoch = F.when(in_range, F.timestamp_seconds(json_field(text, name, "long")))
+    # The cast has a branch of its own because it is slow on text that is no number.
+    return F.when(value.rlike(r"\A-?\d+\z"), from_epoch).otherwise(iso_instant(value))

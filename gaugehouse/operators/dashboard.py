@@ -90,10 +90,19 @@ def recent_events(events: DataFrame, count: int = 100) -> DataFrame:
 
 
 def latest_events(events: DataFrame, count: int = 10) -> DataFrame:
-    """The latest events by instant, structs flattened. All other columns break ties in order."""
+    """The latest events by instant, structs flattened. All other columns break ties in order.
+
+    A first pass reads only the event times, to learn how far back the list reaches. With that
+    bound Parquet's statistics spare the second pass, which needs every column, nearly all files.
+    """
+    time = F.col("event_timestamp")
+    times = events.select(time).orderBy(time.desc_nulls_last()).limit(count)
+    timed, oldest = times.agg(F.count(time), F.unix_micros(F.min(time))).first()
+    if timed == count:
+        events = events.where(time >= F.timestamp_micros(F.lit(oldest)))
     flat = events.select(fields.leaves(events.schema))
     others = [name for name in flat.columns if name != "event_timestamp"]
-    return first_rows(flat, [F.desc_nulls_last("event_timestamp"), *nulls_last(*others)], count)
+    return first_rows(flat, [time.desc_nulls_last(), *nulls_last(*others)], count)
 
 
 def _panels_showing(value: str) -> list[str]:

@@ -162,7 +162,9 @@ def orphans(
         & ~F.substring_index(path, "/", -1).rlike(r"\A[_.]")
         & (F.col("modified_at") < instant(as_of - min_age))
     )
-    return candidates.join(files.select("file_path"), _is_same_object(), "left_anti")
+    tracked = files.select(_object_name("file_path"))
+    untracked = candidates.select("*", _object_name("path")).join(tracked, "object", "left_anti")
+    return untracked.drop("object")
 
 
 def damaged(files: DataFrame, objects: DataFrame) -> DataFrame:
@@ -171,8 +173,9 @@ def damaged(files: DataFrame, objects: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("found_bytes"), "missing").otherwise("wrong_size")
     return (
         live(files)
-        .join(objects, _is_same_object(), "left")
-        .groupBy("file_path", "table_name", *own)
+        .select("*", _object_name("file_path"))
+        .join(objects.select(_object_name("path"), "size_bytes"), "object", "left")
+        .groupBy("object", "file_path", "table_name", *own)
         .agg(
             F.max("size_bytes").alias("found_bytes"),
             F.expr("bool_or(size_bytes <=> file_size_in_bytes)").alias("is_intact"),
@@ -182,7 +185,6 @@ def damaged(files: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def _is_same_object() -> Column:
-    """Whether ``path`` and ``file_path`` agree; s3, s3a and s3n name the same store."""
-    listed, tracked = (F.regexp_replace(n, r"\As3[an]://", "s3://") for n in ("path", "file_path"))
-    return listed == tracked
+def _object_name(path: str) -> Column:
+    """A path in a form that can be compared: s3, s3a and s3n name the same store."""
+    return F.regexp_replace(path, r"\As3[an]://", "s3://").alias("object")

@@ -10,6 +10,7 @@ from gaugehouse.functions import fields
 from gaugehouse.functions.fields import or_zero, sums
 from gaugehouse.functions.utc import EPOCH, HOUR, in_utc, period_number, period_start
 from gaugehouse.operators.metrics import large_enough
+from gaugehouse.sources.scratch import materialize
 
 SEGMENT_COLUMNS = ("app_id", "provider", "org_unit", "region")
 FLAGS = {"anomaly": fields.ANOMALY, "pii": fields.PII, "policy": fields.POLICY}
@@ -68,7 +69,7 @@ def provider_incidents(events: DataFrame, min_anomalies: int = 2, one_in: int =
     calls. The windows here run over one row per hour.
     """
     anomaly, hour = F.col(fields.ANOMALY), F.col("hour_no")
-    hit_apps = (
+    hit_apps = materialize(
         events.where(F.isnotnull(fields.PROVIDER) & F.isnotnull("event_timestamp"))
         .groupBy(
             fields.PROVIDER,

@@ -10,6 +10,8 @@ and each term is a running total along one time line. An event makes a few steps
 a request reads three points of them, and the work grows with events plus requests.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,7 @@ ENDPOINTS_OF_METRIC = {
 # Time lines. That of the third term depends on the window, and is numbered by its length.
 _INGESTED, _HAPPENED = -1, -2
 _WINDOW_MICROS = {name: micros(length) for name, length in WINDOWS.items()}
-# One task sorts the steps of one entity in 2**28 microseconds, about four and a half minutes.
-_BLOCK_BITS = 28
+_REACHES = sorted(_WINDOW_MICROS.values(), reverse=True)
 _EVERYTHING, _MODEL, _APP = "*", "m/", "a/"
 
 
@@ -60,12 +61,16 @@ def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -
     asked = F.unix_micros("requested_at")
     first, last = requests.agg(or_zero(F.min(asked)), or_zero(F.max(asked))).first()
     steps = _steps(events, first, last)
+    # The steps of a block and the blocks of a line are each sorted by one task, so both should
+    # grow only with the square root of the events.
+    block_micros = 16 * (last - first + _REACHES[0]) // (math.isqrt(events.count()) + 1)
+    block = F.shiftright("at", block_micros.bit_length() - 1)
     seen = with_group_columns(
         admitted,
         ["entity", "asked", "reach"],
         aggregates=[],
         spread_by=["request_id"],
-        refine=lambda questions: _with_totals(questions, steps),
+        refine=lambda questions: _with_totals(questions, steps, block),
     ).withColumn("avg_latency_ms", or_zero(F.try_divide("latency_sum", "latency_count")))
 
     allowed = F.col("request_count") >= MIN_GROUP_SIZE
@@ -82,10 +87,9 @@ def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -
 def _steps(events: DataFrame, first: int, last: int) -> DataFrame:
     """By how much each entity's totals change, per time line and instant.
 
-    All that was ingested before the ``first`` request makes a single step, and what no request
-    up to the ``last`` can see is not read.
+    Steps in stretches that no request from the ``first`` to the ``last`` reads are joined into
+    one, and events that no request can see are not read.
     """
-    oldest = first - max(_WINDOW_MICROS.values())
     amounts = {
         "request_count": F.lit(1),
         "latency_count": F.isnotnull(fields.LATENCY).cast("int"),
@@ -97,7 +101,7 @@ def _steps(events: DataFrame, first: int, last: int) -> DataFrame:
         F.lit(_EVERYTHING), F.concat(F.lit(_MODEL), fields.MODEL), F.concat(F.lit(_APP), "app_id")
     )
     visible = events.where(
-        (F.col("event_timestamp") >= F.timestamp_micros(F.lit(oldest)))
+        (F.col("event_timestamp") >= F.timestamp_micros(F.lit(first - _REACHES[0])))
         & (F.col("ingested_at") <= F.timestamp_micros(F.lit(last)))
     ).select(
         entities.alias("entities"),
@@ -107,24 +111,28 @@ def _steps(events: DataFrame, first: int, last: int) -> DataFrame:
     )
 
     ingested, past = F.col("ingested"), F.col("past")
-    always = [_point(_INGESTED, ingested, F.lit(1)), _point(_HAPPENED, past, F.lit(-1))]
+    next_read = F.coalesce(
+        *[F.when(past <= last - far, F.greatest(past, F.lit(first - far))) for far in _REACHES]
+    )
+    always = [_point(_INGESTED, ingested, F.lit(1)), _point(_HAPPENED, next_read, F.lit(-1))]
     if_late = []
-    for reach in _WINDOW_MICROS.values():
-        is_late = (ingested > past + reach).cast("int")
-        if_late += [_point(reach, past + reach, is_late), _point(reach, ingested, -is_late)]
-    points = F.when(
-        ingested > past + min(_WINDOW_MICROS.values()), F.array(*always, *if_late)
-    ).otherwise(F.array(*always))
+    for reach in _REACHES:
+        out_of_reach = F.greatest(past + reach, F.lit(first))
+        is_late = (ingested > out_of_reach).cast("int")
+        if_late += [_point(reach, out_of_reach, is_late), _point(reach, ingested, -is_late)]
+    ever_late = ingested > F.greatest(past + _REACHES[-1], F.lit(first))
+    points = F.when(ever_late, F.array(*always, *if_late)).otherwise(F.array(*always))
     return (
         visible.select("entities", *amounts, F.inline(points))
+        .where("sign != 0 AND at IS NOT NULL")
         .withColumn("entity", F.explode("entities"))
-        .where("sign != 0 AND entity IS NOT NULL")
+        .where("entity IS NOT NULL")
         .groupBy("entity", "line", "at")
         .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in amounts])
     )
 
 
-def _with_totals(questions: DataFrame, steps: DataFrame) -> DataFrame:
+def _with_totals(questions: DataFrame, steps: DataFrame, block: Column) -> DataFrame:
     """Add to each distinct question the sum of the three running totals that answer it."""
     names = steps.columns[3:]
     asked, reach, unsigned = F.col("asked"), F.col("reach"), F.lit(0)
@@ -139,7 +147,7 @@ def _with_totals(questions: DataFrame, steps: DataFrame) -> DataFrame:
         ["entity", "line"],
         ["at", F.asc_nulls_first("asked")],
         {name: F.col(name) for name in names},
-        block=F.shiftright("at", _BLOCK_BITS),
+        block,
     )
     return (
         totals.where("asked IS NOT NULL")

@@ -11,6 +11,7 @@ from gaugehouse.plans.common import (
     streamed_to_table,
 )
 from gaugehouse.schemas import POSITION_COLUMNS
+from gaugehouse.session import preferring
 from gaugehouse.sources.datasets import load, open_topic
 from gaugehouse.sources.replay import Replay, even_cuts
 from gaugehouse.sources.scratch import materialize
@@ -109,7 +110,10 @@ def stream_match_feeds(spark: SparkSession, folder: str) -> DataFrame:
     replays = Replay(flat, cuts), Replay(nested, cuts)
     pairs = matching.matched_feeds(*[replay.topic.stream() for replay in replays])
     table = scratch_warehouse(spark).folder("matched_calls", Layout(pairs.schema))
-    with StreamGroup(table.append_stream(pairs, continuously(spark))) as streams:
+    # An inner join emits nothing when the watermark moves, and evicts in its next batch anyway.
+    with preferring(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = table.append_stream(pairs, continuously(spark))
+    with StreamGroup(query) as streams:
         while replays[0].remaining:
             for replay in replays:
                 replay.release()

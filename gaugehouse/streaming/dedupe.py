@@ -44,5 +44,6 @@ def start_deduplicating_consumer(
         }
         write_routes(rows, batch, routes)
 
-    both = messages.decode(stream).unionByName(firsts, allowMissingColumns=True)
+    arrivals = messages.without_valid_text(messages.decode(stream))
+    both = arrivals.unionByName(firsts, allowMissingColumns=True)
     return schedule.for_each_batch(both, write, output_mode="update")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.functions import fields
-from gaugehouse.functions.utc import interval_text, period_number
+from gaugehouse.functions.utc import MINUTE, interval_text, period_number
 from gaugehouse.operators.joins import lookup
 from gaugehouse.operators.latency import timed_model_calls
 from gaugehouse.operators.messages import decode, payload_with, valid
@@ -40,9 +40,11 @@ def matched_feeds(
     id floods even a single period, ``spread`` divides it among that many tasks, at the price of
     keeping the flat feed that many times.
     """
-    period = 2 * tolerance
+    period = max(8 * tolerance, MINUTE)
     flat_at, has_id = F.col("flat_at"), F.col("event_id") != ""
-    earliest_period = period_number(flat_at - tolerance, period)
+    periods_in_reach = F.sequence(
+        period_number(flat_at - tolerance, period), period_number(flat_at + tolerance, period)
+    )
     flat_side = (
         valid(decode(flat, schemas.FLAT_PAYLOAD))
         .where(has_id)
@@ -54,7 +56,7 @@ def matched_feeds(
             "latency_ms AS flat_latency_ms",
             "service_name",
         )
-        .withColumn("flat_period", F.explode(F.array(earliest_period, earliest_period + 1)))
+        .withColumn("flat_period", F.explode(periods_in_reach))
         .withColumn("flat_share", F.explode(F.lit(list(range(spread)))))
         .withWatermark("flat_at", interval_text(broker_disorder))
     )

@@ -77,7 +77,7 @@ def start_flat_consumer(
         "dead": Route(~F.col("is_valid"), messages.to_dead_letters, dead_letters),
     }
     return schedule.for_each_batch(
-        messages.decode(stream, schemas.FLAT_PAYLOAD),
+        messages.without_valid_text(messages.decode(stream, schemas.FLAT_PAYLOAD)),
         lambda rows, batch: write_routes(rows, batch, routes, report),
     )
 
