@@ -76,7 +76,7 @@ class AnomalyModel:
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
-    """One row with the precision, recall and F1 of ``predicted``, over rows that have a ``label``."""
+    """One row with precision, recall and F1 of ``predicted``, over the rows with a ``label``."""
     hits = F.count_if(F.col("label") & F.col("predicted"))
     actual, raised = F.count_if("label"), F.count_if("predicted")
     return scored.where("label IS NOT NULL").agg(

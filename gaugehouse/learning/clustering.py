@@ -26,13 +26,12 @@ def app_profiles(events: DataFrame) -> DataFrame:
 
     The logarithms are added as whole numbers, so that a point does not depend on row order.
     """
-    means = [
-        (
-            F.avg(F.rint(F.log1p(field) * _FIXED_POINT).cast("long").cast("decimal(18)")).cast("double")
-            / _FIXED_POINT
-        ).alias(axis)
-        for axis, field in AXES.items()
-    ]
+
+    def mean_log(field: str) -> Column:
+        whole = F.rint(F.log1p(field) * _FIXED_POINT).cast("long").cast("decimal(18)")
+        return F.avg(whole).cast("double") / _FIXED_POINT
+
+    means = [mean_log(field).alias(axis) for axis, field in AXES.items()]
     profiles = (
         events.where(F.isnotnull("app_id") & fields.is_fully_measured())
         .groupBy("app_id")

@@ -23,7 +23,8 @@ def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
     exact = {name: F.col(field).cast("decimal(19)") for name, field in variables.items()}
     pairs = list(combinations_with_replacement(variables, 2))
     sums = (
-        events.where(F.isnotnull(fields.MODEL) & ~F.col(fields.ANOMALY) & fields.is_fully_measured())
+        events.where(F.isnotnull(fields.MODEL) & ~F.col(fields.ANOMALY))
+        .where(fields.is_fully_measured())
         .groupBy(F.col(fields.MODEL).alias("model"))
         .agg(
             F.count("*").alias("n"),

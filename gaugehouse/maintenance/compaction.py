@@ -64,7 +64,8 @@ def _dealt(
         {"_partition": partition, "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index")}
     )
     outputs = plan.select(
-        F.from_json("_partition", drawn.schema["_partition"].dataType).alias("_partition"), "_outputs"
+        F.from_json("_partition", drawn.schema["_partition"].dataType).alias("_partition"),
+        "_outputs",
     )
     task = F.pmod(F.hash("_partition") + F.pmod("_draw", "_outputs"), F.lit(tasks))
     placed = lookup(drawn, outputs, ["_partition"], ["_draw"])

@@ -33,7 +33,7 @@ def describe_with_fill(table: Table) -> DataFrame:
 
 
 def add_columns(table: Table, columns: StructType) -> None:
-    """Add nullable columns, logging the table's description before and after. Old rows read null."""
+    """Add columns that are null in old rows, logging the table's description before and after."""
     logger.info("before adding %s: %s", columns.names, _described(table.layout))
     table.add_columns(columns)
     logger.info("after adding %s: %s", columns.names, _described(table.layout))

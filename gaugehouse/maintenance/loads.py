@@ -27,7 +27,7 @@ def merge_new_events(backlog: DataFrame, events: Table, quarantine: Table) -> Da
     changes neither table.
     """
     position = list(POSITION_COLUMNS)
-    decoded = materialize(messages.without_valid_text(messages.decode(backlog)))
+    decoded = materialize(messages.without_valid_text(messages.decode(backlog, _payload(events))))
     arrivals = messages.valid(decoded).select("event_id", *messages.ARRIVAL_ORDER)
     outcomes = materialize(
         with_merge_outcome(arrivals, events.read(), messages.ARRIVAL_ORDER).select(
@@ -58,7 +58,7 @@ def replay_dead_letters(
     """
     statuses = save(dead_letters.triage(letters, events.read(), correct, max_attempts), status_path)
     recovered = statuses.where("status = 'replayed'").select("corrected_payload")
-    parsed = messages.with_payload(recovered, "corrected_payload")
+    parsed = messages.with_payload(recovered, "corrected_payload", _payload(events))
     events.append(events.layout.pick(messages.to_events(parsed)))
     return statuses.drop("corrected_payload")
 
@@ -70,7 +70,7 @@ def backfill_day(topic: DataFrame, events: VersionedTable, day: date) -> None:
     """
     start = datetime.combine(day, time(), UTC)
     happened = F.col("event_timestamp")
-    fresh = messages.to_events(messages.decode(topic)).where(
+    fresh = messages.to_events(messages.decode(topic, _payload(events))).where(
         (happened >= instant(start)) & (happened < instant(start + DAY))
     )
     old = events.choose(lambda folders: folders.where(partitions_of_day(day)))
@@ -93,6 +93,10 @@ def unify_feeds(nested: DataFrame, flat: DataFrame, unified: Table) -> None:
     unified.append(unified.layout.pick(messages.enrich(only_flat)))
 
 
+def _payload(events: Table) -> StructType:
+    return messages.payload_of(events.layout.schema)
+
+
 def _in_nested_schema(flat: DataFrame) -> DataFrame:
     rounded = F.round("latency_ms")
     # A cast would turn 2**63, which is just out of range, into the greatest long.

@@ -26,7 +26,8 @@ def apply_retention(
     expired = (happened < bound) | (happened.isNull() & (ingested < bound))
     kept = (happened >= bound) | (happened.isNull() & ((ingested >= bound) | ingested.isNull()))
 
-    hit = files_behind(table.read().where(expired), []).select(folder_of("file_path").alias("folder"))
+    hit_files = files_behind(table.read().where(expired), [])
+    hit = hit_files.select(folder_of("file_path").alias("folder"))
     old = table.choose(lambda folders: folders.join(hit, "folder", "left_semi"))
     if not old.folders:
         return 0

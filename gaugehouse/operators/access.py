@@ -60,6 +60,34 @@ def authorize(requests: DataFrame, grants: DataFrame) -> DataFrame:
     return with_scopes.withColumn("status", status).drop("scopes")
 
 
+def grant_usage(requests: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each scope that a known caller was granted or refused, with its requests and a ``verdict``.
+
+    A grant is ``in_use``, ``unused`` and so a candidate for revoking, or ``ineffective`` if it
+    names no real scope. A scope that a caller asked for without holding it is ``not_granted``.
+    """
+    asked = (
+        authorize(requests, grants)
+        .where(F.col("status").isin(OK, FORBIDDEN) & F.isnotnull("required_scope"))
+        .groupBy("subject", F.col("required_scope").alias("scope"))
+        .agg(F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at"))
+    )
+    granted = grants.select("subject", "scope", F.lit(True).alias("is_granted")).dropna().distinct()
+    verdict = (
+        F.when(F.isnull("is_granted"), "not_granted")
+        .when(~F.col("scope").isin(*endpoints.SCOPES), "ineffective")
+        .when(F.isnull("request_count"), "unused")
+        .otherwise("in_use")
+    )
+    return granted.join(asked, ["subject", "scope"], "full").select(
+        "subject",
+        "scope",
+        verdict.alias("verdict"),
+        or_zero("request_count").alias("request_count"),
+        "last_requested_at",
+    )
+
+
 def scoped_metrics(events: DataFrame, as_of: datetime, window: str) -> DataFrame:
     """One window's metrics in long form, each under the scope that covers it."""
     counts = (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.fields import sums
-from gaugehouse.functions.utc import instant
+from gaugehouse.functions.utc import date_of, instant
 from gaugehouse.operators.joins import lookup, with_group_columns
 from gaugehouse.operators.ordering import with_running_totals
 from gaugehouse.operators.snapshots import ExpiryPolicy, horizons
@@ -94,6 +94,42 @@ def table_states(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     return histories.join(contents, "table_name", "full").fillna(0, amounts)
 
 
+def daily_growth(snapshots: DataFrame, files: DataFrame) -> DataFrame:
+    """Per table and UTC day with changes: files added and dropped, and what was live at its end.
+
+    A change by a commit that is no longer in ``snapshots`` counts as made before the first day.
+    """
+    sign = F.col("sign")
+    per_commit = (
+        files.selectExpr(
+            "*", "stack(2, added_snapshot_id, 1, deleted_snapshot_id, -1) AS (snapshot_id, sign)"
+        )
+        .where("snapshot_id IS NOT NULL")
+        .groupBy("table_name", "snapshot_id")
+        .agg(
+            F.count_if(sign > 0).alias("added_files"),
+            F.count_if(sign < 0).alias("dropped_files"),
+            F.sum(sign * F.col("record_count")).alias("records"),
+            F.sum(sign * F.col("file_size_in_bytes")).alias("bytes"),
+        )
+    )
+    so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("commit_date"))
+    return (
+        per_commit.join(snapshots, ["table_name", "snapshot_id"], "left")
+        .groupBy("table_name", date_of("committed_at").alias("commit_date"))
+        .agg(*sums(*per_commit.columns[2:]))
+        .withColumns(
+            {
+                "live_files": F.sum(F.col("added_files") - F.col("dropped_files")).over(so_far),
+                "live_records": F.sum("records").over(so_far),
+                "size_mb": F.sum("bytes").over(so_far) / BYTES_PER_MB,
+            }
+        )
+        .where("commit_date IS NOT NULL")
+        .drop("records", "bytes")
+    )
+
+
 def compaction_bins(files: DataFrame, policy: CompactionPolicy = CompactionPolicy()) -> DataFrame:
     """Pack the small files of each fragmented partition into bins of at most the target size.
 
@@ -137,7 +173,8 @@ def freed_by_expiry(
     out_of_reach = (
         lookup(snapshots, horizons(snapshots, as_of, policy), ["table_name"], ["snapshot_id"])
         .where("committed_at <= horizon")
-        .selectExpr("table_name", "snapshot_id AS deleted_snapshot_id", "committed_at AS dropped_at")
+        .withColumnsRenamed({"snapshot_id": "deleted_snapshot_id", "committed_at": "dropped_at"})
+        .select("table_name", "deleted_snapshot_id", "dropped_at")
     )
     dropped_by = ["table_name", "deleted_snapshot_id"]
     return with_group_columns(

@@ -26,6 +26,11 @@ def payload_with(*names: str) -> StructType:
     return StructType([EVENT_PAYLOAD[name] for name in ("event_id", *names)])
 
 
+def payload_of(stored: StructType) -> StructType:
+    """The payload fields that a table has columns for, with those of the upgrade if it has them."""
+    return StructType([field for field in schemas.UPGRADED_PAYLOAD if field.name in stored.names])
+
+
 def with_payload(rows: DataFrame, text: str, payload: StructType = EVENT_PAYLOAD) -> DataFrame:
     """Add ``is_valid`` and the payload's fields, parsed from the JSON in column ``text``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions import fields
 from gaugehouse.functions.fields import flag_counts, or_zero
-from gaugehouse.functions.utc import hour_of, instant, partitions_since
+from gaugehouse.functions.utc import EPOCH, HOUR, hour_of, in_utc, instant, partitions_since
 from gaugehouse.sources.tables import Table
 
 # The time windows that callers may ask for, shortest first.
@@ -57,6 +57,13 @@ def in_windows(
     return recent.withColumn("window_name", F.explode(holding))
 
 
+def hours_in_windows(hours: DataFrame, as_of: datetime, windows: Windows) -> DataFrame:
+    """:func:`in_windows` for summaries of whole hours, which are keyed by ``hour_start``."""
+    if (in_utc(as_of) - EPOCH) % HOUR:
+        raise ValueError("hourly summaries can only answer as of a full hour")
+    return in_windows(hours, as_of, windows, time="hour_start")
+
+
 def events_since(table: Table, bound: datetime) -> DataFrame:
     """Events at or after ``bound``, from a table partitioned by their UTC hour.
 

@@ -38,7 +38,8 @@ def first_rows_per_group(
     Spark applies a rank limit of up to 1000 inside each scanning task, so no more than
     ``count`` rows per group and task are shuffled.
     """
-    ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    ranked = rows.withColumn(position, F.row_number().over(in_order))
     return ranked.where(F.col(position) <= count)
 
 

@@ -93,7 +93,11 @@ def with_stored_copies(
         stored_ids = stored_ids.join(F.broadcast(arriving_ids), "event_id", "left_semi")
     copies = stored_ids.groupBy("event_id").agg(F.count("*").alias("stored_copies"))
     return with_group_columns(
-        arrivals, ["event_id"], aggregates, spread_by, lambda ids: ids.join(copies, "event_id", "left")
+        arrivals,
+        ["event_id"],
+        aggregates,
+        spread_by,
+        refine=lambda ids: ids.join(copies, "event_id", "left"),
     ).withColumn("stored_copies", or_zero("stored_copies"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions import fields
 from gaugehouse.functions.fields import sums
-from gaugehouse.functions.utc import EPOCH, HOUR, date_of, hour_of, in_utc
-from gaugehouse.operators.metrics import DEFAULT_WINDOW, Windows, in_windows, large_enough
+from gaugehouse.functions.utc import date_of, hour_of
+from gaugehouse.operators.metrics import DEFAULT_WINDOW, Windows, hours_in_windows, large_enough
 
 # 2**14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -33,10 +33,8 @@ def distinct_estimates(
     sketches: DataFrame, as_of: datetime, windows: Windows = DEFAULT_WINDOW
 ) -> DataFrame:
     """Distinct event ids and active applications per window, from the hourly sketches."""
-    if (in_utc(as_of) - EPOCH) % HOUR:
-        raise ValueError("hourly sketches can only answer as of a full hour")
     estimates = (
-        in_windows(sketches, as_of, windows, time="hour_start")
+        hours_in_windows(sketches, as_of, windows)
         .groupBy("window_name")
         .agg(
             *sums("total_events"),

@@ -1,17 +1,20 @@
-"""The state of a topic itself: lost offsets, broken ordering and uneven partitions."""
+"""The state of a topic itself: lost offsets, late and disordered events, uneven partitions."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.fields import or_zero, sums
 from gaugehouse.functions.payload import utf8_text
-from gaugehouse.functions.utc import MILLISECOND, elapsed
+from gaugehouse.functions.utc import MILLISECOND, MINUTE, elapsed
 from gaugehouse.operators.messages import timed_calls
 from gaugehouse.operators.ordering import with_running_maxima
 from gaugehouse.schemas import POSITION_COLUMNS
 from gaugehouse.sources.scratch import materialize
 
 OFFSET_BLOCK_BITS = 16
+ALLOWED_DELAYS_MINUTES = (1, 10, 60, 360, 1440, 2880)
 
 
 def offset_block() -> Column:
@@ -25,7 +28,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     Gaps inside a block are found there; those between blocks from each block's two ends.
     """
     message = F.struct(F.col("msg_offset").alias("offset"), F.col("timestamp").alias("at"))
-    blocked = messages.select("partition_id", "msg_offset", "timestamp", offset_block().alias("block"))
+    blocked = messages.select(*POSITION_COLUMNS, "timestamp", offset_block().alias("block"))
     in_block = Window.partitionBy("partition_id", "block").orderBy("msg_offset")
     inside = blocked.select(
         "partition_id", F.lag(message).over(in_block).alias("low"), message.alias("high")
@@ -78,13 +81,38 @@ def out_of_order(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness(
+    messages: DataFrame, allowed_minutes: Sequence[int] = ALLOWED_DELAYS_MINUTES
+) -> DataFrame:
+    """Per application and allowed delay, the events that reached the broker later than that.
+
+    A watermark of that length would lose about these, so this is the basis for choosing one.
+    """
+    delay = elapsed("event_timestamp", "received_at", MINUTE)
+    outcomes = [
+        F.struct(
+            F.lit(limit).alias("allowed_minutes"), F.count_if(delay > limit).alias("late_count")
+        )
+        for limit in allowed_minutes
+    ]
+    return (
+        timed_calls(messages, "app_id")
+        .where("event_timestamp IS NOT NULL")
+        .groupBy("app_id")
+        .agg(F.array(outcomes).alias("outcomes"), F.count("*").alias("event_count"))
+        .select("app_id", F.inline("outcomes"), "event_count")
+        .withColumn("late_share", F.col("late_count") / F.col("event_count"))
+    )
+
+
 def partition_skew(messages: DataFrame) -> DataFrame:
     """Each partition's load against the mean, and the key that contributes most to it."""
     keys = messages.groupBy("partition_id", "key").agg(
         F.count("*").alias("message_count"),
         F.sum(or_zero(F.length("value"))).alias("payload_bytes"),
     )
-    ranked_key = F.when(F.isnotnull("key"), F.struct(-F.col("message_count"), "key", "message_count"))
+    load = F.col("message_count")
+    ranked_key = F.when(F.isnotnull("key"), F.struct(-load, "key", load))
     partitions = materialize(
         keys.groupBy("partition_id").agg(
             *sums("message_count", "payload_bytes"),
@@ -92,7 +120,6 @@ def partition_skew(messages: DataFrame) -> DataFrame:
             F.min(ranked_key).alias("top"),
         )
     )
-    load = F.col("message_count")
     return partitions.select(
         "partition_id",
         "message_count",

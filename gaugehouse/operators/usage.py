@@ -9,7 +9,7 @@ from gaugehouse.functions import fields
 from gaugehouse.functions.fields import or_zero, sums
 from gaugehouse.functions.utc import hour_of
 from gaugehouse.operators.joins import join_on
-from gaugehouse.operators.metrics import in_windows, large_enough
+from gaugehouse.operators.metrics import Windows, hours_in_windows, in_windows, large_enough
 
 ORG_LEVELS = ("org_unit", "app_id", "provider")
 ROLLUP_KEYS = ("hour_start", "app_id", "model")
@@ -29,6 +29,22 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
     )
 
 
+def model_totals(rollup: DataFrame, as_of: datetime, windows: Windows) -> DataFrame:
+    """Each model's governed counts, mean latency and tokens, from the :func:`hourly_rollup`."""
+    mean_latency = F.try_divide(F.sum("latency_sum"), F.sum("latency_count"))
+    models = (
+        hours_in_windows(rollup, as_of, windows)
+        .where("model IS NOT NULL")
+        .groupBy("window_name", "model")
+        .agg(
+            F.sum("events").alias("request_count"),
+            or_zero(mean_latency).alias("avg_latency_ms"),
+            *sums("prompt_tokens", "completion_tokens", *fields.FLAG_COUNTS),
+        )
+    )
+    return large_enough(models, "request_count")
+
+
 def org_rollup(events: DataFrame, as_of: datetime, window: str = "7d") -> DataFrame:
     """Requests and tokens in total and by unit, application and provider, small groups withheld.
 

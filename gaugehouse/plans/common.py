@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.utc import hour_of
 from gaugehouse.sources.scratch import Scratch
-from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
-from gaugehouse.sources.tables import Layout
+from gaugehouse.sources.streams import CONTINUOUSLY, Schedule
 from gaugehouse.sources.warehouse import VERSIONED, Warehouse
+from gaugehouse.streaming.job import start_appending
 
 # "Now" for the exported tables: the instant at which the stored events end and the topics begin.
 AS_OF = datetime(2026, 1, 5, tzinfo=UTC)
@@ -38,9 +38,8 @@ def continuously(spark: SparkSession) -> Schedule:
 
 def streamed_to_table(rows: DataFrame, name: str) -> DataFrame:
     """Append a stream to a new table until its source is exhausted, and read the table back."""
-    table = scratch_warehouse(rows.sparkSession).folder(name, Layout(rows.schema))
-    StreamGroup(table.append_stream(rows, once(rows.sparkSession))).wait()
-    return table.read()
+    spark = rows.sparkSession
+    return start_appending(rows, name, scratch_warehouse(spark), once(spark)).finish()[name].read()
 
 
 def rows_per_hour(events: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import reports
-from gaugehouse.functions.utc import DAY, instant
+from gaugehouse.functions.utc import DAY, in_utc, instant
 from gaugehouse.maintenance.rollup import merge_increment, rollup_table
-from gaugehouse.operators import dashboard
+from gaugehouse.operators import dashboard, metrics, usage
 from gaugehouse.plans.common import AS_OF, scratch_path, scratch_warehouse
 from gaugehouse.sources.datasets import load
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all panels of the dashboard, and return the bars of its five charts."""
-    events, commits = load(spark, folder, "telemetry_events"), load(spark, folder, "table_snapshots")
+    events, commits = _events_and_commits(spark, folder)
     return reports.refresh_dashboard(events, commits, scratch_path(spark, "dashboard"))["charts"]
 
 
@@ -31,17 +31,32 @@ def dashboard_recent_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_table(spark: SparkSession, folder: str) -> DataFrame:
     """List all snapshots, and return the ten latest events with every column."""
-    events, commits = load(spark, folder, "telemetry_events"), load(spark, folder, "table_snapshots")
+    events, commits = _events_and_commits(spark, folder)
     return reports.verify_table(events, commits, scratch_path(spark, "check"))["latest_events"]
 
 
 def hourly_rollup_upsert(
     spark: SparkSession, folder: str, built_at: datetime = AS_OF - 2 * DAY
 ) -> DataFrame:
-    """Build the hourly rollup from what was ingested before ``built_at``, then merge in the rest."""
+    """Build the hourly rollup from what was ingested before ``built_at``; merge in the rest."""
     events = load(spark, folder, "telemetry_events")
     is_initial = F.col("ingested_at") < instant(built_at)
     rollup = rollup_table(scratch_warehouse(spark))
     merge_increment(rollup, events.where(is_initial), 1)
     merge_increment(rollup, events.where(~is_initial), 2)
     return rollup.read().drop("event_date")
+
+
+def model_metrics_from_rollup(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Build the hourly rollup, and answer every window's model metrics from it alone."""
+    rollup = rollup_table(scratch_warehouse(spark))
+    merge_increment(rollup, load(spark, folder, "telemetry_events"), 1)
+    first_day = min(metrics.window_bounds(in_utc(as_of), metrics.ALL_WINDOWS).values()).date()
+    hours = rollup.read(F.col("event_date") >= F.lit(first_day))
+    return usage.model_totals(hours, as_of, metrics.ALL_WINDOWS)
+
+
+def _events_and_commits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, folder, "telemetry_events"), load(spark, folder, "table_snapshots")

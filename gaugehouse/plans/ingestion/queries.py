@@ -23,7 +23,10 @@ from gaugehouse.sources.tables import Layout, Table
 from gaugehouse.sources.topics import EARLIEST, LATEST, FolderTopic, Topic
 from gaugehouse.sources.warehouse import (
     DEAD_LETTER_LAYOUT,
-    FLAT_EVENT_LAYOUT,
+    DEAD_LETTER_TABLE,
+    EVENT_TABLE,
+    FLAT_DEAD_LETTER_TABLE,
+    FLAT_EVENT_TABLE,
     INGESTED_EVENT_LAYOUT,
     VERSIONED,
 )
@@ -105,8 +108,8 @@ def ingest_start_at_latest(
 def ingest_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest exactly the messages beyond the offsets that a stopped consumer committed."""
     warehouse = scratch_warehouse(spark)
-    events = warehouse.versioned_table("events", INGESTED_EVENT_LAYOUT)
-    quarantine = warehouse.versioned_table("dead_letters", DEAD_LETTER_LAYOUT)
+    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    quarantine = warehouse.versioned_table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     ingest_backlog(
         load(spark, folder, "telemetry_messages"),
         load(spark, folder, "consumer_progress"),
@@ -120,12 +123,9 @@ def ingest_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_flat_split(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the flat feed into an event table and a dead-letter table, and return both."""
-    warehouse = scratch_warehouse(spark)
-    events = warehouse.versioned_table("flat_events", FLAT_EVENT_LAYOUT)
-    dead_letters = warehouse.versioned_table("dead_letters", DEAD_LETTER_LAYOUT)
     stream = open_topic(spark, folder, "service_messages").stream()
-    StreamGroup(start_flat_consumer(stream, events, dead_letters, once(spark))).wait()
-    routed = _both_routes(events, dead_letters)
+    tables = start_flat_consumer(stream, scratch_warehouse(spark), once(spark)).finish()
+    routed = _both_routes(tables[FLAT_EVENT_TABLE], tables[FLAT_DEAD_LETTER_TABLE])
     return routed.select("route", *schemas.FLAT_PAYLOAD.names, *schemas.DEAD_LETTERS.names)
 
 
@@ -172,7 +172,9 @@ def compact_between_ingest_runs(
     )
 
 
-def publish_keyed_messages(spark: SparkSession, folder: str, sink: Topic | None = None) -> DataFrame:
+def publish_keyed_messages(
+    spark: SparkSession, folder: str, sink: Topic | None = None
+) -> DataFrame:
     """Publish the stored events to a topic, and return its messages decoded again."""
     sink = sink or FolderTopic(spark, scratch_path(spark, "topic"))
     events = load(spark, folder, "telemetry_events")

@@ -95,7 +95,9 @@ def repair_partition_columns(spark: SparkSession, folder: str) -> DataFrame:
     return quality.partition_moves(events)
 
 
-def backfill_day_partitions(spark: SparkSession, folder: str, day: date = AS_OF.date()) -> DataFrame:
+def backfill_day_partitions(
+    spark: SparkSession, folder: str, day: date = AS_OF.date()
+) -> DataFrame:
     """Replace one day of the event table from the raw topic, and count the rows of every hour."""
     table = scratch_warehouse(spark).versioned_table("events", EVENT_LAYOUT)
     table.append(messages.in_utc_partitions(load(spark, folder, "telemetry_events")))
@@ -124,7 +126,8 @@ def migrate_flat_events(spark: SparkSession, folder: str) -> DataFrame:
     Older readers find the table in the four flat columns as the session's view ``flat_events``.
     """
     table = scratch_warehouse(spark).folder("events", loads.UNIFIED_LAYOUT)
-    nested, flat = (load(spark, folder, name) for name in ("telemetry_messages", "service_messages"))
+    nested = load(spark, folder, "telemetry_messages")
+    flat = load(spark, folder, "service_messages")
     loads.unify_feeds(nested, flat, table)
     unified = table.read()
     messages.flat_view(unified).createOrReplaceTempView("flat_events")

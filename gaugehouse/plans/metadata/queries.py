@@ -57,6 +57,12 @@ def table_state_report(spark: SparkSession, folder: str) -> DataFrame:
     return report["tables"].drop("has_dead_letter_table")
 
 
+def table_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How each table's files, records and size changed from day to day."""
+    commits, tracked = load(spark, folder, "table_snapshots"), load(spark, folder, "data_files")
+    return files.daily_growth(commits, tracked)
+
+
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 latest commits of every table."""
     return snapshots.history(load(spark, folder, "table_snapshots"))

@@ -52,6 +52,12 @@ def answer_metric_requests(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(requests, grants, load(spark, folder, "telemetry_events"))
 
 
+def grant_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The grants that are in use, unused or ineffective, and the scopes that callers lack."""
+    requests, grants = load(spark, folder, "metric_requests"), load(spark, folder, "access_grants")
+    return access.grant_usage(requests, grants)
+
+
 def entitled_metrics(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last day's metrics for each caller, as far as its scopes allow."""
     scoped = access.scoped_metrics(load(spark, folder, "telemetry_events"), as_of, "24h")
@@ -67,7 +73,7 @@ def metric_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def pruned_time_range_read(
     spark: SparkSession, folder: str, since: datetime = NEW_YEARS_EVE
 ) -> DataFrame:
-    """Store the events by UTC hour, then report the hours from ``since`` without reading older ones."""
+    """Store the events by UTC hour, then report the hours from ``since``, reading no older ones."""
     table = scratch_warehouse(spark).folder("events", EVENT_LAYOUT)
     table.append(in_utc_partitions(load(spark, folder, "telemetry_events")))
     return metrics.hourly_traffic(metrics.events_since(table, since))

@@ -49,6 +49,11 @@ def out_of_order_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return topic_health.out_of_order(load(spark, folder, "telemetry_messages"))
 
 
+def watermark_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each application's events that watermarks of several lengths would lose."""
+    return topic_health.lateness(load(spark, folder, "telemetry_messages"))
+
+
 def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly the keys load the topic's partitions."""
     return topic_health.partition_skew(load(spark, folder, "telemetry_messages"))

@@ -1,4 +1,6 @@
-"""Runs of the streaming jobs. Those with state get the topic in several micro-batches."""
+"""Runs of the streaming jobs. Those that depend on order get the topic in several micro-batches."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,85 +17,64 @@ from gaugehouse.session import preferring
 from gaugehouse.sources.datasets import load, open_topic
 from gaugehouse.sources.replay import Replay, even_cuts
 from gaugehouse.sources.scratch import materialize
-from gaugehouse.sources.streams import CONTINUOUSLY, StreamGroup
-from gaugehouse.sources.tables import Layout
+from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
+from gaugehouse.sources.tables import Table
 from gaugehouse.sources.topics import EARLIEST
-from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, INGESTED_EVENT_LAYOUT
+from gaugehouse.sources.warehouse import EVENT_TABLE, Warehouse
 from gaugehouse.streaming import counters, matching, routing, serving, sessions, windows
 from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.dedupe import start_deduplicating_consumer
-from gaugehouse.streaming.health import HEALTH_LAYOUT, HealthMonitor
+from gaugehouse.streaming.health import HealthMonitor, health_log
+from gaugehouse.streaming.job import Job, start_appending
 
 MICRO_BATCHES = 3
 
+Starter = Callable[[DataFrame, Warehouse, Schedule], Job]
+
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first message of every event id, with a restart before the last micro-batch."""
-    replay, warehouse, schedule = _replay(spark, folder), scratch_warehouse(spark), continuously(spark)
-    events = warehouse.versioned_table("events", INGESTED_EVENT_LAYOUT)
-    quarantine = warehouse.versioned_table("dead_letters", DEAD_LETTER_LAYOUT)
-    for leave in (1, 0):
-        query = start_deduplicating_consumer(replay.topic.stream(), events, quarantine, schedule)
-        with StreamGroup(query) as streams:
-            replay.feed(streams, leave)
-    return events.read().select("event_id", *POSITION_COLUMNS, "app_id", "event_timestamp")
+    tables = _run_in_batches(spark, folder, start_deduplicating_consumer, with_restart=True)
+    events = tables[EVENT_TABLE].read()
+    return events.select("event_id", *POSITION_COLUMNS, "app_id", "event_timestamp")
 
 
 def stream_late_event_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Sort events into on-time, late, future and timeless, and return both output tables."""
-    warehouse = scratch_warehouse(spark)
-    events = warehouse.versioned_table("events", routing.TIMED_EVENT_LAYOUT)
-    side = warehouse.versioned_table("untimely_events", routing.SIDE_LAYOUT)
-    stream = open_topic(spark, folder, "telemetry_messages").stream()
-    StreamGroup(routing.start_timeliness_router(stream, events, side, once(spark))).wait()
+    tables = _run_once(spark, folder, routing.start_timeliness_router)
     shown = [*POSITION_COLUMNS, "event_id", "event_timestamp", "delay_ms", "timeliness"]
-    return events.read().select(shown).unionByName(side.read().select(shown))
+    on_time, aside = (tables[name].read().select(shown) for name in tables)
+    return on_time.unionByName(aside)
 
 
 def stream_closed_model_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The 15-minute figures per model that the watermark has closed by the end of the topic."""
-    replay = _replay(spark, folder)
-    closed = windows.closed_model_windows(replay.topic.stream())
-    table = scratch_warehouse(spark).folder("model_windows", Layout(closed.schema))
-    with StreamGroup(table.append_stream(closed, continuously(spark))) as streams:
-        replay.feed(streams)
-    return table.read()
+    tables = _run_in_batches(spark, folder, windows.start_model_windows)
+    return tables[windows.MODEL_WINDOW_TABLE].read()
 
 
 def stream_ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Received, processed and failed messages per hour and in total, from the metrics log."""
-    replay = _replay(spark, folder)
-    log = scratch_warehouse(spark).versioned_table("ingest_counts", counters.COUNTER_LOG_LAYOUT)
-    query = counters.start_counting(replay.topic.stream(), log, continuously(spark))
-    with StreamGroup(query) as streams:
-        replay.feed(streams)
-    return counters.hourly_counters(log.read())
+    tables = _run_in_batches(spark, folder, counters.start_counting)
+    return counters.hourly_counters(tables[counters.COUNTER_LOG].read())
 
 
 def stream_guardrail_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every application's six-hour guardrail windows, and whether they are in alert."""
-    hits = windows.guardrail_windows(open_topic(spark, folder, "telemetry_messages").stream())
-    query, tables = windows.start_guardrail_alerts(hits, scratch_warehouse(spark), once(spark))
-    StreamGroup(query).wait()
-    return tables["guardrail_windows"].read().select(hits.columns)
+    tables = _run_once(spark, folder, windows.start_guardrail_alerts)
+    return tables[windows.GUARDRAIL_WINDOW_TABLE].read().drop("window_date")
 
 
 def stream_app_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's totals and latest call, with a restart before the last micro-batch."""
-    replay, warehouse, schedule = _replay(spark, folder), scratch_warehouse(spark), continuously(spark)
-    for leave in (1, 0):
-        query, tables = serving.start_app_status(replay.topic.stream(), warehouse, schedule)
-        with StreamGroup(query) as streams:
-            replay.feed(streams, leave)
-    return tables["app_status"].read().drop("bucket")
+    tables = _run_in_batches(spark, folder, serving.start_app_status, with_restart=True)
+    return tables[serving.STATUS_TABLE].read().drop("bucket")
 
 
 def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's sessions of activity, open ones included, and the silence before each."""
-    stream = open_topic(spark, folder, "telemetry_messages").stream()
-    query, tables = sessions.start_activity_tracking(stream, scratch_warehouse(spark), once(spark))
-    StreamGroup(query).wait()
-    return sessions.sessions(tables["app_activity"].read())
+    tables = _run_once(spark, folder, sessions.start_activity_tracking)
+    return sessions.sessions(tables[sessions.ACTIVITY_TABLE].read())
 
 
 def stream_baseline_breaches(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,20 +86,19 @@ def stream_baseline_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_match_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The calls that both feeds report within five minutes of each other."""
-    nested, flat = (load(spark, folder, name) for name in ("telemetry_messages", "service_messages"))
+    nested = load(spark, folder, "telemetry_messages")
     cuts = even_cuts(nested, MICRO_BATCHES)
-    replays = Replay(flat, cuts), Replay(nested, cuts)
+    replays = Replay(load(spark, folder, "service_messages"), cuts), Replay(nested, cuts)
     pairs = matching.matched_feeds(*[replay.topic.stream() for replay in replays])
-    table = scratch_warehouse(spark).folder("matched_calls", Layout(pairs.schema))
     # An inner join emits nothing when the watermark moves, and evicts in its next batch anyway.
     with preferring(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = table.append_stream(pairs, continuously(spark))
-    with StreamGroup(query) as streams:
+        job = start_appending(pairs, "matched_calls", scratch_warehouse(spark), continuously(spark))
+    with StreamGroup(job.query) as streams:
         while replays[0].remaining:
             for replay in replays:
                 replay.release()
             streams.catch_up()
-    return table.read()
+    return job.tables["matched_calls"].read()
 
 
 def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +112,7 @@ def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
         dead_letter_trigger=CONTINUOUSLY,
         start=EARLIEST,
     )
-    log = warehouse.folder("consumer_health", HEALTH_LAYOUT)
-    backlog = open_topic(spark, folder, "telemetry_messages")
+    backlog, log = open_topic(spark, folder, "telemetry_messages"), health_log(warehouse)
     with consumer.start_both() as streams:
         monitor = HealthMonitor(streams.queries[0], backlog, log)
         while replay.remaining:
@@ -143,5 +122,22 @@ def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
     return log.read()
 
 
+def _run_once(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Table]:
+    stream = open_topic(spark, folder, "telemetry_messages").stream()
+    return start(stream, scratch_warehouse(spark), once(spark)).finish()
+
+
+def _run_in_batches(
+    spark: SparkSession, folder: str, start: Starter, with_restart: bool = False
+) -> Mapping[str, Table]:
+    warehouse, schedule = scratch_warehouse(spark), continuously(spark)
+    replay = _replay(spark, folder)
+    for segments_left in (1, 0) if with_restart else (0,):
+        job = start(replay.topic.stream(), warehouse, schedule)
+        with StreamGroup(job.query) as streams:
+            replay.feed(streams, segments_left)
+    return job.tables
+
+
 def _replay(spark: SparkSession, folder: str) -> Replay:
     return Replay.in_segments(load(spark, folder, "telemetry_messages"), MICRO_BATCHES)

@@ -1,5 +1,6 @@
 """Starting, watching and stopping streaming queries."""
 
+import threading
 import time
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -106,12 +107,12 @@ class StreamGroup:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until all queries end. If one fails, stop the others and raise its error."""
+    def wait(self, stop: threading.Event | None = None) -> None:
+        """Block until all queries end or ``stop`` is set. A failure stops all and is raised."""
+        stop = stop or threading.Event()
         with self:
-            while any(query.isActive for query in self.queries):
+            while any(query.isActive for query in self.queries) and not stop.wait(_POLL_SECONDS):
                 self._raise_failure()
-                time.sleep(_POLL_SECONDS)
 
     def stop(self, grace: timedelta = timedelta(seconds=30)) -> None:
         """Stop all queries, giving batches under way up to ``grace`` to finish."""

@@ -156,6 +156,7 @@ class CatalogTable(Table):
 
     def __init__(self, spark: SparkSession, name: str, provider: str = "parquet"):
         self.spark, self.name, self.provider = spark, name, provider
+        self._identifier = _identifier(name)
         self.layout = self._stored_layout()
 
     @classmethod
@@ -168,44 +169,44 @@ class CatalogTable(Table):
         provider: str = "parquet",
     ) -> "CatalogTable":
         """Open ``database.table``, creating either if needed. An unfit table is refused."""
-        *namespace, table_name = name.split(".")
-        database = ".".join(map(_quoted, namespace))
-        identifier = f"{database}.{_quoted(table_name)}"
+        database, _, table_name = name.rpartition(".")
+        folder = Location(spark, database_location).path
         partitioning = ", ".join(map(_quoted, layout.partition_by))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(database_location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(folder)}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {identifier} ({_definitions(layout.schema)})"
-            f" USING {provider} LOCATION {_text(f'{database_location}/{table_name}')}"
+            f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({_definitions(layout.schema)})"
+            f" USING {provider} LOCATION {_text(f'{folder}/{table_name}')}"
             + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
         )
-        table = cls(spark, identifier, provider)
+        table = cls(spark, name, provider)
         table.layout.require(layout)
         return table
 
     def read(self, partitions: Column | None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return _within(self.spark.table(self.name), partitions)
+        self.spark.catalog.refreshTable(self._identifier)
+        return _within(self.spark.table(self._identifier), partitions)
 
     def append(self, rows: DataFrame) -> None:
         with preferring(rows.sparkSession, write_settings(self.layout)):
-            self.layout.arrange(rows).write.insertInto(self.name)
+            self.layout.arrange(rows).write.insertInto(self._identifier)
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).toTable(
-                self.name, self.provider, partitionBy=list(self.layout.partition_by) or None
+                self._identifier, self.provider, partitionBy=list(self.layout.partition_by) or None
             )
 
     def add_columns(self, columns: StructType) -> None:
         if new := self.layout.lacking(columns):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(new)})")
+            self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_definitions(new)})")
             self.layout = self._stored_layout()
 
     def _stored_layout(self) -> Layout:
-        described = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.name}").collect()]
+        lines = self.spark.sql(f"DESCRIBE {self._identifier}").collect()
+        described = [line.col_name for line in lines]
         # DESCRIBE repeats the partition columns under a heading of their own.
         heading = described.index("# col_name") if "# col_name" in described else len(described)
-        return Layout(self.spark.table(self.name).schema, tuple(described[heading + 1 :]))
+        return Layout(self.spark.table(self._identifier).schema, tuple(described[heading + 1 :]))
 
 
 def write_settings(layout: Layout) -> dict[str, str]:
@@ -237,6 +238,10 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _identifier(dotted_name: str) -> str:
+    return ".".join(map(_quoted, dotted_name.split(".")))
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -78,12 +78,15 @@ class VersionedTable(Table):
     def create_if_absent(cls, spark: SparkSession, path: str, layout: Layout) -> "VersionedTable":
         """Open the table, creating it if needed. An unfit table is refused."""
         table = cls(spark, path)
-        if not table.log.exists():
+        if not table.exists():
             Location(spark, table.data_folder).make_folder()
             table.log.write(Commit(layout.schema.toNullable().json(), layout.partition_by))
         table.layout.require(layout)
         return table
 
+    def exists(self) -> bool:
+        return self.log.exists()
+
     @property
     def layout(self) -> Layout:
         head = self.log.head()
@@ -148,8 +151,8 @@ class VersionedTable(Table):
         """The live folders that ``keep`` leaves. It sees partition values as columns too."""
         head = self.log.head()
         live = self.folders(head).where("deleted_snapshot_id IS NULL")
-        chosen = keep(live.select("*", "file_partition.*")).select(F.to_json(F.struct(live.columns)))
-        return Choice([json.loads(text) for (text,) in chosen.collect()], head)
+        chosen = keep(live.select("*", "file_partition.*"))
+        return Choice(_as_folders(chosen.select(live.columns)), head)
 
     def scan(self, choice: Choice) -> DataFrame:
         """The rows of some of the table's folders."""
@@ -167,7 +170,7 @@ class VersionedTable(Table):
             (rows if arranged else layout.arrange(rows)).write.option(
                 "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
             ).parquet(f"{self.data_folder}/{name}", partitionBy=list(layout.partition_by))
-        written = (
+        return _as_folders(
             files_behind(self._open([name]), layout.partition_by)
             .groupBy(folder_of("file_path").alias("folder"), "file_partition")
             .agg(
@@ -176,7 +179,6 @@ class VersionedTable(Table):
                 F.sum("file_size_in_bytes").alias("size_bytes"),
             )
         )
-        return [json.loads(text) for (text,) in written.select(F.to_json(F.struct("*"))).collect()]
 
     def commit(
         self,
@@ -227,7 +229,12 @@ class VersionedTable(Table):
 
     def _open(self, folders: list[str]) -> DataFrame:
         paths = [f"{self.data_folder}/{folder}" for folder in folders]
-        return read_files(self.spark, paths, "parquet", self.layout.schema, basePath=self.data_folder)
+        schema = self.layout.schema
+        return read_files(self.spark, paths, "parquet", schema, basePath=self.data_folder)
+
+
+def _as_folders(rows: DataFrame) -> list[Folder]:
+    return [json.loads(text) for (text,) in rows.select(F.to_json(F.struct("*"))).collect()]
 
 
 def _summary(head: Commit, added: Sequence[Folder], dropped: Sequence[Folder]) -> dict[str, str]:

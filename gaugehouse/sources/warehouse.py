@@ -1,13 +1,20 @@
-"""The layouts of the standard tables, and the place where a deployment keeps them."""
+"""The names and layouts of the standard tables, and the place where a deployment keeps them."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse import schemas
 from gaugehouse.sources.tables import CatalogTable, FolderTable, Layout, Table
 from gaugehouse.sources.versioned import VersionedTable
 
+EVENT_TABLE = "events"
+FLAT_EVENT_TABLE = "flat_events"
+DEAD_LETTER_TABLE = "dead_letters"
+FLAT_DEAD_LETTER_TABLE = "flat_dead_letters"
+DEAD_LETTER_FOLDER = "dead_letter_files"
+
 EVENT_LAYOUT = Layout(schemas.EVENTS, schemas.HOUR_COLUMNS)
 # Rows that come from a topic also keep their message's position, to be traced back to it.
 INGESTED_EVENT_LAYOUT = EVENT_LAYOUT.widened(schemas.POSITION)
@@ -47,10 +54,23 @@ class Warehouse:
             self.table_format,
         )
 
+    def existing_table(self, name: str) -> Table:
+        """A table in the warehouse's format, with the layout that it was created with."""
+        if self.table_format == VERSIONED:
+            return VersionedTable(self.spark, self.path(name))
+        return CatalogTable(self.spark, f"{self.database}.{name}", self.table_format)
+
     def versioned_table(self, name: str, layout: Layout) -> VersionedTable:
-        """A table for jobs that replace files or may repeat a batch, created if absent."""
+        """A table for jobs that replace partitions or may repeat a batch, created if absent."""
         return VersionedTable.create_if_absent(self.spark, self.path(name), layout)
 
     def folder(self, name: str, layout: Layout, file_format: str = "parquet") -> FolderTable:
         """A plain folder of files."""
         return FolderTable(self.spark, self.path(name), layout, file_format)
+
+    def dead_letters(self) -> DataFrame | None:
+        """The nested feed's dead letters from their folder and table; None if neither exists."""
+        folder = self.folder(DEAD_LETTER_FOLDER, DEAD_LETTER_LAYOUT, "json")
+        table = VersionedTable(self.spark, self.path(DEAD_LETTER_TABLE))
+        found = [store.read() for store in (folder, table) if store.exists()]
+        return reduce(DataFrame.unionByName, found) if found else None

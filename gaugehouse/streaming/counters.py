@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from gaugehouse.functions.fields import sums
@@ -11,8 +10,10 @@ from gaugehouse.operators import messages
 from gaugehouse.operators.ordering import with_running_totals
 from gaugehouse.sources.streams import BatchId, Schedule
 from gaugehouse.sources.tables import Layout
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.job import Job
 
+COUNTER_LOG = "ingest_counts"
 COUNTERS = ("received", "processed", "failed", "no_event_time")
 COUNTER_LOG_LAYOUT = Layout(
     StructType(
@@ -24,8 +25,9 @@ COUNTER_LOG_LAYOUT = Layout(
 )
 
 
-def start_counting(stream: DataFrame, log: VersionedTable, schedule: Schedule) -> StreamingQuery:
-    """Append each micro-batch's counts per hour of broker time to ``log``, once per batch."""
+def start_counting(stream: DataFrame, warehouse: Warehouse, schedule: Schedule) -> Job:
+    """Append each micro-batch's counts per hour of broker time to a log, once per batch."""
+    log = warehouse.versioned_table(COUNTER_LOG, COUNTER_LOG_LAYOUT)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
         decoded = messages.decode(batch, messages.payload_with("timestamp"))
@@ -43,7 +45,7 @@ def start_counting(stream: DataFrame, log: VersionedTable, schedule: Schedule) -
         )
         log.append(counts, batch_id)
 
-    return schedule.for_each_batch(stream, write, cached=False)
+    return Job(schedule.for_each_batch(stream, write, cached=False), {COUNTER_LOG: log})
 
 
 def hourly_counters(log: DataFrame) -> DataFrame:

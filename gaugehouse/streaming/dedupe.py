@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.operators import messages
 from gaugehouse.schemas import POSITION_COLUMNS
 from gaugehouse.sources.streams import BatchId, Schedule
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.warehouse import (
+    DEAD_LETTER_LAYOUT,
+    DEAD_LETTER_TABLE,
+    EVENT_TABLE,
+    INGESTED_EVENT_LAYOUT,
+    Warehouse,
+)
+from gaugehouse.streaming.job import Job
 from gaugehouse.streaming.routing import Route, write_routes
 
 
 def start_deduplicating_consumer(
-    stream: DataFrame, events: VersionedTable, quarantine: VersionedTable, schedule: Schedule
-) -> StreamingQuery:
-    """Append the first message of each event id to ``events``, and invalid ones to ``quarantine``.
+    stream: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> Job:
+    """Append the first message of each event id to the event table; quarantine invalid ones.
 
     ``dropDuplicates`` would keep an arbitrary one of an id's messages in a micro-batch. Instead
     the state store keeps the position of each id's first message, and a message is stored if it
@@ -22,6 +28,8 @@ def start_deduplicating_consumer(
     that floods the topic is reduced before the shuffle. Retries can come at any time, so ids are
     never forgotten.
     """
+    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    quarantine = warehouse.versioned_table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     # The batch's time leads the order, so that no later batch can displace a stored message.
     first = F.min(F.struct("batch_time", *messages.ARRIVAL_ORDER)).alias("first")
     firsts = (
@@ -46,4 +54,5 @@ def start_deduplicating_consumer(
 
     arrivals = messages.without_valid_text(messages.decode(stream))
     both = arrivals.unionByName(firsts, allowMissingColumns=True)
-    return schedule.for_each_batch(both, write, output_mode="update")
+    query = schedule.for_each_batch(both, write, output_mode="update")
+    return Job(query, {EVENT_TABLE: events, DEAD_LETTER_TABLE: quarantine})

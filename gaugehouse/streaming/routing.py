@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugehouse import schemas
@@ -16,7 +16,16 @@ from gaugehouse.operators import messages
 from gaugehouse.sources.streams import BatchId, Schedule
 from gaugehouse.sources.tables import Layout
 from gaugehouse.sources.versioned import VersionedTable
-from gaugehouse.sources.warehouse import INGESTED_EVENT_LAYOUT
+from gaugehouse.sources.warehouse import (
+    DEAD_LETTER_LAYOUT,
+    EVENT_TABLE,
+    FLAT_DEAD_LETTER_TABLE,
+    FLAT_EVENT_LAYOUT,
+    FLAT_EVENT_TABLE,
+    INGESTED_EVENT_LAYOUT,
+    Warehouse,
+)
+from gaugehouse.streaming.job import Job
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +33,12 @@ logger = logging.getLogger(__name__)
 LATE_AFTER = timedelta(minutes=10)
 FUTURE_AFTER = timedelta(minutes=5)
 
-TIMED_EVENT_LAYOUT = INGESTED_EVENT_LAYOUT.widened(
-    StructType().add("delay_ms", "double").add("timeliness", "string")
-)
+TIMELINESS = StructType().add("delay_ms", "double").add("timeliness", "string")
+SIDE_TABLE = "untimely_events"
 # Stragglers are scattered over event time, so they are filed by the day they arrived.
 SIDE_LAYOUT = Layout(
-    schemas.joined(TIMED_EVENT_LAYOUT.schema).add("received_date", "date"), ("received_date",)
+    schemas.joined(INGESTED_EVENT_LAYOUT.schema, TIMELINESS).add("received_date", "date"),
+    ("received_date",),
 )
 
 BatchReport = Callable[[int, Mapping[str, int]], object]
@@ -65,21 +74,17 @@ def write_routes(
 
 
 def start_flat_consumer(
-    stream: DataFrame,
-    events: VersionedTable,
-    dead_letters: VersionedTable,
-    schedule: Schedule,
-    report: BatchReport = log_counts,
-) -> StreamingQuery:
+    stream: DataFrame, warehouse: Warehouse, schedule: Schedule, report: BatchReport = log_counts
+) -> Job:
     """Split the flat feed into events and dead letters, parsing every message once."""
+    events = warehouse.versioned_table(FLAT_EVENT_TABLE, FLAT_EVENT_LAYOUT)
+    quarantine = warehouse.versioned_table(FLAT_DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     routes = {
         "stored": Route(F.col("is_valid"), messages.to_flat_events, events),
-        "dead": Route(~F.col("is_valid"), messages.to_dead_letters, dead_letters),
+        "dead": Route(~F.col("is_valid"), messages.to_dead_letters, quarantine),
     }
-    return schedule.for_each_batch(
-        messages.without_valid_text(messages.decode(stream, schemas.FLAT_PAYLOAD)),
-        lambda rows, batch: write_routes(rows, batch, routes, report),
-    )
+    decoded = messages.without_valid_text(messages.decode(stream, schemas.FLAT_PAYLOAD))
+    return _start_routing(decoded, routes, schedule, report)
 
 
 def with_timeliness(
@@ -102,21 +107,30 @@ def with_timeliness(
 
 def start_timeliness_router(
     stream: DataFrame,
-    events: VersionedTable,
-    side: VersionedTable,
+    warehouse: Warehouse,
     schedule: Schedule,
     late_after: timedelta = LATE_AFTER,
     future_after: timedelta = FUTURE_AFTER,
-) -> StreamingQuery:
+) -> Job:
     """Store on-time events, and keep late, future and timeless ones whole in a side table."""
-    calls = messages.with_event_time(messages.valid(messages.decode(stream))).drop("message_text")
-    judged = with_timeliness(calls, late_after, future_after)
+    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    events.add_columns(TIMELINESS)
+    side = warehouse.versioned_table(SIDE_TABLE, SIDE_LAYOUT)
     on_time = F.col("timeliness") == "on_time"
     routes = {
         "on_time": Route(on_time, messages.enrich, events),
         "aside": Route(~on_time, messages.enrich, side),
     }
-    return schedule.for_each_batch(
-        judged.withColumn("received_date", date_of("received_at")),
-        lambda rows, batch: write_routes(rows, batch, routes),
-    )
+    calls = messages.with_event_time(messages.valid(messages.decode(stream))).drop("message_text")
+    dated = calls.withColumn("received_date", date_of("received_at"))
+    return _start_routing(with_timeliness(dated, late_after, future_after), routes, schedule)
+
+
+def _start_routing(
+    stream: DataFrame,
+    routes: Mapping[str, Route],
+    schedule: Schedule,
+    report: BatchReport = log_counts,
+) -> Job:
+    query = schedule.for_each_batch(stream, partial(write_routes, routes=routes, report=report))
+    return Job(query, {route.table.name: route.table for route in routes.values()})

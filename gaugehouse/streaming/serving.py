@@ -2,11 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions import fields
 from gaugehouse.maintenance.upsert import upsert
@@ -15,15 +13,10 @@ from gaugehouse.schemas import POSITION_COLUMNS
 from gaugehouse.session import run_together
 from gaugehouse.sources.streams import BatchId, Schedule
 from gaugehouse.sources.tables import Layout
-from gaugehouse.sources.versioned import VersionedTable
 from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.job import Job
 
-
-class Served(NamedTuple):
-    """A running query and, by name, the tables that it keeps up to date."""
-
-    query: StreamingQuery
-    tables: Mapping[str, VersionedTable]
+STATUS_TABLE = "app_status"
 
 
 def serve(
@@ -33,7 +26,7 @@ def serve(
     tables: Mapping[str, Column | None],
     warehouse: Warehouse,
     schedule: Schedule,
-) -> Served:
+) -> Job:
     """After every micro-batch, upsert the changed rows of ``aggregate`` into the named tables.
 
     A table with a condition holds only the rows that currently meet it. ``partition_by`` must
@@ -51,11 +44,11 @@ def serve(
             ]
             run_together(warehouse.spark, *upserts)
 
-    return Served(schedule.for_each_batch(aggregate, write, output_mode="update"), opened)
+    return Job(schedule.for_each_batch(aggregate, write, output_mode="update"), opened)
 
 
 def app_status(stream: DataFrame) -> DataFrame:
-    """Each application's running totals and latest call. A late event never displaces a newer one."""
+    """Each application's running totals and latest call, which no late event displaces."""
     latest = F.max(F.struct("event_timestamp", *POSITION_COLUMNS, "event_id", fields.MODEL))
     return (
         timed_calls(stream, "app_id", "model_metadata")
@@ -74,13 +67,13 @@ def app_status(stream: DataFrame) -> DataFrame:
 
 def start_app_status(
     stream: DataFrame, warehouse: Warehouse, schedule: Schedule, buckets: int = 8
-) -> Served:
+) -> Job:
     """Keep :func:`app_status` in a table hashed into ``buckets``, a number that must not change."""
     return serve(
         app_status(stream).withColumn("bucket", F.pmod(F.hash("app_id"), F.lit(buckets))),
         keys=["app_id"],
         partition_by="bucket",
-        tables={"app_status": None},
+        tables={STATUS_TABLE: None},
         warehouse=warehouse,
         schedule=schedule,
     )

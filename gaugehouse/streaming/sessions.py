@@ -16,8 +16,10 @@ from gaugehouse.functions.utc import SECOND, date_of, elapsed, micros, period_nu
 from gaugehouse.operators.messages import timed_calls
 from gaugehouse.sources.streams import Schedule
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.serving import Served, serve
+from gaugehouse.streaming.job import Job
+from gaugehouse.streaming.serving import serve
 
+ACTIVITY_TABLE = "app_activity"
 SESSION_GAP = timedelta(minutes=30)
 
 
@@ -38,13 +40,13 @@ def activity_slots(stream: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
 def start_activity_tracking(
     stream: DataFrame, warehouse: Warehouse, schedule: Schedule, gap: timedelta = SESSION_GAP
-) -> Served:
-    """Keep :func:`activity_slots` in the table ``app_activity``."""
+) -> Job:
+    """Keep :func:`activity_slots` up to date in a table, from which :func:`sessions` follow."""
     return serve(
         activity_slots(stream, gap).withColumn("slot_date", date_of("slot_start")),
         keys=["app_id", "slot_start"],
         partition_by="slot_date",
-        tables={"app_activity": None},
+        tables={ACTIVITY_TABLE: None},
         warehouse=warehouse,
         schedule=schedule,
     )

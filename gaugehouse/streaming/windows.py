@@ -1,5 +1,6 @@
-"""Figures over windows of event time: final ones per model, live guardrail alerts per application."""
+"""Figures over windows of event time: final ones per model, live alerts per application."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,26 @@ from gaugehouse.functions.utc import HOUR, date_of, interval_text
 from gaugehouse.operators.messages import timed_calls
 from gaugehouse.sources.streams import Schedule
 from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.job import Job, start_appending
 from gaugehouse.streaming.routing import FUTURE_AFTER, LATE_AFTER, with_timeliness
-from gaugehouse.streaming.serving import Served, serve
+from gaugehouse.streaming.serving import serve
+
+MODEL_WINDOW_TABLE = "model_windows"
+GUARDRAIL_WINDOW_TABLE = "guardrail_windows"
+ALERT_TABLE = "guardrail_alerts"
+
+
+@dataclass(frozen=True)
+class GuardrailRule:
+    """A window is in alert while it has ``min_requests`` and one in ``one_in`` is flagged.
+
+    Events count however late they are, unless ``forget_after`` bounds the state.
+    """
+
+    length: timedelta = timedelta(hours=6)
+    min_requests: int = 10
+    one_in: int = 10
+    forget_after: timedelta | None = None
 
 
 def closed_model_windows(
@@ -42,45 +61,44 @@ def closed_model_windows(
     )
 
 
-def guardrail_windows(
-    stream: DataFrame,
-    length: timedelta = timedelta(hours=6),
-    min_requests: int = 10,
-    one_in: int = 10,
-    forget_after: timedelta | None = None,
-) -> DataFrame:
-    """Guardrail hits per application over windows that start every hour, in update mode.
+def start_model_windows(stream: DataFrame, warehouse: Warehouse, schedule: Schedule) -> Job:
+    """Append the :func:`closed_model_windows` to a table."""
+    return start_appending(closed_model_windows(stream), MODEL_WINDOW_TABLE, warehouse, schedule)
 
-    A window is in ``alert`` while it has ``min_requests`` and at least one in ``one_in`` of them
-    is flagged. Events count however late they are, unless ``forget_after`` bounds the state.
-    """
+
+def guardrail_windows(stream: DataFrame, rule: GuardrailRule = GuardrailRule()) -> DataFrame:
+    """Guardrail hits per application over windows that start every hour, in update mode."""
     calls = timed_calls(stream, "app_id", "guardrail_flags").where(
         "app_id IS NOT NULL AND event_timestamp IS NOT NULL"
     )
-    if forget_after is not None:
-        calls = calls.withWatermark("event_timestamp", interval_text(forget_after))
+    if rule.forget_after is not None:
+        calls = calls.withWatermark("event_timestamp", interval_text(rule.forget_after))
+    window = F.window("event_timestamp", interval_text(rule.length), interval_text(HOUR))
     requests, flagged = F.count("*"), F.count_if(F.col(fields.PII) | F.col(fields.POLICY))
     return (
-        calls.groupBy(
-            "app_id", F.window("event_timestamp", interval_text(length), interval_text(HOUR))
-        )
+        calls.groupBy("app_id", window)
         .agg(
             requests.alias("request_count"),
             *fields.flag_counts(*fields.GUARDRAIL_COUNTS),
             (flagged / requests).alias("flagged_rate"),
-            ((requests >= min_requests) & (flagged * one_in >= requests)).alias("alert"),
+            ((requests >= rule.min_requests) & (flagged * rule.one_in >= requests)).alias("alert"),
         )
         .selectExpr("app_id", "window.start AS window_start", "* EXCEPT (app_id, window)")
     )
 
 
-def start_guardrail_alerts(windows: DataFrame, warehouse: Warehouse, schedule: Schedule) -> Served:
+def start_guardrail_alerts(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    rule: GuardrailRule = GuardrailRule(),
+) -> Job:
     """Keep all :func:`guardrail_windows` in one table, and those now in alert in another."""
     return serve(
-        windows.withColumn("window_date", date_of("window_start")),
+        guardrail_windows(stream, rule).withColumn("window_date", date_of("window_start")),
         keys=["app_id", "window_start"],
         partition_by="window_date",
-        tables={"guardrail_windows": None, "guardrail_alerts": F.col("alert")},
+        tables={GUARDRAIL_WINDOW_TABLE: None, ALERT_TABLE: F.col("alert")},
         warehouse=warehouse,
         schedule=schedule,
     )
