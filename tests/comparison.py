@@ -34,7 +34,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         actual = actual.toArrow()
     found, wanted = _sorted_rows(actual.select(expected.column_names)), _sorted_rows(expected)
     for found_row, wanted_row in zip(found, wanted, strict=False):
-        assert all(map(_agree, found_row, wanted_row)), (expected.column_names, found_row, wanted_row)
+        assert all(map(_agree, found_row, wanted_row)), f"{found_row} should be {wanted_row}"
     assert len(found) == len(wanted)
 
 
