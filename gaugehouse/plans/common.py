@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.utc import hour_of
 from gaugehouse.sources.scratch import Scratch
-from gaugehouse.sources.streams import CONTINUOUSLY, Schedule
+from gaugehouse.sources.streams import Schedule
+from gaugehouse.sources.topics import EARLIEST, Topic
 from gaugehouse.sources.warehouse import VERSIONED, Warehouse
+from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.job import start_appending
 
 # "Now" for the exported tables: the instant at which the stored events end and the topics begin.
@@ -31,9 +33,16 @@ def once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "checkpoint"))
 
 
-def continuously(spark: SparkSession) -> Schedule:
-    """A schedule with a new checkpoint that starts a micro-batch as soon as messages arrive."""
-    return Schedule(scratch_path(spark, "checkpoint"), CONTINUOUSLY)
+def new_consumer(spark: SparkSession, topic: Topic, table_format: str = "parquet") -> EventConsumer:
+    """A consumer with new outputs that reads a topic from its start and ends at its end."""
+    return EventConsumer(
+        topic,
+        scratch_warehouse(spark, table_format),
+        scratch_path(spark, "checkpoints"),
+        table_trigger=None,
+        dead_letter_trigger=None,
+        start=EARLIEST,
+    )
 
 
 def streamed_to_table(rows: DataFrame, name: str) -> DataFrame:

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.functions.fields import leaves
-from gaugehouse.functions.utc import DAY, EPOCH, HOUR, hour_of, instant, micros
+from gaugehouse.functions.utc import DAY, HOUR, hour_of, instant
 from gaugehouse.maintenance.compaction import compact
 from gaugehouse.maintenance.evolution import add_columns
 from gaugehouse.maintenance.takeover import ingest_backlog
 from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.messages import decode, message_key, message_value
-from gaugehouse.plans.common import AS_OF, once, scratch_path, scratch_warehouse
+from gaugehouse.plans.common import AS_OF, new_consumer, once, scratch_path, scratch_warehouse
 from gaugehouse.schemas import POSITION_COLUMNS
+from gaugehouse.sources import replay
 from gaugehouse.sources.datasets import load, open_topic
-from gaugehouse.sources.replay import Replay, even_cuts
 from gaugehouse.sources.streams import CONTINUOUSLY, StreamGroup
 from gaugehouse.sources.tables import Layout, Table
-from gaugehouse.sources.topics import EARLIEST, LATEST, FolderTopic, Topic
+from gaugehouse.sources.topics import LATEST, FolderTopic, Topic
 from gaugehouse.sources.warehouse import (
     DEAD_LETTER_LAYOUT,
     DEAD_LETTER_TABLE,
@@ -30,7 +30,6 @@ from gaugehouse.sources.warehouse import (
     INGESTED_EVENT_LAYOUT,
     VERSIONED,
 )
-from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.routing import start_flat_consumer
 
 MIDWAY = AS_OF + 36 * HOUR
@@ -38,14 +37,14 @@ MIDWAY = AS_OF + 36 * HOUR
 
 def ingest_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the telemetry topic from its start, and return the event table, flattened."""
-    consumer = _consumer(spark, open_topic(spark, folder, "telemetry_messages"))
+    consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
     consumer.run()
     return consumer.events.read().select(leaves(schemas.EVENTS))
 
 
 def ingest_dead_letter_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the invalid messages into the JSON dead-letter folder, and read that back."""
-    consumer = _consumer(spark, open_topic(spark, folder, "telemetry_messages"))
+    consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
     StreamGroup(consumer.start_dead_letters()).wait()
     letters = consumer.dead_letters.read()
     return letters.select(*POSITION_COLUMNS, "failed_key", "failed_payload", "received_at")
@@ -59,12 +58,10 @@ def ingest_restart_recovery(
     The messages from ``stopped_at`` on arrive between the first run and the second. The third
     finds nothing to do.
     """
-    replay = Replay(load(spark, folder, "telemetry_messages"), [micros(stopped_at - EPOCH)])
-    consumer = _consumer(spark, replay.topic)
-    for run_no in (1, 2, 3):
-        if replay.remaining:
-            replay.release()
-        consumer = replace(consumer, run_no=run_no)
+    early, whole = replay.stages(load(spark, folder, "telemetry_messages"), [stopped_at])
+    consumer = new_consumer(spark, early)
+    for run_no, topic in enumerate((early, whole, whole), start=1):
+        consumer = replace(consumer, source=topic, run_no=run_no)
         consumer.run()
     routed = _both_routes(consumer.events, consumer.dead_letters)
     return routed.select(*POSITION_COLUMNS, "route", "event_id", "run_no")
@@ -84,10 +81,11 @@ def ingest_start_at_latest(
     messages, received = load(spark, folder, "telemetry_messages"), F.col("timestamp")
     attached, stopped = instant(attached_at), instant(stopped_at)
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    consumer = replace(_consumer(spark, topic), start=start)
+    consumer = replace(new_consumer(spark, topic), start=start)
 
     topic.append(messages.where(received < attached))
-    with _kept_running(consumer).start_both() as streams:
+    kept_running = replace(consumer, table_trigger=CONTINUOUSLY, dead_letter_trigger=CONTINUOUSLY)
+    with kept_running.start_both() as streams:
         topic.append(messages.where((received >= attached) & (received < stopped)))
         streams.catch_up()
     topic.append(messages.where(received >= stopped))
@@ -133,14 +131,12 @@ def stream_schema_upgrade(
     spark: SparkSession, folder: str, upgraded_at: datetime = MIDWAY
 ) -> DataFrame:
     """Stop the consumer, add the upgrade's columns, and resume it with the wider payload."""
-    replay = Replay(load(spark, folder, "telemetry_messages"), [micros(upgraded_at - EPOCH)])
-    original = _consumer(spark, replay.topic)
-    replay.release()
+    early, whole = replay.stages(load(spark, folder, "telemetry_messages"), [upgraded_at])
+    original = new_consumer(spark, early)
     original.run()
 
     add_columns(original.events, schemas.UPGRADE_FIELDS)
-    upgraded = replace(original, payload=schemas.UPGRADED_PAYLOAD)
-    replay.release()
+    upgraded = replace(original, source=whole, payload=schemas.UPGRADED_PAYLOAD)
     upgraded.run()
     events = upgraded.events.read()
     return events.select(*POSITION_COLUMNS, "event_id", *schemas.UPGRADE_FIELDS.names)
@@ -151,14 +147,13 @@ def compact_between_ingest_runs(
 ) -> DataFrame:
     """Ingest five micro-batches, stop, compact, and resume; count each hour's rows and files."""
     messages = load(spark, folder, "telemetry_messages")
-    early_cuts = even_cuts(messages.where(F.col("timestamp") < instant(stopped_at)), 5)
-    replay = Replay(messages, [*early_cuts, micros(stopped_at - EPOCH)])
-    consumer = _consumer(spark, replay.topic, VERSIONED)
+    early_cuts = replay.even_cuts(messages.where(F.col("timestamp") < instant(stopped_at)), 5)
+    *early_stages, whole = replay.stages(messages, [*early_cuts, stopped_at])
+    consumer = new_consumer(spark, whole, VERSIONED)
 
-    with _kept_running(consumer).start_both() as streams:
-        replay.feed(streams, leave=1)
+    for stage in early_stages:
+        replace(consumer, source=stage).run()
     compact(consumer.events, CompactionPolicy(min_input_files=2))
-    replay.release()
     consumer.run()
 
     return (
@@ -184,22 +179,6 @@ def publish_keyed_messages(
     )
 
 
-def _consumer(spark: SparkSession, topic: Topic, table_format: str = "parquet") -> EventConsumer:
-    """A consumer with new outputs that reads a topic from its start and ends at its end."""
-    return EventConsumer(
-        topic,
-        scratch_warehouse(spark, table_format),
-        scratch_path(spark, "checkpoints"),
-        table_trigger=None,
-        dead_letter_trigger=None,
-        start=EARLIEST,
-    )
-
-
-def _kept_running(consumer: EventConsumer) -> EventConsumer:
-    return replace(consumer, table_trigger=CONTINUOUSLY, dead_letter_trigger=CONTINUOUSLY)
-
-
 def _both_routes(events: Table, dead_letters: Table) -> DataFrame:
     stored = events.read().withColumn("route", F.lit("stored"))
     dead = dead_letters.read().withColumn("route", F.lit("dead"))

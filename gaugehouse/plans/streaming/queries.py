@@ -1,31 +1,25 @@
 """Runs of the streaming jobs. Those that depend on order get the topic in several micro-batches."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.latency import normal_p99
-from gaugehouse.plans.common import (
-    continuously,
-    once,
-    scratch_path,
-    scratch_warehouse,
-    streamed_to_table,
-)
+from gaugehouse.plans.common import new_consumer, once, scratch_warehouse, streamed_to_table
 from gaugehouse.schemas import POSITION_COLUMNS
-from gaugehouse.session import preferring
+from gaugehouse.session import run_together
+from gaugehouse.sources import replay
 from gaugehouse.sources.datasets import load, open_topic
-from gaugehouse.sources.replay import Replay, even_cuts
 from gaugehouse.sources.scratch import materialize
-from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
+from gaugehouse.sources.streams import Schedule
 from gaugehouse.sources.tables import Table
-from gaugehouse.sources.topics import EARLIEST
+from gaugehouse.sources.topics import FolderTopic
 from gaugehouse.sources.warehouse import EVENT_TABLE, Warehouse
 from gaugehouse.streaming import counters, matching, routing, serving, sessions, windows
-from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.dedupe import start_deduplicating_consumer
 from gaugehouse.streaming.health import HealthMonitor, health_log
-from gaugehouse.streaming.job import Job, start_appending
+from gaugehouse.streaming.job import Job
 
 MICRO_BATCHES = 3
 
@@ -33,8 +27,8 @@ Starter = Callable[[DataFrame, Warehouse, Schedule], Job]
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the first message of every event id, with a restart before the last micro-batch."""
-    tables = _run_in_batches(spark, folder, start_deduplicating_consumer, with_restart=True)
+    """Store the first message of every event id, across micro-batches and restarts."""
+    tables = _run_in_batches(spark, folder, start_deduplicating_consumer)
     events = tables[EVENT_TABLE].read()
     return events.select("event_id", *POSITION_COLUMNS, "app_id", "event_timestamp")
 
@@ -66,8 +60,8 @@ def stream_guardrail_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_app_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each application's totals and latest call, with a restart before the last micro-batch."""
-    tables = _run_in_batches(spark, folder, serving.start_app_status, with_restart=True)
+    """Each application's totals and latest call, across micro-batches and restarts."""
+    tables = _run_in_batches(spark, folder, serving.start_app_status)
     return tables[serving.STATUS_TABLE].read().drop("bucket")
 
 
@@ -86,39 +80,26 @@ def stream_baseline_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_match_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The calls that both feeds report within five minutes of each other."""
-    nested = load(spark, folder, "telemetry_messages")
-    cuts = even_cuts(nested, MICRO_BATCHES)
-    replays = Replay(load(spark, folder, "service_messages"), cuts), Replay(nested, cuts)
-    pairs = matching.matched_feeds(*[replay.topic.stream() for replay in replays])
-    # An inner join emits nothing when the watermark moves, and evicts in its next batch anyway.
-    with preferring(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        job = start_appending(pairs, "matched_calls", scratch_warehouse(spark), continuously(spark))
-    with StreamGroup(job.query) as streams:
-        while replays[0].remaining:
-            for replay in replays:
-                replay.release()
-            streams.catch_up()
-    return job.tables["matched_calls"].read()
+    flat, nested = (load(spark, folder, f"{feed}_messages") for feed in ("service", "telemetry"))
+    cuts = replay.even_cuts(nested, MICRO_BATCHES)
+    feeds = run_together(
+        spark, lambda: replay.stages(flat, cuts), lambda: replay.stages(nested, cuts)
+    )
+    warehouse, schedule = scratch_warehouse(spark), once(spark)
+    for flat_topic, nested_topic in zip(*feeds, strict=True):
+        streams = flat_topic.stream(), nested_topic.stream()
+        tables = matching.start_feed_matching(*streams, warehouse, schedule).finish()
+    return tables[matching.MATCH_TABLE].read()
 
 
 def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
     """The health log of the main consumer while it works off the topic as a backlog."""
-    replay, warehouse = _replay(spark, folder), scratch_warehouse(spark)
-    consumer = EventConsumer(
-        replay.topic,
-        warehouse,
-        scratch_path(spark, "checkpoints"),
-        table_trigger=CONTINUOUSLY,
-        dead_letter_trigger=CONTINUOUSLY,
-        start=EARLIEST,
-    )
-    backlog, log = open_topic(spark, folder, "telemetry_messages"), health_log(warehouse)
-    with consumer.start_both() as streams:
-        monitor = HealthMonitor(streams.queries[0], backlog, log)
-        while replay.remaining:
-            replay.release()
-            streams.catch_up()
-            monitor.poll()
+    consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
+    log = health_log(consumer.warehouse)
+    for stage in _stages(spark, folder):
+        with replace(consumer, source=stage).start_both() as streams:
+            HealthMonitor(streams.queries[0], consumer.source, log).watch()
+            streams.wait()
     return log.read()
 
 
@@ -127,17 +108,13 @@ def _run_once(spark: SparkSession, folder: str, start: Starter) -> Mapping[str,
     return start(stream, scratch_warehouse(spark), once(spark)).finish()
 
 
-def _run_in_batches(
-    spark: SparkSession, folder: str, start: Starter, with_restart: bool = False
-) -> Mapping[str, Table]:
-    warehouse, schedule = scratch_warehouse(spark), continuously(spark)
-    replay = _replay(spark, folder)
-    for segments_left in (1, 0) if with_restart else (0,):
-        job = start(replay.topic.stream(), warehouse, schedule)
-        with StreamGroup(job.query) as streams:
-            replay.feed(streams, segments_left)
-    return job.tables
+def _run_in_batches(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Table]:
+    warehouse, schedule = scratch_warehouse(spark), once(spark)
+    for stage in _stages(spark, folder):
+        tables = start(stage.stream(), warehouse, schedule).finish()
+    return tables
 
 
-def _replay(spark: SparkSession, folder: str) -> Replay:
-    return Replay.in_segments(load(spark, folder, "telemetry_messages"), MICRO_BATCHES)
+def _stages(spark: SparkSession, folder: str) -> list[FolderTopic]:
+    messages = load(spark, folder, "telemetry_messages")
+    return replay.stages(messages, replay.even_cuts(messages, MICRO_BATCHES))

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,16 +46,6 @@ class Location:
         finally:
             characters.close()
 
-    def move_to(self, target: "Location") -> None:
-        """Rename in one step. Fails if ``target`` exists."""
-        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
-            self.handle.toUri(), self._settings
-        )
-        no_options = self.spark.sparkContext._gateway.new_array(
-            self._java("org.apache.hadoop.fs.Options$Rename"), 0
-        )
-        context.rename(self.handle, target.handle, no_options)
-
     def create(self, text: str) -> bool:
         """Make this file appear with all of ``text`` at once. False if it exists already."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
@@ -65,14 +54,12 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        try:
-            draft.move_to(self)
-        except Py4JJavaError:
-            if not (self.exists() and draft.exists()):
-                raise
-            self.file_system.delete(draft.handle, False)
-            return False
-        return True
+        if not self.exists() and self.file_system.rename(draft.handle, self.handle):
+            return True
+        self.file_system.delete(draft.handle, False)
+        if not self.exists():
+            raise OSError(f"cannot create {self.path}")
+        return False
 
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self.spark._jvm, class_name)

@@ -34,7 +34,7 @@ from gaugehouse.sources.tables import Layout, Table, write_settings
 # One row of VersionedTable.folders.
 Folder = dict[str, Any]
 
-# Readers never open more commit files than this.
+# A scan never has to open more commit files than this.
 DIGEST_EVERY = 100
 
 
@@ -160,7 +160,7 @@ class VersionedTable(Table):
         return rows.select(self.layout.schema.names)
 
     def stage(self, rows: DataFrame, arranged: bool = False) -> list[Folder]:
-        """Write rows that no reader sees yet; list their files, rows and bytes per partition.
+        """Write rows that no reader sees yet, and describe them as they read back.
 
         With ``arranged`` the rows are written as they are distributed, one file per task and
         partition.
@@ -170,8 +170,12 @@ class VersionedTable(Table):
             (rows if arranged else layout.arrange(rows)).write.option(
                 "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
             ).parquet(f"{self.data_folder}/{name}", partitionBy=list(layout.partition_by))
+        return self.describe_writes(name)
+
+    def describe_writes(self, pattern: str) -> list[Folder]:
+        """List the files of the writes with matching names: files, rows and bytes per partition."""
         return _as_folders(
-            files_behind(self._open([name]), layout.partition_by)
+            files_behind(self._open([pattern]), self.layout.partition_by)
             .groupBy(folder_of("file_path").alias("folder"), "file_partition")
             .agg(
                 F.count("*").alias("file_count"),

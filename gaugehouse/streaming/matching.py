@@ -12,6 +12,12 @@ from gaugehouse.operators.joins import lookup
 from gaugehouse.operators.latency import timed_model_calls
 from gaugehouse.operators.messages import decode, payload_with, valid
 from gaugehouse.schemas import POSITION_COLUMNS
+from gaugehouse.session import preferring
+from gaugehouse.sources.streams import Schedule
+from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.job import Job, start_appending
+
+MATCH_TABLE = "matched_calls"
 
 
 def baseline_breaches(stream: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -90,3 +96,13 @@ def matched_feeds(
         "nested_latency_ms",
         "service_name <=> app_id AS same_app",
     )
+
+
+def start_feed_matching(
+    flat: DataFrame, nested: DataFrame, warehouse: Warehouse, schedule: Schedule, spread: int = 1
+) -> Job:
+    """Append the :func:`matched_feeds` to a table."""
+    pairs = matched_feeds(flat, nested, spread=spread)
+    # An inner join emits nothing when the watermark moves, and evicts in its next batch anyway.
+    with preferring(flat.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return start_appending(pairs, MATCH_TABLE, warehouse, schedule)
