@@ -1,5 +1,6 @@
 """One function per command. Its docstring is the help text, and it may return an exit status."""
 
+import inspect
 import signal
 import threading
 from argparse import Namespace
@@ -44,7 +45,11 @@ _ROWS_SHOWN = 100
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of exported tables."""
-    _deliver(all_queries()[options.query](spark, options.folder), options)
+    query = all_queries()[options.query]
+    given = {"as_of": options.as_of} if options.as_of else {}
+    if given and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.query} takes no --as-of")
+    _deliver(query(spark, options.folder, **given), options)
 
 
 def consume(spark: SparkSession, options: Namespace) -> None:

@@ -12,6 +12,7 @@ from gaugehouse.maintenance.retention import RETENTION
 from gaugehouse.operators.dead_letters import MAX_ATTEMPTS
 from gaugehouse.operators.metrics import DEFAULT_WINDOW, WINDOWS
 from gaugehouse.plans.catalog import all_queries
+from gaugehouse.plans.common import AS_OF
 from gaugehouse.session import build_session
 from gaugehouse.sources.topics import EARLIEST, LATEST
 from gaugehouse.sources.warehouse import EVENT_TABLE, VERSIONED, Warehouse
@@ -135,6 +136,7 @@ _OPTIONS_OF_COMMAND = {
     commands.run: (
         _option("query", choices=sorted(all_queries()), metavar="NAME", help="see 'list'"),
         _option("folder", help="folder of exported tables"),
+        _option("--as-of", type=datetime.fromisoformat, help=f"'now', if not {AS_OF.date()}"),
         _OUTPUT,
     ),
     commands.consume: (_topic, _warehouse, _FORMAT, _schedule, _consumer),

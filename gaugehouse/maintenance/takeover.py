@@ -40,10 +40,7 @@ def ingest_backlog(
         own_log.commit("append", planned)
 
     attempt = own_log.read().where(F.col("batch_id") == batch_no)
-    ranges = attempt.select("partition_id", "start_offset", "end_offset")
-    batch = lookup(topic, ranges, ["partition_id"], ["msg_offset"]).where(
-        "msg_offset >= start_offset AND msg_offset < end_offset"
-    )
+    batch = _messages_of(attempt, topic)
     batch_id = BatchId(own_log.path, batch_no)
     stored = events.layout.pick(messages.to_events(messages.decode(batch)))
     rejected = messages.to_dead_letters(messages.decode(batch, messages.payload_with()))
@@ -56,6 +53,16 @@ def ingest_backlog(
     return True
 
 
+def _messages_of(attempt: DataFrame, topic: DataFrame) -> DataFrame:
+    ranges = attempt.select("partition_id", "start_offset", "end_offset")
+    covered = lookup(topic, ranges, ["partition_id"], ["msg_offset"]).where(
+        "msg_offset >= start_offset AND msg_offset < end_offset"
+    )
+    # Unlike the join, a bound on broker time reaches the scan, which then skips older payloads.
+    oldest = covered.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    return covered.where(F.col("timestamp") >= F.timestamp_micros(F.lit(oldest or 0)))
+
+
 def _greatest_batch(progress: DataFrame) -> int | None:
     return progress.agg(F.max("batch_id")).first()[0]
 

@@ -15,9 +15,11 @@ from gaugehouse.session import preferring
 from gaugehouse.sources.storage import Location, files_behind, read_files
 from gaugehouse.sources.streams import Schedule, state_settings
 
+_PLAIN_FILE_FORMATS = ("parquet", "orc", "json")
+
 
 class IncompatibleTableError(ValueError):
-    """A stored table, or rows meant for it, do not have the expected columns."""
+    """A stored table has other columns than expected, or cannot be written in this way."""
 
 
 @dataclass(frozen=True)
@@ -110,11 +112,7 @@ class Table(ABC):
 
 
 class FolderTable(Table):
-    """A folder of Parquet or JSON files, read with an explicit schema.
-
-    Feed it by batches or by one stream, not both: Spark reads a streamed folder through the
-    stream's own list of files.
-    """
+    """A folder of Parquet or JSON files with an explicit schema, fed by batches or one stream."""
 
     _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -133,12 +131,14 @@ class FolderTable(Table):
         return _within(rows, partitions).select(schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        _refuse_mixed_writers(Location(self.spark, self.path), rows)
         with preferring(rows.sparkSession, write_settings(self.layout)):
             self.layout.arrange(rows).write.save(
                 self.path, self.file_format, "append", self._partitioning(), **self._OPTIONS
             )
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+        _refuse_mixed_writers(Location(self.spark, self.path), rows)
         with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).start(
                 self.path, self.file_format, partitionBy=self._partitioning(), **self._OPTIONS
@@ -187,10 +187,12 @@ class CatalogTable(Table):
         return _within(self.spark.table(self._identifier), partitions)
 
     def append(self, rows: DataFrame) -> None:
+        self._check_writer(rows)
         with preferring(rows.sparkSession, write_settings(self.layout)):
             self.layout.arrange(rows).write.insertInto(self._identifier)
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+        self._check_writer(rows)
         with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).toTable(
                 self._identifier, self.provider, partitionBy=list(self.layout.partition_by) or None
@@ -201,6 +203,11 @@ class CatalogTable(Table):
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_definitions(new)})")
             self.layout = self._stored_layout()
 
+    def _check_writer(self, rows: DataFrame) -> None:
+        if self.provider in _PLAIN_FILE_FORMATS:
+            details = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").first()[0]
+            _refuse_mixed_writers(Location(self.spark, json.loads(details)["location"]), rows)
+
     def _stored_layout(self) -> Layout:
         lines = self.spark.sql(f"DESCRIBE {self._identifier}").collect()
         described = [line.col_name for line in lines]
@@ -230,6 +237,15 @@ def few_rows(spark: SparkSession, records: Sequence[Mapping], schema: StructType
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
+def _refuse_mixed_writers(folder: Location, rows: DataFrame) -> None:
+    """Spark reads a streamed folder through the stream's own list of files, hiding all others."""
+    is_streamed = (folder / "_spark_metadata").exists()
+    if is_streamed != rows.isStreaming and (is_streamed or folder.last_name("[^_.]*")):
+        raise IncompatibleTableError(
+            f"{folder.path} cannot take both batches and a stream; use a versioned table"
+        )
+
+
 def _within(rows: DataFrame, partitions: Column | None) -> DataFrame:
     return rows if partitions is None else rows.where(partitions)
 

@@ -79,8 +79,9 @@ def test_ready_made_runs_are_listed_and_run_by_name(capsys):
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == sorted(all_queries())
 
-    main(["run", "dashboard_kpis", dataset("sf0.001")])
-    assert "anomaly_rate_pct" in capsys.readouterr().out
+    main(["run", "platform_summary", dataset("sf0.001"), "--as-of", "2026-01-09"])
+    shown = capsys.readouterr().out
+    assert "7d" in shown and "24h" not in shown
 
 
 def test_the_consumer_starts_at_the_end_with_five_and_ten_second_batches():

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from gaugehouse import schemas
 from gaugehouse.functions.utc import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from gaugehouse.operators import joins
+from gaugehouse.sources import replay
 from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
 from gaugehouse.sources.topics import EARLIEST, FolderTopic, KafkaTopic
 from gaugehouse.streaming import counters, health, matching, routing, serving, sessions, windows
@@ -95,6 +96,15 @@ def test_a_stop_lets_the_batch_under_way_finish(topic, schedule):
     assert (Path(schedule.checkpoint) / "commits" / "0").exists()
 
 
+def test_a_replay_shows_the_topic_as_it_stood_at_each_cut():
+    times = [NOW + 2 * HOUR, NOW, NOW + HOUR]
+    archive = messages(*[message("x", at) for at in times])
+    cuts = [NOW, NOW + HOUR, NOW + HOUR, NOW + 2 * HOUR]
+
+    seen = [values_of(stage.read(), "timestamp") for stage in replay.stages(archive, cuts)]
+    assert seen == [sorted(at for at in times if at < cut) for cut in (*cuts, NOW + DAY)]
+
+
 def test_kafka_records_become_messages(spark):
     kafka = KafkaTopic(spark, "broker.invalid:9092", "telemetry")
     columns = (

@@ -16,8 +16,19 @@ from gaugehouse.sources import versioned
 from gaugehouse.sources.streams import BatchId
 from gaugehouse.sources.tables import IncompatibleTableError, Layout
 from gaugehouse.sources.versioned import ConcurrentRewriteError, VersionedTable
-from gaugehouse.sources.warehouse import EVENT_LAYOUT, FLAT_EVENT_LAYOUT, VERSIONED
-from tests.builders import NOW, event, events, frame, local_path, rows_of, stored_files, values_of
+from gaugehouse.sources.warehouse import EVENT_LAYOUT, FLAT_EVENT_LAYOUT, VERSIONED, Warehouse
+from tests.builders import (
+    NOW,
+    event,
+    events,
+    frame,
+    local_path,
+    message,
+    messages,
+    rows_of,
+    stored_files,
+    values_of,
+)
 
 
 @pytest.fixture(params=[VERSIONED, "parquet"])
@@ -68,6 +79,23 @@ def test_wide_and_narrow_writers_share_a_table_and_no_file_is_rewritten(any_ware
     assert values_of(commented, "col_name") == sorted(schemas.UPGRADE_FIELDS.names)
 
 
+@pytest.mark.parametrize("open_table", [Warehouse.folder, Warehouse.table])
+def test_plain_parquet_refuses_a_mix_of_writers_that_would_hide_rows(
+    warehouse, topic, schedule, open_table
+):
+    plain, layout = replace(warehouse, table_format="parquet"), Layout(schemas.MESSAGES)
+    loaded, streamed = (open_table(plain, name, layout) for name in ("loaded", "streamed"))
+    topic.append(messages(message("x")))
+    loaded.append(topic.read())
+    streamed.append_stream(topic.stream(), schedule).awaitTermination()
+
+    with pytest.raises(IncompatibleTableError, match="both batches and a stream"):
+        loaded.append_stream(topic.stream(), schedule)
+    with pytest.raises(IncompatibleTableError, match="both batches and a stream"):
+        streamed.append(topic.read())
+    assert loaded.read().count() == streamed.read().count() == 1
+
+
 def test_the_state_report_describes_the_files_on_disk(any_warehouse, tmp_path):
     table = any_warehouse.table("events", EVENT_LAYOUT)
     table.append(events(event(), event(), event(at=None)))
