@@ -19,7 +19,6 @@ MAX_ATTEMPTS = 3
 
 # Rewrites that fold away the parts of a payload that are as they should be, leaving "…".
 _OUTLINE_RULES = (
-    (r'\\"', '"'),
     (r'"\w++"\s*+:\s*+(?:"(?:[^"\\]++|\\.?)*+"?|[\w.+-]++)?', "…"),
     (r'(?<=[{,])\s*+"\w*+"?\z', "…"),
     (r"…\{[…,\s]*+\}?", "…"),
@@ -98,11 +97,9 @@ def payload_families(letters: DataFrame, correct: Correction = standard_correcti
     all members share and has ``<*>`` where they differ. ``correctable_count`` says how many of
     them ``correct`` would make valid, so the large families it misses need a correction next.
     """
-    payload = outline = F.col("failed_payload")
-    for pattern, replacement in _OUTLINE_RULES:
-        outline = F.regexp_replace(outline, pattern, replacement)
+    payload = F.col("failed_payload")
     described = materialize(
-        letters.withColumn("outline", evaluated_once(outline)).select(
+        letters.withColumn("outline", evaluated_once(_outline(payload))).select(
             *LETTER,
             reason(payload).alias("reason"),
             F.regexp_substr(payload, F.lit("(?i)event[_-]?id")).alias("id_field"),
@@ -136,3 +133,12 @@ def payload_families(letters: DataFrame, correct: Correction = standard_correcti
         F.array_join(pieces, "").alias("pattern"),
         *families.columns[len(_FAMILY) :],
     )
+
+
+def _outline(payload: Column) -> Column:
+    """A payload with its intact members folded. One that was encoded twice is unescaped first."""
+    unescaped = F.regexp_replace(payload, r'\\(["\\])', "$1")
+    outline = F.when(payload.startswith('"'), unescaped).otherwise(payload)
+    for pattern, replacement in _OUTLINE_RULES:
+        outline = F.regexp_replace(outline, pattern, replacement)
+    return outline

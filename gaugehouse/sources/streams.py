@@ -13,26 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugehouse.functions.utc import interval_text
 from gaugehouse.session import preferring
+from gaugehouse.sources.storage import Location
 
 CONTINUOUSLY = timedelta(0)
 _POLL_SECONDS = 0.05
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-
-
-def state_settings(spark: SparkSession) -> dict[str, str]:
-    """The SQL settings under which a query with state is best started."""
-    # State that grows with ids, applications or time must not live on the executors' heap.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        # Each state partition commits in each batch, and they are never coalesced.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    return settings
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 
 class BatchId(NamedTuple):
@@ -52,6 +38,25 @@ class Schedule:
     checkpoint: str
     trigger: timedelta | None = None
 
+    def settings(self, spark: SparkSession) -> dict[str, str]:
+        """The SQL settings under which the query is best started."""
+        # State that grows with ids, applications or time must not live on the executors' heap.
+        settings = {
+            "spark.sql.streaming.stateStore.providerClass": (
+                f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+            ),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        if Location(spark, self.checkpoint).path.startswith("file:"):
+            # On a mounted file system the default starts several processes for every rename.
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = (
+                f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+            )
+        if spark.sparkContext.master.startswith("local"):
+            # Each state partition commits in each batch, and they are never coalesced.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return settings
+
     def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         writer = rows.writeStream.outputMode(output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -84,7 +89,7 @@ class Schedule:
                     cleanup.callback(batch.persist().unpersist)
                 handle(batch, BatchId(query_id or self.checkpoint, number))
 
-        with preferring(rows.sparkSession, state_settings(rows.sparkSession)):
+        with preferring(rows.sparkSession, self.settings(rows.sparkSession)):
             return self.writer(rows, output_mode).foreachBatch(on_batch).start()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from gaugehouse import schemas
 from gaugehouse.session import preferring
 from gaugehouse.sources.storage import Location, files_behind, read_files
-from gaugehouse.sources.streams import Schedule, state_settings
+from gaugehouse.sources.streams import Schedule
 
 _PLAIN_FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -139,7 +139,7 @@ class FolderTable(Table):
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         _refuse_mixed_writers(Location(self.spark, self.path), rows)
-        with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
+        with preferring(self.spark, write_settings(self.layout) | schedule.settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).start(
                 self.path, self.file_format, partitionBy=self._partitioning(), **self._OPTIONS
             )
@@ -193,7 +193,7 @@ class CatalogTable(Table):
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         self._check_writer(rows)
-        with preferring(self.spark, write_settings(self.layout) | state_settings(self.spark)):
+        with preferring(self.spark, write_settings(self.layout) | schedule.settings(self.spark)):
             return schedule.writer(self.layout.arrange(rows)).toTable(
                 self._identifier, self.provider, partitionBy=list(self.layout.partition_by) or None
             )

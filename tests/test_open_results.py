@@ -1,6 +1,7 @@
 """Results that SQL cannot state exactly: estimates, samples, packings and mined patterns."""
 
 import bisect
+import json
 import math
 from collections import Counter, defaultdict
 from random import Random
@@ -143,6 +144,15 @@ def test_mining_finds_planted_families_of_damage():
     assert {"[{…}]", "WARN pid=<*> {…}", "timeout: <*>"} < set(values_of(mined, "pattern"))
 
 
+def test_odd_values_do_not_split_a_family():
+    names = ["plain", 'with "quotes"', "back\\slash", "{braces}, too", "é", ""]
+    without_id = [json.dumps({"app_id": name, "environment": "test"}) for name in names]
+    letters = [(None, text, NOW, NOW) for text in (*without_id, *map(json.dumps, without_id))]
+    mined = dead_letters.payload_families(frame(letters, schemas.DEAD_LETTERS))
+
+    assert rows_of(mined, "pattern", "letter_count") == [('"{…}"', len(names)), ("{…}", len(names))]
+
+
 def test_few_families_cover_all_exported_dead_letters(spark):
     sizes = values_of(mine_dead_letter_patterns(spark, dataset("sf0.01")), "letter_count")
     assert sum(sizes) == load(spark, dataset("sf0.01"), "dead_letters").count() > 20 * len(sizes)
