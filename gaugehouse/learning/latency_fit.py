@@ -16,8 +16,8 @@ def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
     """Per model, latency = base + prompt and completion tokens times their rates, on normal calls.
 
     One aggregation gathers exact sums of products, from which the normal equations are solved in
-    closed form. The coefficients are null if a model's token pairs lie on one line. Below, x and y
-    are prompt and completion tokens and z is latency.
+    closed form. The coefficients are null if a model's token pairs lie on one line, or if absurd
+    values take its sums beyond 38 digits. Below, x and y are the two token counts, z is latency.
     """
     variables = {"x": fields.PROMPT_TOKENS, "y": fields.COMPLETION_TOKENS, "z": fields.LATENCY}
     exact = {name: F.col(field).cast("decimal(19)") for name, field in variables.items()}
@@ -29,12 +29,12 @@ def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             *[F.sum(exact[a]).alias(a) for a in variables],
-            *[F.sum(exact[a] * exact[b]).alias(a + b) for a, b in pairs],
+            *[F.try_sum(exact[a] * exact[b]).alias(a + b) for a, b in pairs],
         )
     )
     # Each becomes n times the sum of products about the means, still as a whole number.
     centred = large_enough(sums, "n").withColumns(
-        {a + b: F.expr(f"n * {a}{b} - {a} * {b}") for a, b in pairs}
+        {a + b: F.try_multiply("n", a + b) - F.try_multiply(a, b) for a, b in pairs}
     )
     as_doubles = centred.withColumn("is_unique", _determinant_is_nonzero()).withColumns(
         {name: F.col(name).cast("double") for name in centred.columns[2:]}

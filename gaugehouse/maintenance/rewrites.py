@@ -47,7 +47,7 @@ def folder_key(text: Column) -> Column:
     As a partition value, empty text would read back as null, and long, non-ASCII or differently
     cased names fail or collide on some file systems. To prune, filter on the key of a literal.
     """
-    readable = F.regexp_replace(F.lower(F.left(text, F.lit(24))), "[^a-z0-9]+", "-")
+    readable = F.regexp_replace(F.left(text, F.lit(24)), "[^A-Za-z0-9]+", "-")
     escaped = F.concat(readable, F.lit("~"), F.left(F.sha2(text, 256), F.lit(16)))
     return F.when(text.rlike(r"\A[a-z][a-z0-9-]{0,39}\z"), text).otherwise(escaped)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions import fields
 from gaugehouse.functions.fields import flag_counts, or_zero
 from gaugehouse.functions.utc import EPOCH, HOUR, hour_of, in_utc, instant, partitions_since
+from gaugehouse.operators.ordering import exact_percentiles
 from gaugehouse.sources.tables import Table
 
 # The time windows that callers may ask for, shortest first.
@@ -27,8 +28,6 @@ ALL_WINDOWS = tuple(WINDOWS)
 
 # An aggregate over fewer rows could give single calls away.
 MIN_GROUP_SIZE = 10
-# Percentiles are promised to within n / 10,000 positions; half of that is left for merging.
-PERCENTILE_ACCURACY = 20_000
 
 Windows = str | Sequence[str]
 
@@ -82,7 +81,8 @@ def platform_summary(
 ) -> DataFrame:
     """Events, mean latency, anomalies and guardrail hits of the whole platform."""
     groups = in_windows(events, as_of, windows).groupBy("window_name")
-    summary = groups.agg(F.count("*").alias("total_events"), _mean_latency(), *flag_counts())
+    mean_latency = or_zero(F.avg(fields.LATENCY)).alias("avg_latency_ms")
+    summary = groups.agg(F.count("*").alias("total_events"), mean_latency, *flag_counts())
     return large_enough(summary, "total_events")
 
 
@@ -104,45 +104,35 @@ def guardrail_rates(total: str) -> dict[str, Column]:
 
 
 def model_latency(
-    events: DataFrame,
-    as_of: datetime,
-    windows: Windows = DEFAULT_WINDOW,
-    model: str | None = None,
-    accuracy: int = PERCENTILE_ACCURACY,
+    events: DataFrame, as_of: datetime, windows: Windows = DEFAULT_WINDOW, model: str | None = None
 ) -> DataFrame:
-    """Mean and approximate median, 95th and 99th percentile latency, and anomalies, per model."""
-    measures = [
-        _mean_latency(),
-        *_latency_percentiles([50, 95, 99], accuracy),
-        *flag_counts("anomaly_count"),
-    ]
-    return _per_entity(in_windows(events, as_of, windows), fields.MODEL, "model", model, measures)
+    """Mean, median, 95th and 99th percentile latency, and anomalies, per model."""
+    calls = _of_entities(in_windows(events, as_of, windows), fields.MODEL, "model", model)
+    return _latency_report(calls, "model", [50, 95, 99], ["anomaly_count"])
 
 
 def model_usage(
     events: DataFrame, as_of: datetime, windows: Windows = DEFAULT_WINDOW, model: str | None = None
 ) -> DataFrame:
     """Prompt, completion and total tokens per model."""
+    calls = _of_entities(in_windows(events, as_of, windows), fields.MODEL, "model", model)
     prompt = or_zero(F.sum(fields.PROMPT_TOKENS))
     completion = or_zero(F.sum(fields.COMPLETION_TOKENS))
-    measures = [
+    models = calls.groupBy("window_name", "model").agg(
+        F.count("*").alias("request_count"),
         prompt.alias("prompt_tokens"),
         completion.alias("completion_tokens"),
         (prompt + completion).alias("total_tokens"),
-    ]
-    return _per_entity(in_windows(events, as_of, windows), fields.MODEL, "model", model, measures)
+    )
+    return large_enough(models, "request_count")
 
 
 def application_health(
-    events: DataFrame,
-    as_of: datetime,
-    windows: Windows = DEFAULT_WINDOW,
-    app_id: str | None = None,
-    accuracy: int = PERCENTILE_ACCURACY,
+    events: DataFrame, as_of: datetime, windows: Windows = DEFAULT_WINDOW, app_id: str | None = None
 ) -> DataFrame:
-    """Traffic, mean and approximate tail latency, anomalies and guardrail hits per application."""
-    measures = [_mean_latency(), *_latency_percentiles([95], accuracy), *flag_counts()]
-    return _per_entity(in_windows(events, as_of, windows), "app_id", "app_id", app_id, measures)
+    """Traffic, mean and 95th percentile latency, anomalies and guardrail hits per application."""
+    calls = _of_entities(in_windows(events, as_of, windows), "app_id", "app_id", app_id)
+    return _latency_report(calls, "app_id", [95], list(fields.FLAG_COUNTS))
 
 
 def hourly_traffic(events: DataFrame) -> DataFrame:
@@ -152,26 +142,32 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
     )
 
 
-def _per_entity(
-    windowed: DataFrame, field: str, name: str, only: str | None, measures: list[Column]
-) -> DataFrame:
+def _of_entities(calls: DataFrame, field: str, name: str, only: str | None) -> DataFrame:
+    """The calls of one model or application, or of all that have a name, which is in ``name``."""
     entity = F.col(field)
-    groups = (
-        windowed.where(entity.isNotNull() if only is None else entity == F.lit(only))
-        .groupBy("window_name", entity.alias(name))
-        .agg(F.count("*").alias("request_count"), *measures)
-    )
-    return large_enough(groups, "request_count")
-
+    is_wanted = entity.isNotNull() if only is None else entity == F.lit(only)
+    return calls.where(is_wanted).withColumn(name, entity)
 
-def _mean_latency() -> Column:
-    return or_zero(F.avg(fields.LATENCY)).alias("avg_latency_ms")
 
+def _latency_report(
+    calls: DataFrame, entity: str, percents: list[int], flags: list[str]
+) -> DataFrame:
+    """Requests, latencies and flag counts per window and entity.
 
-def _latency_percentiles(percents: list[int], accuracy: int) -> list[Column]:
-    """One column per percent, all read from a single sketch."""
-    found = F.percentile_approx(fields.LATENCY, [percent / 100 for percent in percents], accuracy)
-    return [
-        or_zero(found[index]).cast("double").alias(f"p{percent}_latency_ms")
-        for index, percent in enumerate(percents)
-    ]
+    The percentiles are exact because that scales better than a precise sketch: one task would
+    have to merge a large sketch from every scanning task, whereas counts of equal latencies are
+    added up all over the cluster.
+    """
+    keys = ["window_name", entity]
+    percentiles = {f"p{percent}_latency_ms": percent for percent in percents}
+    measured = calls.select(
+        *keys, fields.LATENCY, *[F.col(fields.FLAG_COUNTS[flag]).alias(flag) for flag in flags]
+    )
+    groups = exact_percentiles(measured, keys, "latency_ms", percentiles, flags)
+    return large_enough(groups, "row_count").select(
+        *keys,
+        F.col("row_count").alias("request_count"),
+        or_zero("mean").alias("avg_latency_ms"),
+        *[or_zero(name).cast("double").alias(name) for name in percentiles],
+        *flags,
+    )

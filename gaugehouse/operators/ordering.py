@@ -105,54 +105,66 @@ def _accumulate(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Exact percentiles of a numeric column per group, with its other usual statistics.
 
     A percentile is the non-null value at ascending position ``ceil(percent / 100 * n)``. The
-    result also has ``row_count``, ``value_count`` (n), ``mean`` and ``maximum``. Equal values are
-    counted together, and only the narrow band of values that holds a wanted position is sorted.
+    result also has ``row_count``, ``value_count`` (n), ``mean`` and ``maximum``, and under the name
+    of each boolean column in ``flags`` the number of rows in which it is true.
+
+    The rows are read once, and equal values are counted together. These counts are added up in
+    narrow bands of values, and only the bands that hold a wanted position are sorted.
     """
     number = F.nanvl(F.col(value).cast("double"), F.lit(float("inf")))
     band = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_E_FOLD)
-    counts = rows.groupBy(*keys, value).count().withColumn(_BLOCK, band)
-    counted = F.when(F.isnotnull(value), F.col("count")).otherwise(0)
-
-    group = Window.partitionBy(*keys)
-    bands = counts.groupBy(*keys, _BLOCK).agg(
-        F.sum("count").alias("rows"),
-        F.sum(counted).alias("values"),
-        F.sum(F.col(value).cast("double") * F.col("count")).alias("total"),
-        F.max(value).alias("greatest"),
-    )
-    bands = bands.select(
-        *keys,
-        _BLOCK,
-        "values",
-        (F.sum("values").over(group.orderBy(_BLOCK)) - F.col("values")).alias("below"),
-        F.sum("rows").over(group).alias("row_count"),
-        F.sum("values").over(group).alias("value_count"),
-        F.try_divide(F.sum("total").over(group), F.sum("values").over(group)).alias("mean"),
-        F.max("greatest").over(group).alias("maximum"),
-    )
+    counts = rows.groupBy(*keys, value, *flags).count().withColumn(_BLOCK, band)
+
     positions = {
         name: F.expr(f"(value_count * {percent:d} + 99) DIV 100")
         for name, percent in percents.items()
     }
     is_wanted = F.col("value_count") == 0
     for position in positions.values():
-        is_wanted |= (position - F.col("below")).between(1, F.col("values"))
+        is_wanted |= (position - F.col("below")).between(1, F.col("in_band"))
+    wanted_bands = _bands(counts, keys, value, flags).where(is_wanted)
 
-    in_band = F.sum("count").over(Window.partitionBy(*keys, _BLOCK).orderBy(value))
+    reached = F.col("below") + F.sum("count").over(Window.partitionBy(*keys, _BLOCK).orderBy(value))
+    statistics = ("row_count", "value_count", "mean", "maximum", *flags)
     return (
-        join_on(counts, bands.where(is_wanted), [*keys, _BLOCK])
-        .withColumn("reached", F.col("below") + in_band)
+        join_on(counts.drop(*flags), wanted_bands, [*keys, _BLOCK])
+        .repartition(*keys)
+        .withColumn("reached", reached)
         .groupBy(*keys)
         .agg(
-            *[F.max(name).alias(name) for name in ("row_count", "value_count", "mean", "maximum")],
+            *[F.max(name).alias(name) for name in statistics],
             *[
                 F.min(F.when(F.col("reached") >= position, F.col(value))).alias(name)
                 for name, position in positions.items()
             ],
         )
     )
+
+
+def _bands(counts: DataFrame, keys: Sequence[str], value: str, flags: Sequence[str]) -> DataFrame:
+    """Per band, the number of values ``in_band`` and ``below`` it, and its group's statistics."""
+    count, group = F.col("count"), Window.partitionBy(*keys)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    in_band = rows_where(F.isnotnull(value))
+    total = F.sum(F.col(value).cast("double") * count)
+    return counts.groupBy(*keys, _BLOCK).agg(
+        in_band.alias("in_band"),
+        (F.sum(in_band).over(group.orderBy(_BLOCK)) - in_band).alias("below"),
+        F.sum(F.sum(count)).over(group).alias("row_count"),
+        F.sum(in_band).over(group).alias("value_count"),
+        F.try_divide(F.sum(total).over(group), F.sum(in_band).over(group)).alias("mean"),
+        F.max(F.max(value)).over(group).alias("maximum"),
+        *[F.sum(rows_where(F.col(flag))).over(group).alias(flag) for flag in flags],
+    )

@@ -1,9 +1,11 @@
--- The percentiles are exact here. The query's are too, for groups of some thousand values.
 SELECT window_name, model_name AS model, count(*) AS request_count,
        coalesce(avg(latency_ms), 0) AS avg_latency_ms,
-       coalesce(quantile_disc(latency_ms, 0.5), 0)::DOUBLE AS p50_latency_ms,
-       coalesce(quantile_disc(latency_ms, 0.95), 0)::DOUBLE AS p95_latency_ms,
-       coalesce(quantile_disc(latency_ms, 0.99), 0)::DOUBLE AS p99_latency_ms,
+       coalesce(list_sort(list(latency_ms))[(count(latency_ms) * 50 + 99) // 100], 0)::DOUBLE
+           AS p50_latency_ms,
+       coalesce(list_sort(list(latency_ms))[(count(latency_ms) * 95 + 99) // 100], 0)::DOUBLE
+           AS p95_latency_ms,
+       coalesce(list_sort(list(latency_ms))[(count(latency_ms) * 99 + 99) // 100], 0)::DOUBLE
+           AS p99_latency_ms,
        count(*) FILTER (is_anomaly_simulated) AS anomaly_count
 FROM $windowed_events
 WHERE model_name IS NOT NULL

@@ -81,6 +81,15 @@ def test_the_latency_fit_agrees_with_numpy_and_is_null_on_a_line():
     assert line == ("line", 20, None, None, None, None)
 
 
+def test_absurd_token_counts_of_one_model_do_not_spoil_the_other_fits():
+    usual = [event(prompt_tokens=n, completion_tokens=n * n) for n in range(10)]
+    absurd = [event(model_name="absurd", prompt_tokens=2**63 - 1)] * 10
+    once = [event(model_name="once", prompt_tokens=n) for n in (2**63 - 1, *range(9))]
+
+    found = latency_fit.fit_latency_to_tokens(events(*usual, *absurd, *once))
+    assert dict(rows_of(found, "model", "base_ms")) == {"absurd": None, "once": None, "small": 100}
+
+
 def spread(points, labels):
     return sum(
         ((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum()

@@ -1,5 +1,6 @@
 """The governed metrics, who may see them, and the dashboard. Callers and grants are made up."""
 
+import math
 from datetime import UTC, datetime
 
 import pytest
@@ -10,8 +11,11 @@ from gaugehouse.functions import endpoints
 from gaugehouse.functions.utc import DAY, HOUR, MICROSECOND, instant
 from gaugehouse.operators import access, dashboard, metrics
 from gaugehouse.service import MetricService, RequestRefusedError
+from gaugehouse.session import preferring
+from gaugehouse.sources.datasets import load
 from gaugehouse.sources.warehouse import EVENT_LAYOUT, Warehouse
 from tests.builders import NOW, event, events, frame, records_of, rows_of, stored_files, values_of
+from tests.comparison import dataset
 
 METRICS = [
     metrics.platform_summary,
@@ -60,7 +64,7 @@ def test_a_name_is_a_value_and_never_a_condition():
     assert values_of(metrics.application_health(stored, NOW, app_id=""), "app_id") == [""]
 
 
-def test_percentiles_of_a_large_group_are_within_a_ten_thousandth(spark):
+def test_percentiles_are_exact_even_if_all_latencies_differ(spark):
     count = 400_009
     shuffled = F.col("id") * 7919 % count + 1
     metadata = F.struct(
@@ -74,7 +78,20 @@ def test_percentiles_of_a_large_group_are_within_a_ten_thousandth(spark):
     found = metrics.model_latency(stored, NOW).first()
 
     for percent in (50, 95, 99):
-        assert abs(found[f"p{percent}_latency_ms"] - count * percent / 100) <= 1 + count / 10_000
+        assert found[f"p{percent}_latency_ms"] == math.ceil(count * percent / 100)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_metric_scans_once_with_its_filter_pushed_down(spark, capsys, metric):
+    result = metric(load(spark, dataset("sf0.001"), "telemetry_events"), NOW, metrics.ALL_WINDOWS)
+    result.collect()
+    with preferring(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        result.explain()
+
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    (scan,) = [line for line in final_plan.splitlines() if "FileScan" in line]
+    assert "GreaterThanOrEqual(event_timestamp" in scan
+    assert "event_id" not in scan and "provider" not in scan
 
 
 @pytest.mark.parametrize("open_table", [Warehouse.folder, Warehouse.versioned_table])
