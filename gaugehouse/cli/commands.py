@@ -192,7 +192,8 @@ def _table(spark: SparkSession, options: Namespace) -> Table:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic)
+        extra = dict(options.kafka_option)
+        return KafkaTopic(spark, options.kafka, options.topic, extra_options=extra)
     return FolderTopic(spark, options.topic)
 
 

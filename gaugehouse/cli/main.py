@@ -79,6 +79,9 @@ def _warehouse(parser: ArgumentParser) -> None:
 def _topic(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="Kafka topic, or folder of message files")
     parser.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a Kafka topic")
+    parser.add_argument(
+        "--kafka-option", action="append", type=setting, default=[], help="as KEY=VALUE"
+    )
 
 
 def _schedule(parser: ArgumentParser) -> None:

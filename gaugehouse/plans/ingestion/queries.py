@@ -18,7 +18,7 @@ from gaugehouse.plans.common import AS_OF, new_consumer, once, scratch_path, scr
 from gaugehouse.schemas import POSITION_COLUMNS
 from gaugehouse.sources import replay
 from gaugehouse.sources.datasets import load, open_topic
-from gaugehouse.sources.streams import CONTINUOUSLY, StreamGroup
+from gaugehouse.sources.streams import CONTINUOUSLY
 from gaugehouse.sources.tables import Layout, Table
 from gaugehouse.sources.topics import LATEST, FolderTopic, Topic
 from gaugehouse.sources.warehouse import (
@@ -45,7 +45,7 @@ def ingest_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_dead_letter_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the invalid messages into the JSON dead-letter folder, and read that back."""
     consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
-    StreamGroup(consumer.start_dead_letters()).wait()
+    consumer.start_dead_letters().awaitTermination()
     letters = consumer.dead_letters.read()
     return letters.select(*POSITION_COLUMNS, "failed_key", "failed_payload", "received_at")
 
@@ -133,11 +133,11 @@ def stream_schema_upgrade(
     """Stop the consumer, add the upgrade's columns, and resume it with the wider payload."""
     early, whole = replay.stages(load(spark, folder, "telemetry_messages"), [upgraded_at])
     original = new_consumer(spark, early)
-    original.run()
+    original.start_events().awaitTermination()
 
     add_columns(original.events, schemas.UPGRADE_FIELDS)
     upgraded = replace(original, source=whole, payload=schemas.UPGRADED_PAYLOAD)
-    upgraded.run()
+    upgraded.start_events().awaitTermination()
     events = upgraded.events.read()
     return events.select(*POSITION_COLUMNS, "event_id", *schemas.UPGRADE_FIELDS.names)
 
@@ -152,9 +152,9 @@ def compact_between_ingest_runs(
     consumer = new_consumer(spark, whole, VERSIONED)
 
     for stage in early_stages:
-        replace(consumer, source=stage).run()
+        replace(consumer, source=stage).start_events().awaitTermination()
     compact(consumer.events, CompactionPolicy(min_input_files=2))
-    consumer.run()
+    consumer.start_events().awaitTermination()
 
     return (
         consumer.events.read()

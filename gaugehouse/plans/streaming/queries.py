@@ -97,9 +97,8 @@ def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
     consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
     log = health_log(consumer.warehouse)
     for stage in _stages(spark, folder):
-        with replace(consumer, source=stage).start_both() as streams:
-            HealthMonitor(streams.queries[0], consumer.source, log).watch()
-            streams.wait()
+        query = replace(consumer, source=stage).start_events()
+        HealthMonitor(query, consumer.source, log).watch()
     return log.read()
 
 

@@ -54,6 +54,8 @@ class KafkaTopic(Topic):
             "subscribe": self.name,
             "startingOffsets": _checked(start),
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            # A topic partition that a dominant key overloads is read by several tasks.
+            "maxRecordsPerPartition": "500000",
             **self.extra_options,
         }
 

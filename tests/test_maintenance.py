@@ -11,7 +11,9 @@ from gaugehouse.maintenance import compaction, housekeeping, loads, retention, r
 from gaugehouse.maintenance.takeover import ingest_backlog
 from gaugehouse.operators import quality
 from gaugehouse.operators.files import CompactionPolicy
+from gaugehouse.operators.messages import decode, to_dead_letters
 from gaugehouse.operators.snapshots import ExpiryPolicy
+from gaugehouse.sources.streams import BatchId
 from gaugehouse.sources.tables import Layout
 from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT
 from tests.builders import (
@@ -70,6 +72,16 @@ def test_compaction_merges_only_fragmented_partitions_and_keeps_every_row(table)
     assert compaction.compact(table) == (0, 0)
 
 
+def test_an_unpartitioned_table_is_compacted_and_still_knows_its_batches(quarantine):
+    letters = to_dead_letters(decode(messages(message("not json"))))
+    for number in range(2):
+        quarantine.append(letters, BatchId("consumer", number))
+
+    assert compaction.compact(quarantine, EAGER.compaction) == (2, 1)
+    quarantine.append(letters, BatchId("consumer", 1))
+    assert values_of(quarantine.files(), "record_count") == [2]
+
+
 def test_a_large_partition_becomes_several_files_of_about_the_target_size(table):
     for _ in range(6):
         table.append(events(*[event(os.urandom(100).hex()) for _ in range(300)]))
