@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import fields
+from gaugehouse.operators.joins import lookup
 from gaugehouse.operators.metrics import large_enough
+from gaugehouse.sources.scratch import materialize
 
+_VARIABLES = {"x": fields.PROMPT_TOKENS, "y": fields.COMPLETION_TOKENS, "z": fields.LATENCY}
+# An error from sums is good to many digits while it is this share of the latencies' deviation.
+_TRUSTED_ERROR_SHARE = 0.01
 # Two primes just below 10**18, small enough for their residues to be multiplied as decimals.
 _PRIMES = (999_999_999_999_999_989, 999_999_999_999_999_967)
 
@@ -17,20 +22,43 @@ def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
 
     One aggregation gathers exact sums of products, from which the normal equations are solved in
     closed form. The coefficients are null if a model's token pairs lie on one line, or if absurd
-    values take its sums beyond 38 digits. Below, x and y are the two token counts, z is latency.
+    values take its sums beyond 38 digits. The error of an almost perfect fit drowns in rounding
+    when it is taken from sums, so for such models it is measured on the calls again.
     """
-    variables = {"x": fields.PROMPT_TOKENS, "y": fields.COMPLETION_TOKENS, "z": fields.LATENCY}
-    exact = {name: F.col(field).cast("decimal(19)") for name, field in variables.items()}
-    pairs = list(combinations_with_replacement(variables, 2))
-    sums = (
+    calls = (
         events.where(F.isnotnull(fields.MODEL) & ~F.col(fields.ANOMALY))
         .where(fields.is_fully_measured())
-        .groupBy(F.col(fields.MODEL).alias("model"))
-        .agg(
-            F.count("*").alias("n"),
-            *[F.sum(exact[a]).alias(a) for a in variables],
-            *[F.try_sum(exact[a] * exact[b]).alias(a + b) for a, b in pairs],
+        .select(fields.MODEL, *_VARIABLES.values())
+        .toDF("model", *_VARIABLES)
+    )
+    fits = materialize(_solved(calls))
+    almost_perfect = fits.where(F.col("rmse") <= _TRUSTED_ERROR_SHARE * F.col("deviation"))
+    if not almost_perfect.isEmpty():
+        measured = (
+            lookup(calls, almost_perfect, ["model"], list(_VARIABLES))
+            .groupBy("model")
+            .agg(F.expr("sqrt(avg(pow(z - base - per_x * x - per_y * y, 2)))").alias("measured"))
         )
+        fits = fits.join(measured, "model", "left")
+        fits = fits.withColumn("rmse", F.coalesce("measured", "rmse"))
+    return fits.selectExpr(
+        "model",
+        "n AS training_rows",
+        "base AS base_ms",
+        "per_x AS ms_per_prompt_token",
+        "per_y AS ms_per_completion_token",
+        "rmse AS rmse_ms",
+    )
+
+
+def _solved(calls: DataFrame) -> DataFrame:
+    """Each model's coefficients and error, and the standard ``deviation`` of its latencies."""
+    exact = {name: F.col(name).cast("decimal(19)") for name in _VARIABLES}
+    pairs = list(combinations_with_replacement(_VARIABLES, 2))
+    sums = calls.groupBy("model").agg(
+        F.count("*").alias("n"),
+        *[F.sum(exact[a]).alias(a) for a in _VARIABLES],
+        *[F.try_sum(exact[a] * exact[b]).alias(a + b) for a, b in pairs],
     )
     # Each becomes n times the sum of products about the means, still as a whole number.
     centred = large_enough(sums, "n").withColumns(
@@ -48,11 +76,12 @@ def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "model",
-            "n AS training_rows",
-            "(z - per_x * x - per_y * y) / n AS base_ms",
-            "per_x AS ms_per_prompt_token",
-            "per_y AS ms_per_completion_token",
-            "sqrt(abs(zz - per_x * xz - per_y * yz)) / n AS rmse_ms",
+            "n",
+            "per_x",
+            "per_y",
+            "(z - per_x * x - per_y * y) / n AS base",
+            "sqrt(abs(zz - per_x * xz - per_y * yz)) / n AS rmse",
+            "sqrt(zz) / n AS deviation",
         )
     )
 

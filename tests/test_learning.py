@@ -81,6 +81,15 @@ def test_the_latency_fit_agrees_with_numpy_and_is_null_on_a_line():
     assert line == ("line", 20, None, None, None, None)
 
 
+def test_the_error_of_an_almost_perfect_fit_is_not_lost_in_rounding():
+    stored = [
+        event(prompt_tokens=x, completion_tokens=y, latency_ms=latency + miss)
+        for x, y, latency in ((3, 7, 10**9 + 7), (110, 13, 31), (17, 190, 3 * 10**8))
+        for miss in (-1, -1, 1, 1)
+    ]
+    assert latency_fit.fit_latency_to_tokens(events(*stored)).first().rmse_ms == pytest.approx(1)
+
+
 def test_absurd_token_counts_of_one_model_do_not_spoil_the_other_fits():
     usual = [event(prompt_tokens=n, completion_tokens=n * n) for n in range(10)]
     absurd = [event(model_name="absurd", prompt_tokens=2**63 - 1)] * 10
