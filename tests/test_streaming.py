@@ -14,6 +14,7 @@ from gaugehouse.operators import joins
 from gaugehouse.sources import replay
 from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
 from gaugehouse.sources.topics import EARLIEST, FolderTopic, KafkaTopic
+from gaugehouse.sources.versioned import VersionedTable
 from gaugehouse.streaming import counters, health, matching, routing, serving, sessions, windows
 from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.dedupe import start_deduplicating_consumer
@@ -208,6 +209,33 @@ def test_an_alert_is_raised_at_one_in_ten_and_withdrawn_below(feed):
     assert all_windows.read().count() == 7
 
 
+@pytest.mark.parametrize(
+    "start, column, expected",
+    [
+        (start_deduplicating_consumer, "event_id", ["a", "b", "c"]),
+        (serving.start_app_status, "request_count", [5]),
+        (windows.start_guardrail_alerts, "request_count", [5] * 6),
+    ],
+)
+def test_state_stays_right_when_a_cached_batch_is_lost(
+    spark, feed, monkeypatch, start, column, expected
+):
+    context, stage, lost = spark.sparkContext._jsc, VersionedTable.stage, []
+
+    def stage_after_losing_executors(table, rows):
+        for cached in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        return stage(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "stage", stage_after_losing_executors)
+    feed(start, call("a"), call("a"), call("b"), message("x"))
+    main_table, *_ = feed(start, call("b"), call("c")).values()
+
+    assert lost
+    assert values_of(main_table.read(), column) == expected
+
+
 def test_a_window_is_emitted_once_and_a_wrong_clock_does_not_close_it(feed):
     start = windows.start_model_windows
     (closed,) = feed(start, call(latency_ms=10), message(payload(at=NOW + DAY), NOW)).values()
