@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.maintenance.rewrites import require_same_rows
@@ -32,6 +32,7 @@ def compact(
         .groupBy(F.to_json("file_partition").alias("_partition"))
         .agg(
             F.sum("file_count").alias("_inputs"),
+            F.sum("size_bytes").alias("_bytes"),
             F.ceil(F.sum("size_bytes") / policy.target_bytes).alias("_outputs"),
         )
         .where((F.col("_inputs") >= policy.min_input_files) & F.expr("_outputs < _inputs"))
@@ -58,15 +59,19 @@ def _has_small_files(policy: CompactionPolicy) -> Column:
 def _dealt(
     rows: DataFrame, partition_by: tuple[str, ...], plan: DataFrame, tasks: int
 ) -> DataFrame:
-    """Each partition's rows spread evenly over as many tasks as the plan gives it files."""
+    """Each partition's rows spread evenly over as many tasks as the plan gives it files.
+
+    The files go to the tasks in turn, largest partition first. The plan that is sorted for this
+    has one row per partition.
+    """
     partition = F.struct(*partition_by)
     drawn = rows.withColumns(
         {"_partition": partition, "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index")}
     )
-    outputs = plan.select(
-        F.from_json("_partition", drawn.schema["_partition"].dataType).alias("_partition"),
-        "_outputs",
+    largest_first = Window.orderBy(F.desc("_bytes"), "_partition")
+    outputs = plan.withColumn("_last_output", F.sum("_outputs").over(largest_first)).withColumn(
+        "_partition", F.from_json("_partition", drawn.schema["_partition"].dataType)
     )
-    task = F.pmod(F.hash("_partition") + F.pmod("_draw", "_outputs"), F.lit(tasks))
+    task = F.pmod(F.col("_last_output") - F.pmod("_draw", "_outputs"), F.lit(tasks))
     placed = lookup(drawn, outputs, ["_partition"], ["_draw"])
     return placed.repartitionById(tasks, task.cast("int")).select(rows.columns)
