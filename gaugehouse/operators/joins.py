@@ -32,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it measures small enough; else a join shuffles it."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

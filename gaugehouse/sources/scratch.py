@@ -1,13 +1,18 @@
 """Working space for one run, inside the shared folder named by ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
-from collections.abc import Iterable
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.session import preferring
 from gaugehouse.sources.storage import Location
 
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -15,14 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugehouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 class Scratch:
-    """A new folder that belongs to this run and goes away when the application ends."""
+    """A new folder of this run. It goes away with its ``with`` block, or with the application."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -31,10 +35,22 @@ class Scratch:
         self._root.make_folder()
         self._root.file_system.deleteOnExit(self._root.handle)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._root.file_system.delete(self._root.handle, True)
+        self._root.file_system.cancelDeleteOnExit(self._root.handle)
+
     def path(self, name: str) -> str:
         return f"{self._root.path}/{name}"
 
-    def discard(self, paths: Iterable[str]) -> None:
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
+        with preferring(rows.sparkSession, _FREE_SHUFFLES):
+            return save(rows, self.path(uuid4().hex))
+
+    def discard(self, paths) -> None:
         """Delete files that this run wrote into this folder. Any other path is refused."""
         for path in paths:
             file = Location(self.spark, path)
@@ -51,5 +67,5 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
-    return save(rows, Scratch(rows.sparkSession).path("rows"))
+    """Store ``rows`` until the application ends, for a result that is read after its job."""
+    return Scratch(rows.sparkSession).store(rows)
