@@ -1,88 +1,66 @@
 """Each model's normal latency, found without labels by clipping outliers again and again."""
 
-from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.joins import with_group_columns
+from gaugehouse.operators.joins import lookup
 from gaugehouse.operators.latency import timed_model_calls
 from gaugehouse.operators.metrics import large_enough
-from gaugehouse.sources.scratch import materialize
+from gaugehouse.sources.scratch import Scratch, materialize
 
-# A histogram up to this many distinct latencies is clipped within one task.
-MAX_VALUES_PER_TASK = 1_000_000
+_RESULT = ("model", "latency_count", "rounds", "kept_count", "mean_ms", "stddev_ms", "max_kept_ms")
 
-Attach = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
 
-
-def clipped_baseline(
-    events: DataFrame,
-    deviations: float = 3.0,
-    max_rounds: int = 20,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_baseline(events: DataFrame, deviations: float = 3.0, max_rounds: int = 20) -> DataFrame:
     """Per model, the latencies left after repeatedly removing those far from the mean.
 
-    The events are read once, into a histogram of whole milliseconds, and all clipping works on
-    that. If every histogram is small, one shuffle serves all iterations. Otherwise each one is an
-    aggregation and a join spread over the cluster, with the same result.
+    The events are read once, into a histogram of whole milliseconds. What a model keeps is always
+    a range, so a round is one aggregation of the histogram within each model's range. A model
+    takes part until a round removes nothing from it.
     """
-    values = materialize(
-        timed_model_calls(events)
-        .where("latency_ms >= 0")
-        .groupBy("model", "latency_ms")
-        .agg(F.count("*").alias("calls"))
-    ).withColumns({"kept": F.col("calls"), "removed_in": F.lit(0)})
-
-    if values.groupBy("model").count().where(F.col("count") > max_values_per_task).isEmpty():
-        for round_no in range(1, max_rounds + 1):
-            values = _clip(_with_moments(values, _by_window), deviations, round_no)
-        return _summary(_with_moments(values, _by_window))
-
-    for round_no in range(1, max_rounds + 1):
-        values = materialize(_clip(_with_moments(values, _by_join), deviations, round_no))
-        if values.where(F.col("removed_in") == round_no).isEmpty():
-            break
-    return _summary(_with_moments(values, _by_join))
-
-
-def _by_window(values: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    model = Window.partitionBy("model")
-    return values.withColumns({name: total.over(model) for name, total in totals.items()})
-
-
-def _by_join(values: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return with_group_columns(values, ["model"], aggregates, spread_by=["latency_ms"])
-
-
-def _with_moments(values: DataFrame, attach: Attach) -> DataFrame:
-    """Add the kept calls' number ``n``, their ``total`` and their ``squares`` about the mean."""
-    summed = attach(values, {"n": F.sum("kept"), "total": F.expr("sum(double(kept) * latency_ms)")})
-    return attach(summed, {"squares": F.expr("sum(kept * pow(latency_ms - total / n, 2))")})
-
-
-def _clip(values: DataFrame, deviations: float, round_no: int) -> DataFrame:
+    histogram = timed_model_calls(events).where("latency_ms >= 0").groupBy("model", "latency_ms")
+    with Scratch(events.sparkSession) as scratch:
+        values = scratch.store(histogram.agg(F.count("*").alias("calls")))
+        # Sums of squares are taken about a value among the usual ones, where they lose no digits.
+        models = values.groupBy("model").agg(
+            F.sum("calls").alias("latency_count"),
+            F.max_by("latency_ms", F.struct("calls", -F.col("latency_ms"))).alias("origin"),
+            F.lit(float("-inf")).alias("low"),
+            F.lit(float("inf")).alias("high"),
+        )
+        active, settled = scratch.store(large_enough(models, "latency_count")), []
+        for removals in range(max_rounds + 1):
+            kept = scratch.store(_next_ranges(values, active, deviations))
+            goes_on = F.col("has_outliers") & F.lit(removals < max_rounds)
+            settled.append(kept.where(~goes_on).withColumn("rounds", F.lit(removals)))
+            active = kept.where(goes_on).select(models.columns)
+            if active.isEmpty():
+                break
+        return materialize(reduce(DataFrame.union, settled).select(*_RESULT))
+
+
+def _next_ranges(values: DataFrame, models: DataFrame, deviations: float) -> DataFrame:
+    """What each model keeps from ``low`` to ``high``, and the range that it keeps next."""
+    offset, calls = (F.col("latency_ms") - F.col("origin")).cast("double"), F.col("calls")
+    mean = F.sum(calls * offset) / F.sum(calls)
+    variance = F.sum(calls * offset * offset) / F.sum(calls) - mean * mean
+    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
     # The small allowance keeps a value that is exactly at the limit despite rounding.
-    limit = deviations**2 * (1 + 1e-12)
-    is_outlier = f"kept > 0 AND pow(latency_ms - total / n, 2) > {limit!r}D * squares / n"
-    return values.selectExpr(
-        "model",
-        "latency_ms",
-        "calls",
-        f"if({is_outlier}, 0, kept) AS kept",
-        f"if({is_outlier}, {round_no}, removed_in) AS removed_in",
-    )
-
-
-def _summary(values: DataFrame) -> DataFrame:
-    models = values.groupBy("model").agg(
-        F.sum("calls").alias("latency_count"),
-        F.max("removed_in").alias("rounds"),
-        F.sum("kept").alias("kept_count"),
-        F.expr("max(total / n)").alias("mean_ms"),
-        F.expr("max(sqrt(squares / n))").alias("stddev_ms"),
-        F.expr("max(latency_ms) FILTER (WHERE kept > 0)").alias("max_kept_ms"),
+    reach = deviations * (1 + 1e-12) * deviation
+    least, greatest = F.min(offset), F.max(offset)
+    return (
+        lookup(values, models, ["model"], ["latency_ms"])
+        .where(offset.between(F.col("low"), F.col("high")))
+        .groupBy("model", "latency_count", "origin")
+        .agg(
+            F.sum(calls).alias("kept_count"),
+            (F.col("origin") + mean).alias("mean_ms"),
+            deviation.alias("stddev_ms"),
+            F.max("latency_ms").alias("max_kept_ms"),
+            F.greatest(least, mean - reach).alias("low"),
+            F.least(greatest, mean + reach).alias("high"),
+            ((least < mean - reach) | (greatest > mean + reach)).alias("has_outliers"),
+        )
     )
-    return large_enough(models, "latency_count")

@@ -1,6 +1,11 @@
 """Grouping applications into a few workload types by k-means."""
 
-import numpy as np
+import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +18,20 @@ AXES = {
     "log_completion": fields.COMPLETION_TOKENS,
     "log_latency": fields.LATENCY,
 }
-MAX_CELLS = 2048
-_STARTS = 24
-_MAX_ITERATIONS = 50
-_REFINEMENTS = 2
+STARTS = 24
 _FIXED_POINT = 2.0**44
-_GRID_LEVELS = range(-6, 46)
+# A start has converged when a step lowers its sum of squares by less than this share.
+_TOLERANCE = 1e-4
+
+Centres = Sequence[Sequence[float]]
+
+
+class _Fit(NamedTuple):
+    """The sum of squares about some centres, these centres, and the means of their points."""
+
+    cost: float
+    centres: Centres
+    means: Centres
 
 
 def app_profiles(events: DataFrame) -> DataFrame:
@@ -41,89 +54,81 @@ def app_profiles(events: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 5, seed: int = 0, max_cells: int = MAX_CELLS
+    profiles: DataFrame, clusters: int = 5, seed: int = 0, starts: int = STARTS
 ) -> DataFrame:
     """Add each point's ``cluster_no`` and its ``distance`` from the mean of that cluster.
 
-    One start of k-means often ends far from the best result, and many starts over all points
-    would cost hundreds of jobs. So Spark first condenses the points into at most ``max_cells``
-    weighted grid cells. The starts are tried on those, and the best is refined on all points.
+    One start of k-means often ends far from the best result, so many run side by side as a
+    column: each step of all of them is one aggregation of the points, which returns only centres.
     """
     points = materialize(profiles)
-    cells = _grid_summary(points, max_cells)
-    if not len(cells):
+    moving, fits = _seeds(points, clusters, seed, starts), {}
+    while moving:
+        stepped, moving = _step(points, moving), {}
+        for start, fit in stepped.items():
+            if len(fit.means) == len(fit.centres):
+                previous = fits[start].cost if start in fits else math.inf
+                fits[start] = fit
+                if fit.means != fit.centres and fit.cost < previous * (1 - _TOLERANCE):
+                    moving[start] = fit.means
+    if not fits:
         return points.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
 
-    centres = _best_centres(cells[:, :-1], cells[:, -1], min(clusters, len(cells)), seed)
-    means = _cluster_means(points, centres)
-    for _ in range(_REFINEMENTS):
-        if np.allclose(means, centres, rtol=1e-9):
-            break
-        moved = _cluster_means(points, means)
-        if len(moved) < len(means):
-            break
-        centres, means = means, moved
-    own_distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster_no") - 1))
-    return points.withColumn("cluster_no", _nearest(centres)).withColumn("distance", own_distance)
-
-
-def _grid_summary(points: DataFrame, max_cells: int) -> np.ndarray:
-    """Centre and point count of the occupied cells of the finest grid that has few enough."""
-
-    def cell(level: Column) -> list[Column]:
-        return [F.floor(F.col(axis) * F.pow(F.lit(2.0), level)) for axis in AXES]
-
-    level = F.col("level")
-    occupied = (
-        points.withColumn("level", F.explode(F.lit(list(_GRID_LEVELS))))
-        .groupBy(level)
-        .agg(F.count_distinct(*cell(level)).alias("cells"))
+    best = min(fits.values())
+    means, centres = zip(*sorted(zip(best.means, best.centres, strict=True)), strict=True)
+    own = F.get(_squared_distances(_literal(means)), F.col("cluster_no") - 1)
+    numbered = points.withColumn("cluster_no", _nearest(_squared_distances(_literal(centres))))
+    return numbered.withColumn("distance", F.sqrt(own))
+
+
+def _seeds(points: DataFrame, clusters: int, seed: int, starts: int) -> dict[int, Centres]:
+    """k-means++: a point is drawn in proportion to its squared distance from the centres."""
+    chosen: dict[int, Centres] = {start: [] for start in range(starts)}
+    for step in range(clusters):
+        weight = F.coalesce(F.array_min("squares"), F.lit(1.0))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(step), "start", *AXES), 1)
+        race = F.struct(-F.log((draw + 0.5) / 2.0**63) / weight, F.array(*AXES).alias("point"))
+        free = _per_start(points, chosen).where(weight > 0)
+        for start, point in free.groupBy("start").agg(F.min(race)["point"]).collect():
+            chosen[start] = [*chosen[start], point]
+    return chosen
+
+
+def _step(points: DataFrame, centres: Mapping[int, Centres]) -> dict[int, _Fit]:
+    """One step of Lloyd's algorithm. Sums are decimals, so they do not depend on row order."""
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("decimal(28, 18)")).cast("double")
+
+    mean = F.array([total(F.col(axis)) / F.count("*") for axis in AXES])
+    clusters = _per_start(points, centres).groupBy("start", _nearest(F.col("squares")))
+    costs, means = defaultdict(float), defaultdict(list)
+    summaries = clusters.agg(total(F.array_min("squares")), mean)
+    for start, _, cost, point in sorted(summaries.collect()):
+        costs[start] += cost
+        means[start].append(point)
+    return {start: _Fit(costs[start], centres[start], means[start]) for start in costs}
+
+
+def _per_start(points: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
+    """Each point once per ``start``, with the ``squares`` of its distances from those centres."""
+    listed = json.dumps([{"start": start, "centres": own} for start, own in centres.items()])
+    starts = F.from_json(F.lit(listed), "array<struct<start: int, centres: array<array<double>>>>")
+    return points.select(*AXES, F.inline(starts)).withColumn(
+        "squares", _squared_distances(F.col("centres"))
     )
-    finest = occupied.where(F.col("cells") <= max_cells).agg(F.max(level)).first()[0]
-    summary = points.groupBy(cell(F.lit(finest))).agg(*map(F.avg, AXES), F.count("*"))
-    return np.array([row[len(AXES) :] for row in sorted(summary.collect())])
-
-
-def _best_centres(cells: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of many k-means++ starts on weighted cells, ordered along the first axis."""
-    random = np.random.default_rng(seed)
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def from_new_start() -> np.ndarray:
-        centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-        while len(centres) < count:
-            pull = weights * squared(centres).min(axis=1)
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        usable = centres
-        for _ in range(_MAX_ITERATIONS):
-            shares = np.eye(count)[squared(centres).argmin(axis=1)].T * weights
-            if not shares.any(axis=1).all():
-                break
-            usable, centres = centres, shares @ cells / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(usable, centres):
-                break
-        return usable
-
-    results = (from_new_start() for _ in range(_STARTS))
-    best = min(results, key=lambda centres: weights @ squared(centres).min(axis=1))
-    return best[np.lexsort(best.T[::-1])]
-
-
-def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    means = points.groupBy(_nearest(centres)).agg(*map(F.avg, AXES))
-    return np.array([row[1:] for row in sorted(means.collect())])
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    terms = [
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre, strict=True))
-        for centre in centres.tolist()
-    ]
-    return F.array(*map(F.expr, terms))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
+def _squared_distances(centres: Column) -> Column:
+    def squared(centre: Column) -> Column:
+        return sum((F.col(axis) - centre[place]) ** 2 for place, axis in enumerate(AXES))
+
+    return F.transform(centres, squared)
+
+
+def _nearest(squares: Column) -> Column:
+    return F.array_position(squares, F.array_min(squares)).cast("int")

@@ -13,16 +13,19 @@ from gaugehouse.sources.scratch import materialize
 
 # A provider with this many calls is forecast half from its own pattern, half from everybody's.
 CREDIBLE_CALLS = 20_000
-# An hour counts with at most this many times the provider's usual tokens per call.
-SPIKE_LIMIT = 4.0
 
 
-def forecast_demand(events: DataFrame, day: date, training_days: int = 9) -> DataFrame:
+def forecast_demand(
+    events: DataFrame, day: date, training_days: int = 9, spike_limit: float | None = 4.0
+) -> DataFrame:
     """Forecast the hours of ``day`` from the days before it, next to what came and came before.
 
     Demand is a daily level, continued along its linear trend, times the share of each hour of the
     day. Trend and shares are blended with those of all providers, the more the fewer calls a
     provider has. Events from ``day`` on are only compared with, never learned from.
+
+    So that one absurd token count does not become a pattern, an hour is learned from with at most
+    ``spike_limit`` times its provider's median tokens per call. None takes every hour as it is.
     """
     day_no = (day - EPOCH.date()).days
     time = F.col("event_timestamp")
@@ -43,7 +46,7 @@ def forecast_demand(events: DataFrame, day: date, training_days: int = 9) -> Dat
         F.expr("sum(tokens) FILTER (WHERE days_before = 0)").alias("actual_tokens"),
         F.expr("sum(tokens) FILTER (WHERE days_before = 1)").alias("previous_day_tokens"),
     )
-    forecasts = _forecasts(demand.where("days_before > 0"), training_days)
+    forecasts = _forecasts(demand.where("days_before > 0"), training_days, spike_limit)
     return forecasts.join(seen, ["provider", "hour"], "left").select(
         "provider",
         F.timestamp_seconds((F.col("hour").cast("long") + day_no * 24) * 3600).alias("hour_start"),
@@ -61,10 +64,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts(history: DataFrame, days: int) -> DataFrame:
+def _forecasts(history: DataFrame, days: int, spike_limit: float | None) -> DataFrame:
     """The forecast per provider and hour of day. Hours without a row in ``history`` count as 0."""
     usual_size = F.median(F.col("tokens") / F.col("calls")).over(Window.partitionBy("provider"))
-    limit = F.nullif(SPIKE_LIMIT * usual_size * F.col("calls"), F.lit(0.0))
+    limit = F.nullif(F.lit(spike_limit) * usual_size * F.col("calls"), F.lit(0.0))
     tamed = history.withColumn("tokens", F.least("tokens", limit))
 
     tokens = F.col("tokens")

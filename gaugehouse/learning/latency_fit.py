@@ -1,99 +1,67 @@
 """Fixed overhead and time per token of every model, by ordinary least squares."""
 
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import fields
-from gaugehouse.operators.joins import lookup
 from gaugehouse.operators.metrics import large_enough
-from gaugehouse.sources.scratch import materialize
 
 _VARIABLES = {"x": fields.PROMPT_TOKENS, "y": fields.COMPLETION_TOKENS, "z": fields.LATENCY}
-# An error from sums is good to many digits while it is this share of the latencies' deviation.
-_TRUSTED_ERROR_SHARE = 0.01
-# Two primes just below 10**18, small enough for their residues to be multiplied as decimals.
-_PRIMES = (999_999_999_999_999_989, 999_999_999_999_999_967)
+_PAIRS = list(combinations_with_replacement(_VARIABLES, 2))
+_FIGURES = ("base_ms", "ms_per_prompt_token", "ms_per_completion_token", "rmse_ms")
+# A product of two longs fills a decimal, so its upper and lower digits are summed apart.
+_HALF = 10**19
 
 
 def fit_latency_to_tokens(events: DataFrame) -> DataFrame:
     """Per model, latency = base + prompt and completion tokens times their rates, on normal calls.
 
-    One aggregation gathers exact sums of products, from which the normal equations are solved in
-    closed form. The coefficients are null if a model's token pairs lie on one line, or if absurd
-    values take its sums beyond 38 digits. The error of an almost perfect fit drowns in rounding
-    when it is taken from sums, so for such models it is measured on the calls again.
+    One aggregation gathers exact sums of products. Each model's normal equations are then solved
+    in fractions, so nothing overflows or is rounded before the result. The figures are null
+    exactly if the model's token pairs lie on one line.
     """
-    calls = (
+
+    def solved(sums: dict) -> tuple:
+        n = sums["training_rows"]
+        total = {name: int(sums[name]) for name in _VARIABLES}
+        xx, xy, xz, yy, yz, zz = (
+            n * (int(sums[f"{a}{b}_high"]) * _HALF + int(sums[f"{a}{b}_low"])) - total[a] * total[b]
+            for a, b in _PAIRS
+        )
+        if not (determinant := xx * yy - xy * xy):
+            return (None,) * len(_FIGURES)
+        per_x = Fraction(xz * yy - yz * xy, determinant)
+        per_y = Fraction(yz * xx - xz * xy, determinant)
+        base = (total["z"] - per_x * total["x"] - per_y * total["y"]) / n
+        return float(base), float(per_x), float(per_y), math.sqrt(zz - per_x * xz - per_y * yz) / n
+
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = batch.select(["model", "training_rows"])
+            columns = zip(*map(solved, batch.to_pylist()), strict=True)
+            for name, values in zip(_FIGURES, columns, strict=True):
+                fits = fits.append_column(name, pa.array(values, pa.float64()))
+            yield fits
+
+    terms = {name: name for name in _VARIABLES} | {
+        f"{a}{b}_{half}": f"(CAST({a} AS DECIMAL(19)) * CAST({b} AS DECIMAL(19))) {cut} {_HALF}BD"
+        for a, b in _PAIRS
+        for half, cut in (("high", "DIV"), ("low", "%"))
+    }
+    totals = [F.sum(F.expr(term).cast("decimal(28)")).alias(name) for name, term in terms.items()]
+    per_model = (
         events.where(F.isnotnull(fields.MODEL) & ~F.col(fields.ANOMALY))
         .where(fields.is_fully_measured())
         .select(fields.MODEL, *_VARIABLES.values())
         .toDF("model", *_VARIABLES)
+        .groupBy("model")
+        .agg(F.count("*").alias("training_rows"), *totals)
     )
-    fits = materialize(_solved(calls))
-    almost_perfect = fits.where(F.col("rmse") <= _TRUSTED_ERROR_SHARE * F.col("deviation"))
-    if not almost_perfect.isEmpty():
-        measured = (
-            lookup(calls, almost_perfect, ["model"], list(_VARIABLES))
-            .groupBy("model")
-            .agg(F.expr("sqrt(avg(pow(z - base - per_x * x - per_y * y, 2)))").alias("measured"))
-        )
-        fits = fits.join(measured, "model", "left")
-        fits = fits.withColumn("rmse", F.coalesce("measured", "rmse"))
-    return fits.selectExpr(
-        "model",
-        "n AS training_rows",
-        "base AS base_ms",
-        "per_x AS ms_per_prompt_token",
-        "per_y AS ms_per_completion_token",
-        "rmse AS rmse_ms",
-    )
-
-
-def _solved(calls: DataFrame) -> DataFrame:
-    """Each model's coefficients and error, and the standard ``deviation`` of its latencies."""
-    exact = {name: F.col(name).cast("decimal(19)") for name in _VARIABLES}
-    pairs = list(combinations_with_replacement(_VARIABLES, 2))
-    sums = calls.groupBy("model").agg(
-        F.count("*").alias("n"),
-        *[F.sum(exact[a]).alias(a) for a in _VARIABLES],
-        *[F.try_sum(exact[a] * exact[b]).alias(a + b) for a, b in pairs],
-    )
-    # Each becomes n times the sum of products about the means, still as a whole number.
-    centred = large_enough(sums, "n").withColumns(
-        {a + b: F.try_multiply("n", a + b) - F.try_multiply(a, b) for a, b in pairs}
-    )
-    as_doubles = centred.withColumn("is_unique", _determinant_is_nonzero()).withColumns(
-        {name: F.col(name).cast("double") for name in centred.columns[2:]}
-    )
-    return (
-        as_doubles.selectExpr("*", "if(is_unique, xx * yy - xy * xy, NULL) AS determinant")
-        .selectExpr(
-            "*",
-            "try_divide(xz * yy - yz * xy, determinant) AS per_x",
-            "try_divide(yz * xx - xz * xy, determinant) AS per_y",
-        )
-        .selectExpr(
-            "model",
-            "n",
-            "per_x",
-            "per_y",
-            "(z - per_x * x - per_y * y) / n AS base",
-            "sqrt(abs(zz - per_x * xz - per_y * yz)) / n AS rmse",
-            "sqrt(zz) / n AS deviation",
-        )
-    )
-
-
-def _determinant_is_nonzero() -> Column:
-    """Whether ``xx * yy != xy * xy``, tested modulo two primes.
-
-    The products are too long for decimals, and in doubles rounding would make points on a line
-    look like a valid fit.
-    """
-    differs = [
-        f"pmod((xx % {p}BD) * (yy % {p}BD) - (xy % {p}BD) * (xy % {p}BD), {p}BD) != 0"
-        for p in _PRIMES
-    ]
-    return F.expr(" OR ".join(differs))
+    schema = ", ".join(["model string", "training_rows long", *(f"{f} double" for f in _FIGURES)])
+    return large_enough(per_model, "training_rows").mapInArrow(solve_all, schema)

@@ -31,8 +31,7 @@ def clipped(values):
     return 20, values
 
 
-@pytest.mark.parametrize("max_values_per_task", [1, baseline.MAX_VALUES_PER_TASK])
-def test_clipping_agrees_with_brute_force_in_one_task_or_many(max_values_per_task):
+def test_clipping_agrees_with_brute_force():
     latencies = {
         "constant": [7] * 10,
         "exactly three deviations": [0] * 9 + [10],
@@ -44,7 +43,7 @@ def test_clipping_agrees_with_brute_force_in_one_task_or_many(max_values_per_tas
         for value in (*values, -1, None)
     ]
     stored += [event(model_name="rare")] * 9
-    found = baseline.clipped_baseline(events(*stored), max_values_per_task=max_values_per_task)
+    found = baseline.clipped_baseline(events(*stored))
 
     for row, (model, values) in zip(rows_of(found), latencies.items(), strict=True):
         removals, kept = clipped(values)
@@ -99,6 +98,13 @@ def test_absurd_token_counts_of_one_model_do_not_spoil_the_other_fits():
     assert dict(rows_of(found, "model", "base_ms")) == {"absurd": None, "once": None, "small": 100}
 
 
+def test_a_unique_fit_is_found_however_absurd_the_token_counts():
+    tokens = [(2**62, 2**61)] * 30 + [(n, n * n) for n in range(9)]
+    stored = [event(prompt_tokens=x, completion_tokens=y, latency_ms=7 + x + y) for x, y in tokens]
+    found = latency_fit.fit_latency_to_tokens(events(*stored))
+    assert rows_of(found) == [("small", 39, 7, 1, 1, 0)]
+
+
 def spread(points, labels):
     return sum(
         ((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum()
@@ -116,15 +122,23 @@ def test_clusters_are_as_tight_as_the_best_of_all_assignments():
     assert (found[:, 4] ** 2).sum() <= 1.25 * best
 
 
-def test_planted_clusters_are_found_through_a_coarse_summary_in_any_row_order():
+def test_planted_clusters_are_found_in_any_row_order():
     noise = np.random.default_rng(7).normal(0, 0.1, (500, 3))
     points = [tuple(offset + 3 * (n % 5)) for n, offset in enumerate(noise)]
 
     for ordered in (points, points[::-1]):
-        found = clustering.cluster_profiles(frame(ordered, POINT), max_cells=64)
+        found = clustering.cluster_profiles(frame(ordered, POINT))
         assert all(cluster == round(x / 3) + 1 for x, _, _, cluster, _ in rows_of(found))
 
 
+def test_far_outliers_do_not_blur_the_clusters_of_many_points():
+    labels = np.array([n % 3 for n in range(3000)] + [3, 4])
+    centres = np.array([0, 0.1, 0.2, 40, -40])
+    points = centres[labels, None] + np.random.default_rng(8).normal(0, 0.005, (len(labels), 3))
+    found = clustering.cluster_profiles(frame(map(tuple, points), POINT))
+    assert sum(d**2 for d in values_of(found, "distance")) <= 1.25 * spread(points, labels)
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 3])
 def test_there_are_no_more_clusters_than_distinct_points(distinct):
     points = [(1.0, 2.0, 3 + n * 1e-9) for n in range(distinct)] * 2
