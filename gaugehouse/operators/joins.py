@@ -8,6 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 LOOKUP_COPIES = 32
+HOT_SHARE = 0.001
 GROUP_SLICES = 1024
 _SALT = "_salt"
 
@@ -46,13 +47,19 @@ def lookup(
 ) -> DataFrame:
     """Join many rows, batch or streaming, with a much smaller table. Null keys are equal.
 
-    The table is measured, and broadcast if it fits. Otherwise it is copied ``LOOKUP_COPIES``
-    times and each row meets one copy, chosen by its ``spread_by`` columns.
+    The table is measured, and broadcast if it fits. Otherwise its rows for hot keys are copied
+    ``LOOKUP_COPIES`` times, and each row meets one copy, chosen by its ``spread_by`` columns. In a
+    stream any key may turn hot, so all are treated that way.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    salted = rows.withColumn(_SALT, _salt(spread_by, LOOKUP_COPIES))
+    is_hot = F.lit(True)
+    if not rows.isStreaming:
+        key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+        is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    last_copy = F.when(is_hot, LOOKUP_COPIES - 1).otherwise(0)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_copy)))
+    salted = rows.withColumn(_SALT, F.when(is_hot, _salt(spread_by, LOOKUP_COPIES)).otherwise(0))
     return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -19,9 +19,11 @@ from gaugehouse.functions import endpoints, fields
 from gaugehouse.functions.fields import or_zero, sums
 from gaugehouse.functions.utc import micros
 from gaugehouse.operators import access
-from gaugehouse.operators.joins import with_group_columns
+from gaugehouse.operators.joins import fits_broadcast, with_group_columns
 from gaugehouse.operators.metrics import MIN_GROUP_SIZE, WINDOWS
 from gaugehouse.operators.ordering import with_running_totals
+from gaugehouse.session import run_together
+from gaugehouse.sources.scratch import materialize
 
 _WITH_LATENCY = (endpoints.PLATFORM_SUMMARY, endpoints.MODEL_LATENCY, endpoints.APP_HEALTH)
 _WITH_GUARDRAILS = (endpoints.PLATFORM_SUMMARY, endpoints.APP_HEALTH, endpoints.GUARDRAIL_SUMMARY)
@@ -44,7 +46,7 @@ _EVERYTHING, _MODEL, _APP = "*", "m/", "a/"
 def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -> DataFrame:
     """The metrics of every admitted request, or status 403 if it saw too few events."""
     scope, name = F.col("required_scope"), endpoints.entity_of(F.col("path"))
-    admitted = (
+    admitted = materialize(
         access.authorize(requests, grants)
         .where((F.col("status") == access.OK) & scope.isNotNull())
         .select(
@@ -58,13 +60,14 @@ def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -
             endpoints.translated(F.col("window_name"), _WINDOW_MICROS).alias("reach"),
         )
     )
-    asked = F.unix_micros("requested_at")
-    first, last = requests.agg(or_zero(F.min(asked)), or_zero(F.max(asked))).first()
-    steps = _steps(events, first, last)
+    period = admitted.agg(or_zero(F.min("asked")), or_zero(F.max("asked")))
+    (first, last), event_count = run_together(events.sparkSession, period.first, events.count)
     # The steps of a block and the blocks of a line are each sorted by one task, so both should
     # grow only with the square root of the events.
-    block_micros = 16 * (last - first + _REACHES[0]) // (math.isqrt(events.count()) + 1)
-    block = F.shiftright("at", block_micros.bit_length() - 1)
+    block_micros = 16 * (last - first + _REACHES[0]) // (math.isqrt(event_count) + 1)
+    block_bits = block_micros.bit_length() - 1
+    block = F.shiftright("at", block_bits)
+    steps = _merged(_steps(events, first, last), _readings(admitted), max(block_bits - 3, 0))
     seen = with_group_columns(
         admitted,
         ["entity", "asked", "reach"],
@@ -127,23 +130,48 @@ def _steps(events: DataFrame, first: int, last: int) -> DataFrame:
         .where("sign != 0 AND at IS NOT NULL")
         .withColumn("entity", F.explode("entities"))
         .where("entity IS NOT NULL")
-        .groupBy("entity", "line", "at")
-        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in amounts])
+        .select("entity", "line", "at", *[(F.col("sign") * F.col(a)).alias(a) for a in amounts])
     )
 
 
-def _with_totals(questions: DataFrame, steps: DataFrame, block: Column) -> DataFrame:
-    """Add to each distinct question the sum of the three running totals that answer it."""
-    names = steps.columns[3:]
+def _merged(steps: DataFrame, readings: DataFrame, block_bits: int) -> DataFrame:
+    """The steps, added up per instant before they are shuffled.
+
+    If the readings are few enough to broadcast, steps of entities that nobody asks about are left
+    out. Within a short block of time, those before its first reading then move there, and those
+    after its last to its end. No reading sees a difference, and most steps then share an instant.
+    """
+    place, block = ["entity", "line"], F.shiftright("at", block_bits).alias("block")
+    ends = F.min("at").alias("first_read"), F.max("at").alias("last_read")
+    read_at = materialize(readings.groupBy(*place, block).agg(*ends))
+    amounts = sums(*steps.columns[3:])
+    if fits_broadcast(read_at):
+        until_read = F.when(F.expr("at <= last_read"), F.greatest("at", "first_read"))
+        steps = (
+            steps.join(F.broadcast(read_at.select("entity").distinct()), "entity", "left_semi")
+            .select("*", block)
+            .join(F.broadcast(read_at), [*place, "block"], "left")
+            .withColumn("at", F.coalesce(until_read, F.col("at").bitwiseOR(2**block_bits - 1)))
+        )
+    return steps.groupBy(*place, "at").agg(*amounts)
+
+
+def _readings(questions: DataFrame) -> DataFrame:
+    """Each question with the three points of the time lines that answer it."""
     asked, reach, unsigned = F.col("asked"), F.col("reach"), F.lit(0)
     points = F.array(
         _point(_INGESTED, asked, unsigned),
         _point(_HAPPENED, asked - reach, unsigned),
         _point(reach, asked, unsigned),
     )
-    readings = questions.select("*", F.inline(points)).drop("sign")
+    return questions.select("*", F.inline(points)).drop("sign")
+
+
+def _with_totals(questions: DataFrame, steps: DataFrame, block: Column) -> DataFrame:
+    """Add to each distinct question the sum of the three running totals that answer it."""
+    names = steps.columns[3:]
     totals = with_running_totals(
-        steps.unionByName(readings, allowMissingColumns=True),
+        steps.unionByName(_readings(questions), allowMissingColumns=True),
         ["entity", "line"],
         ["at", F.asc_nulls_first("asked")],
         {name: F.col(name) for name in names},
