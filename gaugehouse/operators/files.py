@@ -97,27 +97,31 @@ def table_states(snapshots: DataFrame, files: DataFrame) -> DataFrame:
 def daily_growth(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Per table and UTC day with changes: files added and dropped, and what was live at its end.
 
-    A change by a commit that is no longer in ``snapshots`` counts as made before the first day.
+    A change by a commit that is no longer in ``snapshots`` counts as made before the first day,
+    but a file is never dropped before it was added.
     """
-    sign = F.col("sign")
-    per_commit = (
-        files.selectExpr(
-            "*", "stack(2, added_snapshot_id, 1, deleted_snapshot_id, -1) AS (snapshot_id, sign)"
-        )
-        .where("snapshot_id IS NOT NULL")
-        .groupBy("table_name", "snapshot_id")
-        .agg(
-            F.count_if(sign > 0).alias("added_files"),
-            F.count_if(sign < 0).alias("dropped_files"),
-            F.sum(sign * F.col("record_count")).alias("records"),
-            F.sum(sign * F.col("file_size_in_bytes")).alias("bytes"),
-        )
+    added, dropped = "added_snapshot_id", "deleted_snapshot_id"
+    dates = snapshots.select("table_name", "snapshot_id", date_of("committed_at"))
+    lives = (
+        files.withColumn("is_dropped", F.isnotnull(dropped))
+        .withColumn(dropped, F.coalesce(dropped, added))
+        .groupBy("table_name", added, dropped, "is_dropped")
+        .agg(F.count("*").alias("files"), *sums("record_count", "file_size_in_bytes"))
+        .join(dates.toDF("table_name", added, "added_on"), ["table_name", added], "left")
+        .join(dates.toDF("table_name", dropped, "dropped_on"), ["table_name", dropped], "left")
     )
+    changes = "stack(2, added_on, 1, greatest(added_on, dropped_on), -1) AS (commit_date, sign)"
     so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("commit_date"))
     return (
-        per_commit.join(snapshots, ["table_name", "snapshot_id"], "left")
-        .groupBy("table_name", date_of("committed_at").alias("commit_date"))
-        .agg(*sums(*per_commit.columns[2:]))
+        lives.selectExpr("*", changes)
+        .where("sign > 0 OR is_dropped")
+        .groupBy("table_name", "commit_date")
+        .agg(
+            F.expr("sum(if(sign > 0, files, 0))").alias("added_files"),
+            F.expr("sum(if(sign < 0, files, 0))").alias("dropped_files"),
+            F.expr("sum(sign * record_count)").alias("records"),
+            F.expr("sum(sign * file_size_in_bytes)").alias("bytes"),
+        )
         .withColumns(
             {
                 "live_files": F.sum(F.col("added_files") - F.col("dropped_files")).over(so_far),

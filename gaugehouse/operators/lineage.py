@@ -1,8 +1,12 @@
 """Following the parent links of snapshots, however long their chains are."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.utc import instant
+from gaugehouse.operators.joins import lookup, with_group_columns
 from gaugehouse.operators.snapshots import newest
 from gaugehouse.sources.scratch import materialize
 
@@ -10,33 +14,87 @@ from gaugehouse.sources.scratch import materialize
 GROWTH = 4
 
 
-def lineage(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot's root and depth, and whether it is an ancestor of its table's current one.
+class Ancestry:
+    """Who descends from whom. A link counts if it names an earlier snapshot of the same table.
 
-    A link counts if it names an earlier snapshot of the same table. Roots and depths come from
-    pointer jumping: a snapshot knows its ancestor ``jump`` at the present distance, and adds what
-    that one knows. The landings of all passes then spell out the current snapshot's ancestors,
-    each distance once, like the digits of a number.
+    Roots and depths come from pointer jumping: a snapshot knows its ancestor ``jump`` at the
+    present distance, and adds what that one knows. The landings of all passes then spell out any
+    snapshot's ancestors, each distance once, like the digits of a number.
     """
-    nodes = snapshots.select("snapshot_id", "parent_id", "table_name", "committed_at")
-    state, passes = materialize(_direct_links(nodes)), []
-    while not state.where("jump IS NOT NULL").isEmpty():
-        state = materialize(_jump_further(state))
-        passes.append(state.select("snapshot_id", "landings"))
-
-    current_history = newest(nodes, 1).select("snapshot_id")
-    for landings in reversed(passes):
-        current_history = current_history.join(landings, "snapshot_id").select(
-            F.explode("landings").alias("snapshot_id")
+
+    def __init__(self, snapshots: DataFrame):
+        self.nodes = snapshots.select("snapshot_id", "parent_id", "table_name", "committed_at")
+        self._state, self._passes = materialize(_direct_links(self.nodes)), []
+        while not self._state.where("jump IS NOT NULL").isEmpty():
+            self._state = materialize(_jump_further(self._state))
+            self._passes.append(self._state.select("snapshot_id", "landings"))
+
+    def histories(self, starts: DataFrame) -> DataFrame:
+        """Each row of ``starts`` once with its own ``snapshot_id`` and with each ancestor's."""
+        for landings in reversed(self._passes):
+            reached = starts.join(landings, "snapshot_id")
+            starts = reached.withColumn("snapshot_id", F.explode("landings")).drop("landings")
+        return starts
+
+    def lineage(self) -> DataFrame:
+        """Every snapshot's root and depth, and whether its table's current one descends from it."""
+        current = newest(self.nodes, 1).select("snapshot_id", F.lit(True).alias("is_marked"))
+        return self._state.join(self.histories(current), "snapshot_id", "left").select(
+            "snapshot_id",
+            "table_name",
+            "root_id",
+            "depth",
+            F.isnotnull("is_marked").alias("in_current_history"),
         )
-    marked = current_history.withColumn("is_marked", F.lit(True))
-    return state.join(marked, "snapshot_id", "left").select(
-        "snapshot_id",
-        "table_name",
-        "root_id",
-        "depth",
-        F.isnotnull("is_marked").alias("in_current_history"),
-    )
+
+    def newest_at(self, moment: datetime) -> DataFrame:
+        """Each table's newest snapshot that was committed at or before ``moment``."""
+        return newest(self.nodes.where(F.col("committed_at") <= instant(moment)), 1)
+
+    def newest_rolled_back(self) -> DataFrame:
+        """Each table's newest snapshot outside the history of its current one."""
+        current = self.histories(newest(self.nodes, 1).select("snapshot_id"))
+        return newest(self.nodes.join(current, "snapshot_id", "left_anti"), 1)
+
+    def files_at(self, readings: DataFrame, files: DataFrame) -> DataFrame:
+        """The files held at each ``table_name``, ``reading`` and ``snapshot_id``, and their total.
+
+        A file is held if a commit in the snapshot's history added it and none there dropped it.
+        An id that names no snapshot of the table has expired, and is in every history.
+        """
+        key = ["table_name", "reading"]
+        readings = materialize(readings.select(*key, "snapshot_id"))
+        unseen = materialize(
+            lookup(self.nodes, readings.select(key), ["table_name"], ["snapshot_id"])
+            .join(self.histories(readings), readings.columns, "left_anti")
+            .select(*readings.columns, F.lit(True).alias("is_unseen"))
+        )
+        added, dropped = "added_snapshot_id", "dropped_by"
+        held = (
+            lookup(files, readings, ["table_name"], ["file_path"])
+            .withColumn(dropped, F.coalesce("deleted_snapshot_id", added))
+            .join(unseen.withColumnRenamed("snapshot_id", added), [*key, added], "left_anti")
+            .join(unseen.withColumnRenamed("snapshot_id", dropped), [*key, dropped], "left")
+            .where("deleted_snapshot_id IS NULL OR is_unseen")
+            .select(*readings.columns, "file_path", "record_count", "file_size_in_bytes")
+        )
+        total = F.sum("record_count").alias("total_records")
+        return with_group_columns(materialize(held), key, [total], ["file_path"])
+
+
+def files_as_of(
+    snapshots: DataFrame, files: DataFrame, table: str, at: int | datetime
+) -> DataFrame:
+    """The files that one table held at a snapshot id or an instant. An unknown one is refused."""
+    ancestry = Ancestry(snapshots.where(F.col("table_name") == table))
+    if isinstance(at, datetime):
+        start = ancestry.newest_at(at)
+    else:
+        start = ancestry.nodes.where(F.col("snapshot_id") == at)
+    if start.isEmpty():
+        raise ValueError(f"{table} has no snapshot at {at}")
+    own_files = files.where(F.col("table_name") == table)
+    return ancestry.files_at(start.withColumn("reading", F.lit("")), own_files).drop("reading")
 
 
 def _direct_links(nodes: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The state of a topic itself: lost offsets, late and disordered events, uneven partitions."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.fields import or_zero, sums
 from gaugehouse.functions.payload import utf8_text
-from gaugehouse.functions.utc import MILLISECOND, MINUTE, elapsed
+from gaugehouse.functions.utc import MILLISECOND, MINUTE, SECOND, elapsed, micros, period_number
+from gaugehouse.operators.joins import with_group_columns
 from gaugehouse.operators.messages import timed_calls
 from gaugehouse.operators.ordering import with_running_maxima
 from gaugehouse.schemas import POSITION_COLUMNS
@@ -81,27 +83,68 @@ def out_of_order(messages: DataFrame) -> DataFrame:
     )
 
 
-def lateness(
-    messages: DataFrame, allowed_minutes: Sequence[int] = ALLOWED_DELAYS_MINUTES
+def watermark_losses(
+    messages: DataFrame,
+    allowed_minutes: Sequence[int] = ALLOWED_DELAYS_MINUTES,
+    trigger: timedelta = 5 * SECOND,
+    future_after: timedelta = 5 * MINUTE,
 ) -> DataFrame:
-    """Per application and allowed delay, the events that reached the broker later than that.
+    """Per application and allowed delay, the events that would come behind such a watermark.
 
-    A watermark of that length would lose about these, so this is the basis for choosing one.
+    A watermark trails the greatest event time of all earlier micro-batches, which are cut every
+    ``trigger`` of broker time. So one sender with a fast clock makes all others late. The
+    ``guarded`` figures are for a job that first sets aside the ``future_count`` events dated more
+    than ``future_after`` ahead of their arrival.
     """
-    delay = elapsed("event_timestamp", "received_at", MINUTE)
+    timed = materialize(
+        timed_calls(messages, "app_id")
+        .where("event_timestamp IS NOT NULL")
+        .select(
+            "app_id",
+            "msg_offset",
+            period_number("received_at", trigger).alias("batch_no"),
+            F.unix_micros("event_timestamp").alias("at"),
+            (F.col("event_timestamp") > F.col("received_at") + future_after).alias("is_future"),
+        )
+    )
+    at, is_plausible = F.col("at"), ~F.col("is_future")
+    whole_ms = at - F.pmod(at, F.lit(1000))
+    peaks = {"newest": F.max(whole_ms), "newest_plausible": F.max(F.when(is_plausible, whole_ms))}
+
+    def of_earlier_batches(batches: DataFrame) -> DataFrame:
+        passed_on = batches.select((F.col("batch_no") + 1).alias("batch_no"), *peaks)
+        asking = batches.drop(*peaks).withColumn("is_batch", F.lit(True))
+        return with_running_maxima(
+            asking.unionByName(passed_on, allowMissingColumns=True),
+            [],
+            ["batch_no", "is_batch"],
+            {name: F.col(name) for name in peaks},
+            block=F.shiftright("batch_no", 10),
+        ).where("is_batch")
+
+    def late(peak: str, minutes: int) -> Column:
+        return at <= F.col(peak) - micros(minutes * MINUTE)
+
     outcomes = [
         F.struct(
-            F.lit(limit).alias("allowed_minutes"), F.count_if(delay > limit).alias("late_count")
+            F.lit(limit).alias("allowed_minutes"),
+            F.count_if(late("newest", limit)).alias("late_count"),
+            F.count_if(is_plausible & late("newest_plausible", limit)).alias("guarded_late_count"),
         )
         for limit in allowed_minutes
     ]
+    aggregates = [peak.alias(name) for name, peak in peaks.items()]
     return (
-        timed_calls(messages, "app_id")
-        .where("event_timestamp IS NOT NULL")
+        with_group_columns(timed, ["batch_no"], aggregates, ["msg_offset"], of_earlier_batches)
         .groupBy("app_id")
-        .agg(F.array(outcomes).alias("outcomes"), F.count("*").alias("event_count"))
-        .select("app_id", F.inline("outcomes"), "event_count")
+        .agg(
+            F.array(outcomes).alias("outcomes"),
+            F.count_if("is_future").alias("future_count"),
+            F.count("*").alias("event_count"),
+        )
+        .select("app_id", F.inline("outcomes"), "future_count", "event_count")
         .withColumn("late_share", F.col("late_count") / F.col("event_count"))
+        .withColumn("guarded_late_share", F.col("guarded_late_count") / F.col("event_count"))
     )
 
 

@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugehouse import reports, schemas
+from gaugehouse.functions.utc import DAY
 from gaugehouse.operators import files, snapshots
-from gaugehouse.operators.lineage import lineage
+from gaugehouse.operators.lineage import Ancestry
 from gaugehouse.operators.snapshots import ExpiryPolicy
 from gaugehouse.plans.common import AS_OF, scratch_path
 from gaugehouse.sources.datasets import load, load_if_present
@@ -70,7 +72,17 @@ def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot's root and depth, and whether a rollback left it off the current history."""
-    return lineage(load(spark, folder, "table_snapshots"))
+    return Ancestry(load(spark, folder, "table_snapshots")).lineage()
+
+
+def read_table_as_of_snapshot(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF - 4 * DAY
+) -> DataFrame:
+    """The files of every table at a past instant, and at its newest snapshot that was undone."""
+    ancestry = Ancestry(load(spark, folder, "table_snapshots"))
+    past = ancestry.newest_at(as_of).withColumn("reading", F.lit("as_of"))
+    undone = ancestry.newest_rolled_back().withColumn("reading", F.lit("rolled_back"))
+    return ancestry.files_at(past.unionByName(undone), load(spark, folder, "data_files"))
 
 
 def data_file_inventory(spark: SparkSession, folder: str) -> DataFrame:

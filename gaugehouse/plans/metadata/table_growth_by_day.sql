@@ -3,7 +3,7 @@ WITH commits AS (
     FROM table_snapshots
 ), lives AS (
     SELECT f.*, coalesce(a.commit_date, DATE '-infinity') AS added_on,
-           if(deleted_snapshot_id IS NULL, DATE 'infinity', coalesce(d.commit_date, DATE '-infinity'))
+           if(deleted_snapshot_id IS NULL, DATE 'infinity', greatest(d.commit_date, added_on))
                AS dropped_on
     FROM data_files f
     LEFT JOIN commits a ON a.table_name = f.table_name AND a.snapshot_id = added_snapshot_id

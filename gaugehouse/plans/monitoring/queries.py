@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.utc import DAY, HOUR
 from gaugehouse.operators import audit_log, consumer_health, topic_health
+from gaugehouse.operators.backpressure import backpressure
+from gaugehouse.operators.reconciliation import reconcile
 from gaugehouse.plans.common import AS_OF
 from gaugehouse.sources.datasets import load
 from gaugehouse.sources.scratch import materialize
@@ -51,7 +53,7 @@ def out_of_order_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each application's events that watermarks of several lengths would lose."""
-    return topic_health.lateness(load(spark, folder, "telemetry_messages"))
+    return topic_health.watermark_losses(load(spark, folder, "telemetry_messages"))
 
 
 def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +61,17 @@ def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     return topic_health.partition_skew(load(spark, folder, "telemetry_messages"))
 
 
+def backpressure_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The waits and backlog that the topic's traffic would cause under several rate limits."""
+    return backpressure(load(spark, folder, "telemetry_messages"))
+
+
+def reconcile_topic_with_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets that the topic's readers lost, stored twice or sent to the wrong output."""
+    tables = "telemetry_messages", "traced_events", "traced_dead_letters", "consumer_progress"
+    return reconcile(*(load(spark, folder, name) for name in tables))
+
+
 def audit_log_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and response times per endpoint and status. The skipped lines are logged."""
     parsed = materialize(audit_log.parse_lines(load(spark, folder, "audit_lines")))

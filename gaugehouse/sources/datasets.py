@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "metric_requests": schemas.METRIC_REQUESTS,
     "access_grants": schemas.ACCESS_GRANTS,
     "audit_lines": schemas.AUDIT_LINES,
+    "traced_events": schemas.POSITION,
+    "traced_dead_letters": schemas.POSITION,
 }
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from gaugehouse.sources.datasets import TABLE_SCHEMAS
@@ -13,6 +14,8 @@ from gaugehouse.sources.datasets import TABLE_SCHEMAS
 
 def dataset(name: str) -> str:
     """The folder of one of the prepared datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -31,6 +31,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "metric_requests": [_request(random, number) for number in range(600)],
         "access_grants": [(s, random.choice([*SCOPES, "telemetry:*", None])) for s in "aab" * 5],
         "audit_lines": [_audit_line(random) for _ in range(300)],
+        "traced_events": [_position(random) for _ in range(400)],
+        "traced_dead_letters": [_position(random) for _ in range(100)],
     }
     for name, records in tables.items():
         table = arrow_table(records, TABLE_SCHEMAS[name])
@@ -77,6 +79,10 @@ def _offset(random: Random) -> int:
     return random.choice([2**8, 2**16, 2**33]) + random.randrange(-30, 30)
 
 
+def _position(random: Random) -> tuple:
+    return random.choice([0, 1, 2, None]), random.choice([None, *[_offset(random)] * 9])
+
+
 def _messages(random: Random) -> list[Record]:
     return [
         message(
