@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import reports, schemas, service
-from gaugehouse.functions.utc import EPOCH, in_utc, instant, micros
-from gaugehouse.maintenance import evolution, housekeeping, loads, retention, rollup
+from gaugehouse.functions.utc import instant
+from gaugehouse.maintenance import evolution, housekeeping, inspection, loads, retention, rollup
 from gaugehouse.operators import messages
 from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.snapshots import ExpiryPolicy
@@ -20,7 +20,7 @@ from gaugehouse.plans.catalog import all_queries
 from gaugehouse.session import run_together
 from gaugehouse.sources.scratch import Scratch
 from gaugehouse.sources.streams import Schedule, StreamGroup
-from gaugehouse.sources.tables import Table
+from gaugehouse.sources.tables import CatalogTable, no_rows
 from gaugehouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, DEAD_LETTER_TABLE, Warehouse
 from gaugehouse.streaming import counters, dedupe, health, routing, serving, sessions, windows
@@ -66,9 +66,8 @@ def consume(spark: SparkSession, options: Namespace) -> None:
     with _stop_signal() as stop, consumer.start_both() as streams:
         duties = [lambda: streams.wait(stop)]
         if options.health_every:
-            log = health.health_log(consumer.warehouse)
-            monitor = health.HealthMonitor(streams.queries[0], consumer.source, log)
-            duties.append(lambda: monitor.watch(options.health_every))
+            monitors = consumer.monitors(*streams.queries)
+            duties.append(lambda: health.watch(monitors, options.health_every))
         run_together(spark, *duties)
 
 
@@ -103,21 +102,18 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Refresh the dashboard's charts, headline figures, recent events and snapshots."""
     table = _table(spark, options)
     folder = _report_folder(spark, options)
-    _show(reports.refresh_dashboard(table.read(), table.snapshots(), folder))
+    _show(reports.refresh_dashboard(table.read(), _snapshots(table), folder))
 
 
 def verify(spark: SparkSession, options: Namespace) -> None:
     """Show a table's ten latest events and its snapshots."""
     table = _table(spark, options)
-    _show(reports.verify_table(table.read(), table.snapshots(), _report_folder(spark, options)))
+    _show(reports.verify_table(table.read(), _snapshots(table), _report_folder(spark, options)))
 
 
 def state(spark: SparkSession, options: Namespace) -> None:
-    """Show a table's columns, snapshots and files, and the number of dead letters."""
-    table, letters = _table(spark, options), _warehouse(spark, options).dead_letters()
-    folder = _report_folder(spark, options)
-    parts = reports.table_state(table.snapshots(), table.files(), letters, folder)
-    _show({"columns": evolution.describe(table), **parts})
+    """Show the columns, files and history of the consumers' outputs, and count all dead letters."""
+    _show(inspection.inspect(_warehouse(spark, options), _report_folder(spark, options)))
 
 
 def upgrade(spark: SparkSession, options: Namespace) -> None:
@@ -128,16 +124,15 @@ def upgrade(spark: SparkSession, options: Namespace) -> None:
 def roll_up(spark: SparkSession, options: Namespace) -> None:
     """Merge the events ingested in a period into the hourly rollup.
 
-    Periods must follow each other without overlap. One that was merged before is ignored.
+    Periods may come in any order. One that was merged before is ignored; an overlap is refused.
     """
     table = rollup.rollup_table(_warehouse(spark, options))
-    increment_no = micros(in_utc(options.until) - EPOCH)
-    rollup.merge_increment(table, _ingested_in_period(spark, options), increment_no)
+    rollup.merge_period(table, _table(spark, options).read(), options.since, options.until)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Load a topic as a batch, inserting only the event ids that the table lacks."""
-    quarantine = _warehouse(spark, options).versioned_table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
+    quarantine = _warehouse(spark, options).table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     backlog = _topic(spark, options).read()
     outcomes = loads.merge_new_events(backlog, _table(spark, options), quarantine)
     outcomes.groupBy("outcome").count().show()
@@ -169,7 +164,7 @@ def retain(spark: SparkSession, options: Namespace) -> None:
 def maintain(spark: SparkSession, options: Namespace) -> int:
     """Compact small files, expire old snapshots and find orphan files.
 
-    The files that are no longer needed are listed in the table's garbage folder, not erased.
+    The files that are no longer needed are listed in the table's _garbage folder, not erased.
     """
     policy = housekeeping.MaintenancePolicy(
         CompactionPolicy(options.target_bytes, options.min_files),
@@ -179,17 +174,26 @@ def maintain(spark: SparkSession, options: Namespace) -> int:
     results = housekeeping.maintain(_table(spark, options), options.as_of, policy)
     for result in results:
         print(f"{result.step_no}. {result.step}: {result.status}: {result.detail}")
-    return int(any(result.status != "ok" for result in results))
+    return int(any(result.status == housekeeping.FAILED for result in results))
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.database, options.table_format)
+    place = options.warehouse, options.database
+    return Warehouse(spark, *place, options.table_format, keep_history=options.history)
 
 
-def _table(spark: SparkSession, options: Namespace) -> Table:
+def _table(spark: SparkSession, options: Namespace) -> CatalogTable:
     return _warehouse(spark, options).existing_table(options.table)
 
 
+def _snapshots(table: CatalogTable) -> DataFrame:
+    commits = table.snapshots()
+    if commits is None:
+        print(f"{table.name} keeps no history")
+        return no_rows(table.spark, schemas.SNAPSHOTS)
+    return commits
+
+
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
         extra = dict(options.kafka_option)

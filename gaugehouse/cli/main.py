@@ -15,7 +15,7 @@ from gaugehouse.plans.catalog import all_queries
 from gaugehouse.plans.common import AS_OF
 from gaugehouse.session import build_session
 from gaugehouse.sources.topics import EARLIEST, LATEST
-from gaugehouse.sources.warehouse import EVENT_TABLE, VERSIONED, Warehouse
+from gaugehouse.sources.warehouse import EVENT_TABLE, Warehouse
 from gaugehouse.streaming.consumer import EventConsumer
 
 
@@ -73,7 +73,8 @@ def _option(*names: str, **details: object) -> Callable[[ArgumentParser], object
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder that holds the databases")
     parser.add_argument("--database", default=Warehouse.database, help="name of the database")
-    parser.set_defaults(table_format=VERSIONED)
+    parser.add_argument("--table-format", default=Warehouse.table_format, help="of new tables")
+    parser.add_argument("--history", action="store_true", help="record the commits of new tables")
 
 
 def _topic(parser: ArgumentParser) -> None:
@@ -130,10 +131,8 @@ def _upkeep(parser: ArgumentParser) -> None:
         parser.add_argument(name, type=kind, default=default, help=meaning)
 
 
-_FORMAT = _option("--table-format", default=VERSIONED, help="or a provider of the Spark catalog")
 _OUTPUT = _option("--output", help="new folder for the whole result; else the first rows are shown")
-_VERSIONED_TABLE = (_warehouse, _option("--table", default=EVENT_TABLE, help="name of the table"))
-_TABLE = (*_VERSIONED_TABLE, _FORMAT)
+_TABLE = (_warehouse, _option("--table", default=EVENT_TABLE, help="name of the table"))
 
 _OPTIONS_OF_COMMAND = {
     commands.run: (
@@ -142,7 +141,7 @@ _OPTIONS_OF_COMMAND = {
         _option("--as-of", type=datetime.fromisoformat, help=f"'now', if not {AS_OF.date()}"),
         _OUTPUT,
     ),
-    commands.consume: (_topic, _warehouse, _FORMAT, _schedule, _consumer),
+    commands.consume: (_topic, _warehouse, _schedule, _consumer),
     commands.stream: (_option("job", choices=commands.STREAM_JOBS), _topic, _warehouse, _schedule),
     commands.publish: (*_TABLE, _topic, _ingest_period),
     commands.metric: (
@@ -155,7 +154,7 @@ _OPTIONS_OF_COMMAND = {
     ),
     commands.dashboard: (*_TABLE, _OUTPUT),
     commands.verify: (*_TABLE, _OUTPUT),
-    commands.state: (*_TABLE, _OUTPUT),
+    commands.state: (_warehouse, _OUTPUT),
     commands.upgrade: _TABLE,
     commands.roll_up: (*_TABLE, _ingest_period),
     commands.merge: (*_TABLE, _topic),
@@ -164,11 +163,11 @@ _OPTIONS_OF_COMMAND = {
         _option("--output", required=True, help="new folder for the status of every letter"),
         _option("--max-attempts", type=int, default=MAX_ATTEMPTS, help="attempts per letter"),
     ),
-    commands.backfill: (_option("day", type=date.fromisoformat), *_VERSIONED_TABLE, _topic),
+    commands.backfill: (_option("day", type=date.fromisoformat), *_TABLE, _topic),
     commands.retain: (
-        *_VERSIONED_TABLE,
+        *_TABLE,
         _option("--days", type=days, default=RETENTION, help="how long events are kept"),
         _as_of,
     ),
-    commands.maintain: (*_VERSIONED_TABLE, _upkeep, _as_of),
+    commands.maintain: (*_TABLE, _upkeep, _as_of),
 }

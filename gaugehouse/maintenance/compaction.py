@@ -1,77 +1,72 @@
-"""Merging the many small files that frequent commits leave into few large ones."""
+"""Merging the many small files that frequent writes leave into few large ones."""
 
-import math
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugehouse.maintenance.rewrites import require_same_rows
 from gaugehouse.operators.files import CompactionPolicy
-from gaugehouse.operators.joins import lookup
-from gaugehouse.sources.scratch import materialize
-from gaugehouse.sources.versioned import VersionedTable, total
+from gaugehouse.sources import swaps
+from gaugehouse.sources.scratch import Scratch
+from gaugehouse.sources.storage import files_behind
+from gaugehouse.sources.tables import CatalogTable, few_rows
 
-# Files that average this share of the target are about its size already. Without such slack
-# every run would rewrite the output of the one before.
-_FULL_ENOUGH = 0.75
+_OUTPUTS = StructType().add("_name", "string").add("_outputs", "long").add("_last_output", "long")
 
 
 def compact(
-    table: VersionedTable, policy: CompactionPolicy = CompactionPolicy()
+    table: CatalogTable,
+    policy: CompactionPolicy = CompactionPolicy(),
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[int, int]:
     """Rewrite the small files of fragmented partitions; returns the files read and written.
 
-    The files that one write put into a partition are of similar size, and are taken or left
-    together. The new files replace the old in one commit, and only after their rows have been
-    counted, so a failure at any point loses nothing.
+    Files of the target size or more are never opened. Partitions are taken a bounded number at a
+    time, and their files are only replaced once the new ones hold as many rows. With ``fold``, what
+    it makes of the rows is written instead.
     """
-    is_small = _has_small_files(policy)
-    plan = materialize(
-        table.folders()
-        .where(F.isnull("deleted_snapshot_id") & is_small)
-        .groupBy(F.to_json("file_partition").alias("_partition"))
+    swaps.finish_interrupted(table)
+    small = table.read().where(F.col("_metadata.file_size") < policy.target_bytes)
+    plan = (
+        files_behind(small, table.layout.partition_by)
+        .groupBy(F.to_json("file_partition").alias("partition"))
         .agg(
-            F.sum("file_count").alias("_inputs"),
-            F.sum("size_bytes").alias("_bytes"),
-            F.ceil(F.sum("size_bytes") / policy.target_bytes).alias("_outputs"),
+            F.count("*").alias("inputs"),
+            F.sum("record_count").alias("records"),
+            F.ceil(F.sum("file_size_in_bytes") / policy.target_bytes).alias("outputs"),
         )
-        .where((F.col("_inputs") >= policy.min_input_files) & F.expr("_outputs < _inputs"))
+        .where((F.col("inputs") >= policy.min_input_files) & F.expr("outputs < inputs"))
     )
-    is_planned = F.to_json("file_partition") == F.col("_partition")
-    old = table.choose(lambda folders: folders.where(is_small).join(plan, is_planned, "left_semi"))
-    if not old.folders:
-        return 0, 0
+    files_read = files_written = 0
+    with Scratch(table.spark) as scratch:
+        for group in swaps.in_groups(scratch.store(plan)):
+            old = small.where(swaps.partition_name(table).isin([row.partition for row in group]))
+            new = table.layout.arrange(fold(old)) if fold else _dealt(old, table, group)
+            expected_rows = None if fold else sum(row.records for row in group)
+            files_written += swaps.replace_files(table, old, new, "replace", expected_rows)
+            files_read += sum(row.inputs for row in group)
+    return files_read, files_written
 
-    large_files = math.ceil(total(old.folders, "size_bytes") / policy.target_bytes)
-    tasks = max(table.spark.sparkContext.defaultParallelism, large_files)
-    dealt = _dealt(table.scan(old), table.layout.partition_by, plan, tasks)
-    new = table.stage(dealt, arranged=True)
-    require_same_rows(total(old.folders, "record_count"), total(new, "record_count"))
-    table.commit("replace", new, old)
-    return total(old.folders, "file_count"), total(new, "file_count")
 
-
-def _has_small_files(policy: CompactionPolicy) -> Column:
-    limit = F.greatest(F.col("file_count") * _FULL_ENOUGH, F.lit(1)) * policy.target_bytes
-    return F.col("size_bytes") < limit
-
-
-def _dealt(
-    rows: DataFrame, partition_by: tuple[str, ...], plan: DataFrame, tasks: int
-) -> DataFrame:
-    """Each partition's rows spread evenly over as many tasks as the plan gives it files.
-
-    The files go to the tasks in turn, largest partition first. The plan that is sorted for this
-    has one row per partition.
-    """
-    partition = F.struct(*partition_by)
+def _dealt(rows: DataFrame, table: CatalogTable, plan: Sequence[Row]) -> DataFrame:
+    """Each partition's rows spread evenly over as many tasks as the plan gives it files."""
+    ends = list(accumulate(row.outputs for row in plan))
+    tasks = max(table.spark.sparkContext.defaultParallelism, 2 * (ends[-1] - len(plan)))
     drawn = rows.withColumns(
-        {"_partition": partition, "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index")}
+        {
+            "_partition": F.struct(*table.layout.partition_by),
+            "_draw": F.xxhash64("_metadata.file_name", "_metadata.row_index"),
+        }
     )
-    largest_first = Window.orderBy(F.desc("_bytes"), "_partition")
-    outputs = plan.withColumn("_last_output", F.sum("_outputs").over(largest_first)).withColumn(
-        "_partition", F.from_json("_partition", drawn.schema["_partition"].dataType)
+    records = [
+        {"_name": row.partition, "_outputs": row.outputs, "_last_output": end}
+        for row, end in zip(plan, ends, strict=True)
+    ]
+    outputs = few_rows(table.spark, records, _OUTPUTS).withColumn(
+        "_partition", F.from_json("_name", drawn.schema["_partition"].dataType)
     )
     task = F.pmod(F.col("_last_output") - F.pmod("_draw", "_outputs"), F.lit(tasks))
-    placed = lookup(drawn, outputs, ["_partition"], ["_draw"])
+    placed = drawn.join(F.broadcast(outputs), "_partition")
     return placed.repartitionById(tasks, task.cast("int")).select(rows.columns)

@@ -1,7 +1,8 @@
 """The periodic maintenance run: compact, expire old snapshots, find orphan files.
 
 The run takes files out of the table, but erases none by itself. What is safe to erase is written
-as a list under the table's ``garbage`` folder, and passed to the caller's ``delete`` if given.
+as a list under the table's ``_garbage`` folder. If the caller gives a ``delete`` function, the
+executors call it with their shares of that list.
 """
 
 import logging
@@ -18,16 +19,25 @@ from gaugehouse.functions.utc import instant
 from gaugehouse.maintenance.compaction import compact
 from gaugehouse.operators.files import ORPHAN_AGE, CompactionPolicy
 from gaugehouse.operators.snapshots import ExpiryPolicy, horizons
+from gaugehouse.sources import swaps
+from gaugehouse.sources.history import RecordedTable
 from gaugehouse.sources.scratch import save
 from gaugehouse.sources.storage import list_objects
-from gaugehouse.sources.versioned import VersionedTable, folder_of
+from gaugehouse.sources.tables import CatalogTable
 
 logger = logging.getLogger(__name__)
 
 Delete = Callable[[Iterable[str]], None]
 
-# Spark's listing skips the hidden folders in which a write that was killed leaves its files.
-_DATA_AND_LEFTOVERS = "{data,data/*/_temporary/*,data/*/_temporary/*/_temporary/*}"
+OK, FAILED, NOT_APPLICABLE = "ok", "failed", "not_applicable"
+
+# Where rewrites, and writes that were killed, leave files that Spark's listing would skip.
+_HIDDEN = (f"{swaps.STAGED}/*", f"{swaps.REPLACED}/*", "_temporary/*", "_temporary/*/_temporary/*")
+_DELETES_PER_TASK = 1000
+
+
+class NotApplicableError(Exception):
+    """A step of the maintenance has no meaning for this kind of table."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,7 @@ class MaintenancePolicy:
 
 
 class StepResult(NamedTuple):
-    """How one step went: ``ok`` with what it did, or ``failed`` with the reason."""
+    """How one step went: ``ok`` with what it did, or another status with the reason."""
 
     step_no: int
     step: str
@@ -49,7 +59,7 @@ class StepResult(NamedTuple):
 
 
 def maintain(
-    table: VersionedTable,
+    table: CatalogTable,
     as_of: datetime,
     policy: MaintenancePolicy = MaintenancePolicy(),
     delete: Delete | None = None,
@@ -64,53 +74,64 @@ def maintain(
     results = []
     for step_no, (step, run) in enumerate(steps.items(), start=1):
         try:
-            results.append(StepResult(step_no, step, "ok", run()))
+            if not table.is_plain:
+                raise NotApplicableError("the table's own format or writer manages its files")
+            results.append(StepResult(step_no, step, OK, run()))
+        except NotApplicableError as reason:
+            results.append(StepResult(step_no, step, NOT_APPLICABLE, str(reason)))
         except Exception as error:
-            logger.exception("step %s failed on %s", step, table.path)
-            results.append(StepResult(step_no, step, "failed", f"{type(error).__name__}: {error}"))
+            logger.exception("step %s failed on %s", step, table.name)
+            results.append(StepResult(step_no, step, FAILED, f"{type(error).__name__}: {error}"))
         after_step(results[-1])
     return results
 
 
 def expire(
-    table: VersionedTable,
+    table: CatalogTable,
     as_of: datetime,
     policy: ExpiryPolicy = ExpiryPolicy(),
     delete: Delete | None = None,
 ) -> str:
     """Drop expired snapshots from the table, along with the files that only they need."""
-    retained = horizons(table.snapshots(), as_of, policy).first()
-    if retained is None or retained.least_id <= max(table.log.head().history_from, 1):
+    if not isinstance(table, RecordedTable):
+        raise NotApplicableError("the table keeps no history")
+    swaps.finish_interrupted(table)
+    retained = horizons(table.snapshots(), as_of, policy).select(F.unix_micros("horizon")).first()
+    if retained is None:
         return "nothing to expire"
-    freed = table.folders().where(F.col("deleted_snapshot_id") <= retained.least_id)
-    data = _stored_files(table).join(freed, "folder", "left_semi")
-    garbage = data.select("path").union(table.log.files_before(retained.least_id))
-    table.forget_before(retained.least_id)
-    return f"kept snapshots from {retained.least_id}; {_dispose(table, garbage, delete)}"
+    return _dispose(table, table.forget_before(F.timestamp_micros(F.lit(retained[0]))), delete)
 
 
 def remove_orphans(
-    table: VersionedTable,
+    table: CatalogTable,
     as_of: datetime,
     min_age: timedelta = ORPHAN_AGE,
     delete: Delete | None = None,
 ) -> str:
-    """Find the files in the table's data folder that no retained snapshot reads.
+    """Find the files in the table's folder that neither it nor a retained snapshot reads.
 
     Younger ones than ``min_age`` are spared, as they may belong to a write still under way.
     """
-    old = _stored_files(table).where(F.col("modified_at") < instant(as_of - min_age))
-    return _dispose(table, old.join(table.folders(), "folder", "left_anti"), delete)
-
-
-def _stored_files(table: VersionedTable) -> DataFrame:
-    objects = list_objects(table.spark, f"{table.path}/{_DATA_AND_LEFTOVERS}")
-    return objects.withColumn("folder", folder_of("path"))
-
-
-def _dispose(table: VersionedTable, garbage: DataFrame, delete: Delete | None) -> str:
-    list_path = f"{table.path}/garbage/{uuid4().hex}"
-    listed = save(garbage.select("path"), list_path)
-    if delete:
-        delete(row.path for row in listed.toLocalIterator())
-    return f"{listed.count()} files {'deleted' if delete else 'to delete'}, listed in {list_path}"
+    swaps.finish_interrupted(table)
+    root = table.location
+    hidden = [f"{root.path}/{pattern}" for pattern in _HIDDEN if root.names(pattern)]
+    old = (
+        list_objects(table.spark, root.path, *hidden)
+        .where(F.col("modified_at") < instant(as_of - min_age))
+        .withColumn("relative", F.substr("path", F.lit(len(root.path) + 2)))
+    )
+    if isinstance(table, RecordedTable):
+        orphans = old.join(table.needed_files().toDF("relative"), "relative", "left_anti")
+    else:
+        orphans = old.where(F.col("relative").rlike(r"\A_[a-z]+/"))
+    return _dispose(table, orphans, delete)
+
+
+def _dispose(table: CatalogTable, garbage: DataFrame, delete: Delete | None) -> str:
+    list_path = f"{table.location.path}/_garbage/{uuid4().hex}"
+    listed = save(garbage.select("path").hint("rebalance"), list_path)
+    count = listed.count()
+    if delete and count:
+        shares = listed.repartition(count // _DELETES_PER_TASK + 1)
+        shares.foreachPartition(lambda rows: delete(row.path for row in rows))
+    return f"{count} files {'deleted' if delete else 'to delete'}, listed in {list_path}"

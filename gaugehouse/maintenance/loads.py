@@ -12,9 +12,9 @@ from gaugehouse.operators import dead_letters, messages
 from gaugehouse.operators.quality import with_merge_outcome, with_stored_copies
 from gaugehouse.schemas import POSITION_COLUMNS
 from gaugehouse.session import run_together
+from gaugehouse.sources import swaps
 from gaugehouse.sources.scratch import materialize, save
-from gaugehouse.sources.tables import Table
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.tables import CatalogTable, Table
 from gaugehouse.sources.warehouse import INGESTED_EVENT_LAYOUT
 
 UNIFIED_LAYOUT = INGESTED_EVENT_LAYOUT.widened(StructType().add("feed", "string"))
@@ -63,8 +63,8 @@ def replay_dead_letters(
     return statuses.drop("corrected_payload")
 
 
-def backfill_day(topic: DataFrame, events: VersionedTable, day: date) -> None:
-    """Replace one UTC day of the table with that day's events from the topic, in one commit.
+def backfill_day(topic: DataFrame, events: CatalogTable, day: date) -> None:
+    """Replace one UTC day of the table with that day's events from the topic.
 
     An hour without messages ends up empty, and the files of other days are not touched.
     """
@@ -73,8 +73,9 @@ def backfill_day(topic: DataFrame, events: VersionedTable, day: date) -> None:
     fresh = messages.to_events(messages.decode(topic, _payload(events))).where(
         (happened >= instant(start)) & (happened < instant(start + DAY))
     )
-    old = events.choose(lambda folders: folders.where(partitions_of_day(day)))
-    events.commit("overwrite", events.stage(events.layout.pick(fresh)), old)
+    swaps.finish_interrupted(events)
+    old, layout = events.read(partitions_of_day(day)), events.layout
+    swaps.replace_files(events, old, layout.arrange(layout.pick(fresh)), "overwrite")
 
 
 def unify_feeds(nested: DataFrame, flat: DataFrame, unified: Table) -> None:

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.utc import date_of, instant
-from gaugehouse.sources.storage import files_behind
-from gaugehouse.sources.versioned import VersionedTable, folder_of, total
+from gaugehouse.sources import swaps
+from gaugehouse.sources.scratch import Scratch
+from gaugehouse.sources.tables import CatalogTable
 
 RETENTION = timedelta(days=7)
 
 
-def apply_retention(
-    table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
-) -> int:
+def apply_retention(table: CatalogTable, as_of: datetime, retention: timedelta = RETENTION) -> int:
     """Remove the events older than ``retention`` and return how many there were.
 
     An event's age goes by its event time, or by its ingest time if it has none. Partition columns
-    can be wrong and do not decide. Only folders that hold an expired row are replaced, and
+    can be wrong and do not decide. Only partitions that hold an expired row are replaced, and
     Parquet's statistics let the search skip nearly all of the others.
     """
     bound = instant(as_of - retention)
@@ -26,14 +25,15 @@ def apply_retention(
     expired = (happened < bound) | (happened.isNull() & (ingested < bound))
     kept = (happened >= bound) | (happened.isNull() & ((ingested >= bound) | ingested.isNull()))
 
-    hit_files = files_behind(table.read().where(expired), [])
-    hit = hit_files.select(folder_of("file_path").alias("folder"))
-    old = table.choose(lambda folders: folders.join(hit, "folder", "left_semi"))
-    if not old.folders:
-        return 0
-    new = table.stage(table.scan(old).where(kept))
-    table.commit("delete", new, old)
-    return total(old.folders, "record_count") - total(new, "record_count")
+    swaps.finish_interrupted(table)
+    partition, removed = swaps.partition_name(table), 0
+    with Scratch(table.spark) as scratch:
+        hit = scratch.store(table.read().where(expired).groupBy(partition).count())
+        for group in swaps.in_groups(hit):
+            old = table.read(partition.isin([row.partition for row in group]))
+            swaps.replace_files(table, old, table.layout.arrange(old.where(kept)), "delete")
+            removed += sum(row["count"] for row in group)
+    return removed
 
 
 def rows_by_age(events: DataFrame, name: str) -> DataFrame:

@@ -9,19 +9,10 @@ from gaugehouse.operators.messages import in_utc_partitions
 from gaugehouse.operators.quality import first_copies
 from gaugehouse.schemas import HOUR_COLUMNS
 from gaugehouse.session import run_together
+from gaugehouse.sources.swaps import require_same_rows
 from gaugehouse.sources.tables import FolderTable, Layout
 
 
-class RowCountError(RuntimeError):
-    """A rewrite that should keep every row came out with another number of rows."""
-
-
-def require_same_rows(before: int, after: int) -> None:
-    """Refuse a rewrite that lost or added rows."""
-    if before != after:
-        raise RowCountError(f"{before} rows were rewritten as {after}")
-
-
 def deduplicate(events: DataFrame, path: str) -> FolderTable:
     """Write one row per event id. An extra column, ``copies``, says how many rows it had."""
     return _written(first_copies(events), path, HOUR_COLUMNS)

@@ -1,33 +1,54 @@
 """The hourly rollup that the dashboard can read in place of the events."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugehouse import schemas
-from gaugehouse.functions.utc import date_of
-from gaugehouse.maintenance.upsert import add_up
+from gaugehouse.functions.fields import sums
+from gaugehouse.functions.utc import EPOCH, date_of, in_utc, instant, micros
 from gaugehouse.operators.usage import ROLLUP_KEYS, hourly_rollup
-from gaugehouse.sources.scratch import materialize
-from gaugehouse.sources.streams import BatchId
-from gaugehouse.sources.tables import Layout, no_rows
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources import swaps
+from gaugehouse.sources.scratch import Scratch
+from gaugehouse.sources.tables import CatalogTable, Layout, no_rows
 from gaugehouse.sources.warehouse import Warehouse
 
 
-def rollup_table(warehouse: Warehouse, name: str = "hourly_rollup") -> VersionedTable:
+def rollup_table(warehouse: Warehouse, name: str = "hourly_rollup") -> CatalogTable:
     """The rollup, partitioned by day and created if absent."""
     schema = _by_day(no_rows(warehouse.spark, schemas.EVENTS)).schema
-    return warehouse.versioned_table(name, Layout(schema, ("event_date",)))
+    return warehouse.without_history().table(name, Layout(schema, ("event_date",)))
 
 
-def merge_increment(rollup: VersionedTable, events: DataFrame, increment_no: int) -> None:
-    """Add newly ingested events to the rollup, however old their hours are.
+def merge_period(
+    rollup: CatalogTable,
+    events: DataFrame,
+    since: datetime = datetime.min,
+    until: datetime = datetime.max,
+) -> None:
+    """Add the events ingested from ``since`` to before ``until``, however old their hours are.
 
-    Only the days they fall in are rewritten. Increments are numbered upwards, and a number that
-    the rollup has reached already is ignored, so a repeated run counts nothing twice.
+    Only the days they fall in are rewritten. Periods may come in any order. One that was merged
+    before changes nothing, and one that overlaps another is refused.
     """
-    batch = BatchId("increments", increment_no)
-    if not rollup.has_applied(batch):
-        add_up(rollup, materialize(_by_day(events)), ROLLUP_KEYS, batch)
+    swaps.finish_interrupted(rollup)
+    start, end = (micros(in_utc(moment) - EPOCH) for moment in (since, until))
+    period, merged_periods = f"period_{start}_{end}", rollup.change_lists().names("period_*")
+    if period in merged_periods:
+        return
+    for _, other_start, other_end in (name.split("_") for name in merged_periods):
+        if start < int(other_end) and int(other_start) < end:
+            raise ValueError(f"the period from {since} to {until} overlaps one that was merged")
+
+    ingested, keys = F.col("ingested_at"), [*ROLLUP_KEYS, "event_date"]
+    fresh = events.where((ingested >= instant(since)) & (ingested < instant(until)))
+    with Scratch(rollup.spark) as scratch:
+        increment = scratch.store(_by_day(fresh))
+        old = rollup.read(rollup.partitions_of(increment))
+        amounts = sums(*increment.drop(*keys).columns)
+        merged = old.unionByName(increment).groupBy(keys).agg(*amounts)
+        swaps.replace_files(rollup, old, rollup.layout.arrange(merged), "overwrite", swap_id=period)
 
 
 def _by_day(events: DataFrame) -> DataFrame:

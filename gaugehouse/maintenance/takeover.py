@@ -10,16 +10,17 @@ from gaugehouse.operators import messages
 from gaugehouse.operators.consumer_health import backlog
 from gaugehouse.operators.joins import lookup
 from gaugehouse.session import run_together
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.streams import BatchId
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.tables import CatalogTable
 
 
 def ingest_backlog(
     topic: DataFrame,
     inherited: DataFrame,
-    own_log: VersionedTable,
-    events: VersionedTable,
-    quarantine: VersionedTable,
+    own_log: CatalogTable,
+    events: CatalogTable,
+    quarantine: CatalogTable,
 ) -> bool:
     """Ingest the messages beyond all committed offsets as one batch; False if there are none.
 
@@ -32,22 +33,23 @@ def ingest_backlog(
     known = inherited.unionByName(logged)
     committed = logged.where("committed_at IS NOT NULL")
     batch_no = _greatest_batch(logged.join(committed, "batch_id", "left_anti"))
-    if batch_no is None:
+    is_retry = batch_no is not None
+    if not is_retry:
         batch_no = (_greatest_batch(known) or 0) + 1
-        planned = own_log.stage(_attempt(backlog(topic, known), batch_no))
-        if not planned:
+        planned = materialize(_attempt(backlog(topic, known), batch_no))
+        if planned.isEmpty():
             return False
-        own_log.commit("append", planned)
+        own_log.append(planned)
 
     attempt = own_log.read().where(F.col("batch_id") == batch_no)
     batch = _messages_of(attempt, topic)
-    batch_id = BatchId(own_log.path, batch_no)
+    batch_id = BatchId(batch_no, is_retry)
     stored = events.layout.pick(messages.to_events(messages.decode(batch)))
     rejected = messages.to_dead_letters(messages.decode(batch, messages.payload_with()))
     run_together(
         events.spark,
-        lambda: events.append(stored, batch_id),
-        lambda: quarantine.append(rejected, batch_id),
+        lambda: events.append_batch(stored, batch_id),
+        lambda: quarantine.append_batch(rejected, batch_id),
     )
     own_log.append(attempt.withColumn("committed_at", F.current_timestamp()))
     return True

@@ -63,12 +63,16 @@ def hours_in_windows(hours: DataFrame, as_of: datetime, windows: Windows) -> Dat
     return in_windows(hours, as_of, windows, time="hour_start")
 
 
-def events_since(table: Table, bound: datetime) -> DataFrame:
+def events_since(table: Table, bound: datetime, misfiled_by: timedelta | None = None) -> DataFrame:
     """Events at or after ``bound``, from a table partitioned by their UTC hour.
 
-    No partition that ends before the bound is read.
+    No partition that ends before the bound is read. If rows may be ``misfiled_by`` some hours,
+    that many more are, and so are those without an hour.
     """
-    return table.read(partitions_since(bound)).where(F.col("event_timestamp") >= instant(bound))
+    partitions = partitions_since(bound)
+    if misfiled_by:
+        partitions = F.coalesce(partitions_since(bound - misfiled_by), F.lit(True))
+    return table.read(partitions).where(F.col("event_timestamp") >= instant(bound))
 
 
 def large_enough(groups: DataFrame, size: str, minimum: int = MIN_GROUP_SIZE) -> DataFrame:

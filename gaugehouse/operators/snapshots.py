@@ -58,12 +58,12 @@ def with_expiry(
 def horizons(
     snapshots: DataFrame, as_of: datetime, policy: ExpiryPolicy = ExpiryPolicy()
 ) -> DataFrame:
-    """Per table, the earliest commit time and the least id among the snapshots it retains."""
+    """Per table, the earliest commit time among the snapshots it retains."""
     young = snapshots.where(F.col("committed_at") >= instant(as_of - policy.max_age))
     return (
         young.unionByName(newest(snapshots, policy.retain_last).drop("recency"))
         .groupBy("table_name")
-        .agg(F.min("committed_at").alias("horizon"), F.min("snapshot_id").alias("least_id"))
+        .agg(F.min("committed_at").alias("horizon"))
     )
 
 

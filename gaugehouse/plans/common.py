@@ -9,7 +9,7 @@ from gaugehouse.functions.utc import hour_of
 from gaugehouse.sources.scratch import Scratch
 from gaugehouse.sources.streams import Schedule
 from gaugehouse.sources.topics import EARLIEST, Topic
-from gaugehouse.sources.warehouse import VERSIONED, Warehouse
+from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.job import start_appending
 
@@ -17,10 +17,10 @@ from gaugehouse.streaming.job import start_appending
 AS_OF = datetime(2026, 1, 5, tzinfo=UTC)
 
 
-def scratch_warehouse(spark: SparkSession, table_format: str = VERSIONED) -> Warehouse:
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty database in scratch space."""
     scratch = Scratch(spark)
-    return Warehouse(spark, scratch.path("warehouse"), scratch.name, table_format)
+    return Warehouse(spark, scratch.path("warehouse"), scratch.name)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -33,11 +33,11 @@ def once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "checkpoint"))
 
 
-def new_consumer(spark: SparkSession, topic: Topic, table_format: str = "parquet") -> EventConsumer:
+def new_consumer(spark: SparkSession, topic: Topic) -> EventConsumer:
     """A consumer with new outputs that reads a topic from its start and ends at its end."""
     return EventConsumer(
         topic,
-        scratch_warehouse(spark, table_format),
+        scratch_warehouse(spark),
         scratch_path(spark, "checkpoints"),
         table_trigger=None,
         dead_letter_trigger=None,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import reports
-from gaugehouse.functions.utc import DAY, in_utc, instant
-from gaugehouse.maintenance.rollup import merge_increment, rollup_table
+from gaugehouse.functions.utc import DAY, in_utc
+from gaugehouse.maintenance.rollup import merge_period, rollup_table
 from gaugehouse.operators import dashboard, metrics, usage
 from gaugehouse.plans.common import AS_OF, scratch_path, scratch_warehouse
 from gaugehouse.sources.datasets import load
@@ -40,10 +40,9 @@ def hourly_rollup_upsert(
 ) -> DataFrame:
     """Build the hourly rollup from what was ingested before ``built_at``; merge in the rest."""
     events = load(spark, folder, "telemetry_events")
-    is_initial = F.col("ingested_at") < instant(built_at)
     rollup = rollup_table(scratch_warehouse(spark))
-    merge_increment(rollup, events.where(is_initial), 1)
-    merge_increment(rollup, events.where(~is_initial), 2)
+    merge_period(rollup, events, until=built_at)
+    merge_period(rollup, events, since=built_at)
     return rollup.read().drop("event_date")
 
 
@@ -52,7 +51,7 @@ def model_metrics_from_rollup(
 ) -> DataFrame:
     """Build the hourly rollup, and answer every window's model metrics from it alone."""
     rollup = rollup_table(scratch_warehouse(spark))
-    merge_increment(rollup, load(spark, folder, "telemetry_events"), 1)
+    merge_period(rollup, load(spark, folder, "telemetry_events"))
     first_day = min(metrics.window_bounds(in_utc(as_of), metrics.ALL_WINDOWS).values()).date()
     hours = rollup.read(F.col("event_date") >= F.lit(first_day))
     return usage.model_totals(hours, as_of, metrics.ALL_WINDOWS)

@@ -28,7 +28,6 @@ from gaugehouse.sources.warehouse import (
     FLAT_DEAD_LETTER_TABLE,
     FLAT_EVENT_TABLE,
     INGESTED_EVENT_LAYOUT,
-    VERSIONED,
 )
 from gaugehouse.streaming.routing import start_flat_consumer
 
@@ -106,12 +105,12 @@ def ingest_start_at_latest(
 def ingest_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest exactly the messages beyond the offsets that a stopped consumer committed."""
     warehouse = scratch_warehouse(spark)
-    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
-    quarantine = warehouse.versioned_table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
+    events = warehouse.table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    quarantine = warehouse.table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     ingest_backlog(
         load(spark, folder, "telemetry_messages"),
         load(spark, folder, "consumer_progress"),
-        warehouse.versioned_table("offsets", Layout(schemas.CONSUMER_PROGRESS)),
+        warehouse.table("offsets", Layout(schemas.CONSUMER_PROGRESS)),
         events,
         quarantine,
     )
@@ -149,7 +148,7 @@ def compact_between_ingest_runs(
     messages = load(spark, folder, "telemetry_messages")
     early_cuts = replay.even_cuts(messages.where(F.col("timestamp") < instant(stopped_at)), 5)
     *early_stages, whole = replay.stages(messages, [*early_cuts, stopped_at])
-    consumer = new_consumer(spark, whole, VERSIONED)
+    consumer = new_consumer(spark, whole)
 
     for stage in early_stages:
         replace(consumer, source=stage).start_events().awaitTermination()

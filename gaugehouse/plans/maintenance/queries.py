@@ -1,33 +1,52 @@
 """Runs of the jobs that change a table. Each works on a copy of the exported events."""
 
 from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.functions import fields
-from gaugehouse.functions.utc import DAY, instant
-from gaugehouse.maintenance import evolution, loads, retention, rewrites
+from gaugehouse.functions.utc import DAY, hour_of, instant
+from gaugehouse.maintenance import evolution, housekeeping, inspection, loads, retention, rewrites
 from gaugehouse.operators import messages, quality
 from gaugehouse.operators.joins import join_on
-from gaugehouse.plans.common import AS_OF, rows_per_hour, scratch_path, scratch_warehouse
+from gaugehouse.plans.common import (
+    AS_OF,
+    new_consumer,
+    once,
+    rows_per_hour,
+    scratch_path,
+    scratch_warehouse,
+)
 from gaugehouse.schemas import HOUR_COLUMNS, POSITION_COLUMNS
-from gaugehouse.sources.datasets import load
+from gaugehouse.session import run_together
+from gaugehouse.sources.datasets import load, open_topic
+from gaugehouse.sources.history import open_table
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.tables import Table
-from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT
+from gaugehouse.sources.topics import FolderTopic
+from gaugehouse.sources.warehouse import (
+    DEAD_LETTER_LAYOUT,
+    EVENT_LAYOUT,
+    EVENT_TABLE,
+    FLAT_DEAD_LETTER_TABLE,
+    FLAT_EVENT_TABLE,
+)
+from gaugehouse.streaming.routing import start_flat_consumer
 
 
 def create_and_describe_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load the event table, ask for its creation again, and describe what is stored."""
-    warehouse = scratch_warehouse(spark, "parquet")
+    warehouse = scratch_warehouse(spark)
     warehouse.table("events", EVENT_LAYOUT).append(load(spark, folder, "telemetry_events"))
     return evolution.describe_with_fill(warehouse.table("events", EVENT_LAYOUT)).drop("comment")
 
 
 def evolve_add_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Add the upgrade's columns to a loaded table, append wider rows, and read old and new."""
-    table = scratch_warehouse(spark, "parquet").table("events", EVENT_LAYOUT)
+    table = scratch_warehouse(spark).table("events", EVENT_LAYOUT)
     table.append(load(spark, folder, "telemetry_events"))
     evolution.add_columns(table, schemas.UPGRADE_FIELDS)
     table.append(load(spark, folder, "evolved_events"))
@@ -69,9 +88,9 @@ def apply_retention(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, keep: timedelta = retention.RETENTION
 ) -> DataFrame:
     """Remove the events past their retention, and account for the rows of every date."""
-    table = scratch_warehouse(spark).versioned_table("events", EVENT_LAYOUT)
+    table = scratch_warehouse(spark).table("events", EVENT_LAYOUT)
     table.append(load(spark, folder, "telemetry_events"))
-    before = retention.rows_by_age(table.read(), "rows_before")
+    before = materialize(retention.rows_by_age(table.read(), "rows_before"))
     retention.apply_retention(table, as_of, keep)
     after = retention.rows_by_age(table.read(), "rows_after")
     return (
@@ -99,7 +118,7 @@ def backfill_day_partitions(
     spark: SparkSession, folder: str, day: date = AS_OF.date()
 ) -> DataFrame:
     """Replace one day of the event table from the raw topic, and count the rows of every hour."""
-    table = scratch_warehouse(spark).versioned_table("events", EVENT_LAYOUT)
+    table = scratch_warehouse(spark).table("events", EVENT_LAYOUT)
     table.append(messages.in_utc_partitions(load(spark, folder, "telemetry_events")))
     loads.backfill_day(load(spark, folder, "telemetry_messages"), table, day)
     return rows_per_hour(table.read())
@@ -136,6 +155,59 @@ def migrate_flat_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maintain_catalog_tables(spark: SparkSession, folder: str, batches: int = 5) -> DataFrame:
+    """Stream both topics into catalog tables, maintain each by name, and compare its hours."""
+    nested, flat = (FolderTopic(spark, scratch_path(spark, "topic")) for _ in range(2))
+    consumer, schedule = new_consumer(spark, nested), once(spark)
+    for batch in range(batches):
+        is_due = F.pmod("msg_offset", F.lit(batches)) == batch
+        nested.append(load(spark, folder, "telemetry_messages").where(is_due))
+        flat.append(load(spark, folder, "service_messages").where(is_due))
+        storing = consumer.start_events()
+        splitting = start_flat_consumer(flat.stream(), consumer.warehouse, schedule)
+        run_together(spark, storing.awaitTermination, splitting.finish)
+
+    def maintained(output: str, time: Column) -> DataFrame:
+        name = consumer.warehouse.full_name(output)
+
+        def counted(when: str) -> DataFrame:
+            return spark.table(name).groupBy(hour_of(time).alias("hour_start")).agg(
+                F.count("*").alias(f"rows_{when}"),
+                F.count_if(F.col("_metadata.row_index") == 0).alias(f"files_{when}"),
+            )
+
+        before = materialize(counted("before"))
+        housekeeping.maintain(open_table(spark, name), AS_OF)
+        return join_on(before, counted("after"), ["hour_start"], "left").select(
+            F.lit(output).alias("output_name"),
+            "hour_start",
+            *[f"{what}_{when}" for what in ("rows", "files") for when in ("before", "after")],
+        )
+
+    times = {
+        EVENT_TABLE: F.col("event_timestamp"),
+        FLAT_EVENT_TABLE: F.col("timestamp"),
+        FLAT_DEAD_LETTER_TABLE: F.lit(None).cast("timestamp"),
+    }
+    results = run_together(spark, *[partial(maintained, *output) for output in times.items()])
+    return reduce(DataFrame.union, results)
+
+
+def inspect_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Report on the outputs after the main consumer has run, and again after the flat feed's."""
+    consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
+
+    def report(number: int) -> DataFrame:
+        outputs = inspection.inspect(consumer.warehouse, scratch_path(spark, "report"))["outputs"]
+        return outputs.select(F.lit(number).alias("report_no"), "*")
+
+    consumer.run()
+    first = report(1)
+    flat = open_topic(spark, folder, "service_messages").stream()
+    start_flat_consumer(flat, consumer.warehouse, once(spark)).finish()
+    return first.union(report(2))
+
+
 def _copy_of_events(spark: SparkSession, folder: str) -> Table:
     table = scratch_warehouse(spark).folder("events", EVENT_LAYOUT)
     table.append(load(spark, folder, "telemetry_events"))

@@ -13,13 +13,12 @@ from gaugehouse.sources import replay
 from gaugehouse.sources.datasets import load, open_topic
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.streams import Schedule
-from gaugehouse.sources.tables import Table
 from gaugehouse.sources.topics import FolderTopic
 from gaugehouse.sources.warehouse import EVENT_TABLE, Warehouse
 from gaugehouse.streaming import counters, matching, routing, serving, sessions, windows
 from gaugehouse.streaming.dedupe import start_deduplicating_consumer
-from gaugehouse.streaming.health import HealthMonitor, health_log
-from gaugehouse.streaming.job import Job
+from gaugehouse.streaming.health import watch
+from gaugehouse.streaming.job import Job, Output
 
 MICRO_BATCHES = 3
 
@@ -37,8 +36,8 @@ def stream_late_event_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Sort events into on-time, late, future and timeless, and return both output tables."""
     tables = _run_once(spark, folder, routing.start_timeliness_router)
     shown = [*POSITION_COLUMNS, "event_id", "event_timestamp", "delay_ms", "timeliness"]
-    on_time, aside = (tables[name].read().select(shown) for name in tables)
-    return on_time.unionByName(aside)
+    on_time, aside = (tables[name].read() for name in (EVENT_TABLE, routing.SIDE_TABLE))
+    return on_time.select(shown).union(aside.select(shown))
 
 
 def stream_closed_model_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +61,7 @@ def stream_guardrail_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_app_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's totals and latest call, across micro-batches and restarts."""
     tables = _run_in_batches(spark, folder, serving.start_app_status)
-    return tables[serving.STATUS_TABLE].read().drop("bucket")
+    return tables[serving.STATUS_TABLE].read()
 
 
 def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,19 +94,18 @@ def stream_match_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_health_export(spark: SparkSession, folder: str) -> DataFrame:
     """The health log of the main consumer while it works off the topic as a backlog."""
     consumer = new_consumer(spark, open_topic(spark, folder, "telemetry_messages"))
-    log = health_log(consumer.warehouse)
     for stage in _stages(spark, folder):
-        query = replace(consumer, source=stage).start_events()
-        HealthMonitor(query, consumer.source, log).watch()
-    return log.read()
+        monitors = consumer.monitors(replace(consumer, source=stage).start_events())
+        watch(monitors)
+    return monitors[0].log.read()
 
 
-def _run_once(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Table]:
+def _run_once(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Output]:
     stream = open_topic(spark, folder, "telemetry_messages").stream()
     return start(stream, scratch_warehouse(spark), once(spark)).finish()
 
 
-def _run_in_batches(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Table]:
+def _run_in_batches(spark: SparkSession, folder: str, start: Starter) -> Mapping[str, Output]:
     warehouse, schedule = scratch_warehouse(spark), once(spark)
     for stage in _stages(spark, folder):
         tables = start(stage.stream(), warehouse, schedule).finish()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from http import HTTPStatus
 from typing import Any
 
@@ -14,6 +14,9 @@ from gaugehouse.functions import endpoints
 from gaugehouse.operators import access, metrics
 from gaugehouse.sources.tables import Table, few_rows
 
+# Writers in other time zones file their rows under local hours.
+LARGEST_ZONE_OFFSET = timedelta(hours=14)
+
 PLATFORM_METRICS = {
     endpoints.PLATFORM_SUMMARY: metrics.platform_summary,
     endpoints.GUARDRAIL_SUMMARY: metrics.guardrail_summary,
@@ -38,7 +41,7 @@ def measure(
 ) -> DataFrame:
     """One of the governed metrics over one window, reading only the partitions that it needs."""
     since = metrics.window_bounds(as_of, window)[window]
-    return metric(metrics.events_since(events, since), as_of, window, *name)
+    return metric(metrics.events_since(events, since, LARGEST_ZONE_OFFSET), as_of, window, *name)
 
 
 @dataclass(frozen=True)

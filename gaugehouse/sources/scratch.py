@@ -50,15 +50,6 @@ class Scratch:
         with preferring(rows.sparkSession, _FREE_SHUFFLES):
             return save(rows, self.path(uuid4().hex))
 
-    def discard(self, paths) -> None:
-        """Delete files that this run wrote into this folder. Any other path is refused."""
-        for path in paths:
-            file = Location(self.spark, path)
-            if not file.path.startswith(self.path("")):
-                raise PermissionError(f"{file.path} was not written by this run")
-            if not file.file_system.delete(file.handle, False) and file.exists():
-                raise OSError(f"cannot delete {file.path}")
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""

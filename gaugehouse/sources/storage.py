@@ -1,10 +1,11 @@
 """Files on any storage that Spark can reach (local, HDFS, object stores)."""
 
 from collections.abc import Sequence
+from copy import copy
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,50 +17,61 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._settings = spark._jsc.hadoopConfiguration()
-        given = self._java("org.apache.hadoop.fs.Path")(path)
-        self.file_system = given.getFileSystem(self._settings)
+        self._java_path = self._java("org.apache.hadoop.fs.Path")
+        given = self._java_path(path)
+        self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.handle = self.file_system.makeQualified(given)
         self.path: str = self.handle.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child.handle = self._java_path(child.path)
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self.file_system.exists(self.handle)
 
+    def is_empty(self) -> bool:
+        return not self.file_system.listStatusIterator(self.handle).hasNext()
+
     def make_folder(self) -> None:
         if not self.file_system.mkdirs(self.handle):
             raise OSError(f"cannot create {self.path}")
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern; None if none does."""
-        in_order = self.file_system.globStatus((self / pattern).handle)
-        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+    def names(self, pattern: str = "[^._]*") -> list[str]:
+        """The names in this folder that match a glob pattern, in order; none if it is absent."""
+        found = self.file_system.globStatus((self / pattern).handle) or []
+        return [status.getPath().getName() for status in found]
 
-    def first_line(self) -> str:
-        characters = self._java("java.io.InputStreamReader")(
-            self.file_system.open(self.handle), "UTF-8"
-        )
-        try:
-            return self._java("java.io.BufferedReader")(characters).readLine()
-        finally:
-            characters.close()
+    def move_to(self, target: "Location") -> None:
+        self.file_system.mkdirs(target.handle.getParent())
+        if target.exists() or not self.file_system.rename(self.handle, target.handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def create(self, text: str) -> bool:
-        """Make this file appear with all of ``text`` at once. False if it exists already."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
-        stream = self.file_system.create(draft.handle, False)
+    def read_text(self) -> str:
+        stream = self.file_system.open(self.handle)
         try:
-            stream.write(text.encode())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        if not self.exists() and self.file_system.rename(draft.handle, self.handle):
-            return True
-        self.file_system.delete(draft.handle, False)
-        if not self.exists():
-            raise OSError(f"cannot create {self.path}")
-        return False
+
+    def publish(self, content: str | DataFrame) -> None:
+        """Make a new text file, or a new folder of Parquet files, appear here all at once."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
+        if isinstance(content, DataFrame):
+            content.write.parquet(draft.path)
+        else:
+            stream = self.file_system.create(draft.handle, False)
+            try:
+                stream.write(content.encode())
+            finally:
+                stream.close()
+        draft.move_to(self)
 
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self.spark._jvm, class_name)
@@ -69,7 +81,7 @@ def read_files(
     spark: SparkSession,
     paths: list[str],
     file_format: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     **options: str | bool,
 ) -> DataFrame:
     """Read many files or folders, listing them with one task per core rather than per path."""
@@ -78,20 +90,25 @@ def read_files(
         return spark.read.load(paths, file_format, schema, **options)
 
 
-def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, size and modification time of every visible file below a folder. None is opened."""
-    return read_files(spark, [folder], "binaryFile", recursiveFileLookup=True).selectExpr(
+def list_objects(spark: SparkSession, *folders: str) -> DataFrame:
+    """Path, size and modification time of every visible file below folders. None is opened."""
+    return read_files(spark, list(folders), "binaryFile", recursiveFileLookup=True).selectExpr(
         "path", "length AS size_bytes", "modificationTime AS modified_at"
     )
 
 
+def scanned_path(encoded: str = "_metadata.file_path") -> Column:
+    """A path that a scan or a stream reports, in the form that listings use."""
+    # It is percent-encoded, but a plus sign in it is not a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+
+
 def files_behind(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The files that scanned ``rows`` come from: path, partition, size and how many of the rows."""
     per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size", *partition_by)
-    # A scan reports percent-encoded paths, in which a plus sign is not a space.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     return per_file.agg(F.count("*").alias("record_count")).select(
-        path.alias("file_path"),
+        scanned_path("file_path").alias("file_path"),
         F.struct(*partition_by).alias("file_partition"),
         "record_count",
         F.col("file_size").alias("file_size_in_bytes"),

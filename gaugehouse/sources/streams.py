@@ -22,10 +22,15 @@ _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 
 class BatchId(NamedTuple):
-    """Names a write so that a table can recognise its repetition. A writer's numbers rise."""
+    """A micro-batch's number, and whether an earlier run began it and may have written some."""
 
-    writer: str
     number: int
+    is_retry: bool = False
+
+
+def last_batch(checkpoint: Location, log: str) -> int:
+    """The last batch that a query began (log ``offsets``) or finished (``commits``), or -1."""
+    return max(map(int, (checkpoint / log).names("[0-9]*")), default=-1)
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,13 @@ class Schedule:
     ) -> StreamingQuery:
         """Start a query that hands every micro-batch to ``handle``.
 
-        After a crash the last batch comes again under the same id. ``cached`` keeps the batch
+        After a crash the last batch comes again, marked as a retry. ``cached`` keeps the batch
         while ``handle`` runs, so that it can use it several times and compute it once.
         """
+        last_begun = last_batch(Location(rows.sparkSession, self.checkpoint), "offsets")
 
         def on_batch(batch: DataFrame, number: int) -> None:
             session = batch.sparkSession
-            query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             with ExitStack() as cleanup:
                 # Spark turns adaptive execution off for a query with state. The batch is planned
                 # by now, and the writes that follow need it to split large partitions.
@@ -87,7 +92,7 @@ class Schedule:
                 session.conf.set(_ADAPTIVE, rows.sparkSession.conf.get(_ADAPTIVE))
                 if cached:
                     cleanup.callback(batch.persist().unpersist)
-                handle(batch, BatchId(query_id or self.checkpoint, number))
+                handle(batch, BatchId(number, is_retry=number <= last_begun))
 
         with preferring(rows.sparkSession, self.settings(rows.sparkSession)):
             return self.writer(rows, output_mode).foreachBatch(on_batch).start()

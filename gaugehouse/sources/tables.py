@@ -1,9 +1,10 @@
-"""Tables that are only appended to, kept by Spark's own writers and catalog."""
+"""Tables kept by Spark's own writers and catalog."""
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
 from gaugehouse import schemas
+from gaugehouse.operators.joins import join_on
 from gaugehouse.session import preferring
+from gaugehouse.sources.scratch import Scratch
 from gaugehouse.sources.storage import Location, files_behind, read_files
-from gaugehouse.sources.streams import Schedule
+from gaugehouse.sources.streams import BatchId, Schedule
 
-_PLAIN_FILE_FORMATS = ("parquet", "orc", "json")
+# What differs between two attempts to write the same row.
+_PROCESSING_TIMES = ("ingested_at", "dlq_processed_at")
+_STREAM_LOG = "_spark_metadata"
+_LAYOUTS = "_layouts"
 
 
 class IncompatibleTableError(ValueError):
@@ -94,9 +100,9 @@ class Table(ABC):
     def add_columns(self, columns: StructType) -> None:
         """Add those of the columns that are new, as nullable, without touching a data file."""
 
-    def snapshots(self) -> DataFrame:
-        """The commits that the table remembers, in the columns of ``schemas.SNAPSHOTS``."""
-        return no_rows(self.spark, schemas.SNAPSHOTS)
+    def snapshots(self) -> DataFrame | None:
+        """The table's commits in the columns of ``schemas.SNAPSHOTS``; None if it keeps none."""
+        return None
 
     def files(self) -> DataFrame:
         """The files that hold the current rows, in the columns of ``schemas.DATA_FILES``."""
@@ -107,8 +113,11 @@ class Table(ABC):
             "added_snapshot_id": no_snapshot,
             "deleted_snapshot_id": no_snapshot,
         }
-        found = files_behind(self.read(), self.layout.partition_by)
-        return found.withColumns(others).select(schemas.DATA_FILES.names)
+        return self._listed_files().withColumns(others).select(schemas.DATA_FILES.names)
+
+    def _listed_files(self) -> DataFrame:
+        # No stored column is asked for, so of a Parquet file only the footer is read.
+        return files_behind(self.read(), self.layout.partition_by)
 
 
 class FolderTable(Table):
@@ -152,68 +161,142 @@ class FolderTable(Table):
 
 
 class CatalogTable(Table):
-    """A table in a Spark catalog, of any format that the session has a connector for."""
-
-    def __init__(self, spark: SparkSession, name: str, provider: str = "parquet"):
-        self.spark, self.name, self.provider = spark, name, provider
-        self._identifier = _identifier(name)
-        self.layout = self._stored_layout()
+    """A table in a Spark catalog, of any format that the session has a connector for.
+
+    Streams and batches may take turns on it. Plain Parquet takes one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.identifier = spark, name, identifier(name)
+        lines = spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()
+        labels, details = [line[0] for line in lines], {line[0]: line[1] for line in lines}
+        # The partition columns are repeated under a heading of their own, up to an empty line.
+        start = labels.index("# col_name") + 1 if "# col_name" in labels else labels.index("")
+        partition_by = tuple(labels[start : labels.index("", start)])
+        self.layout = Layout(spark.table(self.identifier).schema, partition_by)
+        self.provider = details["Provider"].lower()
+        self.location = Location(spark, details["Location"])
+        self._is_bucketed = "Num Buckets" in details
 
     @classmethod
-    def create_if_absent(
-        cls,
-        spark: SparkSession,
-        name: str,
-        layout: Layout,
-        database_location: str,
-        provider: str = "parquet",
+    def register(
+        cls, spark: SparkSession, name: str, layout: Layout, path: str, provider: str = "parquet"
     ) -> "CatalogTable":
-        """Open ``database.table``, creating either if needed. An unfit table is refused."""
-        database, _, table_name = name.rpartition(".")
-        folder = Location(spark, database_location).path
-        partitioning = ", ".join(map(_quoted, layout.partition_by))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(folder)}")
+        """Enter ``database.table`` in the catalog, with whatever rows its folder holds already."""
+        database, folder = identifier(name.rpartition(".")[0]), Location(spark, path)
+        parent, partitioning = folder.path.rpartition("/")[0], map(_quoted, layout.partition_by)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(parent)}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({_definitions(layout.schema)})"
-            f" USING {provider} LOCATION {_text(f'{folder}/{table_name}')}"
-            + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+            f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({_definitions(layout.schema)})"
+            f" USING {provider} LOCATION {_text(folder.path)}"
+            + (f" PARTITIONED BY ({', '.join(partitioning)})" if layout.partition_by else "")
         )
-        table = cls(spark, name, provider)
-        table.layout.require(layout)
+        table = cls(spark, name)
+        if table.is_plain and layout.partition_by and folder.names():
+            spark.catalog.recoverPartitions(table.identifier)
+        table._note_layout()
         return table
 
+    @staticmethod
+    def noted_layout(spark: SparkSession, path: str) -> Layout | None:
+        """The layout of the table in a folder, for a catalog that did not outlive its session."""
+        notes = Location(spark, path) / _LAYOUTS
+        if not (names := notes.names()):
+            return None
+        schema, partition_by = json.loads((notes / names[-1]).read_text())
+        return Layout(StructType.fromJson(schema), tuple(partition_by))
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether the table is simply the Parquet files in its folders."""
+        is_managed = self._is_bucketed or (self.location / _STREAM_LOG).exists()
+        return self.provider == "parquet" and not is_managed
+
     def read(self, partitions: Column | None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self._identifier)
-        return _within(self.spark.table(self._identifier), partitions)
+        self.refresh()
+        return _within(self.spark.table(self.identifier), partitions)
+
+    def refresh(self) -> None:
+        self.spark.catalog.refreshTable(self.identifier)
 
     def append(self, rows: DataFrame) -> None:
-        self._check_writer(rows)
+        _refuse_mixed_writers(self.location, rows)
         with preferring(rows.sparkSession, write_settings(self.layout)):
-            self.layout.arrange(rows).write.insertInto(self._identifier)
+            self.layout.arrange(rows).write.insertInto(self.identifier)
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of the rows that a failed attempt did not store.
+
+        They must differ from each other and from older rows, as they do by a message's position.
+        """
+        compared = [name for name in rows.columns if name not in _PROCESSING_TIMES]
+        with Scratch(self.spark) as scratch:
+            rows = scratch.store(rows)
+            stored = self.read(self.partitions_of(rows))
+            missing = scratch.store(join_on(rows, stored, compared, "left_anti"))
+            if not missing.isEmpty():
+                self.append(missing)
+
+    def append_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Add the rows of a micro-batch, each once however often the batch is tried."""
+        (self.append_missing if batch.is_retry else self.append)(rows)
 
     def append_stream(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        self._check_writer(rows)
-        with preferring(self.spark, write_settings(self.layout) | schedule.settings(self.spark)):
-            return schedule.writer(self.layout.arrange(rows)).toTable(
-                self._identifier, self.provider, partitionBy=list(self.layout.partition_by) or None
-            )
+        # Spark's file sink would keep a list of its files, and so forbid loads and compaction.
+        return schedule.for_each_batch(rows, self.append_batch, cached=False)
 
     def add_columns(self, columns: StructType) -> None:
         if new := self.layout.lacking(columns):
-            self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_definitions(new)})")
-            self.layout = self._stored_layout()
-
-    def _check_writer(self, rows: DataFrame) -> None:
-        if self.provider in _PLAIN_FILE_FORMATS:
-            details = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").first()[0]
-            _refuse_mixed_writers(Location(self.spark, json.loads(details)["location"]), rows)
-
-    def _stored_layout(self) -> Layout:
-        lines = self.spark.sql(f"DESCRIBE {self._identifier}").collect()
-        described = [line.col_name for line in lines]
-        # DESCRIBE repeats the partition columns under a heading of their own.
-        heading = described.index("# col_name") if "# col_name" in described else len(described)
-        return Layout(self.spark.table(self._identifier).schema, tuple(described[heading + 1 :]))
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_definitions(new)})")
+            self.layout = replace(self.layout, schema=self.spark.table(self.identifier).schema)
+            self._note_layout()
+
+    def partitions_of(self, batch: DataFrame) -> Column:
+        """True for the partitions that one batch of new rows falls in."""
+        name = F.to_json(F.struct(*self.layout.partition_by))
+        touched = batch.select(*self.layout.partition_by).distinct().select(name)
+        return name.isin([row[0] for row in touched.collect()])
+
+    def add_partitions(self, folders: Iterable[str]) -> None:
+        """Tell the catalog of partition folders, such as ``year=2026/month=1``."""
+        if clauses := " ".join(map(_partition_clause, folders)):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {clauses}")
+
+    def drop_empty_partitions(self, folders: Iterable[str]) -> None:
+        """Take those of the partition folders out of the catalog that hold no file."""
+        empty = [folder for folder in folders if (self.location / folder).is_empty()]
+        if clauses := ", ".join(map(_partition_clause, empty)):
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clauses}")
+
+    def change_lists(self) -> Location:
+        """The folder that keeps the lists of the files that rewrites exchanged."""
+        return self.location / "_done"
+
+    def snapshots(self) -> DataFrame | None:
+        if self.provider != "iceberg":
+            return None
+        commits = self._metadata_table("snapshots").withColumn("table_name", F.lit(self.name))
+        return commits.select(schemas.SNAPSHOTS.names)
+
+    def _listed_files(self) -> DataFrame:
+        if self.provider != "iceberg":
+            return super()._listed_files()
+        files = self._metadata_table("files")
+        partition = F.col("partition") if "partition" in files.columns else F.struct()
+        return files.withColumn("file_partition", partition)
+
+    def _metadata_table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.identifier}.{name}")
+
+    def _note_layout(self) -> None:
+        note = self.location / f"{_LAYOUTS}/{len(self.layout.schema):05d}.json"
+        if self.is_plain and not note.exists():
+            note.publish(json.dumps([self.layout.schema.jsonValue(), self.layout.partition_by]))
+
+
+def identifier(dotted_name: str) -> str:
+    """A name, with or without its database, as SQL writes it."""
+    return ".".join(map(_quoted, dotted_name.split(".")))
 
 
 def write_settings(layout: Layout) -> dict[str, str]:
@@ -239,10 +322,10 @@ def few_rows(spark: SparkSession, records: Sequence[Mapping], schema: StructType
 
 def _refuse_mixed_writers(folder: Location, rows: DataFrame) -> None:
     """Spark reads a streamed folder through the stream's own list of files, hiding all others."""
-    is_streamed = (folder / "_spark_metadata").exists()
-    if is_streamed != rows.isStreaming and (is_streamed or folder.last_name("[^_.]*")):
+    is_streamed = (folder / _STREAM_LOG).exists()
+    if is_streamed != rows.isStreaming and (is_streamed or folder.names()):
         raise IncompatibleTableError(
-            f"{folder.path} cannot take both batches and a stream; use a versioned table"
+            f"{folder.path} cannot take both batches and a stream; use a catalog table"
         )
 
 
@@ -254,8 +337,9 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _identifier(dotted_name: str) -> str:
-    return ".".join(map(_quoted, dotted_name.split(".")))
+def _partition_clause(folder: str) -> str:
+    steps = (map(unquote, step.split("=", 1)) for step in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{_quoted(name)} = {_text(value)}' for name, value in steps)})"
 
 
 def _text(value: str) -> str:

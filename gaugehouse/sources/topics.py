@@ -1,29 +1,46 @@
 """Message topics: Kafka, or a folder of Parquet files with the same five columns."""
 
+import json
+import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import schemas
-from gaugehouse.functions.utc import EPOCH, MILLISECOND, in_utc, instant
-from gaugehouse.sources.storage import Location, list_objects
+from gaugehouse.functions.utc import EPOCH, MICROSECOND
+from gaugehouse.operators.joins import broadcast_if_small
+from gaugehouse.sources.storage import Location, list_objects, read_files, scanned_path
+from gaugehouse.sources.streams import last_batch
 from gaugehouse.sources.tables import no_rows
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
 
+class Backlog(NamedTuple):
+    """How many messages a consumer has yet to read, and the earliest broker time if it is known."""
+
+    messages: int
+    oldest: datetime | None = None
+
+
 class Topic(ABC):
     """A source and sink of messages in the columns of ``schemas.MESSAGES``."""
 
     @abstractmethod
-    def read(self, after: datetime | None = None) -> DataFrame:
-        """The messages that the topic holds now: all, or those with a later broker time."""
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now."""
+
+    @abstractmethod
+    def backlog(self, checkpoint: str) -> Backlog:
+        """What lies beyond the position that a query has committed. No payload is read."""
 
     @abstractmethod
     def stream(self, start: str = EARLIEST, checkpoints: str | None = None) -> DataFrame:
@@ -47,6 +64,7 @@ class KafkaTopic(Topic):
     name: str
     fail_on_data_loss: bool = False
     extra_options: Mapping[str, str] = field(default_factory=dict)
+    rows_per_key_and_write: int = 5_000_000
 
     def reader_options(self, start: str = EARLIEST) -> dict[str, str]:
         return {
@@ -80,28 +98,48 @@ class KafkaTopic(Topic):
             "timestamp",
         )
 
-    def read(self, after: datetime | None = None) -> DataFrame:
-        options = self.reader_options()
-        if after:
-            options["startingTimestamp"] = str((in_utc(after) - EPOCH) // MILLISECOND)
-            options["startingOffsetsByTimestampStrategy"] = LATEST
-        return _later(self.as_messages(self.spark.read.load(format="kafka", **options)), after)
+    def read(self) -> DataFrame:
+        return self.as_messages(self.spark.read.load(format="kafka", **self.reader_options()))
+
+    def backlog(self, checkpoint: str) -> Backlog:
+        """Each partition's end offset minus its committed one, or its first if it has none."""
+        committed = _committed_position(self.spark, checkpoint).get(self.name, {})
+        ranges = self.offset_ranges().items()
+        return Backlog(sum(end - committed.get(str(no), first) for no, (first, end) in ranges))
+
+    def offset_ranges(self) -> dict[int, tuple[int, int]]:
+        """The first and the end offset of each partition, as the broker reports them now."""
+        jvm = self.spark._jvm
+        kafka, settings = jvm.org.apache.kafka, jvm.java.util.Properties()
+        for name, value in self.reader_options().items():
+            if name.startswith("kafka."):
+                settings.put(name.removeprefix("kafka."), value)
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer(settings, raw, raw)
+        try:
+            numbers = [found.partition() for found in client.partitionsFor(self.name)]
+            parts = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            firsts, ends = client.beginningOffsets(parts), client.endOffsets(parts)
+            return {part.partition(): (firsts[part], ends[part]) for part in parts}
+        finally:
+            client.close()
 
     def stream(self, start: str = EARLIEST, checkpoints: str | None = None) -> DataFrame:
         options = self.reader_options(start)
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, rows: DataFrame, key: Column, value: Column, order: Column) -> None:
-        """Send the rows. Kafka orders per producer, so all rows of a key go through one task.
+        """Send the rows. Kafka orders per producer, so a write sends each key through one task.
 
-        That matches the one topic partition which receives them. Replay a long history in
-        consecutive time ranges, one call each.
+        A long history is therefore sent in consecutive ranges of ``order``, each with about
+        ``rows_per_key_and_write`` rows of the dominant key.
         """
         keyless_spread = F.when(key.isNull(), F.xxhash64(order))
-        in_order = rows.repartition(key, keyless_spread).sortWithinPartitions(order)
-        in_order.select(key.alias("key"), value.alias("value")).write.save(
-            format="kafka", **self.writer_options()
-        )
+        for in_range in order_ranges(rows, key, order, self.rows_per_key_and_write):
+            dealt = rows.where(in_range).repartition(key, keyless_spread)
+            in_order = dealt.sortWithinPartitions(order)
+            records = in_order.select(key.alias("key"), value.alias("value"))
+            records.write.save(format="kafka", **self.writer_options())
 
 
 @dataclass(frozen=True)
@@ -113,11 +151,28 @@ class FolderTopic(Topic):
     partitions: int = 12
     max_files_per_batch: int | None = None
 
-    def read(self, after: datetime | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         if not Location(self.spark, self.path).exists():
             return no_rows(self.spark, schemas.MESSAGES)
-        reader = self.spark.read.schema(schemas.MESSAGES)
-        return _later(reader.parquet(self.path, recursiveFileLookup=True), after)
+        return self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+
+    def backlog(self, checkpoint: str) -> Backlog:
+        """A query's position in a folder is the list of files that its checkpoint holds."""
+        unread = self._files()
+        if position := _committed_position(self.spark, checkpoint):
+            log = [f"{checkpoint}/sources/0"]
+            taken = read_files(self.spark, log, "json", "path string, batchId long")
+            done = taken.where(F.col("batchId") <= position["logOffset"])
+            unread = unread.join(done.select(scanned_path("path").alias("path")), "path", "anti")
+        (since,) = unread.agg(F.unix_micros(F.min("modified_at"))).first()
+        if since is None:
+            return Backlog(0)
+        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since))
+        per_file = self.read().where(is_recent).groupBy("_metadata.file_path")
+        sizes = per_file.agg(F.count("*").alias("count"), F.min("timestamp").alias("oldest"))
+        waiting = sizes.join(unread, scanned_path("file_path") == F.col("path"), "semi")
+        count, oldest = waiting.agg(F.sum("count"), F.unix_micros(F.min("oldest"))).first()
+        return Backlog(count, EPOCH + oldest * MICROSECOND) if count else Backlog(0)
 
     def stream(self, start: str = EARLIEST, checkpoints: str | None = None) -> DataFrame:
         # Spark streams a single file, or a folder that is yet to appear, only through a pattern.
@@ -131,8 +186,12 @@ class FolderTopic(Topic):
             return messages
         if checkpoints is None:
             raise ValueError("starting at 'latest' needs a checkpoint folder to remember where")
-        arrived = F.unix_micros("_metadata.file_modification_time")
-        return messages.where(arrived > self._end_at_first_start(checkpoints))
+        skipped = Location(self.spark, f"{checkpoints}/files_at_first_start")
+        if not skipped.exists():
+            skipped.publish(self._files().select("path"))
+        history = broadcast_if_small(self.spark.read.schema("path string").parquet(skipped.path))
+        located = messages.withColumn("path", scanned_path())
+        return located.join(history, "path", "anti").drop("path")
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their positions already, such as those mirrored from Kafka."""
@@ -157,20 +216,32 @@ class FolderTopic(Topic):
             )
         )
 
-    def _end_at_first_start(self, checkpoints: str) -> int:
-        """When the newest file had arrived at the consumer's first start, in microseconds."""
-        marker = Location(self.spark, f"{checkpoints}/start_position")
-        if not marker.exists():
-            newest = None
-            if Location(self.spark, self.path).exists():
-                files = list_objects(self.spark, self.path)
-                newest = files.agg(F.unix_micros(F.max("modified_at"))).first()[0]
-            marker.create(str(newest or 0))
-        return int(marker.first_line())
-
-
-def _later(messages: DataFrame, after: datetime | None) -> DataFrame:
-    return messages.where(F.col("timestamp") > instant(after)) if after else messages
+    def _files(self) -> DataFrame:
+        folders = [self.path] if Location(self.spark, self.path).exists() else []
+        return list_objects(self.spark, *folders)
+
+
+def order_ranges(rows: DataFrame, key: Column, time: Column, rows_per_key: int) -> list[Column]:
+    """Conditions that cut all rows into ranges of a timestamp, enough to divide the largest key."""
+    keyed = rows.where(key.isNotNull())
+    largest = keyed.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    parts = math.ceil(largest / rows_per_key)
+    if parts <= 1:
+        return [F.lit(True)]
+    shares = F.lit([step / parts for step in range(1, parts)])
+    found = keyed.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0] or [0]
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(found))]
+    middle = [(time > low) & (time <= high) for low, high in pairwise(cuts)]
+    return [time.isNull() | (time <= cuts[0]), *middle, time > cuts[-1]]
+
+
+def _committed_position(spark: SparkSession, checkpoint: str) -> dict:
+    """The source's position after a query's last finished batch; empty before the first."""
+    folder = Location(spark, checkpoint)
+    batch = last_batch(folder, "commits")
+    if batch < 0:
+        return {}
+    return json.loads((folder / f"offsets/{batch}").read_text().splitlines()[-1])
 
 
 def _checked(start: str) -> str:

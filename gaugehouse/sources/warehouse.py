@@ -1,13 +1,13 @@
 """The names and layouts of the standard tables, and the place where a deployment keeps them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse import schemas
-from gaugehouse.sources.tables import CatalogTable, FolderTable, Layout, Table
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.history import open_table, start_history
+from gaugehouse.sources.tables import CatalogTable, FolderTable, Layout, Table, identifier
 
 EVENT_TABLE = "events"
 FLAT_EVENT_TABLE = "flat_events"
@@ -20,57 +20,76 @@ EVENT_LAYOUT = Layout(schemas.EVENTS, schemas.HOUR_COLUMNS)
 INGESTED_EVENT_LAYOUT = EVENT_LAYOUT.widened(schemas.POSITION)
 DEAD_LETTER_LAYOUT = Layout(schemas.joined(schemas.DEAD_LETTERS, schemas.POSITION))
 FLAT_EVENT_LAYOUT = Layout(
-    schemas.joined(schemas.FLAT_PAYLOAD).add("timestamp_hour", "string"), ("timestamp_hour",)
+    schemas.joined(schemas.FLAT_PAYLOAD, schemas.POSITION).add("timestamp_hour", "string"),
+    ("timestamp_hour",),
 )
 
-VERSIONED = "versioned"
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database of tables in a folder under ``location``.
+    """A database of the session's catalog, with its tables in a folder under ``location``.
 
-    ``table_format`` says how :meth:`table` keeps a table: as ``"versioned"`` Parquet, or in the
-    session's catalog with any provider that it knows (``"parquet"``, ``"iceberg"``, ...).
+    New tables get the provider ``table_format`` (``"parquet"``, ``"iceberg"``, ...). With
+    ``keep_history``, new Parquet tables also keep a record of their commits.
     """
 
     spark: SparkSession
     location: str
     database: str = "telemetry"
-    table_format: str = VERSIONED
+    table_format: str = "parquet"
+    keep_history: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.location}/{self.database}/{name}"
 
-    def table(self, name: str, layout: Layout) -> Table:
-        """A table in the warehouse's format. It and its database are created if absent."""
-        if self.table_format == VERSIONED:
-            return self.versioned_table(name, layout)
-        return CatalogTable.create_if_absent(
-            self.spark,
-            f"{self.database}.{name}",
-            layout,
-            f"{self.location}/{self.database}",
-            self.table_format,
-        )
-
-    def existing_table(self, name: str) -> Table:
-        """A table in the warehouse's format, with the layout that it was created with."""
-        if self.table_format == VERSIONED:
-            return VersionedTable(self.spark, self.path(name))
-        return CatalogTable(self.spark, f"{self.database}.{name}", self.table_format)
-
-    def versioned_table(self, name: str, layout: Layout) -> VersionedTable:
-        """A table for jobs that replace partitions or may repeat a batch, created if absent."""
-        return VersionedTable.create_if_absent(self.spark, self.path(name), layout)
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def without_history(self) -> "Warehouse":
+        return replace(self, keep_history=False)
+
+    def table(self, name: str, layout: Layout) -> CatalogTable:
+        """A table, created along with its database if absent. An unfit one is refused."""
+        table = self.find_table(name)
+        if table is None:
+            table = self._register(name, layout)
+            if self.keep_history and table.is_plain and not table.location.names():
+                start_history(table)
+                table = self.existing_table(name)
+        table.layout.require(layout)
+        return table
+
+    def find_table(self, name: str) -> CatalogTable | None:
+        """A table that exists, in the catalog or only in its folder; else None."""
+        if not self.spark.catalog.tableExists(identifier(self.full_name(name))):
+            layout = CatalogTable.noted_layout(self.spark, self.path(name))
+            if layout is None:
+                return None
+            self._register(name, layout)
+        return open_table(self.spark, self.full_name(name))
+
+    def existing_table(self, name: str) -> CatalogTable:
+        """Like :meth:`find_table`, for a table that must exist."""
+        table = self.find_table(name)
+        if table is None:
+            raise FileNotFoundError(f"there is no table {self.full_name(name)}")
+        return table
 
     def folder(self, name: str, layout: Layout, file_format: str = "parquet") -> FolderTable:
         """A plain folder of files."""
         return FolderTable(self.spark, self.path(name), layout, file_format)
 
-    def dead_letters(self) -> DataFrame | None:
-        """The nested feed's dead letters from their folder and table; None if neither exists."""
+    def stores(self, name: str) -> list[Table]:
+        """What exists of an output. The nested feed's dead letters have a table and a folder."""
         folder = self.folder(DEAD_LETTER_FOLDER, DEAD_LETTER_LAYOUT, "json")
-        table = VersionedTable(self.spark, self.path(DEAD_LETTER_TABLE))
-        found = [store.read() for store in (folder, table) if store.exists()]
+        has_folder = name == DEAD_LETTER_TABLE and folder.exists()
+        return [store for store in (self.find_table(name), has_folder and folder) if store]
+
+    def dead_letters(self) -> DataFrame | None:
+        """The nested feed's dead letters; None if none was ever written."""
+        found = [store.read() for store in self.stores(DEAD_LETTER_TABLE)]
         return reduce(DataFrame.unionByName, found) if found else None
+
+    def _register(self, name: str, layout: Layout) -> CatalogTable:
+        full_name, path = self.full_name(name), self.path(name)
+        return CatalogTable.register(self.spark, full_name, layout, path, self.table_format)

@@ -27,7 +27,7 @@ COUNTER_LOG_LAYOUT = Layout(
 
 def start_counting(stream: DataFrame, warehouse: Warehouse, schedule: Schedule) -> Job:
     """Append each micro-batch's counts per hour of broker time to a log, once per batch."""
-    log = warehouse.versioned_table(COUNTER_LOG, COUNTER_LOG_LAYOUT)
+    log = warehouse.table(COUNTER_LOG, COUNTER_LOG_LAYOUT)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
         decoded = messages.decode(batch, messages.payload_with("timestamp"))
@@ -43,7 +43,7 @@ def start_counting(stream: DataFrame, warehouse: Warehouse, schedule: Schedule)
                 F.count_if(is_valid & F.isnull("event_timestamp")).alias("no_event_time"),
             )
         )
-        log.append(counts, batch_id)
+        log.append_batch(counts, batch_id)
 
     return Job(schedule.for_each_batch(stream, write, cached=False), {COUNTER_LOG: log})
 

@@ -28,8 +28,8 @@ def start_deduplicating_consumer(
     that floods the topic is reduced before the shuffle. Retries can come at any time, so ids are
     never forgotten.
     """
-    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
-    quarantine = warehouse.versioned_table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
+    events = warehouse.table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    quarantine = warehouse.table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     # The batch's time leads the order, so that no later batch can displace a stored message.
     first = F.min(F.struct("batch_time", *messages.ARRIVAL_ORDER)).alias("first")
     firsts = (

@@ -1,27 +1,50 @@
 """Streaming jobs take a stream of messages, a warehouse and a schedule, and return a ``Job``."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.sources.streams import Schedule, StreamGroup
-from gaugehouse.sources.tables import Layout, Table
+from gaugehouse.sources.tables import Layout
 from gaugehouse.sources.warehouse import Warehouse
 
+_SECONDS_BETWEEN_CHECKS = 5
+
+
+class LateRowsError(RuntimeError):
+    """A watermark dropped rows in a job whose result should be whole."""
+
+
+class Output(Protocol):
+    """A table or view that a job keeps up to date."""
+
+    def read(self) -> DataFrame: ...
+
 
 class Job(NamedTuple):
     """A running query and, by name, the tables that it writes."""
 
     query: StreamingQuery
-    tables: Mapping[str, Table]
-
-    def finish(self) -> Mapping[str, Table]:
-        """Wait for a job that ends with its backlog, and return its tables."""
-        StreamGroup(self.query).wait()
+    tables: Mapping[str, Output]
+    fails_on_late_rows: bool = False
+
+    def finish(self) -> Mapping[str, Output]:
+        """Wait for the job to end, and return its tables."""
+        with StreamGroup(self.query):
+            has_ended = False
+            while not has_ended:
+                has_ended = self.query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+                if self.fails_on_late_rows and (dropped := self.late_rows()):
+                    raise LateRowsError(f"the watermark dropped {dropped} late rows")
         return self.tables
 
+    def late_rows(self) -> int:
+        """How many rows the watermark dropped in the recent batches."""
+        states = (state for batch in self.query.recentProgress for state in batch.stateOperators)
+        return sum(state.numRowsDroppedByWatermark for state in states)
+
 
 def start_appending(rows: DataFrame, name: str, warehouse: Warehouse, schedule: Schedule) -> Job:
     """Append every row of a stream once to a Parquet folder of the warehouse."""

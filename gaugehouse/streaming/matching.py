@@ -18,6 +18,8 @@ from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.job import Job, start_appending
 
 MATCH_TABLE = "matched_calls"
+BROKER_DISORDER = timedelta(minutes=10)
+SPREAD = 4
 
 
 def baseline_breaches(stream: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def matched_feeds(
     flat: DataFrame,
     nested: DataFrame,
     tolerance: timedelta = timedelta(minutes=5),
-    broker_disorder: timedelta = timedelta(minutes=10),
-    spread: int = 1,
+    broker_disorder: timedelta = BROKER_DISORDER,
+    spread: int = SPREAD,
 ) -> DataFrame:
     """Pairs of flat and nested messages with one event id and broker times within ``tolerance``.
 
@@ -99,10 +101,20 @@ def matched_feeds(
 
 
 def start_feed_matching(
-    flat: DataFrame, nested: DataFrame, warehouse: Warehouse, schedule: Schedule, spread: int = 1
+    flat: DataFrame,
+    nested: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    broker_disorder: timedelta = BROKER_DISORDER,
+    spread: int = SPREAD,
 ) -> Job:
-    """Append the :func:`matched_feeds` to a table."""
-    pairs = matched_feeds(flat, nested, spread=spread)
+    """Append the :func:`matched_feeds` to a table.
+
+    ``broker_disorder`` must cover how far one topic partition can be behind another, as in a
+    catch-up after an outage. If a message comes later than that, waiting for the job raises.
+    """
+    pairs = matched_feeds(flat, nested, broker_disorder=broker_disorder, spread=spread)
     # An inner join emits nothing when the watermark moves, and evicts in its next batch anyway.
     with preferring(flat.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return start_appending(pairs, MATCH_TABLE, warehouse, schedule)
+        job = start_appending(pairs, MATCH_TABLE, warehouse, schedule)
+    return job._replace(fails_on_late_rows=True)

@@ -14,10 +14,10 @@ from gaugehouse import schemas
 from gaugehouse.functions.utc import MILLISECOND, date_of, elapsed
 from gaugehouse.operators import messages
 from gaugehouse.sources.streams import BatchId, Schedule
-from gaugehouse.sources.tables import Layout
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.tables import CatalogTable, Layout
 from gaugehouse.sources.warehouse import (
     DEAD_LETTER_LAYOUT,
+    DEAD_LETTER_TABLE,
     EVENT_TABLE,
     FLAT_DEAD_LETTER_TABLE,
     FLAT_EVENT_LAYOUT,
@@ -49,7 +49,7 @@ class Route(NamedTuple):
 
     condition: Column
     shape: Callable[[DataFrame], DataFrame]
-    table: VersionedTable
+    table: CatalogTable
 
 
 def log_counts(batch_no: int, counts: Mapping[str, int]) -> None:
@@ -62,14 +62,14 @@ def write_routes(
 ) -> None:
     """Append a cached micro-batch to the table of each route, skipping routes without rows.
 
-    The writes are separate commits. After a crash between them the batch comes again, and a table
-    that already has it ignores it.
+    The writes are separate. After a crash between them the batch comes again, and each table takes
+    only the rows that it lacks.
     """
     counting = [F.count_if(route.condition).alias(name) for name, route in routes.items()]
     counts = rows.agg(*counting).first().asDict()
     for name, (condition, shape, table) in routes.items():
         if counts[name]:
-            table.append(table.layout.pick(shape(rows.where(condition))), batch)
+            table.append_batch(table.layout.pick(shape(rows.where(condition))), batch)
     report(batch.number, counts)
 
 
@@ -77,8 +77,8 @@ def start_flat_consumer(
     stream: DataFrame, warehouse: Warehouse, schedule: Schedule, report: BatchReport = log_counts
 ) -> Job:
     """Split the flat feed into events and dead letters, parsing every message once."""
-    events = warehouse.versioned_table(FLAT_EVENT_TABLE, FLAT_EVENT_LAYOUT)
-    quarantine = warehouse.versioned_table(FLAT_DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
+    events = warehouse.table(FLAT_EVENT_TABLE, FLAT_EVENT_LAYOUT)
+    quarantine = warehouse.table(FLAT_DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
     routes = {
         "stored": Route(F.col("is_valid"), messages.to_flat_events, events),
         "dead": Route(~F.col("is_valid"), messages.to_dead_letters, quarantine),
@@ -112,16 +112,18 @@ def start_timeliness_router(
     late_after: timedelta = LATE_AFTER,
     future_after: timedelta = FUTURE_AFTER,
 ) -> Job:
-    """Store on-time events, and keep late, future and timeless ones whole in a side table."""
-    events = warehouse.versioned_table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
+    """Store on-time events; keep all others whole in a side table, and dead letters in theirs."""
+    events = warehouse.table(EVENT_TABLE, INGESTED_EVENT_LAYOUT)
     events.add_columns(TIMELINESS)
-    side = warehouse.versioned_table(SIDE_TABLE, SIDE_LAYOUT)
-    on_time = F.col("timeliness") == "on_time"
+    side = warehouse.table(SIDE_TABLE, SIDE_LAYOUT)
+    quarantine = warehouse.table(DEAD_LETTER_TABLE, DEAD_LETTER_LAYOUT)
+    is_valid, on_time = F.col("is_valid"), F.col("timeliness") == "on_time"
     routes = {
-        "on_time": Route(on_time, messages.enrich, events),
-        "aside": Route(~on_time, messages.enrich, side),
+        "on_time": Route(is_valid & on_time, messages.enrich, events),
+        "aside": Route(is_valid & ~on_time, messages.enrich, side),
+        "dead": Route(~is_valid, messages.to_dead_letters, quarantine),
     }
-    calls = messages.with_event_time(messages.valid(messages.decode(stream))).drop("message_text")
+    calls = messages.with_event_time(messages.without_valid_text(messages.decode(stream)))
     dated = calls.withColumn("received_date", date_of("received_at"))
     return _start_routing(with_timeliness(dated, late_after, future_after), routes, schedule)
 
@@ -133,4 +135,4 @@ def _start_routing(
     report: BatchReport = log_counts,
 ) -> Job:
     query = schedule.for_each_batch(stream, partial(write_routes, routes=routes, report=report))
-    return Job(query, {route.table.name: route.table for route in routes.values()})
+    return Job(query, {route.table.location.name: route.table for route in routes.values()})

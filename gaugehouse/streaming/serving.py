@@ -1,50 +1,83 @@
-"""Tables that always show the current state of a streaming aggregate."""
+"""Tables that always show the current state of a streaming aggregate.
+
+A micro-batch only appends the rows that it changed to a log. The serving table is a view in the
+catalog of each key's latest row, so a repeated batch is harmless. Now and then the log's small
+files are folded into that state.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import fields
-from gaugehouse.maintenance.upsert import upsert
+from gaugehouse.maintenance.compaction import compact
+from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.messages import timed_calls
+from gaugehouse.operators.ordering import first_rows_per_group
 from gaugehouse.schemas import POSITION_COLUMNS
-from gaugehouse.session import run_together
 from gaugehouse.sources.streams import BatchId, Schedule
-from gaugehouse.sources.tables import Layout
+from gaugehouse.sources.tables import Layout, identifier
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.job import Job
 
 STATUS_TABLE = "app_status"
+BATCHES_PER_FOLD = 64
+
+
+@dataclass(frozen=True)
+class View:
+    """A view of the catalog."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self) -> DataFrame:
+        return self.spark.table(identifier(self.name))
 
 
 def serve(
     aggregate: DataFrame,
     keys: Sequence[str],
-    partition_by: str,
-    tables: Mapping[str, Column | None],
+    tables: Mapping[str, str],
     warehouse: Warehouse,
     schedule: Schedule,
+    partition_by: tuple[str, ...] = (),
 ) -> Job:
     """After every micro-batch, upsert the changed rows of ``aggregate`` into the named tables.
 
-    A table with a condition holds only the rows that currently meet it. ``partition_by`` must
-    follow from the keys, so that a row never changes its partition.
+    Each shows the rows that currently meet its SQL condition. ``partition_by`` must follow from
+    the keys, so that a row never changes its partition.
     """
-    layout = Layout(aggregate.schema, (partition_by,))
-    opened = {name: warehouse.versioned_table(name, layout) for name in tables}
+    spark, grouping = warehouse.spark, [*partition_by, *keys]
+
+    def dated(changes: DataFrame) -> DataFrame:
+        return changes.withColumn("changed_at", F.current_timestamp())
+
+    def latest(changes: DataFrame) -> DataFrame:
+        return first_rows_per_group(changes, grouping, [F.desc("changed_at")], 1).drop("row_no")
+
+    layout = Layout(dated(aggregate).schema, partition_by)
+    log = warehouse.without_history().table(f"{next(iter(tables))}_changes", layout)
+    views = {name: View(spark, warehouse.full_name(name)) for name in tables}
+    for name, condition in tables.items():
+        spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {identifier(views[name].name)} AS
+            SELECT * EXCEPT (changed_at, age) FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {", ".join(map(identifier, grouping))} ORDER BY changed_at DESC
+                ) AS age FROM {log.identifier}
+            ) WHERE age = 1 AND ({condition})"""
+        )
 
     def write(changes: DataFrame, batch: BatchId) -> None:
-        # Counting runs the aggregate, whose state must advance even if the tables have the batch.
-        if changes.count():
-            upserts = [
-                partial(upsert, opened[name], changes, keys, batch, keep)
-                for name, keep in tables.items()
-            ]
-            run_together(warehouse.spark, *upserts)
+        log.append(dated(changes))
+        if log.is_plain and (batch.number + 1) % BATCHES_PER_FOLD == 0:
+            compact(log, CompactionPolicy(min_input_files=2), fold=latest)
+        log.refresh()
 
-    return Job(schedule.for_each_batch(aggregate, write, output_mode="update"), opened)
+    return Job(schedule.for_each_batch(aggregate, write, "update", cached=False), views)
 
 
 def app_status(stream: DataFrame) -> DataFrame:
@@ -65,15 +98,6 @@ def app_status(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_app_status(
-    stream: DataFrame, warehouse: Warehouse, schedule: Schedule, buckets: int = 8
-) -> Job:
-    """Keep :func:`app_status` in a table hashed into ``buckets``, a number that must not change."""
-    return serve(
-        app_status(stream).withColumn("bucket", F.pmod(F.hash("app_id"), F.lit(buckets))),
-        keys=["app_id"],
-        partition_by="bucket",
-        tables={STATUS_TABLE: None},
-        warehouse=warehouse,
-        schedule=schedule,
-    )
+def start_app_status(stream: DataFrame, warehouse: Warehouse, schedule: Schedule) -> Job:
+    """Keep :func:`app_status` up to date in a table."""
+    return serve(app_status(stream), ["app_id"], {STATUS_TABLE: "true"}, warehouse, schedule)

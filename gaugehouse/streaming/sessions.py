@@ -45,8 +45,8 @@ def start_activity_tracking(
     return serve(
         activity_slots(stream, gap).withColumn("slot_date", date_of("slot_start")),
         keys=["app_id", "slot_start"],
-        partition_by="slot_date",
-        tables={ACTIVITY_TABLE: None},
+        partition_by=("slot_date",),
+        tables={ACTIVITY_TABLE: "true"},
         warehouse=warehouse,
         schedule=schedule,
     )

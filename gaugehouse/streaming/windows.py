@@ -24,7 +24,8 @@ ALERT_TABLE = "guardrail_alerts"
 class GuardrailRule:
     """A window is in alert while it has ``min_requests`` and one in ``one_in`` is flagged.
 
-    Events count however late they are, unless ``forget_after`` bounds the state.
+    Events count however late they are, unless ``forget_after`` bounds the state. Events dated in
+    the future are then left out, as one of them would make all others late.
     """
 
     length: timedelta = timedelta(hours=6)
@@ -72,6 +73,7 @@ def guardrail_windows(stream: DataFrame, rule: GuardrailRule = GuardrailRule())
         "app_id IS NOT NULL AND event_timestamp IS NOT NULL"
     )
     if rule.forget_after is not None:
+        calls = with_timeliness(calls).where("timeliness != 'future'")
         calls = calls.withWatermark("event_timestamp", interval_text(rule.forget_after))
     window = F.window("event_timestamp", interval_text(rule.length), interval_text(HOUR))
     requests, flagged = F.count("*"), F.count_if(F.col(fields.PII) | F.col(fields.POLICY))
@@ -97,8 +99,8 @@ def start_guardrail_alerts(
     return serve(
         guardrail_windows(stream, rule).withColumn("window_date", date_of("window_start")),
         keys=["app_id", "window_start"],
-        partition_by="window_date",
-        tables={GUARDRAIL_WINDOW_TABLE: None, ALERT_TABLE: F.col("alert")},
+        partition_by=("window_date",),
+        tables={GUARDRAIL_WINDOW_TABLE: "true", ALERT_TABLE: "alert"},
         warehouse=warehouse,
         schedule=schedule,
     )

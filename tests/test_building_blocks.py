@@ -110,14 +110,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
 
 
-def test_scratch_space_deletes_only_its_own_files(spark, tmp_path):
-    scratch = Scratch(spark)
-    own, foreign = local_path(scratch.path("own")), tmp_path / "foreign"
-    own.touch()
-    foreign.touch()
-
-    scratch.discard([str(own)])
-    for path in (str(foreign), scratch.path("../" * len(own.parent.parts[1:]) + str(foreign))):
-        with pytest.raises(PermissionError):
-            scratch.discard([path])
-    assert foreign.exists() and not own.exists()
+def test_scratch_space_is_freed_with_its_block_and_leaves_the_session_alone(spark, rows):
+    with Scratch(spark) as scratch:
+        assert scratch.store(rows).count() == rows.count()
+    assert not local_path(scratch.path("")).exists()
+    assert spark.sparkContext.getCheckpointDir() is None

@@ -6,7 +6,8 @@ from gaugehouse.cli.main import build_parser, main
 from gaugehouse.functions.utc import DAY, SECOND
 from gaugehouse.plans.catalog import all_queries
 from gaugehouse.sources.topics import FolderTopic
-from tests.builders import NOW, message, messages, payload, rows_of, values_of
+from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT
+from tests.builders import NOW, local_path, message, messages, payload, rows_of, values_of
 from tests.comparison import dataset
 
 AS_OF = f"--as-of {NOW.isoformat()}"
@@ -32,15 +33,16 @@ def backlog(topic, tmp_path):
 
 def test_ingest_and_report(spark, command, topic, warehouse, backlog, tmp_path):
     topic.append(messages(*[message(payload()) for _ in range(10)], message("not json")))
-    command(f"consume {backlog} --health-every 60")
+    command(f"consume {backlog} --health-every 60 --history")
 
     command(f"metric model-usage --name small --window 6h {AS_OF} --output {tmp_path}/usage")
     assert rows_of(spark.read.parquet(f"{tmp_path}/usage")) == [("6h", "small", 10, 100, 50, 150)]
     assert "events_by_provider" in command("dashboard")
     assert "append" in command("verify")
     assert "partition_no" in command(f"state --output {tmp_path}/state")
-    assert values_of(spark.read.parquet(f"{tmp_path}/state/tables"), "total_dlq_records") == [1]
-    assert values_of(spark.read.parquet(warehouse.path("consumer_health")), "message_count") == [11]
+    assert values_of(spark.read.parquet(f"{tmp_path}/state/outputs"), "total_dlq_records")[0] == 1
+    health = spark.read.parquet(warehouse.path("consumer_health"))
+    assert rows_of(health, "output", "message_count") == [("dead_letters", 11), ("events", 11)]
 
     for _ in range(2):
         command(f"roll-up {ALL_TIME}")
@@ -70,8 +72,10 @@ def test_repair_and_maintain(command, topic, warehouse, backlog, tmp_path):
     ]
 
 
-def test_failed_maintenance_sets_the_exit_status(command):
-    assert "no commit log" in command("maintain --table absent", status=1)
+def test_failed_maintenance_sets_the_exit_status(command, warehouse):
+    table = warehouse.table("letters", DEAD_LETTER_LAYOUT)
+    (local_path(table.location.path) / "part.parquet").write_text("destroyed for the test")
+    assert "1. compact: failed" in command("maintain --table letters", status=1)
 
 
 def test_ready_made_runs_are_listed_and_run_by_name(capsys):

@@ -1,6 +1,8 @@
 """Compaction, expiry, retention, loads and rewrites of stored tables."""
 
 import os
+from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 
@@ -11,11 +13,11 @@ from gaugehouse.maintenance import compaction, housekeeping, loads, retention, r
 from gaugehouse.maintenance.takeover import ingest_backlog
 from gaugehouse.operators import quality
 from gaugehouse.operators.files import CompactionPolicy
-from gaugehouse.operators.messages import decode, to_dead_letters
 from gaugehouse.operators.snapshots import ExpiryPolicy
-from gaugehouse.sources.streams import BatchId
+from gaugehouse.sources import swaps
+from gaugehouse.sources.history import open_table
 from gaugehouse.sources.tables import Layout
-from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT
+from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT, INGESTED_EVENT_LAYOUT
 from tests.builders import (
     NOW,
     event,
@@ -26,7 +28,6 @@ from tests.builders import (
     messages,
     payload,
     rows_of,
-    stored_files,
     values_of,
 )
 
@@ -38,21 +39,34 @@ EAGER = housekeeping.MaintenancePolicy(
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.versioned_table("events", EVENT_LAYOUT)
+    return warehouse.table("events", INGESTED_EVENT_LAYOUT)
+
+
+@pytest.fixture
+def recorded(warehouse):
+    return replace(warehouse, keep_history=True).table("recorded", EVENT_LAYOUT)
 
 
 @pytest.fixture
 def quarantine(warehouse):
-    return warehouse.versioned_table("dead_letters", DEAD_LETTER_LAYOUT)
+    return warehouse.table("dead_letters", DEAD_LETTER_LAYOUT)
 
 
 def live_files(table, condition="true"):
     return set(map(local_path, values_of(table.files().where(condition), "file_path")))
 
 
-def erase(paths):
-    for path in paths:
-        local_path(path).unlink()
+@pytest.fixture
+def erase():
+    def unlink_all(paths):
+        for path in paths:
+            os.unlink(path.removeprefix("file:"))
+
+    return unlink_all
+
+
+def replaced_files(table):
+    return list(local_path(table.location.path).glob("_replaced/*/[!.]*"))
 
 
 def fail(*_, **__):
@@ -72,14 +86,42 @@ def test_compaction_merges_only_fragmented_partitions_and_keeps_every_row(table)
     assert compaction.compact(table) == (0, 0)
 
 
-def test_an_unpartitioned_table_is_compacted_and_still_knows_its_batches(quarantine):
-    letters = to_dead_letters(decode(messages(message("not json"))))
-    for number in range(2):
-        quarantine.append(letters, BatchId("consumer", number))
+@pytest.mark.parametrize("partitioning", ["", "PARTITIONED BY (name)"])
+def test_any_catalog_table_is_maintained_by_its_name(spark, warehouse, table, partitioning):
+    name, names = warehouse.full_name("foreign"), ["a b+c", "a%20b", "a/b=c:d", "{a,b}*", None]
+    spark.sql(f"CREATE TABLE {name} (id int, name string) USING parquet {partitioning}")
+    rows = frame(enumerate(names), "id int, name string").coalesce(1)
+    for _ in range(2):
+        rows.write.insertInto(name)
+
+    results = housekeeping.maintain(open_table(spark, name), NOW, EAGER)
+    assert [result.status for result in results] == ["ok", "not_applicable", "ok"], results
+    assert rows_of(spark.table(name)) == rows_of(rows.union(rows))
+    assert len(spark.table(name).inputFiles()) == (len(names) if partitioning else 1)
+
+
+def test_five_small_files_beside_a_large_one_are_merged_and_four_are_not(table):
+    table.append(events(event(os.urandom(600_000).hex())))
+    large, policy = live_files(table), CompactionPolicy(target_bytes=150_000)
+    for _ in range(4):
+        table.append(events(event()))
+    assert compaction.compact(table, policy) == (0, 0)
+
+    table.append(events(event()))
+    assert compaction.compact(table, policy) == (5, 1)
+    assert large < live_files(table)
+
+
+def test_a_compaction_that_fails_among_its_moves_is_finished_by_the_next_step(table, monkeypatch):
+    for name in "ab":
+        table.append(events(event(name)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "add_partitions", fail)
+        compaction.compact(table, EAGER.compaction)
+    assert set(values_of(table.read(), "event_id")) == {"a", "b"}
 
-    assert compaction.compact(quarantine, EAGER.compaction) == (2, 1)
-    quarantine.append(letters, BatchId("consumer", 1))
-    assert values_of(quarantine.files(), "record_count") == [2]
+    housekeeping.remove_orphans(table, NOW)
+    assert values_of(table.read(), "event_id") == ["a", "b"] and len(live_files(table)) == 1
 
 
 def test_a_large_partition_becomes_several_files_of_about_the_target_size(table):
@@ -91,7 +133,6 @@ def test_a_large_partition_becomes_several_files_of_about_the_target_size(table)
     assert compaction.compact(table, policy) == (6, 3)
     sizes = values_of(table.files(), "file_size_in_bytes")
     assert sizes == pytest.approx([target] * 3, rel=0.25)
-    table.append(events(event()))
     assert compaction.compact(table, policy) == (0, 0)
 
 
@@ -100,57 +141,59 @@ def test_a_compaction_that_would_lose_rows_is_not_committed(table, monkeypatch):
         table.append(events(event(name)))
     monkeypatch.setattr(compaction, "_dealt", lambda rows, *_: rows.where("event_id = 'a'"))
 
-    with pytest.raises(rewrites.RowCountError):
+    with pytest.raises(swaps.RowCountError):
         compaction.compact(table, EAGER.compaction)
     assert values_of(table.read(), "event_id") == ["a", "b"]
 
 
-def test_maintenance_leaves_exactly_the_files_that_are_needed_or_young(table):
+def test_strays_in_a_live_partition_are_never_read_and_go_once_old(recorded, erase):
     for name in "ab":
-        table.append(events(event(name)))
-    table.stage(events(event("never committed")))
-    leftover = local_path(table.data_folder) / "write_id=x/_temporary/0/_temporary/try/part.parquet"
-    young = local_path(table.data_folder) / "write_id=y/part.parquet"
-    later = values_of(table.snapshots(), "committed_at")[-1] + 8 * DAY
-    for stray in (leftover, young):
-        stray.parent.mkdir(parents=True)
-        stray.write_text("a made-up, unfinished file")
+        recorded.append(events(event(name)))
+    later, original = datetime.now(UTC) + 8 * DAY, min(live_files(recorded))
+    old, young = original.with_name("old.parquet"), original.with_name("young.parquet")
+    leftover = local_path(recorded.location.path) / "_temporary/0/_temporary/try/part.parquet"
+    for stray in (old, young, leftover):
+        stray.parent.mkdir(parents=True, exist_ok=True)
+        stray.write_bytes(original.read_bytes())
     os.utime(young, (later.timestamp(), later.timestamp()))
 
-    results = housekeeping.maintain(table, later, EAGER, delete=erase)
+    results = housekeeping.maintain(recorded, later, EAGER, delete=erase)
 
-    assert [result.status for result in results] == ["ok"] * 3
-    assert values_of(table.snapshots(), "operation") == ["replace"]
-    assert set(stored_files(table.data_folder)) == live_files(table) | {young}
-    table.append(events(event("c")))
-    assert values_of(table.read(), "event_id") == ["a", "b", "c"]
+    assert [result.status for result in results] == ["ok"] * 3, results
+    assert values_of(recorded.snapshots(), "operation") == ["replace"]
+    assert set(young.parent.glob("*.parquet")) == live_files(recorded) | {young}
+    assert not leftover.exists() and not replaced_files(recorded)
+    recorded.append(events(event("c")))
+    assert values_of(recorded.read(), "event_id") == ["a", "b", "c"]
 
 
-def test_files_of_retained_snapshots_are_neither_expired_nor_orphans(table):
+def test_files_of_retained_snapshots_are_neither_expired_nor_orphans(spark, recorded, erase):
     for name, age in (("expired", 9), ("at the limit", 7), ("current", 0)):
-        staged = table.stage(events(event(name)))
-        table.commit("overwrite", staged, table.choose(), at=NOW - age * DAY)
+        rows = events(event(name))
+        swaps.replace_files(recorded, recorded.read(), rows, "overwrite", at=NOW - age * DAY)
 
-    housekeeping.expire(table, NOW, EAGER.expiry, erase)
-    housekeeping.remove_orphans(table, NOW + 36500 * DAY, delete=erase)
+    housekeeping.expire(recorded, NOW, EAGER.expiry, erase)
+    housekeeping.remove_orphans(recorded, NOW + 36500 * DAY, delete=erase)
 
-    on_disk = table.spark.read.parquet(table.data_folder)
-    assert values_of(on_disk, "event_id") == ["at the limit", "current"]
+    on_disk = spark.read.parquet(*map(str, replaced_files(recorded)))
+    assert values_of(on_disk, "event_id") == ["at the limit"]
+    assert values_of(recorded.read(), "event_id") == ["current"]
 
 
 def test_without_a_way_to_delete_garbage_is_only_listed(spark, table):
-    table.stage(events(event()))
-    housekeeping.remove_orphans(table, NOW + 36500 * DAY)
+    for name in "ab":
+        table.append(events(event(name)))
+    housekeeping.maintain(table, NOW + 36500 * DAY, EAGER)
 
-    listed = values_of(spark.read.parquet(f"{table.path}/garbage/*"), "path")
-    assert list(map(local_path, listed)) == list(stored_files(table.data_folder)) != []
+    listed = values_of(spark.read.parquet(f"{table.location.path}/_garbage/*"), "path")
+    assert list(map(local_path, listed)) == sorted(replaced_files(table)) != []
 
 
-def test_a_failed_step_is_reported_and_the_others_still_run(table, monkeypatch):
+def test_a_failed_step_is_reported_and_the_others_still_run(recorded, monkeypatch):
     monkeypatch.setattr(housekeeping, "compact", fail)
-    results = housekeeping.maintain(table, NOW)
+    results = housekeeping.maintain(recorded, NOW)
 
-    assert [result.status for result in results] == ["failed", "ok", "ok"]
+    assert [result.status for result in results] == ["failed", "ok", "ok"], results
     assert "made-up failure" in results[0].detail
 
 
@@ -168,6 +211,7 @@ def test_retention_goes_by_event_time_and_leaves_other_partitions_alone(table):
     assert retention.apply_retention(table, NOW) == 3
     assert rows_of(table.read(), *WHOLE_ROW) == rows_of(events(*kept), *WHOLE_ROW)
     assert untouched < live_files(table) and len(live_files(table)) == 4
+    assert table.spark.sql(f"SHOW PARTITIONS {table.name}").count() == 4
     assert retention.apply_retention(table, NOW) == 0
 
 
@@ -232,7 +276,7 @@ def test_replay_recovers_each_id_once_within_the_attempt_limit(table, tmp_path):
 def test_a_takeover_that_crashed_finishes_its_batch_without_repeats(
     warehouse, table, quarantine, monkeypatch
 ):
-    log = warehouse.versioned_table("offsets", Layout(schemas.CONSUMER_PROGRESS))
+    log = warehouse.table("offsets", Layout(schemas.CONSUMER_PROGRESS))
     inherited = frame([(1, 0, 0, 5, NOW, NOW), (2, 0, 5, 9, NOW, None)], schemas.CONSUMER_PROGRESS)
     sent = [
         message(payload("done"), msg_offset=4),
@@ -251,13 +295,20 @@ def test_a_takeover_that_crashed_finishes_its_batch_without_repeats(
     assert values_of(quarantine.read(), "msg_offset") == [7]
 
 
-def test_the_rollup_takes_late_events_once_and_rewrites_only_their_days(warehouse):
+def test_the_rollup_takes_a_missed_period_once_and_rewrites_only_its_days(warehouse):
     hours = rollup.rollup_table(warehouse)
-    late = [event(at=NOW - DAY, app_id=None), event(at=None)]
-    rollup.merge_increment(hours, events(event(), *late), 1)
+    late = [
+        event(at=at, app_id=None, ingested_at=ingested)
+        for at in (NOW - DAY, None)
+        for ingested in (NOW - MICROSECOND, NOW)
+    ]
+    stored = events(event(), *late)
+    rollup.merge_period(hours, stored, NOW, NOW + HOUR)
     untouched = live_files(hours, "file_partition.event_date = DATE '2026-01-05'")
     for _ in range(2):
-        rollup.merge_increment(hours, events(*late), 2)
+        rollup.merge_period(hours, stored, NOW - HOUR, NOW)
+    with pytest.raises(ValueError, match="overlaps"):
+        rollup.merge_period(hours, stored, NOW - 2 * HOUR, NOW)
 
     assert rows_of(hours.read(), "hour_start", "events") == [(None, 2), (NOW - DAY, 2), (NOW, 1)]
     assert untouched and untouched < live_files(hours)

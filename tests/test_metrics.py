@@ -10,7 +10,7 @@ from gaugehouse import reports, schemas
 from gaugehouse.functions import endpoints
 from gaugehouse.functions.utc import DAY, HOUR, MICROSECOND, instant
 from gaugehouse.operators import access, dashboard, metrics
-from gaugehouse.service import MetricService, RequestRefusedError
+from gaugehouse.service import MetricService, RequestRefusedError, measure
 from gaugehouse.session import preferring
 from gaugehouse.sources.datasets import load
 from gaugehouse.sources.warehouse import EVENT_LAYOUT, Warehouse
@@ -94,12 +94,12 @@ def test_a_metric_scans_once_with_its_filter_pushed_down(spark, capsys, metric):
     assert "event_id" not in scan and "provider" not in scan
 
 
-@pytest.mark.parametrize("open_table", [Warehouse.folder, Warehouse.versioned_table])
+@pytest.mark.parametrize("open_table", [Warehouse.folder, Warehouse.table])
 def test_partitions_before_the_bound_are_not_opened(warehouse, open_table):
     bound = datetime(2025, 12, 31, 22, 30, tzinfo=UTC)
     table = open_table(warehouse, "events", EVENT_LAYOUT)
     table.append(events(*[event(at=bound - age) for age in (HOUR, 23 * HOUR, 61 * DAY, 365 * DAY)]))
-    for file in stored_files(table.path):
+    for file in stored_files(warehouse.location):
         file.write_text("destroyed for the test, so that any read of it fails")
     wanted = [bound, bound + HOUR, bound + 2 * HOUR, bound + 40 * DAY]
     table.append(events(*[event(at=at) for at in (*wanted, bound - MICROSECOND, None)]))
@@ -107,6 +107,13 @@ def test_partitions_before_the_bound_are_not_opened(warehouse, open_table):
     assert values_of(metrics.events_since(table, bound), "event_timestamp") == wanted
 
 
+def test_the_service_finds_rows_that_were_filed_under_another_zone(warehouse):
+    table = warehouse.table("events", EVENT_LAYOUT)
+    table.append(events(*[event()] * 8, event(day=4, hour=12), event(year=None)))
+    summary = measure(table, metrics.platform_summary, NOW, "1h")
+    assert values_of(summary, "total_events") == [10]
+
+
 def test_negative_metrics_and_rates_above_one_are_violations():
     good = [("pii_detection_rate", 1.0), ("request_count", 0.0), ("total_tokens", 2.0)]
     bad = [("anomaly_count", -1.0), ("pii_detection_rate", -0.1), ("pii_detection_rate", 1.1)]

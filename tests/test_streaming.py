@@ -1,5 +1,6 @@
 """The streaming jobs across micro-batches, restarts and crashes."""
 
+import os
 import threading
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -7,18 +8,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugehouse import schemas
 from gaugehouse.functions.utc import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from gaugehouse.operators import joins
 from gaugehouse.sources import replay
 from gaugehouse.sources.streams import CONTINUOUSLY, Schedule, StreamGroup
-from gaugehouse.sources.topics import EARLIEST, FolderTopic, KafkaTopic
-from gaugehouse.sources.versioned import VersionedTable
+from gaugehouse.sources.tables import CatalogTable
+from gaugehouse.sources.topics import EARLIEST, FolderTopic, KafkaTopic, order_ranges
 from gaugehouse.streaming import counters, health, matching, routing, serving, sessions, windows
 from gaugehouse.streaming.consumer import EventConsumer
 from gaugehouse.streaming.dedupe import start_deduplicating_consumer
-from gaugehouse.streaming.job import start_appending
+from gaugehouse.streaming.job import LateRowsError, start_appending
 from tests.builders import NOW, frame, message, messages, payload, rows_of, values_of
 
 
@@ -47,16 +49,13 @@ def call(event_id=None, at=NOW, **changes):
     return message(payload(event_id, at, **changes), at or NOW)
 
 
-@pytest.mark.parametrize("table_format", ["versioned", "parquet"])
-def test_the_consumer_skips_history_once_and_survives_a_crash(
-    topic, warehouse, tmp_path, table_format
-):
-    consumer = EventConsumer(
-        topic, replace(warehouse, table_format=table_format), str(tmp_path / "progress"), None, None
-    )
+def test_the_consumer_skips_history_once_and_survives_a_crash(topic, warehouse, tmp_path):
+    consumer = EventConsumer(topic, warehouse, str(tmp_path / "progress"), None, None)
     topic.append(messages(call("history"), message("old junk")))
     consumer.run()
     topic.append(messages(call("a"), call("a"), call("b", None), message("", NOW + MICROSECOND)))
+    for file in Path(topic.path).iterdir():
+        os.utime(file, (NOW.timestamp(), NOW.timestamp()))
     consumer.run()
     for output in ("events", "dead_letters"):
         crash_before_last_commit(f"{consumer.checkpoints}/{output}")
@@ -134,7 +133,7 @@ def test_the_flat_consumer_reports_counts_and_writes_nothing_for_an_empty_side(f
 
     assert reported == {0: {"stored": 1, "dead": 0}, 1: {"stored": 1, "dead": 1}}
     assert values_of(stored.read(), "event_id") == ["a", "b"]
-    assert dead.read().count() == dead.snapshots().count() == 1
+    assert dead.read().count() == len(dead.read().inputFiles()) == 1
 
 
 def test_deduplication_keeps_the_first_message_through_restarts_and_crashes(feed, schedule):
@@ -153,9 +152,10 @@ def test_both_limits_of_timeliness_are_on_time(feed):
     late, early = NOW - 10 * MINUTE, NOW + 5 * MINUTE
     times = [late, early, late - MICROSECOND, early + MICROSECOND, None]
     arrivals = [message(payload(at=at), NOW) for at in times]
-    stored, aside = feed(routing.start_timeliness_router, *arrivals, message("x")).values()
+    stored, aside, dead = feed(routing.start_timeliness_router, *arrivals, message("x")).values()
 
     assert values_of(stored.read(), "event_timestamp") == [late, early]
+    assert values_of(dead.read(), "failed_payload") == ["x"]
     assert rows_of(aside.read(), "timeliness", "user_context.region") == [
         (kind, "north") for kind in ("future", "late", "no_time")
     ]
@@ -180,12 +180,24 @@ def test_a_late_event_adds_to_the_status_but_displaces_no_newer_call(feed, sched
     feed(serving.start_app_status)
     (status,) = feed(serving.start_app_status, call("timeless", None)).values()
 
-    assert rows_of(status.read().drop("bucket")) == [
+    assert rows_of(status.read()) == [
         ("b", 1, 15, 0, "b", None, "small"),
         ("shop", 3, 45, 0, "newest", NOW, None),
     ]
 
 
+def test_a_batch_writes_only_its_changed_keys_and_the_log_is_folded(feed, warehouse, monkeypatch):
+    monkeypatch.setattr(serving, "BATCHES_PER_FOLD", 3)
+    feed(serving.start_app_status, *[call(app_id=name) for name in "abc"])
+    feed(serving.start_app_status, call(app_id="a"))
+    log = warehouse.existing_table("app_status_changes")
+    assert log.read().count() == 4
+
+    (status,) = feed(serving.start_app_status, call(app_id="a")).values()
+    assert values_of(log.read(), "request_count") == [1, 1, 3]
+    assert values_of(status.read(), "request_count") == [1, 1, 3]
+
+
 def test_a_late_event_joins_two_sessions(feed):
     def sessions_after(*times):
         (slots,) = feed(sessions.start_activity_tracking, *[call(at=at) for at in times]).values()
@@ -209,31 +221,21 @@ def test_an_alert_is_raised_at_one_in_ten_and_withdrawn_below(feed):
     assert all_windows.read().count() == 7
 
 
-@pytest.mark.parametrize(
-    "start, column, expected",
-    [
-        (start_deduplicating_consumer, "event_id", ["a", "b", "c"]),
-        (serving.start_app_status, "request_count", [5]),
-        (windows.start_guardrail_alerts, "request_count", [5] * 6),
-    ],
-)
-def test_state_stays_right_when_a_cached_batch_is_lost(
-    spark, feed, monkeypatch, start, column, expected
-):
-    context, stage, lost = spark.sparkContext._jsc, VersionedTable.stage, []
+def test_state_stays_right_when_a_cached_batch_is_lost(spark, feed, monkeypatch):
+    context, append, lost = spark.sparkContext._jsc, CatalogTable.append, []
 
-    def stage_after_losing_executors(table, rows):
+    def append_after_losing_executors(table, rows):
         for cached in context.getPersistentRDDs():
             context.sc().env().blockManager().master().removeRdd(cached, True)
             lost.append(cached)
-        return stage(table, rows)
+        append(table, rows)
 
-    monkeypatch.setattr(VersionedTable, "stage", stage_after_losing_executors)
-    feed(start, call("a"), call("a"), call("b"), message("x"))
-    main_table, *_ = feed(start, call("b"), call("c")).values()
+    monkeypatch.setattr(CatalogTable, "append", append_after_losing_executors)
+    feed(start_deduplicating_consumer, call("a"), call("a"), call("b"), message("x"))
+    stored, _ = feed(start_deduplicating_consumer, call("b"), call("c")).values()
 
     assert lost
-    assert values_of(main_table.read(), column) == expected
+    assert values_of(stored.read(), "event_id") == ["a", "b", "c"]
 
 
 def test_a_window_is_emitted_once_and_a_wrong_clock_does_not_close_it(feed):
@@ -271,6 +273,37 @@ def test_feeds_match_within_five_minutes_and_old_messages_are_forgotten(
     assert state["numRowsTotal"] == spread + 1
 
 
+def test_a_partition_too_far_behind_fails_the_matching(spark, topic, warehouse, schedule, tmp_path):
+    flat = FolderTopic(spark, str(tmp_path / "flat"))
+
+    def pair_at(at):
+        flat.append(messages(message({"event_id": "a"}, at)))
+        topic.append(messages(call("a", at)))
+        matching.start_feed_matching(flat.stream(), topic.stream(), warehouse, schedule).finish()
+
+    pair_at(NOW)
+    pair_at(NOW)
+    with pytest.raises(LateRowsError):
+        pair_at(NOW - 30 * MINUTE)
+
+
+def test_a_long_history_is_published_in_consecutive_ranges():
+    times = [None, *(NOW + n * HOUR for n in range(30))]
+    rows = frame([("hot", at) for at in times], "key string, at timestamp")
+    ranges = order_ranges(rows, F.col("key"), F.col("at"), rows_per_key=10)
+    parts = [values_of(rows.where(in_range), "at") for in_range in ranges]
+    assert sum(parts, []) == times and max(map(len, parts)) <= 10
+
+
+def test_the_lag_of_a_kafka_consumer_goes_by_offsets(spark, tmp_path, monkeypatch):
+    for log, text in (("commits", "v1"), ("offsets", 'v1\n{}\n{"telemetry":{"0":90,"1":7}}')):
+        (tmp_path / log).mkdir()
+        (tmp_path / log / "3").write_text(text)
+    monkeypatch.setattr(KafkaTopic, "offset_ranges", lambda _: {0: (0, 90), 1: (0, 50), 2: (3, 10)})
+    kafka = KafkaTopic(spark, "broker.invalid:9092", "telemetry")
+    assert kafka.backlog(str(tmp_path)).messages == 50
+
+
 def test_breaches_are_found_even_if_the_baselines_are_too_large_to_broadcast(feed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     baselines = frame([("small", 100)], "model string, baseline_p99_ms long")
@@ -286,8 +319,8 @@ def test_health_export_shows_batches_and_lag_and_alerts_on_a_stall(topic, wareho
     consumer = EventConsumer(topic, warehouse, str(tmp_path / "progress"), None, None, EARLIEST)
     now = datetime.now(UTC)
     topic.append(messages(call(at=now - 3 * HOUR), message("x", now - HOUR)))
-    monitor = health.HealthMonitor(consumer.start_events(), topic, health.health_log(warehouse))
-    monitor.watch()
+    (monitor,) = consumer.monitors(consumer.start_events())
+    health.watch([monitor])
 
     batch = monitor.log.read().first()
     assert (batch.batch_id, batch.message_count, batch.lag_messages, batch.alert) == (0, 2, 0, None)
@@ -296,9 +329,14 @@ def test_health_export_shows_batches_and_lag_and_alerts_on_a_stall(topic, wareho
     assert batch.max_processing_latency_ms == pytest.approx(3 * 3_600_000, rel=0.05)
 
     (idle,) = monitor.poll(now + HOUR)
-    topic.append(messages(call(at=now)))
+    topic.append(messages(*[message("x", now - 2 * HOUR, partition_id=1) for _ in range(50)]))
     (stalled,) = monitor.poll(now + 2 * HOUR)
     assert idle["alert"] is None
     assert stalled["alert"] == "stalled"
-    assert (stalled["lag_messages"], stalled["lag_seconds"]) == (1, 3600)
+    assert (stalled["lag_messages"], stalled["lag_seconds"]) == (50, 4 * 3600)
     assert monitor.log.read().count() == 3
+
+    (restarted,) = consumer.monitors(monitor.query)
+    restarted.poll(now)
+    (stalled,) = restarted.poll(now + 2 * HOUR)
+    assert (stalled["lag_messages"], stalled["alert"]) == (50, "stalled")

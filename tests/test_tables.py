@@ -1,22 +1,17 @@
 """Creating, widening and changing tables."""
 
 from dataclasses import replace
-from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugehouse import reports, schemas
-from gaugehouse.functions.utc import HOUR
-from gaugehouse.maintenance import evolution
+from gaugehouse import schemas
+from gaugehouse.maintenance import evolution, inspection
 from gaugehouse.operators import snapshots
-from gaugehouse.session import run_together
-from gaugehouse.sources import versioned
+from gaugehouse.operators.messages import decode, to_dead_letters
 from gaugehouse.sources.streams import BatchId
 from gaugehouse.sources.tables import IncompatibleTableError, Layout
-from gaugehouse.sources.versioned import ConcurrentRewriteError, VersionedTable
-from gaugehouse.sources.warehouse import EVENT_LAYOUT, FLAT_EVENT_LAYOUT, VERSIONED, Warehouse
+from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT, FLAT_EVENT_LAYOUT
 from tests.builders import (
     NOW,
     event,
@@ -31,14 +26,14 @@ from tests.builders import (
 )
 
 
-@pytest.fixture(params=[VERSIONED, "parquet"])
+@pytest.fixture(params=[False, True], ids=["plain", "with history"])
 def any_warehouse(request, warehouse):
-    return replace(warehouse, table_format=request.param)
+    return replace(warehouse, keep_history=request.param)
 
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.versioned_table("events", EVENT_LAYOUT)
+    return warehouse.table("events", EVENT_LAYOUT)
 
 
 def test_creating_again_keeps_a_table_and_refuses_an_unfit_one(any_warehouse):
@@ -79,12 +74,8 @@ def test_wide_and_narrow_writers_share_a_table_and_no_file_is_rewritten(any_ware
     assert values_of(commented, "col_name") == sorted(schemas.UPGRADE_FIELDS.names)
 
 
-@pytest.mark.parametrize("open_table", [Warehouse.folder, Warehouse.table])
-def test_plain_parquet_refuses_a_mix_of_writers_that_would_hide_rows(
-    warehouse, topic, schedule, open_table
-):
-    plain, layout = replace(warehouse, table_format="parquet"), Layout(schemas.MESSAGES)
-    loaded, streamed = (open_table(plain, name, layout) for name in ("loaded", "streamed"))
+def test_a_folder_refuses_a_mix_of_writers_that_would_hide_rows(warehouse, topic, schedule):
+    loaded, streamed = (warehouse.folder(name, Layout(schemas.MESSAGES)) for name in "ab")
     topic.append(messages(message("x")))
     loaded.append(topic.read())
     streamed.append_stream(topic.stream(), schedule).awaitTermination()
@@ -96,78 +87,52 @@ def test_plain_parquet_refuses_a_mix_of_writers_that_would_hide_rows(
     assert loaded.read().count() == streamed.read().count() == 1
 
 
-def test_the_state_report_describes_the_files_on_disk(any_warehouse, tmp_path):
-    table = any_warehouse.table("events", EVENT_LAYOUT)
-    table.append(events(event(), event(), event(at=None)))
-    letters = any_warehouse.dead_letters()
-    report = reports.table_state(table.snapshots(), table.files(), letters, str(tmp_path / "state"))
-
-    state, on_disk = report["tables"].first(), stored_files(any_warehouse.location)
-    assert (state.live_files, state.live_records, state.live_partitions) == (2, 3, 2)
-    assert state.size_mb * 2**20 == sum(file.stat().st_size for file in on_disk)
-    assert (state.total_dlq_records, state.has_dead_letter_table) == (0, False)
-    assert set(map(local_path, values_of(report["files"], "file_path"))) == set(on_disk)
-
-
-def test_a_repeated_batch_is_stored_once(table):
-    for name, batch in (("a", 0), ("a", 0), ("b", 1), ("a", 0)):
-        table.append(events(event(name)), BatchId("consumer", batch))
-    table.append(events(event("c")), BatchId("another consumer", 0))
-
-    assert values_of(table.read(), "event_id") == ["a", "b", "c"]
-    history = snapshots.history(table.snapshots())
-    assert rows_of(history, "recency", "total_records") == [(1, 3), (2, 2), (3, 1)]
-
-
-def test_readers_see_only_what_was_committed_when_they_began(table):
-    staged = table.stage(events(event("a")))
-    before = table.read()
-    table.commit("append", staged)
-    between = table.read()
-    table.commit("delete", [], table.choose())
+def test_a_table_that_the_catalog_forgot_comes_back_with_its_rows(spark, warehouse, table):
+    table.append(events(event("a"), event("b", None)))
+    table.add_columns(schemas.UPGRADE_FIELDS)
+    spark.sql(f"DROP TABLE {table.name}")
 
-    assert [rows.count() for rows in (before, between, table.read())] == [0, 1, 0]
+    again = warehouse.table("events", EVENT_LAYOUT)
+    assert rows_of(again.read(), "event_id", "model_version") == [("a", None), ("b", None)]
 
 
-def test_a_rewrite_keeps_appends_made_meanwhile_but_yields_to_another_rewrite(table):
-    table.append(events(event("old")))
-    first, second = table.choose(), table.choose()
-    table.append(events(event("appended")))
-    table.commit("overwrite", table.stage(events(event("new"))), first)
-
-    with pytest.raises(ConcurrentRewriteError):
-        table.commit("overwrite", table.stage(events(event("lost the race"))), second)
-    assert values_of(table.read(), "event_id") == ["appended", "new"]
-
-
-def test_writers_that_append_at_once_lose_nothing(spark, table):
-    writers = [VersionedTable(spark, table.path) for _ in range(6)]
-    appends = [partial(w.append, events(event(str(n)))) for n, w in enumerate(writers)]
-    run_together(spark, *appends)
-    assert values_of(table.read(), "event_id") == list("012345")
+def test_inspection_describes_the_files_on_disk_and_creates_nothing(any_warehouse, tmp_path):
+    table = any_warehouse.table("events", EVENT_LAYOUT)
+    table.append(events(event(), event(), event(at=None)))
+    letters = to_dead_letters(decode(messages(message("not json"))))
+    any_warehouse.table("flat_dead_letters", DEAD_LETTER_LAYOUT).append(letters)
+    report = inspection.inspect(any_warehouse, str(tmp_path / "state"))
+
+    on_disk = set(local_path(table.location.path).glob("year=*/**/*.parquet"))
+    size, commits = sum(f.stat().st_size for f in on_disk), any_warehouse.keep_history or None
+    assert rows_of(report["outputs"])[:2] == [
+        ("dead_letters", False, 0, 0, 0, 0, None, 1),
+        ("events", True, 3, 2, 2, size, commits, 1),
+    ]
+    assert set(map(local_path, values_of(report[f"{table.name}.files"], "file_path"))) == on_disk
+    assert any_warehouse.find_table("flat_events") is None
 
 
-def test_readers_need_no_commit_file_that_a_digest_covers(warehouse, monkeypatch):
-    monkeypatch.setattr(versioned, "DIGEST_EVERY", 4)
-    table = warehouse.versioned_table("unpartitioned", Layout(schemas.EVENTS))
-    table.append(events(event("replaced")))
-    table.commit("overwrite", table.stage(events(event("a"))), table.choose())
-    for name in "bc":
-        table.append(events(event(name)))
+def test_a_table_format_is_asked_for_its_own_metadata(table, monkeypatch):
+    listed = "file_path string, partition struct<day: int>, record_count long"
+    supplied = {
+        "snapshots": frame([(7, None, None, NOW, "append", {})], schemas.SNAPSHOTS),
+        "files": frame([("a.parquet", {"day": 5}, 3, 900)], f"{listed}, file_size_in_bytes long"),
+    }
+    monkeypatch.setattr(table, "provider", "iceberg")
+    monkeypatch.setattr(table, "_metadata_table", supplied.get)
 
-    covered = values_of(table.log.files_before(table.log.head().digest_until), "path")
-    assert covered
-    for path in covered:
-        local_path(path).unlink()
-    assert values_of(warehouse.existing_table("unpartitioned").read(), "event_id") == list("abc")
+    assert rows_of(table.snapshots(), "snapshot_id", "table_name") == [(7, table.name)]
+    assert rows_of(table.files(), "file_format", "file_partition.day") == [("PARQUET", 5)]
 
 
-def test_odd_characters_in_paths_and_a_move_of_the_table_do_no_harm(spark, tmp_path):
-    names = ["a b", "a+b", "a%20b", "a/data/b", "a*[b]", "{a,b}", "a=b:c"]
-    home = tmp_path / "data" / "my tables+100%"
-    table = VersionedTable.create_if_absent(spark, str(home), Layout(schemas.EVENTS, ("app_id",)))
-    table.append(events(*[event(at=NOW + HOUR, app_id=name) for name in names]))
+def test_a_batch_that_was_half_written_is_completed(any_warehouse):
+    table = any_warehouse.table("events", EVENT_LAYOUT)
+    table.append_batch(events(event("a"), event("b", None)), BatchId(0))
+    again = events(event("a", ingested_at=None), event("b", None), event("c"))
+    table.append_batch(again, BatchId(0, is_retry=True))
 
-    moved = VersionedTable(spark, str(home.rename(tmp_path / "elsewhere")))
-    assert values_of(moved.read(), "app_id") == sorted(names)
-    assert moved.read(F.col("app_id") == "a+b").count() == 1
+    assert values_of(table.read(), "event_id") == ["a", "b", "c"]
+    if any_warehouse.keep_history:
+        history = snapshots.history(table.snapshots())
+        assert rows_of(history, "recency", "total_records") == [(1, 3), (2, 2)]
