@@ -1,7 +1,9 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from gaugehouse.llm import queries
 from gaugehouse.llm.decontamination import MatchRule, drop_contaminated, find_leaks
@@ -33,15 +35,17 @@ def test_items_of_every_length_are_found_at_every_alignment(spark):
 
 @pytest.mark.parametrize("blocks", [4, 8])
 def test_every_window_within_the_radius_is_a_candidate(spark, blocks):
-    item = [f"word{number}" for number in range(27)]
-    texts = [[*item[:12], f"other{number}", *item[13:24]] for number in range(200)]
+    item = [f"word{number}" for number in range(28)]
+    texts = [[*item[:12], f"other{number}", *item[13:25]] for number in range(200)]
+
+    def simhash(words):
+        return majority(xxh64_intdigest(b.encode(), word_hash(a)) for a, b in pairwise(words))
 
     def is_near(words):
-        own = majority(map(word_hash, words))
-        windows = (majority(map(word_hash, item[at : at + 24])) for at in range(4))
-        return any((own ^ window).bit_count() <= 5 for window in windows)
+        distances = ((simhash(words) ^ simhash(item[at : at + 25])).bit_count() for at in range(4))
+        return min(distances) <= rule.radius
 
-    rule = MatchRule(radius=5, blocks=blocks, min_similarity=0.0)
+    rule = MatchRule(blocks=blocks, min_similarity=0.0)
     rows = documents(spark, enumerate(map(" ".join, texts)))
     found = find_leaks(rows, table(spark, [(1, " ".join(item))], ITEMS), rule).orderBy("doc_id")
     expected = [is_near(words) for words in texts]
