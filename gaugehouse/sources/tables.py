@@ -223,6 +223,9 @@ class CatalogTable(Table):
         _refuse_mixed_writers(self.location, rows)
         with preferring(rows.sparkSession, write_settings(self.layout)):
             self.layout.arrange(rows).write.insertInto(self.identifier)
+        # A micro-batch has a session of its own, and the table's would not see the new files.
+        if rows.sparkSession is not self.spark:
+            self.refresh()
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of the rows that a failed attempt did not store.

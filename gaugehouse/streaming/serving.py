@@ -75,7 +75,6 @@ def serve(
         log.append(dated(changes))
         if log.is_plain and (batch.number + 1) % BATCHES_PER_FOLD == 0:
             compact(log, CompactionPolicy(min_input_files=2), fold=latest)
-        log.refresh()
 
     return Job(schedule.for_each_batch(aggregate, write, "update", cached=False), views)
 
