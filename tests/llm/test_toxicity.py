@@ -29,7 +29,8 @@ def test_held_out_documents_are_classified_well(corpus, model):
 def test_only_toxic_rows_are_dropped_wherever_their_insults_are(spark, model):
     clean = [*ODD_DOCUMENTS, (1, " ".join(prose(1, 100_000))), (2, "x" * 100_000)]
     # Insults made up for the test.
-    insulting = [(3, "You IDIOT, you clown!"), (4, " ".join(prose(2, 2000) + ["stupid moron"] * 20))]
+    tirade = " ".join(prose(2, 2000) + ["stupid moron"] * 20)
+    insulting = [(3, "You IDIOT, you clown!"), (4, tirade)]
     kept = toxicity.drop_toxic(documents(spark, clean + insulting), model)
     assert unordered(kept) == unordered(documents(spark, clean))
     assert toxicity.drop_toxic(documents(spark, []), model).collect() == []
