@@ -171,12 +171,11 @@ def maintain_catalog_tables(spark: SparkSession, folder: str, batches: int = 5)
         name = consumer.warehouse.full_name(output)
 
         def counted(when: str) -> DataFrame:
-            return spark.table(name).groupBy(hour_of(time).alias("hour_start")).agg(
-                F.count("*").alias(f"rows_{when}"),
-                F.count_if(F.col("_metadata.row_index") == 0).alias(f"files_{when}"),
-            )
+            hours = spark.table(name).groupBy(hour_of(time).alias("hour_start"))
+            files = F.count_if(F.col("_metadata.row_index") == 0).alias(f"files_{when}")
+            return materialize(hours.agg(F.count("*").alias(f"rows_{when}"), files))
 
-        before = materialize(counted("before"))
+        before = counted("before")
         housekeeping.maintain(open_table(spark, name), AS_OF)
         return join_on(before, counted("after"), ["hour_start"], "left").select(
             F.lit(output).alias("output_name"),

@@ -111,7 +111,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_scratch_space_is_freed_with_its_block_and_leaves_the_session_alone(spark, rows):
+    chosen = spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as scratch:
         assert scratch.store(rows).count() == rows.count()
     assert not local_path(scratch.path("")).exists()
-    assert spark.sparkContext.getCheckpointDir() is None
+    assert spark.sparkContext.getCheckpointDir() == chosen
