@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +52,12 @@ def pack(
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         ascending = [(name, "ascending") for name in ("doc_id", "piece", "sequence_id")]
-        pool = pool.sort_by([("length", "descending"), *ascending])
-        openers, offsets = best_fit(pool["length"].to_numpy(), capacity)
-        placed = pool.drop_columns(["sequence_id", "offset"])
-        placed = placed.append_column("sequence_id", pool["sequence_id"].take(openers))
-        return placed.append_column("offset", pa.array(offsets))
+        order = pc.sort_indices(pool, [("length", "descending"), *ascending]).to_numpy()
+        openers, offsets = best_fit(pool["length"].to_numpy()[order], capacity)
+        turns = order.argsort()
+        names = pool["sequence_id"].take(order[openers[turns]])
+        placed = pool.drop_columns(["sequence_id", "offset"]).append_column("sequence_id", names)
+        return placed.append_column("offset", pa.array(offsets[turns]))
 
     # A sequence is named after the stored row of its first piece, which a retried task finds again.
     alone = stored.withColumns(

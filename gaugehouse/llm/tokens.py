@@ -25,9 +25,10 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_TEXTS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 768
 _WORDS_AT_ONCE = 256
-_REMEMBERED_WORDS = 1_000_000
+# The words seen first, which include all frequent ones.
+_REMEMBERED_WORDS = 450_000
 
 # The first bytes of the two-byte Latin and Cyrillic letters, and the two signs among them.
 _LETTER_LEADS = bytes([*range(0xC3, 0xCA), 0xD0, 0xD1])
@@ -42,14 +43,15 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, max_length:
     ``ids`` holds little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a definition for the
     ``tokenizers`` library, which is read here and sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(
-        Path(tokenizer_file).read_text(encoding="utf-8")
-    )
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ending = None, np.array([end_id], ID_TYPE).tobytes()
+        # A worker keeps a broadcast value between its tasks, and so the words that it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder, ending = shared.value["encoder"], np.array([end_id], ID_TYPE).tobytes()
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             for at in range(0, len(batch), _TEXTS_AT_ONCE):
                 doc_ids, texts = batch.slice(at, _TEXTS_AT_ONCE).columns
                 rows = [
@@ -58,6 +60,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, max_length:
                     for piece in _cut(ids.tobytes() + ending, max_length)
                 ]
                 yield pa.RecordBatch.from_pylist(rows, _PIECES)
+                pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
@@ -76,26 +79,22 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(settings) if _is_plain_byte_level(settings) else None
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._token_bytes is None:
             whole = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array(encoding.ids, ID_TYPE) for encoding in whole]
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+        self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
         words, first_words = _split_words(texts)
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ids_of(self._words[known:])])
+        new_ids = self._ids_of(numbered.dictionary[known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(numbered.indices[known:])
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _ids_of(self, words: pa.Array) -> pa.Array:
         groups = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
         options = {"is_pretokenized": True, "add_special_tokens": False}
