@@ -11,7 +11,7 @@ import pytest
 from gaugehouse import schemas
 from gaugehouse.functions.utc import HOUR, MINUTE, SECOND
 from gaugehouse.operators import dead_letters, files, sketches, usage
-from gaugehouse.operators.lineage import lineage
+from gaugehouse.operators.lineage import Ancestry
 from gaugehouse.operators.sampling import sample_per_group
 from gaugehouse.plans.quality.queries import mine_dead_letter_patterns
 from gaugehouse.sources.datasets import load
@@ -116,7 +116,7 @@ def test_lineage_follows_long_chains_with_side_branches():
         return chain
 
     current = set(ancestry(699))
-    assert rows_of(lineage(frame(log, schemas.SNAPSHOTS)).drop("table_name")) == [
+    assert rows_of(Ancestry(frame(log, schemas.SNAPSHOTS)).lineage().drop("table_name")) == [
         (n, ancestry(n)[-1], len(ancestry(n)) - 1, n in current) for n in parents
     ]
 
