@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch
 
 LINKS_PER_TASK = 1_000_000
@@ -24,8 +25,8 @@ def connected_components(
 ) -> DataFrame:
     """For each ``node`` that is ``a`` or ``b`` of a link to another, its component's ``label``.
 
-    The label is one of the component's nodes. Every step is stored in ``scratch``, which also
-    lets adaptive execution split the joins on the label of a huge component.
+    The label is one of the component's nodes. Every step is stored in ``scratch``, and the label
+    of a huge component is salted where it is joined on.
     """
 
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,7 @@ def connected_components(
         return ranked.selectExpr("a AS node", "b AS label")
     labels = rounds.pop().select("node", "label")
     for earlier in reversed(rounds):
-        joined = earlier.join(labels.toDF("label", "later_label"), "label", "left")
+        joined = lookup(earlier, labels.toDF("label", "later_label"), ["label"], ["node"], "left")
         labels = scratch.store(joined.selectExpr("node", "coalesce(later_label, label) AS label"))
     return labels
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import KEY, keyed, or_empty
 from gaugehouse.llm.spans import Pattern, find_matches, gather_spans
+from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
 LIVE, SHARED, EXAMPLE, PLACEHOLDER = "live", "shared", "example", "placeholder"
@@ -69,8 +70,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     )
     with Scratch(documents.sparkSession) as scratch:
         candidates = scratch.store(hashed.drop("match", "before", "after"))
-        # With both sides stored, adaptive execution splits the partition of a ubiquitous example.
-        judged = candidates.join(scratch.store(_holders(candidates)), "secret")
+        holders = scratch.store(_holders(candidates))
+        judged = lookup(candidates, holders, ["secret"], spread_by=[KEY, "start"])
         reported = judged.withColumn("verdict", verdict).where(
             F.col("certain") | F.col("verdict").isin(LIVE, SHARED)
         )

@@ -12,6 +12,7 @@ from xxhash import xxh64_digest
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.corpus import KEY, keyed, unwrapped, wrapped
 from gaugehouse.llm.pigeonhole import near_links
+from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -63,8 +64,8 @@ def drop_near_duplicates(
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, and the key of its group's ``head``.
 
-    Copies are one node of the search. The joins that hand a group's head back to its members are
-    between stored tables, so adaptive execution splits the partition of a huge group.
+    Copies are one node of the search. The joins that hand a group's head back to its members salt
+    the key of a huge group.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     members = materialize(keyed(documents).select(KEY, fingerprint))
@@ -78,8 +79,9 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
             )
         )
         heads = scratch.store(labelled.groupBy("label").agg(F.min("first")[KEY].alias("head")))
-        groups = materialize(labelled.join(heads, "label").select("fingerprint", "head"))
-    return members.join(groups, "fingerprint")
+        headed = lookup(labelled, heads, ["label"], spread_by=["fingerprint"])
+        groups = materialize(headed.select("fingerprint", "head"))
+    return lookup(members, groups, ["fingerprint"], spread_by=[KEY])
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:

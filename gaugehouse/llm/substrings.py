@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from gaugehouse.llm.corpus import KEY, bind, keyed, or_empty
 from gaugehouse.llm.recompression import anchors, window_names
+from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
 WINDOW_WORDS = 35
@@ -70,7 +71,7 @@ def _repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """The stored ranges to remove, for the documents that share an anchor.
 
     Counting reduces an omnipresent anchor or window before the shuffle, and the one join on the
-    anchor is between stored tables, so adaptive execution splits its partition.
+    anchor salts it.
     """
     spark, key = texts.sparkSession, F.struct(*_DOCUMENT).alias(KEY)
     with Scratch(spark) as scratch:
@@ -80,8 +81,10 @@ def _repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
                 passages.groupBy("anchor")
                 .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("contested"))
                 .where("n > 1")
+                .drop("n")
             )
-            suspects = scratch.store(passages.join(shared, "anchor").drop("name", "n"))
+            places = [*_DOCUMENT, "start"]
+            suspects = scratch.store(lookup(passages.drop("name"), shared, ["anchor"], places))
 
         to_compare = F.collect_set(F.struct("start", "size", "anchor")).alias("passages")
         listed = suspects.where("contested").groupBy(key).agg(to_compare)
@@ -89,7 +92,7 @@ def _repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
         cleared = scratch.store(
             _windows(texts.join(listed, KEY), window)
             .groupBy("anchor", "name")
-            .agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*_DOCUMENT, "start")])
+            .agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in places])
             .where("n = 1")
             .select(*_DOCUMENT, F.col("start").alias("cleared"))
         )
