@@ -5,14 +5,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.corpus import KEY, keyed, unwrapped, wrapped
 from gaugehouse.llm.pigeonhole import near_links
-from gaugehouse.operators.joins import lookup
+from gaugehouse.operators.joins import broadcast_if_small, lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -54,11 +54,21 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row of each group: that with the least id, and only once if it is repeated."""
-    heads = _grouped(documents, shingle_words, max_distance).where(F.col(KEY) == F.col("head"))
-    copy_no = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
-    once = wrapped(documents).withColumn("copy_no", copy_no).where("copy_no = 1")
-    return unwrapped(once.join(heads.select(KEY).distinct(), KEY, "left_semi"))
+    """One unchanged row of each group: that with the least id, and only once if it is repeated.
+
+    The corpus is shuffled only if the keys of the rows to drop are too many to broadcast.
+    """
+    surplus = materialize(
+        _grouped(documents, shingle_words, max_distance)
+        .groupBy(KEY)
+        .agg(F.count("*").alias("n_rows"), F.bool_or(F.col(KEY) == F.col("head")).alias("is_head"))
+        .where("n_rows > 1 OR NOT is_head")
+    )
+    rows = wrapped(documents).drop("text")
+    single_heads = rows.join(broadcast_if_small(surplus.select(KEY)), KEY, "left_anti")
+    repeated = broadcast_if_small(surplus.where("is_head").select(KEY))
+    repeated_heads = rows.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return unwrapped(single_heads.union(repeated_heads))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
