@@ -52,17 +52,19 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
-        saved = json.loads(Location(spark, f"{path}/model.json").first_line())
+        saved = json.loads(Location(spark, f"{path}/model.json").read_text())
         tree = DecisionTreeClassificationModel.load(f"{path}/tree") if saved["has_tree"] else None
         return cls(saved["anomaly_share"], tree)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
+        description = Location(spark, f"{path}/model.json")
+        if description.exists():
+            raise FileExistsError(f"there is a model at {path} already")
         if self.tree:
             self.tree.save(f"{path}/tree")
         saved = {"anomaly_share": self.anomaly_share, "has_tree": self.tree is not None}
-        if not Location(spark, f"{path}/model.json").create(json.dumps(saved)):
-            raise FileExistsError(f"there is a model at {path} already")
+        description.publish(json.dumps(saved))
 
     def score(self, calls: DataFrame) -> DataFrame:
         """Add ``score`` and ``predicted`` to a batch or stream of calls. Their flag is not read."""
