@@ -36,22 +36,17 @@ def unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select(f"{ROW}.*")
 
 
-def rewritten(
-    documents: DataFrame, findings: DataFrame, new_text: Callable[[Column], Column]
-) -> DataFrame:
-    """The documents, with ``new_text`` for those whose ``KEY`` has a row in ``findings``.
+def rewritten(rows: DataFrame, new_text: Column) -> DataFrame:
+    """The input columns of :func:`wrapped` rows, with ``new_text`` wherever that is not null.
 
-    ``new_text`` may use the columns of ``findings``. A column ``n_chars`` is kept up to date.
+    A column ``n_chars`` is kept up to date.
     """
-    marked = findings.withColumn("has_findings", F.lit(True))
-    joined = wrapped(documents).drop("text").join(marked, KEY, "left")
-    texts = joined.select(ROW, F.when(F.col("has_findings"), new_text(F.col(f"{ROW}.text"))))
+    columns = rows.schema[ROW].dataType
     changed = F.col(ROW).withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
+    if "n_chars" in columns.names:
+        changed = changed.withField("n_chars", F.length("text").cast(columns["n_chars"].dataType))
     row = F.when(F.isnull("text"), F.col(ROW)).otherwise(changed)
-    return unwrapped(texts.toDF(ROW, "text").select(row.alias(ROW)))
+    return unwrapped(rows.select(ROW, new_text.alias("text")).select(row.alias(ROW)))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -3,22 +3,22 @@
 Well-formed e-mail addresses, IP addresses, card numbers and international phone numbers are always
 reported. Looser patterns propose further, overlapping spans. Trees score each by its format and by
 the words around it, and it is reported from the threshold calibrated for its kind. Candidates are
-found and scored in the JVM, and only they are shuffled.
+found, scored and masked in the JVM within their document's row: one scan, and no shuffle.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.corpus import KEY, keyed, or_empty, rewritten
+from gaugehouse.llm.boosted_trees import BoostedTrees
+from gaugehouse.llm.corpus import KEY, keyed, or_empty, rewritten, wrapped
 from gaugehouse.llm.pii_examples import IMPERSONAL_CUES, PERSONAL_CUES
-from gaugehouse.llm.spans import Pattern, find_matches, gather_spans, masked
-from gaugehouse.operators.joins import broadcast_if_small
-from gaugehouse.sources.scratch import Scratch, materialize
+from gaugehouse.llm.spans import Pattern, as_spans, find_matches, masked
+from gaugehouse.sources.scratch import Scratch
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard"
@@ -87,7 +87,7 @@ PATTERNS = (
 class PiiModel:
     """Boosted trees, and for each kind of candidate the score from which it is reported."""
 
-    trees: GBTClassificationModel
+    trees: BoostedTrees
     thresholds: Mapping[str, float]
 
 
@@ -97,18 +97,21 @@ def train(examples: DataFrame, max_candidates: int = 200_000) -> PiiModel:
     The trees see at most ``max_candidates`` candidates of two thirds of the documents. All
     candidates of the other third set the thresholds, which are 0.5 for a kind that they lack.
     """
-    matches = find_matches(keyed(examples, or_empty("spans").alias("marked")), PATTERNS)
+    matches = keyed(examples, or_empty("spans").alias("marked")).select(
+        KEY, "marked", F.explode(find_matches(F.col("text"), PATTERNS)).alias("candidate")
+    )
+    start, end = F.col("candidate.start"), F.col("candidate.end")
 
     def covers_candidate(span: Column) -> Column:
-        shared = F.least(span["end"], F.col("end")) - F.greatest(span["start"], F.col("start"))
-        return shared >= 0.8 * F.greatest(span["end"] - span["start"], F.length("match"))
+        shared = F.least(span["end"], end) - F.greatest(span["start"], start)
+        return shared >= 0.8 * F.greatest(span["end"] - span["start"], end - start)
 
-    labelled = matches.where(~F.col("certain")).select(
-        "kind",
-        _features().alias("features"),
+    labelled = matches.where("NOT candidate.certain").select(
+        "candidate.kind",
+        _features(F.col("candidate")).alias("features"),
         F.exists("marked", covers_candidate).cast("double").alias("label"),
         (F.pmod(F.hash(KEY), F.lit(3)) == 0).alias("held_out"),
-        F.xxhash64(KEY, "pattern_no", "start").alias("draw"),
+        F.xxhash64(KEY, "candidate.pattern_no", start).alias("draw"),
     )
     with Scratch(examples.sparkSession) as scratch:
         labelled = scratch.store(labelled)
@@ -119,8 +122,10 @@ def train(examples: DataFrame, max_candidates: int = 200_000) -> PiiModel:
         boosting = GBTClassifier(
             maxIter=10, maxDepth=5, stepSize=0.4, minInstancesPerNode=3, seed=1
         )
-        trees = boosting.fit(sample.repartition(size // _ROWS_PER_TASK + 1))
-        return PiiModel(trees, _thresholds(_scored(labelled.where("held_out"), trees)))
+        vectors = sample.withColumn("features", array_to_vector("features"))
+        trees = BoostedTrees.of(boosting.fit(vectors.repartition(size // _ROWS_PER_TASK + 1)))
+        score = trees.probability(F.col("features"))
+        return PiiModel(trees, _thresholds(labelled.where("held_out").withColumn("score", score)))
 
 
 def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
@@ -129,35 +134,35 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     A span has ``start`` and ``end`` in code points, ``kind``, ``certain`` and a ``score``, which is
     1 for certain ones. A null or empty text has none.
     """
-    listed = keyed(documents).join(_findings(documents, model), KEY, "left")
-    return listed.select(f"{KEY}.doc_id", or_empty("spans").alias("spans"))
+    spans = as_spans(F.col("accepted"), "score").alias("spans")
+    return _with_accepted(keyed(documents), model).select(f"{KEY}.doc_id", spans)
 
 
 def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     """All rows, with a marker such as ``[EMAIL]`` for each span. Other texts stay as they are."""
-    cuts = broadcast_if_small(materialize(_findings(documents, model).select(KEY, "cuts")))
-    return rewritten(documents, cuts, lambda text: masked(text, F.col("cuts")))
+    rows = _with_accepted(wrapped(documents), model)
+    return rewritten(rows, masked(F.col("text"), F.col("accepted")))
 
 
-def _findings(documents: DataFrame, model: PiiModel) -> DataFrame:
-    candidates = find_matches(keyed(documents), PATTERNS).withColumn("features", _features())
+def _with_accepted(texts: DataFrame, model: PiiModel) -> DataFrame:
+    """Add the matches that are ``accepted`` as personal data, each with its ``score``."""
     thresholds = F.lit([model.thresholds.get(pattern.kind, 0.5) for pattern in PATTERNS])
-    accepted = (
-        _scored(candidates, model.trees)
-        .withColumn("score", F.when(F.col("certain"), 1.0).otherwise(F.col("score")))
-        .where(F.col("score") >= thresholds[F.col("pattern_no")])
-    )
-    return gather_spans(accepted, "score")
 
+    def scored(match: Column) -> Column:
+        judged = model.trees.probability(_features(match))
+        return match.withField("score", F.when(match["certain"], 1.0).otherwise(judged))
+
+    def is_accepted(match: Column) -> Column:
+        return match["score"] >= thresholds[match["pattern_no"]]
 
-def _scored(candidates: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+    matched = texts.withColumn("matches", find_matches(F.col("text"), PATTERNS))
+    return matched.withColumn("accepted", F.filter(F.transform("matches", scored), is_accepted))
 
 
-def _features() -> Column:
-    match, before, after = F.col("match"), F.lower("before"), F.col("after")
+def _features(candidate: Column) -> Column:
+    match, before, after = candidate["match"], F.lower(candidate["before"]), candidate["after"]
     of_format = [
-        F.col("pattern_no"),
+        candidate["pattern_no"],
         F.length(match),
         *[F.regexp_count(match, F.lit(chars)) for chars in ("[0-9]", "[A-Za-z]", " ", "-", r"\.")],
         F.length(F.regexp_extract(match, "[0-9]+", 0)),
@@ -170,7 +175,7 @@ def _features() -> Column:
         before.rlike(r"[a-z0-9][./_-]?\z"),
         after.rlike(r"\A[./_-]?[A-Za-z0-9]"),
     ]
-    return array_to_vector(F.array([x.cast("double") for x in (*of_format, *of_context)]))
+    return F.array([feature.cast("double") for feature in (*of_format, *of_context)])
 
 
 def _thresholds(scored: DataFrame) -> dict[str, float]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import KEY, keyed, or_empty
-from gaugehouse.llm.spans import Pattern, find_matches, gather_spans
+from gaugehouse.llm.spans import SPAN_FIELDS, Pattern, as_spans, find_matches
 from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
@@ -54,7 +54,9 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     repository. The secrets themselves are neither stored nor returned.
     """
     origin = F.col(ownership.repository).alias("repository"), F.col(ownership.owner).alias("owner")
-    matches = find_matches(keyed(documents, *origin), PATTERNS)
+    matches = keyed(documents, *origin).select(
+        KEY, "repository", "owner", F.inline(find_matches(F.col("text"), PATTERNS))
+    )
     value = F.when(F.col("kind") == "assign", _assigned(F.col("match"))).otherwise(F.col("match"))
     hashed = matches.withColumns(
         {"secret": F.unhex(F.sha2(value, 256)), "looks_random": _looks_random(value)}
@@ -75,7 +77,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
         reported = judged.withColumn("verdict", verdict).where(
             F.col("certain") | F.col("verdict").isin(LIVE, SHARED)
         )
-        found = materialize(gather_spans(reported, "n_repositories", "n_owners", "verdict"))
+        found = materialize(_per_document(reported))
     listed = keyed(documents).join(found, KEY, "left")
     return listed.select(f"{KEY}.doc_id", or_empty("spans").alias("spans"))
 
@@ -92,6 +94,14 @@ def _holders(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _per_document(reported: DataFrame) -> DataFrame:
+    """Each document's ``spans``. Those of a repeated row are listed once."""
+    details = ("n_repositories", "n_owners", "verdict")
+    matches = F.collect_set(F.struct(*SPAN_FIELDS, *details)).alias("matches")
+    spans = as_spans(F.col("matches"), *details).alias("spans")
+    return reported.groupBy(KEY).agg(matches).select(KEY, spans)
+
+
 def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, _ASSIGNMENT, 2)
 

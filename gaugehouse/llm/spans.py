@@ -1,14 +1,20 @@
-"""Finding every match of some patterns with its position, and gathering matches per document."""
+"""Finding every match of some patterns with its position, and listing or masking matches.
 
+All of it happens in arrays of the document's own row, so nothing is shuffled.
+"""
+
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.corpus import KEY, bind
+from gaugehouse.llm.corpus import bind
 
 CONTEXT_CHARS = 32
+# What a match says about its place and its pattern. Spans are listed in the order of these fields.
+SPAN_FIELDS = ("start", "pattern_no", "end", "kind", "certain")
 
 
 class Pattern(NamedTuple):
@@ -20,68 +26,52 @@ class Pattern(NamedTuple):
 
     kind: str
     regex: str
-    check: Callable[[Column], Column] | None = None
+    check: Callable[[Column], Column] = lambda match: F.lit(True)
     certain: bool = False
     needs: str = ""
 
 
-def find_matches(texts: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """One row per leftmost, non-overlapping match of each pattern in keyed ``texts``.
+def find_matches(text: Column, patterns: Sequence[Pattern]) -> Column:
+    """The leftmost, non-overlapping matches of each pattern in a non-null text.
 
-    A row has the columns of ``texts`` but the text, then ``pattern_no``, ``kind``, ``certain``,
-    the ``match``, a little text ``before`` and ``after`` it, and its ``start`` and ``end`` in code
-    points. Positions add up the lengths of matches and gaps, so the work is linear however many
-    matches a text has. Only matches are shuffled, and repeated input rows count once.
+    A match has the ``SPAN_FIELDS``, with ``start`` and ``end`` in code points, the text of the
+    ``match``, and a little text ``before`` and ``after`` it. Positions add up the lengths of
+    matches and gaps, so the text is not walked again for each match.
     """
-    carried = [name for name in texts.columns if name != "text"]
     needs = sorted({pattern.needs for pattern in patterns})
-    per_pattern = [
-        F.when(F.col("has")[needs.index(pattern.needs)], _matches(F.col("text"), number, pattern))
-        for number, pattern in enumerate(patterns)
-    ]
-    so_far = Window.partitionBy(*carried, "pattern_no").orderBy("match_no")
-    return (
-        texts.withColumn("has", F.array([F.col("text").rlike(regex) for regex in needs]))
-        .select(*carried, F.explode(F.array(per_pattern)).alias("matches"))
-        .select(*carried, F.inline("matches"))
-        .repartition(KEY)
-        .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far).cast("int"))
-        .withColumn("start", F.col("end") - F.length("match"))
-        .where("passed")
-        .drop("match_no", "gap", "passed")
-    )
-
-
-def gather_spans(matches: DataFrame, *details: str) -> DataFrame:
-    """Per document, its ``spans`` by start and pattern, each with the columns named in ``details``.
-
-    A candidate that lies inside another span is left out. ``cuts`` is for :func:`masked`.
+
+    def searches(has: Column) -> Column:
+        per_pattern = [
+            F.when(has[needs.index(pattern.needs)], _search(text, number, pattern))
+            for number, pattern in enumerate(patterns)
+        ]
+        return F.array_compact(F.array(per_pattern))
+
+    fruitful = bind(F.array([text.rlike(regex) for regex in needs]), searches)
+    return F.flatten(F.transform(fruitful, _located))
+
+
+def as_spans(matches: Column, *details: str) -> Column:
+    """Matches as spans by start and pattern, each with the further fields named in ``details``.
+
+    A candidate that lies inside another match is left out.
     """
-    earlier = (
-        Window.partitionBy(KEY)
-        .orderBy("start", F.desc("end"), "pattern_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    reaches_further = F.col("end") > F.col("covered_to")
-    span = F.struct("start", "pattern_no", "end", "kind", "certain", *details)
-    cut = F.when(reaches_further, F.struct("covered_to", "start", "end", "kind"))
-    in_order = F.sort_array(F.collect_set(span))
-    return (
-        matches.withColumn("covered_to", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        .where(F.col("certain") | reaches_further)
-        .groupBy(KEY)
-        .agg(
-            F.transform(in_order, lambda found: found.dropFields("pattern_no")).alias("spans"),
-            F.sort_array(F.collect_list(cut)).alias("cuts"),
-        )
-    )
 
+    def span(match: Column) -> Column:
+        return F.struct(*[match[name].alias(name) for name in (*SPAN_FIELDS, *details)])
+
+    kept = F.filter(_with_cover(matches), lambda match: match["certain"] | _reaches_further(match))
+    in_order = F.sort_array(F.transform(kept, span))
+    return F.transform(in_order, lambda found: found.dropFields("pattern_no"))
 
-def masked(text: Column, cuts: Column) -> Column:
-    """The text with ``[KIND]`` for each span. Overlapping spans share the first one's marker."""
 
-    def from_characters(characters: Column) -> Column:
+def masked(text: Column, matches: Column) -> Column:
+    """The text with ``[KIND]`` for each match, or null if there is none.
+
+    Overlapping matches share the first one's marker.
+    """
+
+    def from_characters(characters: Column, cuts: Column) -> Column:
         def up_to_marker(cut: Column) -> Column:
             gap = cut["start"] - cut["covered_to"]
             plain = F.array_join(F.slice(characters, cut["covered_to"] + 1, gap), "")
@@ -90,29 +80,84 @@ def masked(text: Column, cuts: Column) -> Column:
         head = F.array_join(F.transform(cuts, up_to_marker), "")
         return F.concat(head, F.substr(text, F.element_at(cuts, -1)["end"] + 1))
 
-    # Unlike a substring, a slice of the characters does not walk the text from its start.
-    return bind(F.split(text, ""), from_characters)
+    def from_cuts(cuts: Column) -> Column:
+        # Unlike a substring, a slice of the characters does not walk the text from its start.
+        rebuilt = bind(F.split(text, ""), lambda characters: from_characters(characters, cuts))
+        return F.when(F.size(cuts) > 0, rebuilt)
+
+    return bind(F.filter(_with_cover(matches), _reaches_further), from_cuts)
 
 
-def _matches(text: Column, pattern_no: int, pattern: Pattern) -> Column:
-    def described(match: Column, match_no: Column, gaps: Column) -> Column:
-        return F.struct(
+def _search(text: Column, pattern_no: int, pattern: Pattern) -> Column:
+    """What one pattern ``found``, which of that ``passed``, and the ``gaps``; null if nothing."""
+
+    def described(found: Column) -> Column:
+        search = F.struct(
             F.lit(pattern_no).alias("pattern_no"),
             F.lit(pattern.kind).alias("kind"),
             F.lit(pattern.certain).alias("certain"),
-            match_no.alias("match_no"),
-            match.alias("match"),
-            (pattern.check(match) if pattern.check else F.lit(True)).alias("passed"),
-            F.length(gaps[match_no]).alias("gap"),
-            F.right(gaps[match_no], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[match_no + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            found.alias("found"),
+            F.transform(found, pattern.check).alias("passed"),
+            F.split(text, pattern.regex).alias("gaps"),
         )
+        return F.when(F.size(found) > 0, search)
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), described)
+
+
+def _located(search: Column) -> Column:
+    found, gaps = search["found"], search["gaps"]
 
-    def located(found: Column) -> Column:
-        with_gaps = bind(
-            F.split(text, pattern.regex),
-            lambda gaps: F.transform(found, lambda match, no: described(match, no, gaps)),
+    def described(end: Column, number: Column) -> Column:
+        match = F.struct(
+            *[search[name].alias(name) for name in ("pattern_no", "kind", "certain")],
+            (end - F.length(found[number])).alias("start"),
+            end.alias("end"),
+            found[number].alias("match"),
+            F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
-        return F.when(F.size(found) > 0, with_gaps)
+        return F.when(search["passed"][number], match)
+
+    strides = F.transform(found, lambda match, number: F.length(gaps[number]) + F.length(match))
+    return F.array_compact(F.transform(_running(strides, operator.add), described))
+
+
+def _with_cover(matches: Column) -> Column:
+    """The matches by start, longest first, each with the end that earlier ones ``covered_to``."""
+
+    def ranked(match: Column) -> Column:
+        rank = F.array(match["start"], -match["end"], match["pattern_no"])
+        return F.struct(rank.alias("rank"), match.alias("match"))
+
+    def covered(ordered: Column) -> Column:
+        reached = F.array_prepend(_running(ordered["end"], F.greatest), 0)
+        earlier = F.slice(reached, 1, F.size(ordered))
+        return F.zip_with(ordered, earlier, lambda match, end: match.withField("covered_to", end))
+
+    return bind(F.sort_array(F.transform(matches, ranked))["match"], covered)
+
+
+def _reaches_further(match: Column) -> Column:
+    return match["end"] > match["covered_to"]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of non-negative numbers.
+
+    Appending to an array would copy it for every number. Here each pass over the array doubles the
+    stretch that its elements stand for, so n numbers take about log2(n) passes.
+    """
+
+    def doubled(so_far: Column, pass_no: Column) -> Column:
+        def extended(number: Column, at: Column) -> Column:
+            earlier = F.get(so_far, at - F.call_function("shiftleft", F.lit(1), pass_no))
+            return combine(number, F.coalesce(earlier, F.lit(0)))
+
+        return F.transform(so_far, extended)
+
+    def all_passes(start: Column) -> Column:
+        last_pass = F.log2(F.size(start) + 1).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_pass), start, doubled)
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
+    return bind(numbers, all_passes)

@@ -4,11 +4,14 @@ import random
 import re
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import pii
+from gaugehouse.llm.boosted_trees import BoostedTrees
 from gaugehouse.llm.pii_examples import made_up_examples
-from tests.llm.corpora import ODD_DOCUMENTS, documents, exported, unordered
+from tests.llm.corpora import ODD_DOCUMENTS, documents, exported, table, unordered
 from tests.llm.definitions import spans_of
 
 
@@ -78,6 +81,26 @@ def test_masking_follows_format_and_context_and_keeps_all_else(spark, model):
     assert unordered(redacted) == unordered(corpus(changed.values()))
 
 
+def test_masking_searches_each_text_once_and_shuffles_nothing(spark, model, tmp_path, capsys):
+    documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "corpus"))
+    pii.redact_pii(spark.read.parquet(str(tmp_path / "corpus")), model).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("from_json")) == (1, 0, 0)
+    assert len(re.findall(r"regexp_extract_all\((?:coalesce\()?text#", plan)) == len(pii.PATTERNS)
+
+
+def test_trees_as_an_expression_score_like_the_fitted_model(spark):
+    chance = random.Random(2)
+    points = [[chance.gauss(0, 1e-6), float(chance.randrange(4))] for _ in range(300)]
+    labelled = [(point, float(point[0] * 1e6 + point[1] > chance.gauss(1, 1))) for point in points]
+    rows = table(spark, labelled, "point array<double>, label double")
+    rows = rows.withColumn("features", array_to_vector("point"))
+    fitted = GBTClassifier(maxIter=3, maxDepth=3, minInstancesPerNode=30, seed=1).fit(rows)
+    own = BoostedTrees.of(fitted).probability(F.col("point"))
+    for probabilities, score in fitted.transform(rows).select("probability", own).collect():
+        assert score == pytest.approx(probabilities[1], abs=1e-12)
+
+
 def test_an_empty_table_stays_empty(spark, model):
     assert pii.find_pii(documents(spark, []), model).collect() == []
     assert pii.redact_pii(documents(spark, []), model).collect() == []
