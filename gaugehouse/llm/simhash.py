@@ -12,7 +12,8 @@ from xxhash import xxh64_digest
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.corpus import KEY, keyed, unwrapped, wrapped
 from gaugehouse.llm.pigeonhole import near_links
-from gaugehouse.operators.joins import broadcast_if_small, lookup
+from gaugehouse.llm.screening import with_findings, without_findings
+from gaugehouse.operators.joins import lookup
 from gaugehouse.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -56,7 +57,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group: that with the least id, and only once if it is repeated.
 
-    The corpus is shuffled only if the keys of the rows to drop are too many to broadcast.
+    Texts are shuffled only if the keys of the rows to drop are too many to broadcast, and then
+    only those that a filter of these keys cannot rule out.
     """
     surplus = materialize(
         _grouped(documents, shingle_words, max_distance)
@@ -65,10 +67,8 @@ def drop_near_duplicates(
         .where("n_rows > 1 OR NOT is_head")
     )
     rows = wrapped(documents).drop("text")
-    single_heads = rows.join(broadcast_if_small(surplus.select(KEY)), KEY, "left_anti")
-    repeated = broadcast_if_small(surplus.where("is_head").select(KEY))
-    repeated_heads = rows.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
-    return unwrapped(single_heads.union(repeated_heads))
+    repeated_heads = with_findings(rows, surplus.where("is_head").select(KEY)).dropDuplicates([KEY])
+    return unwrapped(without_findings(rows, surplus).unionByName(repeated_heads))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

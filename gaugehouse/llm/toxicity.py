@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import bind, whole_text
-from gaugehouse.operators.joins import broadcast_if_small
+from gaugehouse.llm.screening import with_findings
 from gaugehouse.sources.scratch import Scratch
 
 REJECT_FROM = 0.7
@@ -74,18 +74,19 @@ def train(
     Null labels are ignored, and 1 wins where an id has both. Without toxic examples every score is
     low; without any example it is 0.5.
     """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = documents.select(doc_id, whole_text().alias("text"))
     known = (
         labels.where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
+        .groupBy(doc_id)
         .agg((F.max("toxic") == 1).alias("toxic"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
-    texts = documents.select("doc_id", whole_text().alias("text"))
     with Scratch(documents.sparkSession) as scratch:
         known = scratch.store(known)
         sample = texts.join(F.broadcast(_sample(known, bounds)), "doc_id")
         dictionaries = _dictionaries(scratch.store(_word_counts(sample)), bounds.dictionary_words)
-        labelled = texts.join(broadcast_if_small(known), "doc_id")
+        labelled = with_findings(texts, known, "doc_id")
         return ToxicityModel(*dictionaries, *_calibrate(labelled, *dictionaries))
 
 

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from gaugehouse.llm import queries
 from gaugehouse.llm.decontamination import MatchRule, drop_contaminated, find_leaks
 from gaugehouse.llm.majority import with_majority
+from gaugehouse.operators import joins
 from tests.comparison import dataset
 from tests.llm.corpora import ODD_DOCUMENTS, documents, exported, prose, table, unordered
 from tests.llm.definitions import majority, signed, word_hash
@@ -33,8 +34,10 @@ def test_items_of_every_length_are_found_at_every_alignment(spark):
     assert [row.leaks for row in found] == [[(size, at, size, 1.0)] for size, at in planted]
 
 
-@pytest.mark.parametrize("blocks", [4, 8])
-def test_every_window_within_the_radius_is_a_candidate(spark, blocks):
+# 2000 bytes hold the index of one item, but not its variants.
+@pytest.mark.parametrize(("blocks", "broadcast_bytes"), [(4, 10**6), (8, 10**6), (4, 2000)])
+def test_every_window_within_the_radius_is_a_candidate(spark, monkeypatch, blocks, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     item = [f"word{number}" for number in range(28)]
     texts = [[*item[:12], f"other{number}", *item[13:25]] for number in range(200)]
 
