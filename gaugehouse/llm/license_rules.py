@@ -73,14 +73,22 @@ _NAMED = {
         for terms, category in _CC_CATEGORIES.items()
     },
 }
-_GRANTED_UNDER = (
+_UNDER = (
     "(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
-    "|subject to|governed by|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+    "|subject to|governed by)"
+)
+_GRANTED_UNDER = f"(?:{_UNDER}|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+
+# Only sentences with one of these terms are looked up.
+LEGAL_TERMS = (
+    r"(?i)licen[cs]|copyright|permission|redistribut|warrant|reserved|misrepresent"
+    r"|advertising\W+materials|public\W+domain|(?:released|distributed|published|available)\W+under"
 )
 
 # What identifies each known sentence once it is in lower case, with one space between words.
 SENTENCES = {
     **{f"grant:{license}": _GRANTED_UNDER + name for license, (_, name) in _NAMED.items()},
+    "denial": f"(?:not|never|no longer) {_UNDER}",
     "or_later": "(?:any later version|or later)",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies",

@@ -13,29 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import bind, or_empty, whole_text
-from gaugehouse.llm.license_rules import CATEGORIES, RESERVED, RULES, SENTENCES, Rule
+from gaugehouse.llm.license_rules import CATEGORIES, LEGAL_TERMS, RESERVED, RULES, SENTENCES, Rule
 
 UNKNOWN = "unknown"
 
-_LEGAL_TERM = (
-    r"(?i)licen[cs]|copyright|permission|redistribut|warrant|reserved|misrepresent"
-    r"|advertising\W+materials|public\W+domain|(?:released|distributed|published|available)\W+under"
-)
 # Licence texts wrap their lines, and write "v. 2.0".
 _SENTENCE_END = r"\.\s++(?![0-9])|\n[^\p{L}\p{N}\n]*+\n"
+# An SPDX line may join several licences. Each is then read as if it had a tag of its own.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERATOR = rf" (?:OR|AND) (?<={_SPDX_TAG}.{{1,200}})"
 
 
 def scan_licenses(
-    documents: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+    documents: DataFrame,
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
+    legal_terms: str = LEGAL_TERMS,
 ) -> DataFrame:
     """Per input row: ``doc_id``, its ``licenses``, their ``category`` and its ``sentence_ids``.
 
     Licences are listed once, as they appear. The category is the strictest among them, ``unknown``
     if the legal sentences fit no rule, and ``none`` without such sentences, as for a null or empty
-    text. A legal sentence that is not known has the identifier ``unknown``.
+    text. A sentence is legal if the regex ``legal_terms`` occurs in it, so sentences of your own
+    may need further terms. A legal sentence that is not known has the identifier ``unknown``.
     """
     identified = documents.select(
-        "doc_id", _sentence_ids(whole_text(), sentences).alias("sentence_ids")
+        "doc_id", _sentence_ids(whole_text(), sentences, legal_terms).alias("sentence_ids")
     )
     sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     outcomes = [
@@ -58,16 +61,17 @@ def scan_licenses(
     )
 
 
-def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
+def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_terms: str) -> Column:
     known = [(rf"\b{regex}\b", F.lit(name)) for name, regex in sentences.items()]
 
     def identifiers(sentence: Column) -> Column:
-        words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")
+        tagged = F.regexp_replace(sentence, _SPDX_OPERATOR, f" {_SPDX_TAG} ")
+        words = F.regexp_replace(F.lower(tagged), r"[^\p{L}\p{N}]+", " ")
         found = _recognise(F.replace(words, F.lit("licenc"), F.lit("licens")), known)
         return bind(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL_TERM))
-    return or_empty(F.when(text.rlike(_LEGAL_TERM), F.flatten(F.transform(legal, identifiers))))
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal_terms))
+    return or_empty(F.when(text.rlike(legal_terms), F.flatten(F.transform(legal, identifiers))))
 
 
 def _recognise(text: Column, meanings: Sequence[tuple[str, Column]]) -> Column:

@@ -1,3 +1,4 @@
+from gaugehouse.llm.license_rules import Rule
 from gaugehouse.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
@@ -33,6 +34,9 @@ CASES = [
     (BSD_OPENING + SOURCE + BINARY + AS_IS, [RESERVED, "BSD-2-Clause"], "permissive"),
     (BSD_OPENING + BINARY + SOURCE + AS_IS, [RESERVED], "reserved"),
     (BSD_OPENING + SOURCE + BINARY + ADDED + AS_IS, [RESERVED], "reserved"),
+    ("# SPDX-License-Identifier: (MIT AND GPL-3.0)\nA OR ISC", ["MIT", "GPL-3.0"], "copyleft"),
+    ("It is not licensed under the MIT License.", [], "unknown"),
+    ("No longer released under the GPL, but available under MIT.", ["MIT"], "permissive"),
     ("I once read the MIT License.", [], "unknown"),
     ("Nothing legal here.", [], "none"),
     (" ".join(prose(1, 200_000)) + " released under the ISC license", ["ISC"], "permissive"),
@@ -45,6 +49,14 @@ def test_licences_follow_from_the_order_of_their_sentences(spark):
     assert [(row.licenses, row.category) for row in found] == [case[1:] for case in CASES]
 
 
+def test_rules_of_ones_own_bring_their_own_terms(spark):
+    sentences = {"staff": "for staff only", "no_copies": "do not forward"}
+    rules = [Rule("In-House", "restricted", "staff no_copies")]
+    texts = ["For staff only. Do NOT forward!", "Do not forward. For staff only."]
+    found = scan_licenses(documents(spark, enumerate(texts)), sentences, rules, "staff|forward")
+    assert dict(found.select("doc_id", "licenses").collect()) == {0: ["In-House"], 1: []}
+
+
 def test_odd_rows_have_no_licence(spark):
     found = scan_licenses(documents(spark, ODD_DOCUMENTS)).collect()
     assert [tuple(row)[1:] for row in found] == [([], "none", [])] * len(ODD_DOCUMENTS)
