@@ -2,15 +2,18 @@
 
 A message is valid if it is a well-formed JSON object with a non-null ``event_id``. Names are
 case-sensitive, unknown fields are ignored, and a field of the wrong type is null while its
-siblings survive. No input makes one of these expressions raise an error.
+siblings survive. Of a repeated name the last wins. No input makes one of these expressions raise
+an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from gaugehouse.schemas import joined
 
+JSON_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+
 _DAMAGED = "_damaged"
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
 
@@ -52,6 +55,19 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     return F.from_json(text, joined(schema).add(_DAMAGED, "string"), _JSON_OPTIONS)
 
 
+def with_last_values(text: Column, parsed: Column, schema: StructType) -> Column:
+    """``parsed``, but with null in a repeated field whose last value has the wrong type.
+
+    Spark's parser skips such a value and keeps the one before. So the rare text with both an error
+    and a repeated name is read again, with a null put before each value that could be skipped.
+    """
+    name = rf"""["']({"|".join(_typed_names(schema))})["']\s*:"""
+    up_to_name = rf"""\G(?:[^"']++|(?!{name}){JSON_STRING})*+({name})"""
+    with_nulls = F.regexp_replace(text, up_to_name, "$0null,$2")
+    is_affected = parsed[_DAMAGED].isNotNull() & text.rlike(rf"(?s){name}.*\1")
+    return F.when(is_affected, parse_object(with_nulls, schema)).otherwise(parsed)
+
+
 def is_identified(text: Column | str, parsed: Column, id_field: str = "event_id") -> Column:
     """True if ``text``, read by :func:`parse_object`, is a well-formed object with an id.
 
@@ -90,3 +106,10 @@ def iso_or_epoch_instant(text: Column | str, name: str, value: Column) -> Column
     from_epoch = F.when(in_range, F.timestamp_seconds(json_field(text, name, "long")))
     # The cast has a branch of its own because it is slow on text that is no number.
     return F.when(value.rlike(r"\A-?\d+\z"), from_epoch).otherwise(iso_instant(value))
+
+
+def _typed_names(schema: StructType) -> list[str]:
+    """The fields at any depth that refuse some values. A string field takes all."""
+    names = [field.name for field in schema if not isinstance(field.dataType, StringType)]
+    structs = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
+    return names + [name for struct in structs for name in _typed_names(struct)]

@@ -13,6 +13,7 @@ from gaugehouse.functions.payload import (
     iso_or_epoch_instant,
     parse_object,
     utf8_text,
+    with_last_values,
 )
 from gaugehouse.functions.utc import hour_partition
 from gaugehouse.schemas import EVENT_PAYLOAD, POSITION_COLUMNS
@@ -40,10 +41,12 @@ def with_payload(rows: DataFrame, text: str, payload: StructType = EVENT_PAYLOAD
     as_text = {name: StructField(name, StringType()) for name in times}
     as_sent = StructType([as_text.get(field.name, field) for field in payload])
     data = F.col("_payload")
-    parsed = rows.withColumn("_payload", evaluated_once(parse_object(text, as_sent))).select(
-        *rows.columns,
-        is_identified(text, data).alias("is_valid"),
-        *[f"_payload.{name}" for name in payload.names],
+    strings = {field.name for field in as_sent if isinstance(field.dataType, StringType)}
+    values = [f"_payload.{name}" if name in strings else f"_last.{name}" for name in payload.names]
+    parsed = (
+        rows.withColumn("_payload", evaluated_once(parse_object(text, as_sent)))
+        .withColumn("_last", with_last_values(F.col(text), data, as_sent))
+        .select(*rows.columns, is_identified(text, data).alias("is_valid"), *values)
     )
     for name in times:
         parsed = parsed.withColumn(name, iso_or_epoch_instant(text, name, F.col(name)))

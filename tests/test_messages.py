@@ -160,3 +160,21 @@ def test_field_usage_reports_the_types_as_sent():
         ("model_metadata.x", "array", 1, False),
         ("x", "object", 1, False),
     ]
+
+
+def test_the_last_of_a_repeated_field_wins_even_with_the_wrong_type():
+    quoting = "{'latency_ms': 1}"
+    expected_of_metadata = {
+        '{"latency_ms": 5, "latency_ms": "5", "provider": "p"}': (None, "p"),
+        '{"latency_ms": "5", "latency_ms": 6, "provider": "p"}': (6, "p"),
+        "{'latency_ms': 5,\n'latency_ms' : [6]}": (None, None),
+        '{"latency_ms": 5, "provider": "p"}, "model_metadata": 7': (None, None),
+        f'{{"provider": "{quoting}", "prompt_tokens": 1.5, "latency_ms": 8}}': (8, quoting),
+    }
+    sent = [
+        message(f'{{"event_id": {number}, "model_metadata": {metadata}}}')
+        for number, metadata in enumerate(expected_of_metadata)
+    ]
+    decoded = decode(messages(*sent)).where("is_valid")
+    found = rows_of(decoded, "event_id", fields.LATENCY, fields.PROVIDER)
+    assert [row[1:] for row in found] == list(expected_of_metadata.values())
