@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -56,6 +58,66 @@ def test_every_window_within_the_radius_is_a_candidate(spark, monkeypatch, block
     assert 20 < sum(expected) < 180
 
 
+def every_passage_compared(texts, items, rule):
+    """The first best passage of each text and item, where it is similar enough."""
+
+    def shingles(words):
+        starts = range(max(len(words) - rule.shingle_words + 1, 1))
+        return {tuple(words[at : at + rule.shingle_words]) for at in starts}
+
+    def weight(held):
+        return math.fsum(math.log1p(len(items) / uses[shingle]) for shingle in held)
+
+    uses = Counter(shingle for item in items for shingle in shingles(item))
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for doc_id, words in enumerate(texts):
+            passages = [words[at : at + len(item)] for at in range(len(words))]
+            held = [weight(own & shingles(passage)) for passage in passages]
+            at, similarity = held.index(max(held)), round(max(held) / weight(own), 12)
+            if similarity >= rule.min_similarity:
+                yield (doc_id, item_id), (at, len(passages[at]), pytest.approx(similarity))
+
+
+def assert_brute_force_agrees(spark, texts, items, rule):
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    rows = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark, rule).collect()
+    found = {(row.doc_id, leak.item_id): tuple(leak)[1:] for row in rows for leak in row.leaks}
+    expected = dict(every_passage_compared(texts, items, rule))
+    assert len(found) == len(expected) > 100
+    assert found == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_edited_copies_agree_with_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    chance = random.Random(0)
+    items = [prose(size, size) for size in (3, 5, *range(15, 60, 3), 120)]
+    items += [prose(200, 12) + prose(201 + n, 25) for n in range(4)]
+    texts = []
+    for item in items * 2:
+        at, most = chance.randrange(len(item)), math.ceil(0.85 * len(item))
+        # The damaged copies are made up for the test.
+        for copy in (
+            [*item[:at], "edited", *item[at + 1 :]],
+            [*item[:at], "added", *item[at:]],
+            item[:at] + item[at + 1 :],
+            item[at:] + item[:at],
+            item[:most],
+            item[-most:],
+            item[:at] + prose(300, 30) + item[at:],
+        ):
+            texts.append(prose(301, chance.randrange(50)) + copy + prose(302, chance.randrange(3)))
+    assert_brute_force_agrees(spark, texts + [item[1:] for item in items], items, MatchRule())
+
+
+def test_a_repeated_shingle_counts_once_in_a_passage(spark):
+    chance = random.Random(1)
+    items = [chance.choices("abc", k=size) for size in range(1, 30, 2)]
+    texts = [chance.choices("abc", k=size) for size in range(1, 90)]
+    assert_brute_force_agrees(spark, texts, items, MatchRule(shingle_words=3))
+
+
 def test_verification_tells_edited_copies_from_shuffles_and_stock_phrases(spark):
     item, stock = prose(3, 80), prose(4, 40)
     questions = [(10 + n, " ".join(stock + prose(10 + n, 8))) for n in range(30)]
