@@ -79,12 +79,6 @@ _UNDER = (
 )
 _GRANTED_UNDER = f"(?:{_UNDER}|spdx license identifier) (?:the terms of )?(?:the |an? )?"
 
-# Only sentences with one of these terms are looked up.
-LEGAL_TERMS = (
-    r"(?i)licen[cs]|copyright|permission|redistribut|warrant|reserved|misrepresent"
-    r"|advertising\W+materials|public\W+domain|(?:released|distributed|published|available)\W+under"
-)
-
 # What identifies each known sentence once it is in lower case, with one space between words.
 SENTENCES = {
     **{f"grant:{license}": _GRANTED_UNDER + name for license, (_, name) in _NAMED.items()},
@@ -102,10 +96,31 @@ SENTENCES = {
     "bsd_endorsement": "to endorse or promote products derived from this software",
     "unencumbered": "free and unencumbered software released into the public domain",
     "dedication": "(?:dedicated to|released into|placed in) the public domain",
-    "as_is": "(?:is provided (?:by [a-z0-9 ]{1,80}? )?as is|on an as is basis)",
+    "as_is": "(?:is provided (?:by (?:[a-z0-9]| ){1,80}? )?as is|on an as is basis)",
     "rights_reserved": "all rights reserved",
 }
 
+# Alone, these are everyday wording. They only qualify a sentence that is legal anyway.
+_QUALIFIERS = ("denial", "or_later")
+# All other known sentences. The grants share their opening, so that it is tried once at each word.
+_ANY_KNOWN = "|".join(
+    [
+        f"{_GRANTED_UNDER}(?:{'|'.join(name for _, name in _NAMED.values())})",
+        *(
+            regex
+            for name, regex in SENTENCES.items()
+            if name not in _QUALIFIERS and not name.startswith("grant:")
+        ),
+    ]
+).replace(" ", r"(?:[\W_]++)")
+
+# Only sentences with one of these terms, or with known wording however punctuated, are looked up.
+LEGAL_TERMS = (
+    r"(?i)licen[cs]|copyright|permission|redistribut|warrant|reserved|misrepresent"
+    r"|advertising\W+materials|public\W+domain|(?:released|distributed|published|available)\W+under"
+    rf"|(?<![a-z0-9])(?:{_ANY_KNOWN})(?![a-z0-9])"
+)
+
 _BSD = "bsd_permission bsd_source bsd_binary"
 
 # Of the rules that start at one sentence the first wins, so longer ones precede their prefixes.

@@ -1,4 +1,4 @@
-from gaugehouse.llm.license_rules import Rule
+from gaugehouse.llm.license_rules import SENTENCES, Rule
 from gaugehouse.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
@@ -49,6 +49,39 @@ def test_licences_follow_from_the_order_of_their_sentences(spark):
     assert [(row.licenses, row.category) for row in found] == [case[1:] for case in CASES]
 
 
+def scanned(spark, texts):
+    return scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+
+def test_a_grant_needs_no_other_legal_term_and_everyday_wording_is_none(spark):
+    verbs = "licensed,licenced,released,distributed,published,available,provided,modify it"
+    wordings = [*(f"{verb} under" for verb in verbs.split(",")), "subject to", "governed by"]
+    cases = {
+        **{f"This work is {wording} CC BY-NC 4.0.": "restricted" for wording in wordings},
+        **{f"This code is {wording} the GPL v3.": "copyleft" for wording in wordings},
+        **{f"This code is not {wording} the GPL v3.": "unknown" for wording in wordings},
+        " * _GOVERNED\n * BY_ the terms of the GPLv3": "copyleft",
+        "Prices are subject to change. Risks are subject to mitigation.": "none",
+        "Tides are governed by the moon. Sooner or later, shade is provided under a tree.": "none",
+    }
+    assert [row.category for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_an_example_of_each_known_sentence_is_looked_up(spark):
+    grants = [name for name in SENTENCES if name.startswith("grant:")]
+    examples = {
+        **SENTENCES,
+        **{name: name.replace("grant:", "Subject to ") for name in grants},
+        "denial": "It is no longer governed by the GPL.",
+        "or_later": "It is subject to the GPL v2 or later.",
+        "isc_permission": "Permission to use, copy, modify and distribute this software for any",
+        "dedication": "It is placed in the public domain.",
+        "as_is": 'It is provided by Some Body, and others, "as is".',
+    }
+    found = zip(examples, scanned(spark, examples.values()), strict=True)
+    assert [name for name, row in found if name not in row.sentence_ids] == []
+
+
 def test_rules_of_ones_own_bring_their_own_terms(spark):
     sentences = {"staff": "for staff only", "no_copies": "do not forward"}
     rules = [Rule("In-House", "restricted", "staff no_copies")]
