@@ -12,10 +12,12 @@ A failure loses no row, and the next job finishes the moves. They are not atomic
 midst can see rows twice, so rewrite a table while nothing else uses it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import islice
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
@@ -128,17 +130,60 @@ def _listed(table: CatalogTable, rows: DataFrame, sign: int, hidden_path: Column
 
 
 def _finish(table: CatalogTable, pending: Location) -> None:
-    def move(change: Row) -> None:
-        hidden, visible = table.location / change.hidden_path, table.location / change.path
-        source, target = (hidden, visible) if change.sign > 0 else (visible, hidden)
+    changes = table.spark.read.schema(CHANGES).parquet(pending.path)
+    folder = F.regexp_extract("path", "(?s)(.*)/", 1).alias("folder")
+    for sign, source, target, update_catalog in (
+        (1, "hidden_path", "path", table.add_partitions),
+        (-1, "path", "hidden_path", table.drop_empty_partitions),
+    ):
+        files = changes.where(F.col("sign") == sign)
+        if _move_files(table.location, files.select(source, target)) and table.layout.partition_by:
+            for group in in_groups(files.select(folder).distinct()):
+                update_catalog({row.folder for row in group})
+    pending.move_to(table.change_lists() / pending.name)
+    table.refresh()
+
+
+def _move_files(folder: Location, moves: DataFrame) -> int:
+    """Move each source below ``folder`` to its target, unless it is there; returns their number."""
+    if count := moves.count():
+        shares = moves.repartition(count // _MOVES_AT_ONCE + 1)
+        address = folder.handle.toUri()
+        if address.getScheme() == "file":
+            _move_on_executors(address.getPath(), shares)
+        else:
+            _move_through_hadoop(folder, shares)
+    return count
+
+
+def _move_on_executors(folder: str, moves: DataFrame) -> None:
+    def move(source: Path, target: Path) -> None:
+        target.parent.mkdir(parents=True, exist_ok=True)
+        # Another attempt of the same task may get there first.
+        with suppress(FileNotFoundError):
+            if not target.exists():
+                source.rename(target)
+        if source.exists() or not target.exists():
+            raise OSError(f"cannot move {source} to {target}")
+        # Hadoop keeps the checksum of a mounted file beside it.
+        with suppress(FileNotFoundError):
+            source.with_name(f".{source.name}.crc").rename(target.with_name(f".{target.name}.crc"))
+
+    def move_all(share: Iterable[Row]) -> None:
+        for source, target in share:
+            move(Path(folder, source), Path(folder, target))
+
+    moves.foreachPartition(move_all)
+
+
+def _move_through_hadoop(folder: Location, moves: DataFrame) -> None:
+    """Python workers have no Hadoop client, so this process makes the moves, a share at a time."""
+
+    def move(paths: Row) -> None:
+        source, target = (folder / path for path in paths)
         if source.exists() or not target.exists():
             source.move_to(target)
 
-    changes = table.spark.read.schema(CHANGES).parquet(pending.path).coalesce(1)
     with ThreadPoolExecutor(_MOVERS) as movers:
-        for sign, update_catalog in ((1, table.add_partitions), (-1, table.drop_empty_partitions)):
-            for group in in_groups(changes.where(F.col("sign") == sign), _MOVES_AT_ONCE):
-                list(movers.map(move, group))
-                update_catalog({change.path.rpartition("/")[0] for change in group} - {""})
-    pending.move_to(table.change_lists() / pending.name)
-    table.refresh()
+        for group in in_groups(moves, _MOVES_AT_ONCE):
+            list(movers.map(move, group))

@@ -16,6 +16,7 @@ from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.snapshots import ExpiryPolicy
 from gaugehouse.sources import swaps
 from gaugehouse.sources.history import open_table
+from gaugehouse.sources.storage import Location
 from gaugehouse.sources.tables import Layout
 from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT, INGESTED_EVENT_LAYOUT
 from tests.builders import (
@@ -124,6 +125,44 @@ def test_a_compaction_that_fails_among_its_moves_is_finished_by_the_next_step(ta
     assert values_of(table.read(), "event_id") == ["a", "b"] and len(live_files(table)) == 1
 
 
+def test_executors_move_the_files_of_a_mounted_table_with_their_checksums(table, monkeypatch):
+    for name in "ab":
+        table.append(events(event(name)))
+    moved_here, move_to = [], Location.move_to
+
+    def noted_move(source, target):
+        moved_here.append(source.name)
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", noted_move)
+    assert compaction.compact(table, EAGER.compaction) == (2, 1)
+    assert [name for name in moved_here if name.endswith(".parquet")] == []
+    assert values_of(table.read(), "event_id") == ["a", "b"]
+    moved = [*live_files(table), *replaced_files(table)]
+    assert [path.with_name(f".{path.name}.crc").exists() for path in moved] == [True] * 3
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_moves_can_be_repeated_and_never_overwrite(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(swaps, "_MOVES_AT_ONCE", 2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.moves.link./t", tmp_path.as_uri())
+    folder = Location(spark, str(tmp_path) if mounted else "viewfs://moves/t")
+    moves = [(name, f"day=a b%3A/{name}") for name in "vwxyz"]
+    for source, _ in moves:
+        (tmp_path / source).write_text(source)
+
+    def move(rows):
+        swaps._move_files(folder, spark.createDataFrame(rows, "source string, target string"))
+
+    move(moves[:2])
+    move(moves)
+    assert [path.name for path in tmp_path.iterdir()] == ["day=a b%3A"]
+    for refused in ((moves[0][1], moves[1][1]), ("absent", "anywhere")):
+        with pytest.raises(Exception, match="cannot move|absent"):
+            move([refused])
+    assert [(tmp_path / target).read_text() for _, target in moves] == list("vwxyz")
+
+
 def test_a_large_partition_becomes_several_files_of_about_the_target_size(table):
     for _ in range(6):
         table.append(events(*[event(os.urandom(100).hex()) for _ in range(300)]))
