@@ -1,15 +1,15 @@
-"""Finding benchmark items inside documents, whole or edited, in built-in expressions.
+"""Finding benchmark items inside documents by SimHash windows, in built-in expressions.
 
-A passage is as long as the item, and is a copy if it holds enough of the weight of its shingles. An
-item's heaviest shingles are its anchors: just so many that the others together weigh too little.
-Every copy thus holds an anchor, and looking them up at every word of a document misses none. All
-passages around an anchor are then compared with the item exactly, shingle by shingle.
-
-A rule that asks for no similarity goes by SimHash windows instead, also taken at every word. They
-come in a ladder of sizes, and each item gets the largest that fits it. A window's features are its
+Items and documents are fingerprinted in windows, taken at every word. A window's features are its
 pairs of neighbouring words, since a frequent single word would outvote the others. Fingerprints are
 cut into blocks. Two that differ in ``radius`` bits or fewer have a block that differs in
 ``radius // blocks`` or fewer, so with all such variants of one side, an equi-join finds every pair.
+All passages around such a window are then compared with the item exactly, shingle by shingle.
+
+A passage is as long as the item, and is a copy if it holds enough of the weight of its shingles.
+One edit can move a fingerprint beyond any useful radius, but a copy has room for only so many.
+Windows come in a ladder of sizes, and each item gets the largest that fits between the edits of
+every possible copy, so none is missed.
 """
 
 from dataclasses import dataclass
@@ -27,6 +27,9 @@ from gaugehouse.sources.scratch import Scratch, materialize
 # Window sizes in features. A longer item is found by any of its largest windows.
 # Size 1 serves items too short for pairs, and its feature is a single word.
 _SIZES = (1, 2, 3, 4, *range(6, 49, 6))
+# Where similarity decides, shorter windows find the same copies, and every size in use costs a
+# fingerprint per word of the corpus. Odd sizes have no tied bits, so their blocks meet less often.
+_FEW_SIZES = (1, 2, 3, 7)
 # Decimals add up exactly, so passages with the same shingles tie whatever their order.
 _WEIGHT = "decimal(18, 16)"
 
@@ -35,12 +38,14 @@ _WEIGHT = "decimal(18, 16)"
 class MatchRule:
     """When a passage counts as a copy of an item.
 
-    It must hold ``min_similarity`` of the weight of the item's shingles. A shingle weighs the less
-    the more items have it, so the stock phrases of a benchmark count for little.
+    The document must have a window there within ``radius`` bits of one of the item's, and the
+    passage must hold ``min_similarity`` of the weight of the item's shingles. A shingle weighs the
+    less the more items have it, so the stock phrases of a benchmark count for little.
 
-    Any passage would meet a ``min_similarity`` of 0. Then, and only then, the document needs a
-    window within ``radius`` bits of one of the item's. ``blocks`` is 2, 4 or 8; fewer blocks make a
-    larger index with fewer chance meetings, and never change the result.
+    Windows are so short that every passage with that similarity has a near one. With a
+    ``min_similarity`` of 0 they are as long as the item allows, and the radius alone decides.
+    ``blocks`` is 2, 4 or 8; fewer blocks make a larger index with fewer chance meetings, and never
+    change the result.
     """
 
     radius: int = 7
@@ -87,11 +92,9 @@ def _leaks(documents: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
         named = scratch.store(_named(items, rule))
         distinct = named.drop("item_id").distinct()
         weighted = scratch.store(_weighted_shingles(distinct))
-        if rule.min_similarity > 0:
-            hits = _anchor_hits(texts, weighted, _values(named, "width"), rule)
-        else:
-            sizes = _values(named, "size")
-            hits = _near_windows(texts, scratch.store(_index(distinct, sizes, rule)), sizes, rule)
+        sized = scratch.store(_sized(distinct, weighted, rule))
+        sizes = sorted(size for (size,) in sized.select("size").distinct().collect()) or [1]
+        hits = _near_windows(texts, scratch.store(_index(sized, sizes, rule)), sizes, rule)
         candidates = with_findings(texts, scratch.store(_candidates(hits, rule)))
         best = _best_matches(_shared_shingles(candidates, weighted), rule)
         leak = F.struct("item_id", "first_word", "n_words", "similarity")
@@ -103,40 +106,41 @@ def _leaks(documents: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
 
 
 def _named(items: DataFrame, rule: MatchRule) -> DataFrame:
-    """Items with ``words``, window ``size``, shingle ``width``, and one name for equal words."""
+    """Items with their ``words``, their shingle ``width``, and one name for equal words."""
     n_words = F.size("words")
-    fitting = [F.when(n_words >= (size + 1 if size > 1 else 1), size) for size in _SIZES]
     return (
         items.select("item_id", _words(whole_text()).alias("words"))
-        .withColumns({"item": F.xxhash64("words"), "size": F.greatest(*fitting)})
-        .withColumns({"n_words": n_words, "width": F.least(n_words, F.lit(rule.shingle_words))})
-        .where("size IS NOT NULL")
+        .withColumns({"item": F.xxhash64("words"), "n_words": n_words})
+        .withColumn("width", F.least(n_words, F.lit(rule.shingle_words)))
+        .where("n_words > 0")
     )
 
 
-def _values(items: DataFrame, column: str) -> list[int]:
-    return sorted(value for (value,) in items.select(column).distinct().collect()) or [1]
+def _sized(items: DataFrame, weighted: DataFrame, rule: MatchRule) -> DataFrame:
+    """Items with the largest window ``size`` of which every copy holds one window unchanged.
 
+    Even with the heaviest shingles, a copy has ``needed`` of them. They lie in unbroken pieces of
+    the item, and each seam between two pieces takes up ``seam`` or more of the passage's other
+    shingles: one less than the width, less the words by which pieces can overlap because the item
+    repeats them. That limits the number of pieces, and the longest has at least an even share.
+    """
+    falls_short = _similarity(F.col("weight_before")) < rule.min_similarity
+    needed = weighted.groupBy("item").agg(F.count_if(falls_short).alias("needed"))
 
-def _anchor_hits(
-    texts: DataFrame, weighted: DataFrame, widths: list[int], rule: MatchRule
-) -> DataFrame:
-    """One row for each ``start`` at which a document has an anchor of an ``item``."""
-    # The hash skips nulls, so one expression serves every width.
-    slots = (f"if({at} < width, hashes[start + {at}], NULL)" for at in range(max(widths)))
-    anchor = F.xxhash64(*map(F.expr, slots)).alias("anchor")
-    anchors = (
-        weighted.where(_similarity(F.col("weight_so_far")) >= rule.min_similarity)
-        .withColumns({"hashes": _hashes(F.split("shingle", " "), False), "start": F.lit(0)})
-        .select(anchor, "item", "n_words")
-    )
-    shingles = (
-        texts.select(KEY, _hashes(_words(F.col("text")), False).alias("hashes"))
-        .withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("start", F.explode(_starts("hashes", "width")))
-        .select(KEY, "start", anchor)
+    def never_repeats(length: Column) -> Column:
+        return F.size(F.array_distinct(_shingles(length))) == F.col("n_words") - length + 1
+
+    overlaps = F.array_remove(F.sequence(F.lit(1), "width"), F.col("width"))
+    pieces = F.expr("if(seam = 0, needed, (n_words - width + 1 - needed) div seam + 1)")
+    longest = F.ceil(F.col("needed") / pieces) + F.col("width") - 1
+    ladder = _FEW_SIZES if rule.min_similarity > 0 else _SIZES
+    fitting = [F.when(F.col("intact") >= (size + 1 if size > 1 else 1), size) for size in ladder]
+    return (
+        items.join(needed, "item")
+        .withColumn("seam", F.size(F.filter(overlaps, never_repeats)))
+        .withColumn("intact", F.when(F.col("needed") > 0, longest).otherwise(F.col("n_words")))
+        .select("item", "words", F.greatest(*fitting).alias("size"))
     )
-    return lookup(shingles, anchors, ["anchor"], spread_by=[KEY, "start"])
 
 
 def _index(items: DataFrame, sizes: list[int], rule: MatchRule) -> DataFrame:
@@ -145,7 +149,7 @@ def _index(items: DataFrame, sizes: list[int], rule: MatchRule) -> DataFrame:
     hashed = items.select("item", "size", hashes.alias("hashes"), F.size(words).alias("n_words"))
     windows = _fingerprinted(hashed, max(sizes))
     return _with_blocks(windows, rule).selectExpr(
-        "block", "fingerprint AS item_fingerprint", "start AS item_start", "item", "n_words"
+        "block", "fingerprint AS item_fingerprint", "item", "n_words"
     )
 
 
@@ -194,7 +198,7 @@ def _varied(blocks: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _fingerprinted(rows: DataFrame, largest_size: int) -> DataFrame:
     """One row per window of ``size`` of the ``hashes``, with its ``start`` and SimHash."""
-    windows = rows.withColumn("start", F.explode(_starts("hashes", "size"))).withColumn(
+    windows = rows.withColumn("start", F.explode(_starts("hashes", F.col("size")))).withColumn(
         "hashes", F.slice("hashes", F.col("start") + 1, F.col("size"))
     )
     return with_majority(windows, "hashes", largest_size, "fingerprint")
@@ -229,16 +233,17 @@ def _candidates(hits: DataFrame, rule: MatchRule) -> DataFrame:
 def _weighted_shingles(items: DataFrame) -> DataFrame:
     """Each item's distinct shingles, with their inverse item frequency as ``weight``.
 
-    ``weight_so_far`` adds these up from the lightest on, until it reaches the item's ``total``.
+    ``weight_before`` adds these up from the heaviest on, and ``total`` is that of the whole item.
     """
-    shingle = F.explode(F.array_distinct(_shingles())).alias("shingle")
+    shingle = F.explode(F.array_distinct(_shingles(F.col("width")))).alias("shingle")
     uses = items.select("item", "n_words", "width", shingle)
     weight = F.log1p(items.count() / F.count("*")).cast(_WEIGHT)
     weights = uses.groupBy("shingle").agg(weight.alias("weight"))
     of_item = Window.partitionBy("item")
+    before = of_item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
     return lookup(uses, weights, ["shingle"], spread_by=["item"]).select(
         "*",
-        F.sum("weight").over(of_item.orderBy("weight", "shingle")).alias("weight_so_far"),
+        F.zeroifnull(F.sum("weight").over(before)).alias("weight_before"),
         F.sum("weight").over(of_item).alias("total"),
     )
 
@@ -256,7 +261,7 @@ def _shared_shingles(candidates: DataFrame, weighted: DataFrame) -> DataFrame:
     shingles = (
         candidates.select(KEY, F.inline(bind(_words(F.col("text")), cut_from)))
         .withColumn("length", F.size("words"))
-        .select("*", F.posexplode(_shingles()).alias("at", "shingle"))
+        .select("*", F.posexplode(_shingles(F.col("width"))).alias("at", "shingle"))
         .drop("words")
     )
     weights = weighted.select("item", "shingle", "weight", "total")
@@ -313,14 +318,14 @@ def _hashes(words: Column, in_pairs: bool) -> Column:
     return F.transform(seconds, lambda second, at: F.xxhash64(words[at], second))
 
 
-def _starts(array: str, length: str) -> Column:
+def _starts(array: str, length: Column) -> Column:
     """Every offset at which ``length`` elements fit in the array; null if there is none."""
-    last = F.size(array) - F.col(length)
+    last = F.size(array) - length
     return F.when(last >= 0, F.sequence(F.lit(0), last))
 
 
-def _shingles() -> Column:
-    """Every run of ``width`` of the ``words``, in order."""
+def _shingles(length: Column) -> Column:
+    """Every run of ``length`` of the ``words``, in order."""
     return F.transform(
-        _starts("words", "width"), lambda at: F.array_join(F.slice("words", at + 1, "width"), " ")
+        _starts("words", length), lambda at: F.array_join(F.slice("words", at + 1, length), " ")
     )

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gaugehouse.llm import queries
+from gaugehouse.llm import decontamination, queries
 from gaugehouse.llm.decontamination import MatchRule, drop_contaminated, find_leaks
 from gaugehouse.llm.majority import with_majority
 from gaugehouse.operators import joins
@@ -58,6 +59,21 @@ def test_every_window_within_the_radius_is_a_candidate(spark, monkeypatch, block
     assert 20 < sum(expected) < 180
 
 
+def test_a_copy_is_found_only_through_a_near_fingerprint(spark, monkeypatch):
+    text, index = " ".join(prose(6, 40)), decontamination._index
+
+    def is_found(flipped_bits):
+        moved = F.col("item_fingerprint").bitwiseXOR(signed(2**flipped_bits - 1))
+        monkeypatch.setattr(
+            decontamination, "_index", lambda *of: index(*of).withColumn("item_fingerprint", moved)
+        )
+        found = find_leaks(documents(spark, [(1, text)]), table(spark, [(1, text)], ITEMS))
+        return found.first().contaminated
+
+    assert is_found(MatchRule().radius)
+    assert not is_found(64)
+
+
 def every_passage_compared(texts, items, rule):
     """The first best passage of each text and item, where it is similar enough."""
 
@@ -111,6 +127,23 @@ def test_edited_copies_agree_with_brute_force(spark, monkeypatch, broadcast_byte
     assert_brute_force_agrees(spark, texts + [item[1:] for item in items], items, MatchRule())
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8])
+def test_evenly_spread_edits_leave_a_window_to_find(spark, min_similarity):
+    items = [prose(size, size, vocabulary=(5000, 30, 6)[size % 3]) for size in range(14, 70, 4)]
+    texts = []
+    for item in items:
+        for count in range(1, 7):
+            cuts = [len(item) * n // count for n in range(count + 1)]
+            pieces = [item[first:end] for first, end in pairwise(cuts)]
+            # The damaged copies are made up for the test.
+            texts.append(sum(reversed(pieces), []))
+            texts.append(sum((piece[:-1] for piece in pieces), []))
+            texts.append(sum(([*piece, "added"] for piece in pieces), []))
+            texts.append(sum(([*piece[:-1], "edited"] for piece in pieces), []))
+    rule = MatchRule(radius=0, min_similarity=min_similarity)
+    assert_brute_force_agrees(spark, texts, items, rule)
+
+
 def test_a_repeated_shingle_counts_once_in_a_passage(spark):
     chance = random.Random(1)
     items = [chance.choices("abc", k=size) for size in range(1, 30, 2)]
