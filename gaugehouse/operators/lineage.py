@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.utc import instant
-from gaugehouse.operators.joins import lookup, with_group_columns
+from gaugehouse.operators.joins import lookup, shuffled, with_group_columns
 from gaugehouse.operators.snapshots import newest
 from gaugehouse.sources.scratch import materialize
 
@@ -20,6 +20,8 @@ class Ancestry:
     Roots and depths come from pointer jumping: a snapshot knows its ancestor ``jump`` at the
     present distance, and adds what that one knows. The landings of all passes then spell out any
     snapshot's ancestors, each distance once, like the digits of a number.
+
+    Every pass joins tables as long as the snapshot log, so none of those is ever broadcast.
     """
 
     def __init__(self, snapshots: DataFrame):
@@ -32,14 +34,14 @@ class Ancestry:
     def histories(self, starts: DataFrame) -> DataFrame:
         """Each row of ``starts`` once with its own ``snapshot_id`` and with each ancestor's."""
         for landings in reversed(self._passes):
-            reached = starts.join(landings, "snapshot_id")
+            reached = starts.join(shuffled(landings), "snapshot_id")
             starts = reached.withColumn("snapshot_id", F.explode("landings")).drop("landings")
         return starts
 
     def lineage(self) -> DataFrame:
         """Every snapshot's root and depth, and whether its table's current one descends from it."""
         current = newest(self.nodes, 1).select("snapshot_id", F.lit(True).alias("is_marked"))
-        return self._state.join(self.histories(current), "snapshot_id", "left").select(
+        return self._state.join(shuffled(self.histories(current)), "snapshot_id", "left").select(
             "snapshot_id",
             "table_name",
             "root_id",
@@ -54,7 +56,7 @@ class Ancestry:
     def newest_rolled_back(self) -> DataFrame:
         """Each table's newest snapshot outside the history of its current one."""
         current = self.histories(newest(self.nodes, 1).select("snapshot_id"))
-        return newest(self.nodes.join(current, "snapshot_id", "left_anti"), 1)
+        return newest(self.nodes.join(shuffled(current), "snapshot_id", "left_anti"), 1)
 
     def files_at(self, readings: DataFrame, files: DataFrame) -> DataFrame:
         """The files held at each ``table_name``, ``reading`` and ``snapshot_id``, and their total.
@@ -66,20 +68,24 @@ class Ancestry:
         readings = materialize(readings.select(*key, "snapshot_id"))
         unseen = materialize(
             lookup(self.nodes, readings.select(key), ["table_name"], ["snapshot_id"])
-            .join(self.histories(readings), readings.columns, "left_anti")
+            .join(shuffled(self.histories(readings)), readings.columns, "left_anti")
             .select(*readings.columns, F.lit(True).alias("is_unseen"))
         )
+
+        def unseen_as(name: str) -> DataFrame:
+            return shuffled(unseen.withColumnRenamed("snapshot_id", name))
+
         added, dropped = "added_snapshot_id", "dropped_by"
         held = (
             lookup(files, readings, ["table_name"], ["file_path"])
             .withColumn(dropped, F.coalesce("deleted_snapshot_id", added))
-            .join(unseen.withColumnRenamed("snapshot_id", added), [*key, added], "left_anti")
-            .join(unseen.withColumnRenamed("snapshot_id", dropped), [*key, dropped], "left")
+            .join(unseen_as(added), [*key, added], "left_anti")
+            .join(unseen_as(dropped), [*key, dropped], "left")
             .where("deleted_snapshot_id IS NULL OR is_unseen")
             .select(*readings.columns, "file_path", "record_count", "file_size_in_bytes")
         )
         total = F.sum("record_count").alias("total_records")
-        return with_group_columns(materialize(held), key, [total], ["file_path"])
+        return with_group_columns(shuffled(materialize(held)), key, [total], ["file_path"])
 
 
 def files_as_of(
@@ -105,7 +111,7 @@ def _direct_links(nodes: DataFrame) -> DataFrame:
     )
     return (
         nodes.alias("child")
-        .join(nodes.alias("parent"), is_parent, "left")
+        .join(shuffled(nodes.alias("parent")), is_parent, "left")
         .selectExpr(
             "child.snapshot_id",
             "child.table_name",
@@ -126,8 +132,9 @@ def _jump_further(state: DataFrame) -> DataFrame:
         "snapshot_id AS landing", "root_id AS far_root", "depth AS far_depth", "jump AS far_jump"
     )
     walkers = state.withColumn("landings", F.array("snapshot_id"))
+    lands_on = F.expr("landing = coalesce(jump, snapshot_id)")
     for _ in range(GROWTH - 1):
-        walkers = walkers.join(known, F.expr("landing = coalesce(jump, snapshot_id)")).selectExpr(
+        walkers = walkers.join(shuffled(known), lands_on).selectExpr(
             "snapshot_id",
             "table_name",
             "if(jump IS NULL, root_id, far_root) AS root_id",
