Stop rescanning a table to count its files in maintain_table

Symptom: maintain_table scanned the whole table five times just to learn which files it has and how many rows each holds, and counted every commit's file list three times.
Evidence: On 1.2 million events it read 21,672,297 rows in 122 scans and 231 stages; those five scans took 30 of its 89 task CPU seconds.
Fix: Count files once and reuse the counts. A table with history lists its files from its record and a folder listing, compaction hands its list to the file swap, and the swap totals its changes in one pass.
Effect: at 1 GB of input CPU 1126 -> 738 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3957 -> 2626 s, shuffle 15.94 -> 15.94 GB, spill 5.86 -> 5.87 GB, read 25.78 -> 25.77 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1102 -> 836 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.35 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.sources import swaps
 from gaugehouse.sources.scratch import Scratch
-from gaugehouse.sources.storage import files_behind
 from gaugehouse.sources.tables import CatalogTable, few_rows
 
 _OUTPUTS = StructType().add("_name", "string").add("_outputs", "long").add("_last_output", "long")
@@ -29,27 +28,41 @@ def compact(
     """
     swaps.finish_interrupted(table)
     small = table.read().where(F.col("_metadata.file_size") < policy.target_bytes)
-    plan = (
-        files_behind(small, table.layout.partition_by)
-        .groupBy(F.to_json("file_partition").alias("partition"))
-        .agg(
-            F.count("*").alias("inputs"),
-            F.sum("record_count").alias("records"),
-            F.ceil(F.sum("file_size_in_bytes") / policy.target_bytes).alias("outputs"),
-        )
-        .where((F.col("inputs") >= policy.min_input_files) & F.expr("outputs < inputs"))
+    small_files = (
+        table.files()
+        .where(F.col("file_size_in_bytes") < policy.target_bytes)
+        .withColumn("partition", F.to_json("file_partition"))
+        .select("partition", "file_path", "record_count", "file_size_in_bytes")
     )
     files_read = files_written = 0
     with Scratch(table.spark) as scratch:
-        for group in swaps.in_groups(scratch.store(plan)):
-            old = small.where(swaps.partition_name(table).isin([row.partition for row in group]))
+        listed = scratch.store(small_files.hint("rebalance", "partition"))
+        for group in swaps.in_groups(_fragmented(listed, policy)):
+            names = [row.partition for row in group]
+            old = small.where(swaps.partition_name(table).isin(names))
+            old_files = listed.where(F.col("partition").isin(names))
             new = table.layout.arrange(fold(old)) if fold else _dealt(old, table, group)
             expected_rows = None if fold else sum(row.records for row in group)
-            files_written += swaps.replace_files(table, old, new, "replace", expected_rows)
+            files_written += swaps.replace_files(
+                table, old, new, "replace", expected_rows, old_files=old_files
+            )
             files_read += sum(row.inputs for row in group)
     return files_read, files_written
 
 
+def _fragmented(small_files: DataFrame, policy: CompactionPolicy) -> DataFrame:
+    """The partitions worth rewriting, with their rows and their files before and after."""
+    return (
+        small_files.groupBy("partition")
+        .agg(
+            F.count("*").alias("inputs"),
+            F.sum("record_count").alias("records"),
+            F.ceil(F.sum("file_size_in_bytes") / policy.target_bytes).alias("outputs"),
+        )
+        .where((F.col("inputs") >= policy.min_input_files) & F.expr("outputs < inputs"))
+    )
+
+
 def _dealt(rows: DataFrame, table: CatalogTable, plan: Sequence[Row]) -> DataFrame:
     """Each partition's rows spread evenly over as many tasks as the plan gives it files."""
     ends = list(accumulate(row.outputs for row in plan))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from gaugehouse import schemas
 from gaugehouse.operators.joins import broadcast_if_small
 from gaugehouse.sources import swaps
-from gaugehouse.sources.storage import Location, list_objects, read_files, scanned_path
+from gaugehouse.sources.storage import (
+    Location,
+    list_objects,
+    partition_in,
+    read_files,
+    scanned_path,
+)
 from gaugehouse.sources.tables import CatalogTable
 
 _HISTORY = "_history"
@@ -92,6 +98,23 @@ class RecordedTable(CatalogTable):
         data = freed.select(F.concat(F.lit(f"{self.location.path}/"), "hidden_path").alias("path"))
         return data.union(list_objects(self.spark, current.path).select("path"))
 
+    def _listed_files(self) -> DataFrame:
+        """The recorded files that are in storage, with the rows counted when they were written."""
+        if (self.location / swaps.PENDING).names():
+            # Only a scan tells how much of an unfinished commit can be read already.
+            return super()._listed_files()
+        partitioning = [self.layout.schema[name] for name in self.layout.partition_by]
+        added = self._record().where("sign > 0")
+        recorded = added.select(
+            F.concat(F.lit(f"{self.location.path}/"), "path").alias("file_path"),
+            partition_in("path", partitioning).alias("file_partition"),
+            "record_count",
+        )
+        stored = list_objects(self.spark, self.location.path).selectExpr(
+            "path AS file_path", "size_bytes AS file_size_in_bytes"
+        )
+        return recorded.join(stored, "file_path")
+
     def _record(self, *also: str) -> DataFrame:
         others = (self.location / name for name in also)
         folders = [self.change_lists().path, *(f"{one.path}/*" for one in others if one.names())]

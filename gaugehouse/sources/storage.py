@@ -7,10 +7,12 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gaugehouse.session import preferring
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A file or folder, reached through the Hadoop file system that serves its path."""
@@ -99,9 +101,17 @@ def list_objects(spark: SparkSession, *folders: str) -> DataFrame:
 
 def scanned_path(encoded: str = "_metadata.file_path") -> Column:
     """A path that a scan or a stream reports, in the form that listings use."""
-    # It is percent-encoded, but a plus sign in it is not a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+    return F.regexp_replace(_unescaped(encoded), r"\A(\w+):///", "$1:/")
+
+
+def partition_in(relative_path: str, columns: Sequence[StructField]) -> Column:
+    """The partition that a file's ``name=value`` folders stand for, as a scan would read it."""
+    values = []
+    for depth, field in enumerate(columns, start=1):
+        folder = F.split_part(relative_path, F.lit("/"), F.lit(depth))
+        text = F.nullif(_unescaped(F.substring_index(folder, "=", -1)), F.lit(_NULL_PARTITION))
+        values.append(text.cast(field.dataType).alias(field.name))
+    return F.struct(*values)
 
 
 def files_behind(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -113,3 +123,8 @@ def files_behind(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         "record_count",
         F.col("file_size").alias("file_size_in_bytes"),
     )
+
+
+def _unescaped(path: Column | str) -> Column:
+    # It is percent-encoded, but a plus sign in it is not a space.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -72,11 +72,13 @@ def replace_files(
     expected_rows: int | None = None,
     swap_id: str | None = None,
     at: datetime | None = None,
+    old_files: DataFrame | None = None,
 ) -> int:
     """Put ``new`` rows in place of the files that ``old`` scans; returns the files written.
 
     ``new`` is written as it is distributed, one file per task and partition. Nothing changes
-    unless it reads back with ``expected_rows``, if that is given.
+    unless it reads back with ``expected_rows``, if that is given. A caller that has listed the
+    files behind ``old`` already passes them as ``old_files``, which saves a scan.
     """
     if not table.is_plain:
         raise IncompatibleTableError(f"the files of {table.name} are managed by its writer")
@@ -86,10 +88,11 @@ def replace_files(
         new.write.save(staged.path, table.provider, partitionBy=list(layout.partition_by))
 
     written = read_files(spark, [staged.path], table.provider, layout.schema)
-    changes = _listed(table, written, 1, F.concat(F.lit(hidden_from), "path"))
+    changes = _listed(table, files_behind(written, []), 1, F.concat(F.lit(hidden_from), "path"))
     if old is not None:
+        taken_out = files_behind(old, []) if old_files is None else old_files
         kept_as = F.concat(F.lit(f"{REPLACED}/{attempt.hex}/"), F.sha1("path"))
-        changes = changes.union(_listed(table, old, -1, kept_as))
+        changes = changes.union(_listed(table, taken_out, -1, kept_as))
     commit = {
         "snapshot_id": F.lit(attempt.int >> 65),
         "committed_at": instant(at or datetime.now(UTC)),
@@ -100,21 +103,21 @@ def replace_files(
     listing = changes.unionByName(heading, allowMissingColumns=True).withColumns(commit)
     listing.write.parquet(draft.path)
 
-    added = spark.read.schema(CHANGES).parquet(draft.path).where("sign = 1")
-    file_count, row_count = added.agg(F.count("*"), F.sum("record_count")).first()
+    totals = _totals(draft)
     if expected_rows is not None:
-        require_same_rows(expected_rows, row_count or 0)
+        require_same_rows(expected_rows, totals.added_rows)
     pending = table.location / f"{PENDING}/{swap_id or attempt.hex}"
     draft.move_to(pending)
-    _finish(table, pending)
+    _finish(table, pending, totals)
     staged.file_system.delete(staged.handle, True)
-    return file_count
+    return totals.added_files
 
 
 def finish_interrupted(table: CatalogTable) -> None:
     """Make the remaining moves of a job that failed among them."""
     for name in (table.location / PENDING).names():
-        _finish(table, table.location / f"{PENDING}/{name}")
+        pending = table.location / f"{PENDING}/{name}"
+        _finish(table, pending, _totals(pending))
 
 
 def relative_path(table: CatalogTable, file_path: Column | str) -> Column:
@@ -122,38 +125,47 @@ def relative_path(table: CatalogTable, file_path: Column | str) -> Column:
     return F.substring_index(file_path, "/", -len(table.layout.partition_by) - 1)
 
 
-def _listed(table: CatalogTable, rows: DataFrame, sign: int, hidden_path: Column) -> DataFrame:
-    files = files_behind(rows, []).withColumn("path", relative_path(table, "file_path"))
-    return files.select(
+def _listed(table: CatalogTable, files: DataFrame, sign: int, hidden_path: Column) -> DataFrame:
+    return files.withColumn("path", relative_path(table, "file_path")).select(
         F.lit(sign).alias("sign"), "path", hidden_path.alias("hidden_path"), "record_count"
     )
 
 
-def _finish(table: CatalogTable, pending: Location) -> None:
+def _totals(change_list: Location) -> Row:
+    changes, sign = change_list.spark.read.schema(CHANGES).parquet(change_list.path), F.col("sign")
+    return changes.agg(
+        F.count_if(sign > 0).alias("added_files"),
+        F.count_if(sign < 0).alias("removed_files"),
+        F.zeroifnull(F.sum(F.when(sign > 0, F.col("record_count")))).alias("added_rows"),
+    ).first()
+
+
+def _finish(table: CatalogTable, pending: Location, totals: Row) -> None:
     changes = table.spark.read.schema(CHANGES).parquet(pending.path)
     folder = F.regexp_extract("path", "(?s)(.*)/", 1).alias("folder")
-    for sign, source, target, update_catalog in (
-        (1, "hidden_path", "path", table.add_partitions),
-        (-1, "path", "hidden_path", table.drop_empty_partitions),
+    for sign, count, source, target, update_catalog in (
+        (1, totals.added_files, "hidden_path", "path", table.add_partitions),
+        (-1, totals.removed_files, "path", "hidden_path", table.drop_empty_partitions),
     ):
         files = changes.where(F.col("sign") == sign)
-        if _move_files(table.location, files.select(source, target)) and table.layout.partition_by:
+        _move_files(table.location, files.select(source, target), count)
+        if count and table.layout.partition_by:
             for group in in_groups(files.select(folder).distinct()):
                 update_catalog({row.folder for row in group})
     pending.move_to(table.change_lists() / pending.name)
     table.refresh()
 
 
-def _move_files(folder: Location, moves: DataFrame) -> int:
-    """Move each source below ``folder`` to its target, unless it is there; returns their number."""
-    if count := moves.count():
+def _move_files(folder: Location, moves: DataFrame, count: int | None = None) -> None:
+    """Move each of the ``count`` sources below ``folder`` to its target, unless it is there."""
+    count = moves.count() if count is None else count
+    if count:
         shares = moves.repartition(count // _MOVES_AT_ONCE + 1)
         address = folder.handle.toUri()
         if address.getScheme() == "file":
             _move_on_executors(address.getPath(), shares)
         else:
             _move_through_hadoop(folder, shares)
-    return count
 
 
 def _move_on_executors(folder: str, moves: DataFrame) -> None:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from gaugehouse import schemas
 from gaugehouse.functions import fields
@@ -16,7 +17,7 @@ from gaugehouse.operators.files import CompactionPolicy
 from gaugehouse.operators.snapshots import ExpiryPolicy
 from gaugehouse.sources import swaps
 from gaugehouse.sources.history import open_table
-from gaugehouse.sources.storage import Location
+from gaugehouse.sources.storage import Location, files_behind
 from gaugehouse.sources.tables import Layout
 from gaugehouse.sources.warehouse import DEAD_LETTER_LAYOUT, EVENT_LAYOUT, INGESTED_EVENT_LAYOUT
 from tests.builders import (
@@ -70,6 +71,12 @@ def replaced_files(table):
     return list(local_path(table.location.path).glob("_replaced/*/[!.]*"))
 
 
+def destroy(files):
+    """Overwrite files with as many made-up bytes, so that any read of them fails."""
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def fail(*_, **__):
     raise OSError("made-up failure")
 
@@ -185,6 +192,57 @@ def test_a_compaction_that_would_lose_rows_is_not_committed(table, monkeypatch):
     assert values_of(table.read(), "event_id") == ["a", "b"]
 
 
+def test_compaction_opens_no_large_file_and_reads_no_old_one_after_rewriting_it(table, monkeypatch):
+    table.append(events(event(os.urandom(600_000).hex())))
+    (large,) = live_files(table)
+    for name in "ab":
+        table.append(events(event(name)))
+    small, read_back = live_files(table) - {large}, swaps.read_files
+    destroy([large])
+
+    def read_back_without_the_old(*arguments):
+        destroy(small)
+        return read_back(*arguments)
+
+    monkeypatch.setattr(swaps, "read_files", read_back_without_the_old)
+    assert compaction.compact(table, CompactionPolicy(150_000, min_input_files=2)) == (2, 1)
+    assert values_of(table.read().where("_metadata.file_size < 150000"), "event_id") == ["a", "b"]
+
+
+def test_a_table_with_history_lists_its_files_without_opening_them(recorded):
+    recorded.append(events())
+    assert recorded.files().isEmpty()
+
+    repeated = event("repeated")
+    recorded.append(events(repeated, repeated, event(at=None), event(at=NOW + HOUR)))
+    (lost,) = live_files(recorded, "file_partition.hour = 1")
+    destroy(live_files(recorded))
+    lost.rename(lost.with_name("stray.parquet"))
+    assert rows_of(recorded.files(), "file_partition.hour", "record_count") == [(None, 1), (0, 2)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("name", "at", "day")])
+def test_recorded_files_are_those_that_a_scan_finds(warehouse, monkeypatch, partition_by):
+    schema = StructType.fromDDL("id int, name string, at timestamp, day date")
+    names = ["a b+c", "a%20b", "a/b=c:d", "{a,b}*", "01", "", None]
+    rows = frame([(1, name, NOW, NOW.date()) for name in names] + [(None,) * 4] * 2, schema)
+    table = replace(warehouse, keep_history=True).table("odd", Layout(schema, partition_by))
+
+    def assert_listed_as_scanned():
+        scanned = files_behind(table.read(), partition_by)
+        assert sorted(table.files().select(scanned.columns).collect()) == sorted(scanned.collect())
+
+    table.append(rows)
+    assert_listed_as_scanned()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "change_lists", fail)
+        table.append(rows)
+    assert_listed_as_scanned()
+    assert compaction.compact(table, EAGER.compaction)[1] == (7 if partition_by else 1)
+    assert_listed_as_scanned()
+    assert table.read().count() == 2 * rows.count()
+
+
 def test_strays_in_a_live_partition_are_never_read_and_go_once_old(recorded, erase):
     for name in "ab":
         recorded.append(events(event(name)))
