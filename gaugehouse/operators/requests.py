Sum events between requests earlier in answer_metric_requests

Symptom: answer_metric_requests wrote 131 MB and read 180 MB of shuffle for 40 MB of input.
Evidence: 1.62 million per-instant rows were shuffled to be added up and again for the running totals, because events that fell between two requests of one time block were never merged.
Fix: Move every event's contribution to the next request that reads it and add them up there, which leaves 149,137 rows. Request times are broadcast only while they measure under 32 MB and are hash-joined beyond that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 495 s, shuffle 1.87 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 655 -> 80 MB; at 6 GB of input CPU 2948 -> 1456 s, shuffle 14.99 -> 10.14 GB, spill 3.69 -> 0.00 GB, read 1.63 -> 2.94 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 1678 -> 369 MB; with hot keys, at 1 GB of input CPU 598 -> 464 s, shuffle 1.72 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 621 -> 75 MB.

@@ -11,6 +11,7 @@ a request reads three points of them, and the work grows with events plus reques
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ _WINDOW_MICROS = {name: micros(length) for name, length in WINDOWS.items()}
 _REACHES = sorted(_WINDOW_MICROS.values(), reverse=True)
 _EVERYTHING, _MODEL, _APP = "*", "m/", "a/"
 
+# A step looks for its next reading in a slot of time that holds about this many of them.
+_READINGS_PER_SLOT = 6
+_LISTED_READINGS = 16
+# A time line is busy if more than this share of the requests read it, so only a few can be.
+_BUSY_SHARE = 0.0001
+
 
 def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -> DataFrame:
     """The metrics of every admitted request, or status 403 if it saw too few events."""
@@ -60,14 +67,17 @@ def answer_requests(requests: DataFrame, grants: DataFrame, events: DataFrame) -
             endpoints.translated(F.col("window_name"), _WINDOW_MICROS).alias("reach"),
         )
     )
-    period = admitted.agg(or_zero(F.min("asked")), or_zero(F.max("asked")))
-    (first, last), event_count = run_together(events.sparkSession, period.first, events.count)
+    period = admitted.agg(or_zero(F.min("asked")), or_zero(F.max("asked")), F.count("*"))
+    (first, last, request_count), event_count = run_together(
+        events.sparkSession, period.first, events.count
+    )
     # The steps of a block and the blocks of a line are each sorted by one task, so both should
     # grow only with the square root of the events.
     block_micros = 16 * (last - first + _REACHES[0]) // (math.isqrt(event_count) + 1)
-    block_bits = block_micros.bit_length() - 1
-    block = F.shiftright("at", block_bits)
-    steps = _merged(_steps(events, first, last), _readings(admitted), max(block_bits - 3, 0))
+    block = F.shiftright("at", block_micros.bit_length() - 1)
+    readings = _readings(admitted)
+    in_slots = _slotting(readings, request_count, last - first + 1)
+    steps = _merged(in_slots(_steps(events, first, last)), in_slots(readings), first)
     seen = with_group_columns(
         admitted,
         ["entity", "asked", "reach"],
@@ -134,26 +144,49 @@ def _steps(events: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-def _merged(steps: DataFrame, readings: DataFrame, block_bits: int) -> DataFrame:
-    """The steps, added up per instant before they are shuffled.
+def _slotting(
+    readings: DataFrame, request_count: int, period_micros: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds a point's ``slot_end``. The more a line is read, the shorter its slots.
 
-    If the readings are few enough to broadcast, steps of entities that nobody asks about are left
-    out. Within a short block of time, those before its first reading then move there, and those
-    after its last to its end. No reading sees a difference, and most steps then share an instant.
+    It leaves out the points of lines that nobody reads. If those that are read are too many to
+    broadcast, only the busy ones are, and all others share one length of slot.
     """
-    place, block = ["entity", "line"], F.shiftright("at", block_bits).alias("block")
-    ends = F.min("at").alias("first_read"), F.max("at").alias("last_read")
-    read_at = materialize(readings.groupBy(*place, block).agg(*ends))
-    amounts = sums(*steps.columns[3:])
+    place, at = ["entity", "line"], F.col("at")
+    lines, count, how = materialize(readings.groupBy(place).count()), F.col("count"), "inner"
+    if not fits_broadcast(lines):
+        quiet = math.ceil(request_count * _BUSY_SHARE)
+        lines, count, how = lines.where(count > quiet), F.coalesce(count, F.lit(quiet)), "left"
+    length = F.ceil(period_micros / count * _READINGS_PER_SLOT)
+    end = (at + F.pmod(-at, length)).alias("slot_end")
+    return lambda points: points.join(F.broadcast(lines), place, how).select(*points.columns, end)
+
+
+def _merged(steps: DataFrame, readings: DataFrame, first: int) -> DataFrame:
+    """The steps, each moved to the next reading in its slot or else the slot's end, and added up.
+
+    No reading sees a difference, and about one step per reading is left. In a slot with more
+    readings than are listed, the steps among the others stay where they are.
+    """
+    at, slot = F.col("at"), ["entity", "line", "slot_end"]
+    earliest = F.slice(F.sort_array(F.collect_set(at)), 1, _LISTED_READINGS).alias("earliest")
+    read_at = materialize(readings.groupBy(slot).agg(earliest, F.max(at).alias("last_read")))
+    listed = [F.get("earliest", position) for position in range(_LISTED_READINGS)]
+    next_read = F.coalesce(*[F.when(at <= read, read) for read in listed], at)
+    moved_to = F.when(at <= F.col("last_read"), next_read).otherwise(F.col("slot_end"))
+
+    def moved(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table, slot, "left").withColumn("at", moved_to).select(rows.columns)
+
     if fits_broadcast(read_at):
-        until_read = F.when(F.expr("at <= last_read"), F.greatest("at", "first_read"))
-        steps = (
-            steps.join(F.broadcast(read_at.select("entity").distinct()), "entity", "left_semi")
-            .select("*", block)
-            .join(F.broadcast(read_at), [*place, "block"], "left")
-            .withColumn("at", F.coalesce(until_read, F.col("at").bitwiseOR(2**block_bits - 1)))
-        )
-    return steps.groupBy(*place, "at").agg(*amounts)
+        steps = moved(steps, F.broadcast(read_at))
+    else:
+        # The steps from unread stretches share a few instants already, and skip the join's shuffle.
+        is_merged = at.isin(first, *[first - reach for reach in _REACHES])
+        # Slots are unique and of bounded size, so hashing them is safe and saves sorting the steps.
+        others = moved(steps.where(~is_merged), read_at.hint("shuffle_hash"))
+        steps = others.union(steps.where(is_merged))
+    return steps.groupBy("entity", "line", "at").agg(*sums(*steps.drop(*slot, "at").columns))
 
 
 def _readings(questions: DataFrame) -> DataFrame:
